@@ -32,22 +32,27 @@ def vector_status(vector: Column | str, spec: VectorSpec) -> Column:
 
 def nnz(vector: Column | str) -> Column:
     """The number of nonzero elements."""
-    return F.array_size(F.array_remove(vector, 0.0))
+    return F.array_size(_nonzero(vector))
+
+
+def total(numbers: Column | str) -> Column:
+    """The sum of an array."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
 def ink(vector: Column | str) -> Column:
-    """The sum of the elements."""
-    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value)
+    """The sum of a vector that is mostly zeros."""
+    return total(_nonzero(vector))
 
 
 def moment(vector: Column | str) -> Column:
     """The sum of position times value: a checksum that changes when pixels are misplaced."""
-    return ink(F.transform(vector, lambda value, dim: value * dim))
+    return total(F.transform(vector, lambda value, dim: value * dim))
 
 
 def norm(vector: Column | str) -> Column:
     """The Euclidean length."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+    return F.sqrt(total(F.transform(_nonzero(vector), lambda value: value * value)))
 
 
 def grid_position(dim: str, width: int) -> list[Column]:
@@ -65,3 +70,7 @@ def lottery_number(*seeds: int) -> Column:
     """
     bits = F.xxhash64("id", "features", *map(F.lit, seeds))
     return F.shiftrightunsigned(bits, 11) / float(2**53)
+
+
+def _nonzero(vector: Column | str) -> Column:
+    return F.array_remove(vector, 0.0)

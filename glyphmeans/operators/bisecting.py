@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 from glyphmeans.functions.distances import nearest_in_each
 from glyphmeans.layout import DEFAULT_SEED
 from glyphmeans.operators.assign import memberships
-from glyphmeans.operators.kmeans import (
-    DEFAULT_MAX_ROUNDS,
-    DEFAULT_TOLERANCE,
-    checked_ks,
-    gain_below,
-)
+from glyphmeans.operators.kmeans import DEFAULT_MAX_ROUNDS, DEFAULT_MIN_GAIN, checked_ks, gains
 from glyphmeans.operators.model import CentreSet, Model, Placement
 from glyphmeans.operators.moments import Fit, Moments, measure
 from glyphmeans.operators.seeding import cluster_cells, summarise
@@ -114,7 +109,6 @@ def _refine(
     A split settles after those above it have. One that is left with an empty side is given up,
     along with the later ones.
     """
-    has_settled = gain_below(DEFAULT_TOLERANCE)
     for rounds_left in reversed(range(DEFAULT_MAX_ROUNDS * len(splits))):
         tree = Hierarchy.of(splits, range(2, len(splits) + 2), root.means[0])
         levels = [root, *measure(points, tree).moments.values()]
@@ -124,7 +118,7 @@ def _refine(
             if not halves.filled.all():
                 splits = splits[:number]
                 break
-            if not has_settled(halves, split.centres, halves.means):
+            if gains(halves, split.centres, halves.means, DEFAULT_MIN_GAIN):
                 moves[number] = replace(split, centres=halves.means)
         if not moves or not rounds_left:
             break

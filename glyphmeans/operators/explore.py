@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmeans.functions.counts import row_count, share_within
 from glyphmeans.functions.vectors import OK, is_valid, nnz, norm
 from glyphmeans.layout import SPLITS, VectorSpec
+from glyphmeans.operators.sparse import aggregate_nonzero
 from glyphmeans.operators.sums import small_frame
 from glyphmeans.sources.libsvm import MALFORMED, SKIPPED
 
@@ -103,54 +102,62 @@ def class_counts(points: DataFrame) -> DataFrame:
 
 
 def dimension_stats(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample variance, range and nonzero count of each ``dim`` of valid points.
-
-    Whole vectors are aggregated, and only the results are exploded.
-    """
-    metrics = ("mean", "variance", "min", "max", "numNonZeros")
-    summary = Summarizer.metrics("count", *metrics).summary(array_to_vector(F.col("features")))
-    by_dim = F.arrays_zip(
-        *[vector_to_array(F.col("summary")[metric]).alias(metric) for metric in metrics]
+    """Count, mean, sample variance, range and nonzero count of each ``dim`` of valid points."""
+    of_nonzero = {
+        "nnz": F.count("value"),
+        "lit_mean": F.avg("value"),
+        "lit_variance": F.var_pop("value"),
+        "lit_min": F.min("value"),
+        "lit_max": F.max("value"),
+    }
+    lit = (
+        aggregate_nonzero(points, by, [value.alias(name) for name, value in of_nonzero.items()])
+        .groupBy(*by, "dim")
+        .agg(F.max("size").alias("n"), *[F.max(name).alias(name) for name in of_nonzero])
+        .fillna(0.0, ["lit_mean", "lit_variance"])
     )
-    n, stats = F.col("n"), F.col("stats")
-    # The summarizer fails on no rows at all; with a constant key there is then simply no group.
-    return (
-        points.groupBy(*by, F.lit(True))
-        .agg(summary.alias("summary"))
-        .select(*by, F.col("summary.count").alias("n"), F.posexplode(by_dim).alias("dim", "stats"))
-        .select(
-            *by,
-            "dim",
-            n,
-            stats["mean"].alias("mean"),
-            F.when(n > 1, stats["variance"]).alias("variance"),
-            stats["min"].alias("min_value"),
-            stats["max"].alias("max_value"),
-            stats["numNonZeros"].cast("bigint").alias("nnz"),
-        )
+    n, lit_mean = F.col("n"), F.col("lit_mean")
+    lit_share = F.col("nnz") / n
+    variance = lit_share * (F.col("lit_variance") + (1 - lit_share) * lit_mean * lit_mean)
+    zero = F.when(F.col("nnz") < n, 0.0)
+    return lit.select(
+        *by,
+        "dim",
+        n,
+        (lit_share * lit_mean).alias("mean"),
+        F.try_divide(variance * n, n - 1).alias("variance"),
+        F.least("lit_min", zero).alias("min_value"),
+        F.greatest("lit_max", zero).alias("max_value"),
+        "nnz",
     )
 
 
 def level_histogram(points: DataFrame) -> DataFrame:
     """For each label and whole intensity ``level``: its pixels, their share, and their images.
 
-    An image's distinct levels are listed ahead of its pixels, so one aggregation counts both
-    without a distinct over images. The points must be valid and not negative.
+    Each image lists level 0 once, then its other distinct levels, then its lit pixels. One
+    aggregation can so count both pixels and images, without a distinct over images. The points
+    must be valid and not negative.
     """
-    levels = points.select("label", F.col("features").cast("array<int>").alias("levels"))
-    return (
-        levels.withColumn("distinct", F.array_distinct("levels"))
+    levels = F.array_remove(F.col("features").cast("array<int>"), 0)
+    listed = (
+        points.select("label", F.array_size("features").alias("n_dims"), levels.alias("lit"))
+        .withColumn("distinct", F.array_distinct("lit"))
         .select(
             "label",
+            (F.col("n_dims") - F.array_size("lit")).alias("n_blank"),
             F.array_size("distinct").alias("n_distinct"),
-            F.concat("distinct", "levels").alias("listed"),
-        )
-        .select("label", "n_distinct", F.posexplode_outer("listed").alias("position", "level"))
-        .groupBy("label", "level")
-        .agg(
-            F.count_if(F.col("position") >= F.col("n_distinct")).alias("n_pixels"),
-            F.count_if(F.col("position") < F.col("n_distinct")).alias("n_images"),
+            F.concat(F.lit([0]), "distinct", "lit").alias("levels"),
         )
+        .select("*", F.posexplode_outer("levels").alias("position", "level"))
+    )
+    is_blank, is_pixel = F.col("position") == 0, F.col("position") > F.col("n_distinct")
+    pixels = F.when(is_blank, F.col("n_blank")).otherwise(is_pixel.cast("int"))
+    is_image = F.when(is_blank, F.col("n_blank") > 0).otherwise(~is_pixel)
+    return (
+        listed.groupBy("label", "level")
+        .agg(F.sum(pixels).alias("n_pixels"), F.count_if(is_image).alias("n_images"))
+        .where(F.col("n_pixels") > 0)
         .withColumn("share", share_within("label", count="n_pixels"))
     )
 

@@ -19,11 +19,9 @@ from glyphmeans.operators.select import cached
 from glyphmeans.operators.spaces import UNSCALED, Space
 
 DEFAULT_MAX_ROUNDS = 20
-DEFAULT_TOLERANCE = 1e-3
 
-# Says, from a round's moments and its centres before and after the move, whether to stop.
-# It must say so when no centre has moved.
-StopRule = Callable[[Moments, np.ndarray, np.ndarray], bool]
+# A move that would lower the cost by no more than this fraction is not worth another pass.
+DEFAULT_MIN_GAIN = 0.002
 
 # Receives sets of centres as soon as they are final.
 OnFitted = Callable[[Model], None] | None
@@ -37,13 +35,12 @@ def fit_kmeans(
     space: Space = UNSCALED,
     seed: int = DEFAULT_SEED,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
-    tolerance: float = DEFAULT_TOLERANCE,
+    min_gain: float = DEFAULT_MIN_GAIN,
     on_fitted: OnFitted = None,
 ) -> Fit:
     """Fit k-means to valid points for every k, separately for each value of the column ``by``.
 
-    A fit ends once a move lowers its cost by no more than the fraction ``tolerance``. There
-    are fewer than k centres if there are fewer distinct vectors, and none without points.
+    There are fewer than k centres if there are fewer distinct vectors, and none without points.
     """
     ks = checked_ks(ks)
     with cached(points) as points:
@@ -53,7 +50,7 @@ def fit_kmeans(
             for group, cells in summarise(points, blank, max(ks), seed).items()
             for k in ks
         }
-        return refine(points, blank.with_sets(starts), gain_below(tolerance), max_rounds, on_fitted)
+        return refine(points, blank.with_sets(starts), max_rounds, min_gain, on_fitted=on_fitted)
 
 
 def fit_restarts(points: DataFrame, k: int, runs: int, seed: int = DEFAULT_SEED) -> Fit:
@@ -66,7 +63,7 @@ def fit_restarts(points: DataFrame, k: int, runs: int, seed: int = DEFAULT_SEED)
             for cells in summarise(points, blank, k, seed).values()
             for run in range(1, runs + 1)
         }
-        return refine(points, blank.with_sets(starts), gain_below(DEFAULT_TOLERANCE))
+        return refine(points, blank.with_sets(starts), min_gain=DEFAULT_MIN_GAIN)
 
 
 def fit_on_sample(
@@ -88,13 +85,18 @@ def fit_on_sample(
 def refine(
     points: DataFrame,
     start: Model,
-    should_stop: StopRule,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
+    min_gain: float | None = None,
+    max_shift: float = 0.0,
     on_fitted: OnFitted = None,
 ) -> Fit:
-    """Assign and move until each set stops, then assign once more to measure the final centres."""
+    """Assign the points and move the centres, round after round, and measure the final centres.
+
+    A set stops after a round in which no centre has moved farther than ``max_shift``. With
+    ``min_gain`` it also stops before a move that would lower its cost by that fraction at most.
+    """
     sets, rounds, measured = dict(start.sets), dict.fromkeys(start.sets, 0), {}
-    unmeasured, moving = list(sets), list(sets) if max_rounds > 0 else []
+    unmeasured, moving = list(sets), list(sets)
     with cached(points) as points:
         while unmeasured:
             measured |= measure(points, start.with_sets(sets).only(unmeasured)).moments
@@ -102,11 +104,15 @@ def refine(
             for key in moving:
                 before = sets[key].vectors
                 moments = measured.get(key) or Moments.empty(*before.shape)
-                sets[key] = move_centres(sets[key], moments, start.space)
-                rounds[key] += 1
-                if not np.array_equal(before, sets[key].vectors):
+                moved = move_centres(sets[key], moments, start.space)
+                wanted = min_gain is None or gains(moments, before, moved.vectors, min_gain)
+                if wanted and rounds[key] < max_rounds:
+                    sets[key] = moved
+                    rounds[key] += 1
+                shift = np.sqrt(sq_norms(sets[key].vectors - before)).max()
+                if shift > 0:
                     unmeasured.append(key)
-                if rounds[key] == max_rounds or should_stop(moments, before, sets[key].vectors):
+                if shift <= max_shift:
                     stopped.append(key)
             moving = [key for key in moving if key not in stopped]
             if on_fitted:
@@ -120,16 +126,9 @@ def move_centres(centres: CentreSet, moments: Moments, space: Space = UNSCALED)
     return replace(centres, vectors=moved)
 
 
-def gain_below(fraction: float) -> StopRule:
-    """Stop when a move lowers the cost by no more than this fraction."""
-    return lambda moments, before, after: (
-        moments.cost(after).sum() >= (1 - fraction) * moments.cost(before).sum()
-    )
-
-
-def shift_below(distance: float) -> StopRule:
-    """Stop when no centre moves farther than this."""
-    return lambda _, before, after: np.sqrt(sq_norms(after - before)).max() <= distance
+def gains(moments: Moments, before: np.ndarray, after: np.ndarray, fraction: float) -> bool:
+    """Whether moving the centres lowers the cost of their members by more than this fraction."""
+    return moments.cost(after).sum() < (1 - fraction) * moments.cost(before).sum()
 
 
 def checked_ks(ks: Iterable[int]) -> list[int]:

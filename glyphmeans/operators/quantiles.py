@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphmeans.layout import VectorSpec
+from glyphmeans.operators.sparse import aggregate_nonzero
 from glyphmeans.sources.folders import checkpointed
 
 BINS = 256
@@ -26,8 +27,7 @@ def dimension_quantiles(
     """
     values = points.select(F.posexplode("features").alias("dim", "value"))
     bins = (
-        _histogram(values, ["dim"], F.lit(spec.low), F.lit(spec.high))
-        .withColumn("n", F.sum("size").over(Window.partitionBy("dim")))
+        _first_histogram(points, spec)
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("rank", F.greatest(F.ceil(F.col("n") * F.col("percent") / 100), F.lit(1)))
     )
@@ -42,7 +42,9 @@ def dimension_quantiles(
         inside = values.join(F.broadcast(unanswered), "dim").where(
             F.col("value").between(F.col("low"), F.col("high"))
         )
-        bins = _histogram(inside, ["dim", "n", "percent", "rank"], F.col("low"), F.col("high"))
+        bins = inside.groupBy("dim", "n", "percent", "rank", _bin(F.col("low"), F.col("high"))).agg(
+            F.count("*").alias("size"), *_value_range()
+        )
 
     columns = [
         F.max(F.when(F.col("percent") == percent, F.col("answer"))).alias(f"p{percent}")
@@ -51,12 +53,28 @@ def dimension_quantiles(
     return reduce(DataFrame.unionByName, answers).groupBy("dim", "n").agg(*columns)
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], low: Column, high: Column) -> DataFrame:
-    return values.groupBy(*keys, F.width_bucket("value", low, high, BINS).alias("bin")).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+def _first_histogram(points: DataFrame, spec: VectorSpec) -> DataFrame:
+    """Bins over the whole range. The zeros get one of their own, and no other bin spans zero."""
+    keys = [_bin(F.lit(spec.low), F.lit(spec.high)), (F.col("value") > 0).alias("positive")]
+    size, is_marker, whole_dim = F.col("size"), F.col("is_marker"), Window.partitionBy("dim")
+    zeros = F.sum(F.when(is_marker, size).otherwise(-size)).over(whole_dim)
+    return (
+        aggregate_nonzero(points, keys, _value_range())
+        .withColumns(
+            {"n": F.max(size).over(whole_dim), "size": F.when(is_marker, zeros).otherwise(size)}
+        )
+        .fillna(0.0, ["low", "high"])
     )
 
 
+def _bin(low: Column, high: Column) -> Column:
+    return F.width_bucket("value", low, high, BINS).alias("bin")
+
+
+def _value_range() -> list[Column]:
+    return [F.min("value").alias("low"), F.max("value").alias("high")]
+
+
 def _bin_of_rank(bins: DataFrame, error: float) -> DataFrame:
     """The bin that holds each wanted ``rank``, the rank inside it, and the ``answer`` if known."""
     size, rank, low, high = map(F.col, ("size", "rank", "low", "high"))

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -68,8 +67,7 @@ def cached(points: DataFrame) -> Iterator[DataFrame]:
     if is_packed(points):
         yield points
         return
-    packed = points.withColumn("features", pack("features"))
-    packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    packed = points.withColumn("features", pack("features")).persist()
     try:
         yield packed
     finally:

@@ -95,13 +95,12 @@ def cluster_silhouettes(points: DataFrame, fit: Fit) -> DataFrame:
 def class_silhouettes(points: DataFrame, tasks: ClassSets) -> DataFrame:
     """One row for each task: ``n``, ``n_classes`` and the ``silhouette`` of its labels."""
     classes, _, scored = _distances_to_classes(filter_labels(points, labels_of(tasks)))
-    label = F.col("label")
+    own = F.col("own")
 
     def summary(task: str, labels: Sequence[int]) -> Column:
-        present = [(at, name) for at, name in enumerate(classes) if name in labels]
-        others = [F.when(label != name, F.col("distances")[at]) for at, name in present]
-        b = F.least(*others) if len(others) > 1 else F.lit(None).cast("double")
-        in_task = label.isin(list(labels))
+        present = [at for at, label in enumerate(classes) if label in labels]
+        b = F.array_min(F.filter("distances", lambda _, at: at.isin(present) & (at != own)))
+        in_task = own.isin(present)
         return F.struct(
             F.lit(task).alias("task"),
             F.count_if(in_task).alias("n"),
@@ -126,7 +125,7 @@ def pair_silhouettes(points: DataFrame) -> DataFrame:
         [(classes[low], classes[high], gaps[low, high]) for low, high in pairs],
         "label_a int, label_b int, mean_distance double",
     )
-    other = F.get(F.lit(classes).cast("array<int>"), "position")
+    other = F.get(F.lit(np.array(classes, dtype=np.int32)), "position")
     return (
         scored.select("label", "a", F.posexplode("distances").alias("position", "b"))
         .where(F.col("label") != other)
@@ -140,18 +139,21 @@ def pair_silhouettes(points: DataFrame) -> DataFrame:
 
 
 def _distances_to_classes(points: DataFrame) -> tuple[list[int], np.ndarray, DataFrame]:
-    """The labels that occur, their means, and each point's ``a`` and ``distances`` to them all."""
+    """The labels that occur, their means, and the points scored against them.
+
+    A point has its mean squared ``distances`` to all classes, its ``own`` position, and ``a``.
+    """
     by_label = group_moments(points, Model.blank(points, "label"))
     if not by_label:
-        schema = "label int, distances array<double>, a double"
+        schema = "label int, distances array<double>, own int, a double"
         return [], np.empty((0, 0)), small_frame(points.sparkSession, [], schema)
     classes = sorted(label for (label,) in by_label)
     moments = Moments.stack(by_label[(label,)] for label in classes)
 
-    own = (F.array_position(F.lit(classes), F.col("label")) - 1).cast("int")
-    size = F.get(F.lit(moments.counts.astype(float).tolist()), own)
+    own = (F.array_position(F.lit(np.array(classes)), F.col("label")) - 1).cast("int")
+    size = F.get(F.lit(moments.counts.astype(float)), "own")
     distances = map_vectors("features", lambda vectors: moments.mean_sq_distances(vectors).T)
-    scored = points.select("label", distances.alias("distances")).withColumn(
-        "a", F.try_divide(F.get("distances", own) * size, size - 1)
+    scored = points.select("label", distances.alias("distances"), own.alias("own")).withColumn(
+        "a", F.try_divide(F.get("distances", "own") * size, size - 1)
     )
     return classes, moments.means, scored

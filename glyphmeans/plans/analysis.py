@@ -151,20 +151,22 @@ def analyse(
     checked = select.with_status(points.select("id", "label", "features", "split"), spec)
     with select.cached(checked.withColumn("features", F.when(wanted, F.col("features")))) as rows:
         kept = select.tag_tasks(rows.where(F.isnotnull("features")), tasks)
-        exploration = {
-            "profile": explore.profile(rows),
-            "class_counts": explore.class_counts(rows),
-            "set_aside": rows.where(F.col("status") != OK).drop("features"),
-        }
-        if feature_stats:
-            valid = select.valid_points(points, spec)
-            exploration["feature_stats"] = explore.dimension_stats(valid)
 
         def cluster() -> Sweep:
             unlabelled, centres = select.features_only(kept), folder / "centres"
             return score(kept, fit_or_resume(unlabelled, spec, ks, "task", tasks, fitting, centres))
 
-        swept, _ = run_together(folder.spark, cluster, lambda: _save(folder, exploration))
+        def describe() -> None:
+            tables = {
+                "profile": explore.profile(rows),
+                "class_counts": explore.class_counts(rows),
+                "set_aside": rows.where(F.col("status") != OK).drop("features"),
+            }
+            if feature_stats:
+                tables["feature_stats"] = explore.dimension_stats(select.valid_points(points, spec))
+            _save(folder, tables)
+
+        swept, _ = run_together(folder.spark, cluster, describe)
         if strict:
             swept.require_score()
         findings = _findings(swept, spec)

@@ -17,7 +17,6 @@ from glyphmeans.operators.kmeans import (
     fit_on_sample,
     fit_restarts,
     refine,
-    shift_below,
 )
 from glyphmeans.operators.moments import measure
 from glyphmeans.operators.reproducible import fit_reproducibly
@@ -41,16 +40,18 @@ def kmeans_fit(
     k: int = 4,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit one k to train and test, save the ``centres``, and give every image its cluster."""
+    """Fit one k to train and test, and save the ``centres`` and every image's cluster."""
     checked_ks([k])
-    points = digit_points(spark, data_dir, labels=labels)
     settings = {"labels": labels, "k": k, "seed": seed}
-    centres = job_folder(spark, output, "kmeans_fit", digit_paths(data_dir), **settings) / CENTRES
-    if not centres.partitions("k"):
-        fit = fit_kmeans(features_only(points), [k], seed=seed)
-        save_model(fit.require_points().model, centres)
-    assigned = assign(points, load_model(centres, DIGIT_IMAGES), distances=False)
-    return assigned.select("split", F.col("id").alias("image_id"), "label", "cluster")
+    folder = job_folder(spark, output, "kmeans_fit", digit_paths(data_dir), **settings)
+    with cached(digit_points(spark, data_dir, labels=labels)) as points:
+        if not (folder / CENTRES).partitions("k"):
+            fit = fit_kmeans(features_only(points), [k], seed=seed)
+            save_model(fit.require_points().model, folder / CENTRES)
+        assigned = assign(points, load_model(folder / CENTRES, DIGIT_IMAGES), distances=False)
+        members = assigned.select("split", F.col("id").alias("image_id"), "label", "cluster")
+        (folder / "assignments").write_once(members)
+    return (folder / "assignments").read(members.schema)
 
 
 def sweep_k(
@@ -117,7 +118,7 @@ def kmeans_warm_start(
     settings = {"task": task, "max_shift": max_shift, "max_rounds": max_rounds}
     folder = job_folder(spark, output, "kmeans_warm_start", inputs, **settings)
     points, start = task_inputs(spark, data_dir, task)
-    fit = refine(features_only(points), start, shift_below(max_shift), max_rounds)
+    fit = refine(features_only(points), start, max_rounds, max_shift=max_shift)
     save_model(fit.model, folder / CENTRES)
     return fit.changes_from(spark, start)
 

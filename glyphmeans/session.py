@@ -16,12 +16,18 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+# No web page, and no recording of call sites, which slows down the building of every plan.
+_UNATTENDED = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session tuned for wide vectors. Without ``master``, spark-submit's is used."""
-    builder = SparkSession.builder.appName("glyphmeans").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("glyphmeans").config(map=_UNATTENDED)
     if master:
         builder = builder.master(master)
     return builder.config(map={**WIDE_ROW_SETTINGS, **(settings or {})}).getOrCreate()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from glyphmeans.functions.vectors import OK, ink, nnz
+from glyphmeans.functions.vectors import OK, nnz, total
 from glyphmeans.layout import ALL_DIGITS, DIGIT_IMAGES, VectorSpec
 from glyphmeans.sources.folders import Folder
 from glyphmeans.sources.tables import SCHEMAS, table_path
@@ -127,8 +127,8 @@ def to_points(parsed: DataFrame, spec: VectorSpec = DIGIT_IMAGES) -> DataFrame:
             "line": F.when(F.col("status") == MALFORMED, F.col("line")),
             "features": F.concat(F.flatten(F.transform(indices, up_to)), tail),
             "nnz": nnz(values),
-            "ink": ink(values),
-            "moment": ink(F.zip_with(indices, values, lambda index, value: (index - 1) * value)),
+            "ink": total(values),
+            "moment": total(F.zip_with(indices, values, lambda index, value: (index - 1) * value)),
         }
     ).drop("indices", "values")
 
