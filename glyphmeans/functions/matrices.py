@@ -24,7 +24,7 @@ UNCHECKED_VECTORS = "Vectors must be equally long lists of finite numbers; keep
 
 def pack(vector: Column | str) -> Column:
     """Pack a column of valid or null vectors without losing any precision."""
-    return F.arrow_udf(_pack, BinaryType())(vector)
+    return F.arrow_udf(pack_batch, BinaryType())(vector)
 
 
 def unpack(vector: Column | str) -> Column:
@@ -82,7 +82,8 @@ def blocks(
             yield name, present[rows], matrix[rows].astype(np.float64, copy=False)
 
 
-def _pack(vectors: pa.Array) -> pa.Array:
+def pack_batch(vectors: pa.Array) -> pa.Array:
+    """``pack`` for one Arrow array. Each element type takes the vectors that it can hold."""
     matrix = to_matrix(vectors)
     waiting = np.flatnonzero(vectors.is_valid())
     parts, source = [], np.full(len(vectors), -1)

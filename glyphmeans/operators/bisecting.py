@@ -68,9 +68,9 @@ def fit_hierarchy(points: DataFrame, ks: Iterable[int], seed: int = DEFAULT_SEED
         leaves = list(summarise(points, Model({}), max(ks), seed).values())
         if not leaves:
             return Fit(Hierarchy({}), {})
-        root = leaves[0].merged(np.zeros(len(leaves[0]), dtype=int))
+        root = leaves[0].united()
         splits, levels = [], [root]
-        while planned := _plan(leaves, n_splits - len(splits), np.random.default_rng(seed)):
+        while planned := plan_splits(leaves, n_splits - len(splits), np.random.default_rng(seed)):
             known = len(splits)
             splits, levels = _refine(points, [*splits, *planned], root)
             if not known < len(splits) < n_splits:
@@ -80,20 +80,19 @@ def fit_hierarchy(points: DataFrame, ks: Iterable[int], seed: int = DEFAULT_SEED
     return Fit(model, {(k,): levels[:k][-1] for k in ks})
 
 
-def _plan(leaves: Sequence[Moments], count: int, random: np.random.Generator) -> list[Split]:
+def plan_splits(leaves: Sequence[Moments], count: int, random: np.random.Generator) -> list[Split]:
     """Up to ``count`` further splits, chosen from the cells of each present cluster."""
 
     def halve(cells: Moments) -> tuple[float, Moments, np.ndarray]:
         sides = cluster_cells(cells, 2, random)
-        halves = cells.merged(sides)
-        gain = halves.merged(np.zeros(len(halves), dtype=int)).scatter.sum() - halves.scatter.sum()
-        return (gain if len(halves) == 2 else -np.inf), cells, sides
+        gain = cells.united().scatter.sum() - cells.merged(sides).scatter.sum()
+        return (gain if sides.any() else -np.inf), cells, sides
 
     options, planned = [halve(cells) for cells in leaves], []
     while len(planned) < count:
         parent = int(np.argmax([gain for gain, _, _ in options]))
-        gain, cells, sides = options[parent]
-        if gain == -np.inf:
+        _, cells, sides = options[parent]
+        if not sides.any():
             break
         planned.append(Split(parent, cells.merged(sides).means))
         options[parent] = halve(cells[sides == 0])

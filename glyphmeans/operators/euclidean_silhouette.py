@@ -96,12 +96,12 @@ def _probe(
     for key, distance_sums in collect_by_set(sums, model).items():
         moments = fit.moments[key]
         counts = moments.counts
-        true = np.where(counts[:, None] > 0, distance_sums / np.maximum(counts, 1)[:, None], np.inf)
-        proxy = np.sqrt(moments.mean_sq_distances(probes))
-        yield key, _score(true, placement[key], counts) - _score(proxy, placement[key], counts)
+        plain = np.where(counts > 0, distance_sums.T / np.maximum(counts, 1), np.inf).T
+        a, b, _ = own_and_nearest(plain, placement[key], counts)
+        sq_a, sq_b, _ = own_and_nearest(moments.mean_sq_distances(probes), placement[key], counts)
+        yield key, _score(a, b) - _score(np.sqrt(sq_a), np.sqrt(sq_b))
 
 
-def _score(mean_distances: np.ndarray, positions: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    a, b, _ = own_and_nearest(mean_distances, positions, counts)
+def _score(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     with np.errstate(invalid="ignore"):
         return np.nan_to_num((b - a) / np.maximum(a, b))

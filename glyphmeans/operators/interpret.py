@@ -122,10 +122,15 @@ def transitions(points: DataFrame, model: Model) -> DataFrame:
     A point's clusters for all k lie in one row, so the points are not joined to themselves.
     """
     groups = model.group_columns
-    placed = points.select(*groups, F.map_from_entries(memberships(model)).alias("cluster_at"))
+
+    def with_next(entry: Column) -> Column:
+        to_cluster = F.map_from_entries("clusters")[entry["k"] + 1]
+        return F.struct(entry["k"], entry["cluster"], to_cluster)
+
+    steps = F.inline(F.transform("clusters", with_next)).alias("k", "from_cluster", "to_cluster")
     return (
-        placed.select("*", F.explode_outer("cluster_at").alias("k", "from_cluster"))
-        .withColumn("to_cluster", F.try_element_at("cluster_at", F.col("k") + 1))
+        points.select(*groups, memberships(model).alias("clusters"))
+        .select(*groups, steps)
         .where(F.isnotnull("to_cluster"))
         .groupBy(*groups, "k", "from_cluster", "to_cluster")
         .agg(row_count())

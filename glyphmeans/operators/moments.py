@@ -78,6 +78,10 @@ class Moments:
         """The moments after uniting the clusters that have the same position."""
         return Moments(membership_matrix(positions, positions.max() + 1) @ self.totals)
 
+    def united(self) -> Moments:
+        """The moments of all the clusters as one."""
+        return Moments(self.totals.sum(axis=0, keepdims=True))
+
 
 @dataclass(frozen=True)
 class Fit:

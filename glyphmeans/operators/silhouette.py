@@ -126,8 +126,9 @@ def pair_silhouettes(points: DataFrame) -> DataFrame:
         "label_a int, label_b int, mean_distance double",
     )
     other = F.get(F.lit(np.array(classes, dtype=np.int32)), "position")
+    # A plain explode would make Spark test the array first, and so compute it twice.
     return (
-        scored.select("label", "a", F.posexplode("distances").alias("position", "b"))
+        scored.select("label", "a", F.posexplode_outer("distances").alias("position", "b"))
         .where(F.col("label") != other)
         .groupBy(
             F.least("label", other).alias("label_a"), F.greatest("label", other).alias("label_b")

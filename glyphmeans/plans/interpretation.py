@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from glyphmeans.layout import ALL_DIGITS, DIGIT_IMAGES
 from glyphmeans.operators import interpret
-from glyphmeans.operators.assign import assign
+from glyphmeans.operators.assign import assign, memberships
 from glyphmeans.operators.projection import principal_coordinates
 from glyphmeans.plans.inputs import all_task_inputs, digit_points, given_model, task_inputs
 
@@ -105,8 +105,13 @@ def holdout_confusion(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def cluster_map_2d(spark: SparkSession, data_dir: str, task: str = "four", k: int = 4) -> DataFrame:
     """Every image with its cluster and its place on the first two principal components."""
     points, model = task_inputs(spark, data_dir, task, k)
-    mapped = points.withColumn("place", principal_coordinates(points, DIGIT_IMAGES.dims))
-    x, y = F.col("place")[0].alias("x"), F.col("place")[1].alias("y")
-    return assign(mapped, model, distances=False).select(
-        F.col("id").alias("image_id"), "label", "cluster", x, y
+    mapped = points.withColumns(
+        {"place": principal_coordinates(points, DIGIT_IMAGES.dims), "clusters": memberships(model)}
+    )
+    return mapped.select(
+        F.col("id").alias("image_id"),
+        "label",
+        F.get("clusters", 0)["cluster"].alias("cluster"),
+        F.col("place")[0].alias("x"),
+        F.col("place")[1].alias("y"),
     )

@@ -45,6 +45,14 @@ def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), given_centres=centres)
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory):
+    rows = [(at, at % 10, made_up.planted_image(at), None) for at in range(700)]
+    train, test = [row for row in rows if row[0] % 7 != 6], rows[6::7]
+    folder = tmp_path_factory.mktemp("planted")
+    return made_up.write_tables(folder, digits_train=train, digits_test=test)
+
+
 @pytest.fixture(params=["medium_dir", "odd_dir"])
 def data_dir(request):
     """Enough realistic images for bounds on quality to hold, and a few very odd ones."""
