@@ -22,9 +22,9 @@ from glyphmeans.operators.model import Key, Model
 from glyphmeans.operators.moments import Fit, collect_by_set, measure, sum_by_cluster
 from glyphmeans.operators.select import cached
 from glyphmeans.operators.silhouette import (
+    mean_silhouettes,
     own_and_nearest,
     point_silhouettes,
-    scores_from_sums,
     silhouette,
 )
 from glyphmeans.operators.sums import collect_bounded, small_frame
@@ -51,10 +51,10 @@ def euclidean_silhouettes(
             f"{model.key_schema}, gap double",
         )
         proxies = point_silhouettes(points, fit).withColumn(
-            "proxy", silhouette(F.sqrt("a"), F.sqrt("b"))
+            "silhouette", silhouette(F.sqrt("a"), F.sqrt("b"))
         )
         return checkpointed(
-            scores_from_sums(proxies, "proxy", fit)
+            mean_silhouettes(proxies, fit)
             .join(F.broadcast(corrections), model.key_columns, "left")
             .withColumn("silhouette", F.col("silhouette") + F.col("gap"))
             .drop("wssse", "gap")

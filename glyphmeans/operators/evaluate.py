@@ -18,12 +18,12 @@ SCORE_DECIMALS = 9
 
 
 def silhouette_place(within: Sequence[str] = ()) -> Column:
-    """A row's place, from 1, by descending ``silhouette``; ties go to the lower k.
+    """The place, from 1, of a row's k by descending ``silhouette``; ties go to the lower k.
 
-    It is null for a row without a score. Use it on tables with one row for each k.
+    It is null for a k without a score. Use it on aggregated tables only.
     """
     ranking = Window.partitionBy(*within).orderBy(F.round("silhouette", SCORE_DECIMALS).desc(), "k")
-    return F.when(F.isnotnull("silhouette"), F.row_number().over(ranking))
+    return F.when(F.isnotnull("silhouette"), F.dense_rank().over(ranking))
 
 
 def mark_best(scores: DataFrame, within: Sequence[str] = ()) -> DataFrame:

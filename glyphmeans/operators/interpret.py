@@ -14,6 +14,7 @@ from glyphmeans.functions.vectors import grid_position
 from glyphmeans.operators.assign import assign, memberships
 from glyphmeans.operators.model import Model
 from glyphmeans.operators.moments import member_sums
+from glyphmeans.operators.sums import broadcast_if_small
 from glyphmeans.sources.folders import checkpointed
 
 # The name of a cluster that has no train members.
@@ -159,7 +160,7 @@ def cluster_mix(points: DataFrame, model: Model, source: str) -> DataFrame:
         most_frequent("cluster").alias("main_cluster"),
         (F.max("n") / F.sum("n")).alias("main_share"),
     )
-    return by_source.join(overall, [*keys, "main_cluster"])
+    return by_source.join(broadcast_if_small(overall), [*keys, "main_cluster"])
 
 
 def carry_over(assigned: DataFrame, keys: Sequence[str] = ("k",)) -> DataFrame:

@@ -24,7 +24,7 @@ from glyphmeans.operators.moments import (
 )
 from glyphmeans.operators.select import cached
 from glyphmeans.operators.spaces import FixedPoint
-from glyphmeans.operators.sums import collect_bounded
+from glyphmeans.operators.sums import broadcast_if_small, collect_bounded
 
 THOUSANDTHS = FixedPoint(scale=1000)
 DEFAULT_ROUNDS = 5
@@ -78,12 +78,9 @@ def _first_points(points: DataFrame, blank: Model, count: int) -> dict[tuple, np
     # Only the ids are ranked; the few vectors that they name are fetched afterwards.
     identity = F.struct(*blank.group_columns, "id").alias("identity")
     in_order = Window.partitionBy(blank.group_columns).orderBy("id")
-    lowest = points.select(identity, F.row_number().over(in_order).alias("place"))
-    lowest = lowest.where(F.col("place") <= count)
-    wanted = points.sparkSession.createDataFrame(collect_bounded(lowest, count * MAX_GROUPS))
-    first = points.select(identity, "id", *blank.input_columns).join(
-        F.broadcast(wanted), "identity", "left_semi"
-    )
+    ranked = points.select(identity, F.row_number().over(in_order).alias("place"))
+    lowest = broadcast_if_small(ranked.where(F.col("place") <= count))
+    first = points.select(identity, "id", *blank.input_columns).join(lowest, "identity", "semi")
     table = collect_bounded(first.drop("identity"), count * MAX_GROUPS * len(SPLITS))
 
     found = defaultdict(list)

@@ -1,7 +1,6 @@
 """Saving models as tables of ``k``, ``cluster`` and ``centre``, and fits that resume from them."""
 
 from collections.abc import Iterable, Sequence
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -13,15 +12,12 @@ from glyphmeans.sources.folders import Folder
 
 
 def save_model(model: Model, table: Folder) -> None:
-    """Add each set to the table as a partition of its own; sets that are there already stay."""
-    for key in model.sets:
-        parts = zip(model.key_columns, key, strict=True)
-        partition = "/".join(f"{column}={quote(str(value), safe='')}" for column, value in parts)
-        (table / partition).write_small(model.only([key]).to_table().select(["cluster", "centre"]))
+    """Save the centres, unless an earlier attempt already has."""
+    table.write_small(model.to_table())
 
 
 def load_model(table: Folder, spec: VectorSpec, like: Model | None = None) -> Model:
-    """The sets that ``save_model`` saved. A model with groups or a space needs ``like``."""
+    """Saved centres as a model. One with groups or a space needs a blank model ``like`` it."""
     like = like or Model({})
     centres = table.read(f"{like.key_schema}, cluster int, centre array<double>")
     return Model.from_frame(centres, spec, like.by and like.by.name, like.space)
@@ -40,8 +36,13 @@ def fit_or_resume(
     blank = Model.blank(points, by, method.space)
     saved = load_model(table, spec, blank) if table.exists() else blank
     missing = {k for group in groups for k in ks if (group, k) not in saved.sets}
+
+    def keep(fitted: Model) -> None:
+        if new := fitted.sets.keys() - saved.sets.keys():
+            table.append_small(fitted.only(new).to_table())
+
     if missing:
-        fit = method.fit(points, missing, by, on_fitted=lambda model: save_model(model, table))
+        fit = method.fit(points, missing, by, on_fitted=keep)
         if not saved.sets:
             return fit
         saved = saved.with_sets({**fit.model.sets, **saved.sets})

@@ -64,16 +64,15 @@ def point_silhouettes(points: DataFrame, fit: Fit) -> DataFrame:
 
 def silhouette_scores(points: DataFrame, fit: Fit) -> DataFrame:
     """``n``, ``n_clusters``, ``wssse`` and the mean ``silhouette`` of each set."""
-    return scores_from_sums(point_silhouettes(points, fit), "silhouette", fit)
+    return mean_silhouettes(point_silhouettes(points, fit), fit)
 
 
-def scores_from_sums(parts: DataFrame, column: str, fit: Fit) -> DataFrame:
-    """``silhouette_scores`` from rows whose ``column`` sums the silhouettes of some points."""
+def mean_silhouettes(scored: DataFrame, fit: Fit) -> DataFrame:
+    """``silhouette_scores`` from points that already have their ``silhouette``."""
     keys = fit.model.key_columns
-    sums = parts.groupBy(keys).agg(F.sum(column).alias("silhouette"))
-    return sums.join(F.broadcast(fit.totals(parts.sparkSession)), keys).select(
-        *keys, "n", "n_clusters", "wssse", (F.col("silhouette") / F.col("n")).alias("silhouette")
-    )
+    means = scored.groupBy(keys).agg(F.avg("silhouette").alias("silhouette"))
+    totals = fit.totals(scored.sparkSession)
+    return means.join(F.broadcast(totals), keys).select(*totals.columns, "silhouette")
 
 
 def cluster_silhouettes(points: DataFrame, fit: Fit) -> DataFrame:

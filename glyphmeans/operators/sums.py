@@ -17,22 +17,28 @@ KeyedVectors = Iterable[tuple[tuple, np.ndarray]]
 # A key's subtotals are spread over one reducer for every so many partitions or cores.
 PARTITIONS_PER_SALT = 32
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def sum_vectors(
     frame: DataFrame,
     subtotals: Callable[[pa.RecordBatch], KeyedVectors],
     key_schema: str,
     element: str = "double",
+    onto: DataFrame | None = None,
 ) -> DataFrame:
     """Add up the keyed vectors that ``subtotals`` yields for each batch of ``frame``.
 
     Returns the key columns and ``total``. A task shuffles one row for each key however many
     rows it read, so a cluster that holds most of the data is no heavier than any other. In a
     large session those rows first meet on salted reducers, so that none hears from every task.
+    ``onto`` is an earlier result to add to.
     """
     schema = StructType.fromDDL(f"{key_schema}, total array<{element}>")
     keys = schema.names[:-1]
     sums = frame.mapInArrow(_adder(subtotals, schema), schema)
+    if onto is not None:
+        sums = sums.unionByName(onto)
     salts = _salts(frame.sparkSession)
     if salts > 1:
         salted = sums.withColumn("salt", F.spark_partition_id() % salts)
@@ -40,11 +46,6 @@ def sum_vectors(
     return _add_alike(sums.repartition(*keys), schema)
 
 
-def merge_sums(sums: DataFrame, more: DataFrame) -> DataFrame:
-    """Add two results of ``sum_vectors`` key by key."""
-    return _add_alike(sums.unionByName(more).repartition(*sums.columns[:-1]), sums.schema)
-
-
 def collect_sums(sums: DataFrame, max_keys: int | None = None) -> dict[tuple, np.ndarray]:
     """The totals by key. Pass ``max_keys`` unless a model already limits their number."""
     table = sums.toArrow() if max_keys is None else collect_bounded(sums, max_keys)
@@ -59,6 +60,15 @@ def collect_bounded(frame: DataFrame, max_rows: int) -> pa.Table:
     return table
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Narrow rows marked for broadcast if they prove few; otherwise left to a shuffle join."""
+    try:
+        table = collect_bounded(frame, MAX_BROADCAST_ROWS)
+    except ModelTooLargeError:
+        return frame
+    return F.broadcast(frame.sparkSession.createDataFrame(table))
+
+
 def small_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     """Rows that may hold NumPy values as an Arrow table."""
     return pa.Table.from_batches([_to_batch(rows, to_arrow_schema(StructType.fromDDL(schema)))])

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphmeans.errors import NoScoreError
@@ -14,7 +14,7 @@ from glyphmeans.operators.kmeans import fit_kmeans
 from glyphmeans.operators.moments import Fit
 from glyphmeans.operators.reproducible import THOUSANDTHS, fit_reproducibly
 from glyphmeans.operators.select import cached, features_only
-from glyphmeans.operators.silhouette import point_silhouettes, scores_from_sums
+from glyphmeans.operators.silhouette import point_silhouettes
 from glyphmeans.operators.spaces import UNSCALED, Space
 from glyphmeans.operators.spark_ml import fit_with_spark_ml
 from glyphmeans.sources.folders import checkpointed
@@ -38,13 +38,14 @@ DEFAULT_METHOD = "shared"
 
 @dataclass(frozen=True)
 class Sweep:
-    """A scored fit. Its tables are stored and no longer depend on the points."""
+    """A scored fit, which no longer depends on the points.
+
+    ``counts`` has the points ``n`` of each set, cluster and label, with the ``silhouette`` of the
+    set and whether it ``is_best`` in its group.
+    """
 
     fit: Fit
     counts: DataFrame
-    """The points ``n`` of each set, cluster and label."""
-    scores: DataFrame
-    """``n``, ``n_clusters``, ``wssse``, ``silhouette`` and ``is_best`` of each set."""
 
     def require_score(self) -> "Sweep":
         """This sweep, unless there is nothing to choose from."""
@@ -55,19 +56,19 @@ class Sweep:
     def with_scores(self, frame: DataFrame) -> DataFrame:
         """Add the ``silhouette`` and ``is_best`` of each row's set."""
         keys = self.fit.model.key_columns
-        return frame.join(F.broadcast(self.scores.select(*keys, "silhouette", "is_best")), keys)
+        one_per_set = self.counts.select(*keys, "silhouette", "is_best").distinct()
+        return frame.join(F.broadcast(one_per_set), keys)
 
-    def at_best_k(self, frame: DataFrame) -> DataFrame:
-        """The rows that belong to the best set of their group."""
-        keys = self.fit.model.key_columns
-        return frame.join(F.broadcast(self.scores.where("is_best").select(keys)), keys, "left_semi")
+    def scores(self) -> DataFrame:
+        """``n``, ``n_clusters``, ``wssse``, ``silhouette`` and ``is_best`` of each set."""
+        return self.with_scores(self.fit.totals(self.counts.sparkSession))
 
     def clusters(self) -> DataFrame:
         """Every nonempty cluster with its centre, size and purity, and the scores of its set."""
         keys = self.fit.model.key_columns
-        geometry = self.fit.clusters(self.scores.sparkSession).drop("n")
-        named = purity(self.counts, keys).join(F.broadcast(geometry), [*keys, "cluster"])
-        return self.with_scores(named)
+        geometry = self.fit.clusters(self.counts.sparkSession).drop("n")
+        named = purity(self.counts, [*keys, "silhouette", "is_best"])
+        return named.join(F.broadcast(geometry), [*keys, "cluster"])
 
 
 def method_named(name: str) -> Method:
@@ -90,12 +91,14 @@ def sweep(
 
 
 def score(points: DataFrame, fit: Fit) -> Sweep:
-    """Find the silhouettes and label counts of all sets of a fit in one pass."""
-    model = fit.model
-    tally = checkpointed(
+    """Find the silhouettes of all sets in one pass, and count the labels if there are any."""
+    keys = fit.model.key_columns
+    labels = ["label"] if "label" in points.columns and "label" not in keys else []
+    whole_set = Window.partitionBy(keys)
+    counts = (
         point_silhouettes(points, fit)
-        .groupBy(*model.key_columns, "cluster", "label")
-        .agg(row_count(), F.sum("silhouette").alias("silhouette_sum"))
+        .groupBy(*keys, "cluster", *labels)
+        .agg(row_count(), F.sum("silhouette").alias("silhouette"))
+        .withColumn("silhouette", F.sum("silhouette").over(whole_set) / F.sum("n").over(whole_set))
     )
-    scores = mark_best(scores_from_sums(tally, "silhouette_sum", fit), model.group_columns)
-    return Sweep(fit, tally.drop("silhouette_sum"), checkpointed(scores))
+    return Sweep(fit, checkpointed(mark_best(counts, fit.model.group_columns)))

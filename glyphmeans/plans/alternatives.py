@@ -12,9 +12,9 @@ from glyphmeans.operators.bisecting import fit_hierarchy
 from glyphmeans.operators.evaluate import SCORE_DECIMALS, agreement
 from glyphmeans.operators.kmeans import fit_kmeans
 from glyphmeans.operators.mixture import fit_mixture
-from glyphmeans.operators.moments import measure
+from glyphmeans.operators.moments import Fit, measure
 from glyphmeans.operators.select import cached, features_only, filter_labels, labels_of, tag_tasks
-from glyphmeans.operators.sweep import Sweep, score, sweep
+from glyphmeans.operators.sweep import score, sweep
 from glyphmeans.plans.inputs import digit_points
 from glyphmeans.session import run_together
 from glyphmeans.sources.folders import checkpointed
@@ -61,7 +61,7 @@ def spark_ml_sweep(
 ) -> DataFrame:
     """The scores of every task and k when Spark ML's own ``KMeans`` finds the centres."""
     with cached(digit_points(spark, data_dir, labels=labels_of(tasks))) as points:
-        return sweep(tag_tasks(points, tasks), ks, "task", method="spark_ml", seed=seed).scores
+        return sweep(tag_tasks(points, tasks), ks, "task", method="spark_ml", seed=seed).scores()
 
 
 def compare_algorithms(
@@ -83,41 +83,35 @@ def compare_algorithms(
             for task, labels in tasks.items()
             for algorithms in (_kmeans_and_mixture, _bisecting)
         ]
-        sweeps = reduce(dict.__or__, run_together(spark, *runs))
-
-    def united(table: str) -> DataFrame:
-        parts = [
-            getattr(swept, table).withColumns({"task": F.lit(task), "algorithm": F.lit(algorithm)})
-            for (task, algorithm), swept in sweeps.items()
-        ]
-        return reduce(DataFrame.unionByName, parts)
+        scores = reduce(DataFrame.unionByName, run_together(spark, *runs))
 
     def rank_by(column: str) -> Column:
         order = F.round(column, SCORE_DECIMALS).desc()
         return F.when(F.isnotnull(column), F.rank().over(Window.partitionBy("task").orderBy(order)))
 
-    keys = ["task", "algorithm", "k"]
-    return (
-        united("scores")
-        .join(F.broadcast(agreement(united("counts"), keys).drop("n")), keys)
-        .withColumns({"silhouette_rank": rank_by("silhouette"), "agreement_rank": rank_by("ari")})
+    return scores.withColumns(
+        {"silhouette_rank": rank_by("silhouette"), "agreement_rank": rank_by("ari")}
     )
 
 
-def _kmeans_and_mixture(
-    task: str, points: DataFrame, ks: Sequence[int], seed: int
-) -> dict[tuple[str, str], Sweep]:
+def _kmeans_and_mixture(task: str, points: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
     unlabelled = features_only(points)
     kmeans = fit_kmeans(unlabelled, ks, seed=seed)
-    mixture = fit_mixture(unlabelled, kmeans, MIN_PIXEL_VARIANCE).model
-    return {
-        (task, "kmeans"): score(points, kmeans),
-        (task, "gaussian_mixture"): score(points, measure(points, mixture)),
-    }
-
-
-def _bisecting(
-    task: str, points: DataFrame, ks: Sequence[int], seed: int
-) -> dict[tuple[str, str], Sweep]:
-    hierarchy = fit_hierarchy(features_only(points), ks, seed)
-    return {(task, "bisecting_kmeans"): score(points, hierarchy)}
+
+    def mixture_scores() -> DataFrame:
+        mixture = fit_mixture(unlabelled, kmeans, MIN_PIXEL_VARIANCE).model
+        return _scores(task, "gaussian_mixture", points, measure(points, mixture))
+
+    kmeans_scores = partial(_scores, task, "kmeans", points, kmeans)
+    return DataFrame.unionByName(*run_together(points.sparkSession, kmeans_scores, mixture_scores))
+
+
+def _bisecting(task: str, points: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
+    return _scores(task, "bisecting_kmeans", points, fit_hierarchy(features_only(points), ks, seed))
+
+
+def _scores(task: str, algorithm: str, points: DataFrame, fit: Fit) -> DataFrame:
+    swept = score(points, fit)
+    measures = swept.scores().join(F.broadcast(agreement(swept.counts).drop("n")), "k")
+    named = measures.select(F.lit(task).alias("task"), F.lit(algorithm).alias("algorithm"), "*")
+    return checkpointed(named)

@@ -144,12 +144,14 @@ def analyse(
     and fits that the folder already holds are kept.
     """
     ks, fitting = checked_ks(ks), method_named(method)
-    if (folder / "scores").exists():
+    if (folder / "best_clusters").exists():
         return
     # One scan serves everything: all rows are kept, but only the vectors that are clustered.
     wanted = (F.col("status") == OK) & F.col("label").isin(select.labels_of(tasks))
     checked = select.with_status(points.select("id", "label", "features", "split"), spec)
     with select.cached(checked.withColumn("features", F.when(wanted, F.col("features")))) as rows:
+        # This fills the cache, which steps that run side by side would each try to do.
+        (folder / "set_aside").write_once(rows.where(F.col("status") != OK).drop("features"))
         kept = select.tag_tasks(rows.where(F.isnotnull("features")), tasks)
 
         def cluster() -> Sweep:
@@ -157,11 +159,7 @@ def analyse(
             return score(kept, fit_or_resume(unlabelled, spec, ks, "task", tasks, fitting, centres))
 
         def describe() -> None:
-            tables = {
-                "profile": explore.profile(rows),
-                "class_counts": explore.class_counts(rows),
-                "set_aside": rows.where(F.col("status") != OK).drop("features"),
-            }
+            tables = {"profile": explore.profile(rows), "class_counts": explore.class_counts(rows)}
             if feature_stats:
                 tables["feature_stats"] = explore.dimension_stats(select.valid_points(points, spec))
             _save(folder, tables)
@@ -169,26 +167,27 @@ def analyse(
         swept, _ = run_together(folder.spark, cluster, describe)
         if strict:
             swept.require_score()
-        findings = _findings(swept, spec)
-        if assignments:
-            assigned = assign(kept, swept.fit.model, distances=False)
-            findings["assignments"] = assigned.select("task", "k", "split", "id", "label", "cluster")
-        _save(folder, findings)
-    # Saved last, because it marks the analysis as finished.
-    (folder / "scores").write_once(swept.scores)
+        _report(swept, spec, folder, kept if assignments else None)
 
 
-def _findings(swept: Sweep, spec: VectorSpec) -> dict[str, DataFrame]:
-    keys, clusters = swept.fit.model.key_columns, swept.clusters()
+def _report(swept: Sweep, spec: VectorSpec, folder: Folder, members: DataFrame | None) -> None:
+    model, best_counts = swept.fit.model, swept.counts.where("is_best").drop("is_best")
     tables = {
-        "clusters": clusters,
-        "best_clusters": clusters.where("is_best").drop("centre", "is_best"),
-        "best_contingency": interpret.with_label_shares(swept.at_best_k(swept.counts), keys),
+        "scores": swept.scores(),
+        "clusters": swept.clusters(),
+        "best_contingency": interpret.with_label_shares(best_counts, model.key_columns),
     }
     if spec.width:
-        centres = swept.at_best_k(swept.fit.model.to_frame(clusters.sparkSession))
+        best = swept.with_scores(model.to_frame(folder.spark)).where("is_best")
+        centres = best.drop("silhouette", "is_best")
         tables["best_centre_grid"] = interpret.pixel_grid(centres, spec.width, value="centre")
-    return tables
+    if members is not None:
+        assigned = assign(members, model, distances=False)
+        tables["assignments"] = assigned.select("task", "k", "split", "id", "label", "cluster")
+    _save(folder, tables)
+    # Saved last, because it marks the analysis as finished.
+    clusters = (folder / "clusters").read(tables["clusters"].schema)
+    (folder / "best_clusters").write_once(clusters.where("is_best").drop("centre", "is_best"))
 
 
 def _analyse_task(

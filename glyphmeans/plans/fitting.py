@@ -45,7 +45,7 @@ def kmeans_fit(
     settings = {"labels": labels, "k": k, "seed": seed}
     folder = job_folder(spark, output, "kmeans_fit", digit_paths(data_dir), **settings)
     with cached(digit_points(spark, data_dir, labels=labels)) as points:
-        if not (folder / CENTRES).partitions("k"):
+        if not (folder / CENTRES).exists():
             fit = fit_kmeans(features_only(points), [k], seed=seed)
             save_model(fit.require_points().model, folder / CENTRES)
         assigned = assign(points, load_model(folder / CENTRES, DIGIT_IMAGES), distances=False)
@@ -61,7 +61,7 @@ def sweep_k(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit each of a list of k to all images, labelled or not, and mark the best by silhouette."""
-    swept = sweep(digit_points(spark, data_dir), ks, seed=seed)
+    swept = sweep(features_only(digit_points(spark, data_dir)), ks, seed=seed)
     return swept.with_scores(swept.fit.clusters(spark).drop("sq_dist_sum"))
 
 
@@ -186,7 +186,7 @@ def kmeans_holdout(
     inputs, settings = digit_paths(data_dir, "train"), {"labels": labels, "k": k, "seed": seed}
     centres = job_folder(spark, output, "kmeans_holdout", inputs, **settings) / CENTRES
     with cached(digit_points(spark, data_dir, labels=labels)) as points:
-        if not centres.partitions("k"):
+        if not centres.exists():
             train = features_only(points.where(F.col("split") == "train"))
             save_model(fit_kmeans(train, [k], seed=seed).model, centres)
         model = load_model(centres, DIGIT_IMAGES)

@@ -5,7 +5,8 @@ from glyphmeans.plans.common_sql import PIXELS, assigned
 _TRAIN = "split = 'train'"
 _FOUR = assigned(_TRAIN, "task = 'four'")
 _FOUR_OF_FOUR = assigned(_TRAIN, "task = 'four' AND k = 4")
-_CELLS = "cells AS (SELECT task, k, split, cluster, label, count(*) AS n FROM assigned GROUP BY ALL)"
+_CELLS = """
+cells AS (SELECT task, k, split, cluster, label, count(*) AS n FROM assigned GROUP BY ALL)"""
 _MAJORITY = "first(label ORDER BY cells.n DESC, label)"
 
 CLUSTER_SHARES = f"""

@@ -16,10 +16,12 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
-# No web page, and no recording of call sites, which slows down the building of every plan.
+# No web page, no recording of call sites, which slows down the building of every plan, and no
+# checkpoints left behind once nothing refers to them.
 _UNATTENDED = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

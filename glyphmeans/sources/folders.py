@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
@@ -38,8 +40,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -61,13 +62,19 @@ class Folder:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
+    def uri(self) -> str:
+        return self._files.makeQualified(self._location).toString()
+
     def fingerprint(self) -> dict[str, Any]:
         """Enough about the contents to notice that an input has changed."""
         summary = self._files.getContentSummary(self._location)
+        status = self._files.getFileStatus(self._location)
         return {
-            "path": self._files.makeQualified(self._location).toString(),
+            "path": self.uri(),
             "files": summary.getFileCount(),
             "bytes": summary.getLength(),
+            # Object stores keep no time for a folder.
+            "modified": status.getModificationTime() if status.isFile() else None,
         }
 
     def read(self, schema: StructType | str) -> DataFrame:
@@ -103,12 +110,14 @@ class Folder:
     def write_small(self, table: pa.Table) -> None:
         """Like ``write_once`` for a model that is already in memory, without a Spark job."""
         if not self.exists():
-            content = pa.BufferOutputStream()
-            pq.write_table(table, content)
             with self._staging() as staging:
-                (staging / _SMALL_TABLE_FILE)._write_bytes(content.getvalue().to_pybytes())
+                (staging / _SMALL_TABLE_FILE)._write_bytes(_as_parquet(table))
                 staging._move_to(self)
 
+    def append_small(self, table: pa.Table) -> None:
+        """Add rows that are already in memory to the table here, all of them or none."""
+        (self / f"part-{uuid.uuid4().hex}.parquet")._publish_bytes(_as_parquet(table))
+
     def read_small(self) -> pa.Table:
         """The table that ``write_small`` saved here."""
         return pq.read_table(pa.BufferReader((self / _SMALL_TABLE_FILE)._read_bytes()))
@@ -126,15 +135,28 @@ class Folder:
         elif self.names():
             raise FolderInUseError(f"{self.path} is not empty; choose a new output folder")
         else:
-            with manifest._staging() as staging:
-                staging._write_bytes(content)
-                staging._move_to(manifest)
+            manifest._publish_bytes(content)
+
+    def retire(self) -> None:
+        """Remove a table that this very object has written. Anything else is left alone."""
+        if self._made_here:
+            self._files.delete(self._location, True)
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _parent(self) -> Folder:
+        return Folder(self.spark, posixpath.dirname(self.path) or ".")
 
     @contextmanager
     def _staging(self) -> Iterator[Folder]:
         """A fresh hidden name beside this one. What is left under it afterwards is removed."""
-        parent = self._files.makeQualified(self._location).getParent().toString()
-        staging = Folder(self.spark, parent) / f"_staging-{uuid.uuid4().hex}"
+        staging = self._parent() / f"_staging-{uuid.uuid4().hex}"
         try:
             yield staging
         finally:
@@ -145,9 +167,10 @@ class Folder:
             frame.write.partitionBy(*partition_by).parquet(self.path)
 
     def _move_to(self, target: Folder) -> None:
-        self._files.mkdirs(self._files.makeQualified(target._location).getParent())
+        self._files.mkdirs(target._parent()._location)
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"Could not publish {target.path}; is another job writing there?")
+        target._made_here = True
 
     def _merge_into(self, target: Folder, depth: int) -> None:
         if not target.exists():
@@ -156,6 +179,11 @@ class Folder:
             for name in self.names():
                 (self / name)._merge_into(target / name, depth - 1)
 
+    def _publish_bytes(self, content: bytes) -> None:
+        with self._staging() as staging:
+            staging._write_bytes(content)
+            staging._move_to(self)
+
     def _write_bytes(self, content: bytes) -> None:
         stream = self._files.create(self._location, False)
         try:
@@ -177,14 +205,16 @@ def shared_folder(spark: SparkSession) -> Folder:
     Only a session on a single machine may do without that setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
+    path = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not path:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
         path = tempfile.mkdtemp(prefix="glyphmeans-")
-    if not context.getCheckpointDir():
+    shared = Folder(spark, path)
+    if not f"{in_use}/".startswith(f"{shared.uri()}/"):
         context.setCheckpointDir(path)
-    return Folder(spark, path)
+    return shared
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -209,3 +239,9 @@ def job_folder(
     folder.claim({"job": job, "inputs": fingerprints, "settings": settings})
     log.info("%s saves its results in %s", job, folder.path)
     return folder
+
+
+def _as_parquet(table: pa.Table) -> bytes:
+    content = pa.BufferOutputStream()
+    pq.write_table(table, content)
+    return content.getvalue().to_pybytes()

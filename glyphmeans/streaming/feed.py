@@ -1,5 +1,6 @@
 """The feed of scans as a stream, and what all streaming jobs share."""
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,6 +24,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Superseded snapshots are kept for a while, for readers that are still busy with them.
+SNAPSHOTS_KEPT = 20
+
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
@@ -96,3 +100,17 @@ class Batches:
     def latest(self) -> Folder:
         """The newest batch, for tables in which each batch replaces the one before."""
         return self[max(self.ids(), default=0)]
+
+
+class Snapshots(Batches):
+    """A small table that each batch publishes anew. A run clears away its own old snapshots."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self._published: deque[Folder] = deque()
+
+    def publish(self, batch_id: int, table: DataFrame) -> None:
+        self._published.append(self[batch_id])
+        self._published[-1].write_once(table)
+        if len(self._published) > SNAPSHOTS_KEPT:
+            self._published.popleft().retire()

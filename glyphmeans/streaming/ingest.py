@@ -7,7 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from glyphmeans.sources.folders import Folder, job_folder
 from glyphmeans.sources.libsvm import SKIPPED, parse_lines, read_text_files, to_points
 from glyphmeans.sources.store import LOADED, POINTS, QUARANTINE, store_points
-from glyphmeans.streaming.feed import DEFAULT_FILES_PER_BATCH, Batches, start, stream_reader
+from glyphmeans.streaming.feed import (
+    DEFAULT_FILES_PER_BATCH,
+    Batches,
+    Snapshots,
+    start,
+    stream_reader,
+)
 
 # The label under which malformed lines are counted.
 NO_LABEL = -1
@@ -32,25 +38,22 @@ def start_ingesting(
     lines: DataFrame, folder: Folder, interval: str | None = None
 ) -> StreamingQuery:
     """Append sound lines to the points and malformed ones to the quarantine, and count both."""
-    loaded, counts = Batches(folder / LOADED), Batches(folder / "counts")
+    loaded, counts = Batches(folder / LOADED), Snapshots(folder / "counts")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         saved = store_points(to_points(parse_lines(batch)), loaded[batch_id])
         added = saved.where(F.col("status") != SKIPPED).select(
             "split", F.coalesce("label", F.lit(NO_LABEL)).alias("label"), F.lit(1).alias("n"), "ink"
         )
-        counts[batch_id].write_once(
-            added.unionByName(read_counts(folder))
-            .groupBy("split", "label")
-            .agg(F.sum("n").alias("n"), F.sum("ink").alias("ink"))
-        )
+        so_far = added.unionByName(read_counts(folder)).groupBy("split", "label")
+        counts.publish(batch_id, so_far.agg(F.sum("n").alias("n"), F.sum("ink").alias("ink")))
 
     return start(lines.writeStream.foreachBatch(load), folder, interval)
 
 
 def read_counts(folder: Folder) -> DataFrame:
     """The lines ``n`` and their total ``ink`` for each split and label so far."""
-    return Batches(folder / "counts").latest().read(_COUNTS)
+    return Snapshots(folder / "counts").latest().read(_COUNTS)
 
 
 def read_ingested(folder: Folder) -> DataFrame:

@@ -91,7 +91,7 @@ class _Learner:
         if arrived.exists():
             pass_over(batch)
         else:
-            arrived.write_once(batch.hint("rebalance", "day"), partition_by=["day"])
+            arrived.write_once(batch, partition_by=["day"])
         new_days = arrived.partitions("day")
         if not new_days:
             return

@@ -19,12 +19,12 @@ from glyphmeans.operators.assign import nearest_centres
 from glyphmeans.operators.model import Model
 from glyphmeans.operators.moments import moment_terms
 from glyphmeans.operators.select import valid_points
-from glyphmeans.operators.sums import KeyedVectors, merge_sums, sum_vectors
+from glyphmeans.operators.sums import KeyedVectors, sum_vectors
 from glyphmeans.plans.inputs import given_model
 from glyphmeans.sources.folders import Folder, job_folder
 from glyphmeans.sources.tables import table_path
 from glyphmeans.streaming.feed import (
-    Batches,
+    Snapshots,
     first_deliveries,
     pass_over,
     read_scans,
@@ -88,19 +88,19 @@ def start_profiling(
             F.avg("nnz").alias("mean_nnz"),
         )
     )
-    versions = Batches(folder / "profile")
+    versions = Snapshots(folder / "profile")
 
     def publish(figures: DataFrame, batch_id: int) -> None:
         if versions[batch_id].exists():
             pass_over(figures)
         else:
-            versions[batch_id].write_once(figures)
+            versions.publish(batch_id, figures)
 
     return start(profile.writeStream.outputMode("complete").foreachBatch(publish), folder, interval)
 
 
 def read_profile(folder: Folder) -> DataFrame:
-    return Batches(folder / "profile").latest().read(_PROFILE)
+    return Snapshots(folder / "profile").latest().read(_PROFILE)
 
 
 def stream_daily_drift(
@@ -123,24 +123,23 @@ def start_watching_drift(
     dated = valid_points(scans.where(F.isnotnull("scanned_at")), DIGIT_IMAGES).select(
         "scan_id", pack("features").alias("features"), utc_day("scanned_at").alias("day")
     )
-    versions = Batches(folder / "drift")
+    versions = Snapshots(folder / "drift")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if versions[batch_id].exists():
             pass_over(batch)
         else:
             earlier = versions.latest().read(f"{_DAY_AND_CLUSTER}, total array<double>")
-            sums = merge_sums(_offset_sums(batch, model), earlier)
-            versions[batch_id].write_once(_with_drift_figures(sums))
+            versions.publish(batch_id, _with_drift_figures(_offset_sums(batch, model, earlier)))
 
     return start(first_deliveries(dated).writeStream.foreachBatch(publish), folder, interval)
 
 
 def read_drift(folder: Folder) -> DataFrame:
-    return Batches(folder / "drift").latest().read(_DRIFT)
+    return Snapshots(folder / "drift").latest().read(_DRIFT)
 
 
-def _offset_sums(scans: DataFrame, model: Model) -> DataFrame:
+def _offset_sums(scans: DataFrame, model: Model, earlier: DataFrame) -> DataFrame:
     """By day and cluster, the moments of the scans' offsets from their centre."""
 
     def subtotals(batch: pa.RecordBatch) -> KeyedVectors:
@@ -152,7 +151,7 @@ def _offset_sums(scans: DataFrame, model: Model) -> DataFrame:
                 for position in np.unique(positions):
                     yield (day, centres.numbers[position]), totals[position]
 
-    return sum_vectors(scans.select("features", "day"), subtotals, _DAY_AND_CLUSTER)
+    return sum_vectors(scans.select("features", "day"), subtotals, _DAY_AND_CLUSTER, onto=earlier)
 
 
 def _with_drift_figures(sums: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Rewriting the table for every batch would cost as much as the table is large. Instead ``base``
 holds it as of some batch, each later batch adds only its own rows to ``changes``, and reading
-merges the two. Every so often the merge is saved as a new base.
+merges the two. Every so often the merge is saved as a new base; older ones are not read again.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,11 +54,13 @@ def start_merging(
     batches_per_base: int = DEFAULT_BATCHES_PER_BASE,
 ) -> StreamingQuery:
     """Save each batch's newest scan of each image. Copies tie, so no state is needed."""
-    bases, changes = Batches(folder / "base"), Batches(folder / "changes")
+    bases = Batches(folder / "base")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes[batch_id].write_once(_newest(batch))
-        if batch_id - max(bases.ids()) >= batches_per_base:
+        merged_up_to = max(bases.ids())
+        if batch_id > merged_up_to:
+            _changes(folder, merged_up_to)[batch_id].write_once(_newest(batch))
+        if batch_id >= merged_up_to + batches_per_base:
             bases[batch_id].write_once(read_images(folder))
 
     return start(_as_stored(scans).writeStream.foreachBatch(merge), folder, interval)
@@ -69,8 +71,7 @@ def read_images(folder: Folder) -> DataFrame:
     bases = Batches(folder / "base")
     merged_up_to = max(bases.ids())
     base = bases[merged_up_to].read(_STORED)
-    recent = (folder / "changes").read(f"{_STORED}, batch bigint")
-    changed = _newest(recent.where(F.col("batch") > merged_up_to))
+    changed = _newest(_changes(folder, merged_up_to).folder.read(_STORED))
 
     def versions(rows: DataFrame) -> DataFrame:
         return rows.select(F.col("image_id").alias("rival_id"), _version().alias("rival_version"))
@@ -82,6 +83,10 @@ def read_images(folder: Folder) -> DataFrame:
     return kept.unionByName(applied)
 
 
+def _changes(folder: Folder, merged_up_to: int) -> Batches:
+    return Batches(folder / f"changes/since={merged_up_to}")
+
+
 def _version() -> Column:
     """Orders the rows of an image. Nulls sort first, so a row that is no scan loses to any."""
     return F.struct("scanned_at", "scan_id")

@@ -1,7 +1,5 @@
 """Whole analyses: their result, the tables that they save, their errors, and resuming."""
 
-from pathlib import Path
-
 import numpy as np
 import pytest
 
@@ -28,6 +26,7 @@ from tests.checking import (
     assert_good_centres,
     assert_good_grouping,
     assert_matches_sql,
+    assert_same_rows,
     assert_true_silhouettes,
     rows_of,
     stop_after,
@@ -87,15 +86,8 @@ def test_an_analysis_stops_if_there_is_nothing_to_choose_from(spark, empty_dir,
         analysis.analyse_two_classes(spark, made_up.write_tables(tmp_path, digits_train=copies))
 
 
-def test_the_text_analysis_resumes_with_its_finished_fits(spark, odd_dir, output, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_after(patch, Folder, "write_small", calls=11)
-        analysis.analyse_text_files(spark, odd_dir, output)
-    finished = {path: path.read_bytes() for path in Path(output).glob("centres/*/*/*.parquet")}
-    assert len(finished) == 11
-
+def test_the_text_analysis_clusters_the_sound_lines_of_both_tasks(spark, odd_dir, output):
     found = rows_of(analysis.analyse_text_files(spark, odd_dir, output), "line_id")
-    assert all(path.read_bytes() == content for path, content in finished.items())
     loaded = rows_of(read_points(Folder(spark, output) / "loaded"), "id")
     for task, labels in {"two": (0, 1), "four": FOUR}.items():
         images, rows = loaded[loaded.label.isin(labels)], found[found.task == task]
@@ -108,8 +100,23 @@ def test_the_text_analysis_resumes_with_its_finished_fits(spark, odd_dir, output
 
     counts = rows_of(spark.read.parquet(f"{output}/line_counts"))
     assert counts[counts.status == "malformed"].n.sum() == len(made_up.MALFORMED_LINES)
-    stop_after(monkeypatch, kmeans, "measure", calls=0)
-    assert analysis.analyse_text_files(spark, odd_dir, output).count() == len(found)
+
+
+def test_the_text_analysis_resumes_with_its_finished_fits(spark, medium_dir, output, monkeypatch):
+    def saved_centres():
+        return rows_of(spark.read.parquet(f"{output}/centres").drop("centre"))
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_after(patch, kmeans, "measure", calls=1)
+        analysis.analyse_text_files(spark, medium_dir, output)
+    assert 0 < len(saved_centres()) < 2 * sum(range(2, 11))
+
+    resumed = rows_of(analysis.analyse_text_files(spark, medium_dir, output))
+    assert len(saved_centres()) == len(saved_centres().drop_duplicates()) == 2 * sum(range(2, 11))
+    assert_same_rows(resumed, rows_of(analysis.analyse_text_files(spark, medium_dir)))
+
+    stop_after(monkeypatch, analysis, "score", calls=0)
+    assert analysis.analyse_text_files(spark, medium_dir, output).count() == len(resumed)
 
 
 def test_any_table_of_vectors_can_be_analysed(spark, data_dir, output):

@@ -124,6 +124,13 @@ def test_too_many_centres_or_groups_are_refused(spark, small_dir, monkeypatch):
         fit_kmeans(made_up.points(spark, VECTORS, labels=range(300)), [2], by="label")
 
 
+def test_only_a_side_that_proves_small_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(sums, "MAX_BROADCAST_ROWS", 5)
+    large = spark.range(6)
+    assert sums.broadcast_if_small(large) is large
+    assert sums.broadcast_if_small(spark.range(5)).count() == 5
+
+
 def test_a_model_works_where_the_package_is_not_installed():
     model = Model({(2,): CentreSet.of(np.array([[0.0], [10.0]]))})
     task = cloudpickle.dumps(lambda: model.place((), np.array([[9.0]]))[(2,)].tolist())

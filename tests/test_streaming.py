@@ -11,7 +11,7 @@ from glyphmeans.plans.inputs import given_model
 from glyphmeans.sources.folders import Folder
 from glyphmeans.sources.tables import read_table
 from glyphmeans.streaming import feed_sql, ingest, learning, monitoring, upsert
-from glyphmeans.streaming.feed import read_scans
+from glyphmeans.streaming.feed import Snapshots, read_scans
 from tests import brute_force, made_up
 from tests.checking import assert_matches_sql, assert_same_rows, rows_of, stop_after
 
@@ -77,6 +77,15 @@ def test_saving_a_new_base_keeps_the_newest_scan_of_each_image(spark, feed, outp
     assert np.stack(rows.features) @ np.arange(784) == pytest.approx(rows.moment.to_numpy())
 
 
+def test_a_run_clears_away_only_its_own_old_snapshots(spark, output, monkeypatch):
+    monkeypatch.setattr("glyphmeans.streaming.feed.SNAPSHOTS_KEPT", 1)
+    Snapshots(Folder(spark, output)).publish(0, spark.range(1))
+    restarted = Snapshots(Folder(spark, output))
+    for batch_id in range(3):
+        restarted.publish(batch_id, spark.range(1))
+    assert restarted.ids() == [0, 2]
+
+
 def learnt_day_by_day(data_dir: str) -> pd.DataFrame:
     scans = brute_force.read(data_dir, "digit_scans").drop_duplicates("scan_id")
     scans = brute_force.with_valid(scans)
