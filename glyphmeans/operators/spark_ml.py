@@ -41,7 +41,8 @@ def fit_with_spark_ml(
     blank = Model.blank(points, by)
 
     def fit_one(vectors: DataFrame, key: Key) -> tuple[Key, CentreSet]:
-        fitted = KMeans(k=key[-1], seed=seed, maxIter=max_rounds).fit(vectors)
+        # The block solver fails when there are fewer distinct vectors than k.
+        fitted = KMeans(k=key[-1], seed=seed, maxIter=max_rounds, solver="row").fit(vectors)
         centres = CentreSet.of(np.array(fitted.clusterCenters()))
         if on_fitted:
             on_fitted(blank.with_sets({key: centres}))

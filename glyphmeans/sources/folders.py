@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from glyphmeans.errors import FolderInUseError
-from glyphmeans.session import preferred_settings
+from glyphmeans.session import is_local, preferred_settings
 
 log = logging.getLogger(__name__)
 
@@ -208,7 +208,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     in_use = context.getCheckpointDir() or ""
     path = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not path:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
         path = tempfile.mkdtemp(prefix="glyphmeans-")
     shared = Folder(spark, path)

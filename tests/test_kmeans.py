@@ -10,6 +10,7 @@ from glyphmeans.operators import convergence
 from glyphmeans.operators.kmeans import fit_kmeans, fit_on_sample
 from glyphmeans.operators.reproducible import fit_reproducibly
 from glyphmeans.operators.saved import load_model
+from glyphmeans.operators.sweep import METHODS
 from glyphmeans.plans import fitting
 from glyphmeans.sources.folders import Folder
 from tests import brute_force, made_up
@@ -55,8 +56,10 @@ def test_a_fit_refuses_unchecked_vectors(spark, flawed):
         fit_kmeans(frame, [2])
 
 
-def test_there_are_no_more_centres_than_distinct_vectors(spark):
-    fit = fit_kmeans(made_up.points(spark, [0, 0, 1, 1]), [5])
+@pytest.mark.parametrize("method", METHODS)
+def test_there_are_no_more_centres_than_distinct_vectors(spark, method):
+    vectors = [made_up.image(), made_up.image(p3=1)] * 2
+    fit = METHODS[method].fit(made_up.points(spark, vectors), [5])
     assert fit.totals(spark).collect() == [(5, 4, 2, 0.0)]
 
 
