@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
 # Few enough rows to stay in the processor's cache between the steps of a calculation.
 BLOCK_ROWS = 512
@@ -22,11 +22,6 @@ _ELEMENT_TYPES = {1: np.uint8, 4: np.float32, 8: np.float64}
 UNCHECKED_VECTORS = "Vectors must be equally long lists of finite numbers; keep only valid points"
 
 
-def pack(vector: Column | str) -> Column:
-    """Pack a column of valid or null vectors without losing any precision."""
-    return F.arrow_udf(pack_batch, BinaryType())(vector)
-
-
 def unpack(vector: Column | str) -> Column:
     """A column of packed, non-null vectors as ``array<double>`` again."""
     return map_vectors(vector, lambda block: block)
@@ -83,7 +78,7 @@ def blocks(
 
 
 def pack_batch(vectors: pa.Array) -> pa.Array:
-    """``pack`` for one Arrow array. Each element type takes the vectors that it can hold."""
+    """Pack valid or null vectors. Each element type in turn takes those that it can hold."""
     matrix = to_matrix(vectors)
     waiting = np.flatnonzero(vectors.is_valid())
     parts, source = [], np.full(len(vectors), -1)

@@ -1,7 +1,8 @@
 """The shape of the data: what a valid vector is, and which classes are analysed together.
 
 Operators exchange *points*: DataFrames with the columns ``id bigint``, ``label int`` and
-``features array<double>``, and usually ``split string``. Other columns are carried along.
+``features array<double>``, and usually ``split string``. An id is unique within its split.
+Other columns are carried along.
 """
 
 import sys

@@ -75,13 +75,16 @@ def _floored_means(centres: CentreSet, totals: np.ndarray) -> CentreSet:
 
 def _first_points(points: DataFrame, blank: Model, count: int) -> dict[tuple, np.ndarray]:
     """Each group's vectors with the ``count`` lowest ids, ordered by id and then by value."""
-    # Only the ids are ranked; the few vectors that they name are fetched afterwards.
+    # Only ids are ranked, and each task keeps just its first few of them before the shuffle.
     identity = F.struct(*blank.group_columns, "id").alias("identity")
-    in_order = Window.partitionBy(blank.group_columns).orderBy("id")
-    ranked = points.select(identity, F.row_number().over(in_order).alias("place"))
-    lowest = broadcast_if_small(ranked.where(F.col("place") <= count))
-    first = points.select(identity, "id", *blank.input_columns).join(lowest, "identity", "semi")
-    table = collect_bounded(first.drop("identity"), count * MAX_GROUPS * len(SPLITS))
+    if blank.by:
+        place = F.row_number().over(Window.partitionBy(blank.by.name).orderBy("id"))
+        lowest = points.select(identity, place.alias("place")).where(F.col("place") <= count)
+    else:
+        lowest = points.select(identity).orderBy("identity").limit(count)
+    named = points.select(identity, "id", *blank.input_columns)
+    first = named.join(broadcast_if_small(lowest), "identity", "left_semi").drop("identity")
+    table = collect_bounded(first, count * MAX_GROUPS * len(SPLITS))
 
     found = defaultdict(list)
     for ids, *columns in (batch.columns for batch in table.to_batches()):

@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from glyphmeans.functions.matrices import pack
+from glyphmeans.functions.matrices import pack_batch
 from glyphmeans.functions.vectors import is_valid, vector_status
 from glyphmeans.layout import ClassSets, VectorSpec
 
@@ -57,6 +58,19 @@ def is_packed(points: DataFrame) -> bool:
     return isinstance(points.schema["features"].dataType, BinaryType)
 
 
+def packed(points: DataFrame) -> DataFrame:
+    """The points with their valid or null features packed, which loses no precision."""
+    position = points.columns.index("features")
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(position, "features", pack_batch(batch["features"]))
+
+    fields = list(points.schema)
+    fields[position] = StructField("features", BinaryType())
+    return points.mapInArrow(pack, StructType(fields))
+
+
 @contextmanager
 def cached(points: DataFrame) -> Iterator[DataFrame]:
     """Keep the points, with their features packed, in memory or on disk during the block.
@@ -67,8 +81,8 @@ def cached(points: DataFrame) -> Iterator[DataFrame]:
     if is_packed(points):
         yield points
         return
-    packed = points.withColumn("features", pack("features")).persist()
+    kept = packed(points).persist()
     try:
-        yield packed
+        yield kept
     finally:
-        packed.unpersist()
+        kept.unpersist()

@@ -6,12 +6,12 @@ exact score takes one pass for the moments and one for the points, and compares
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphmeans.functions.distances import sq_distances
 from glyphmeans.functions.matrices import map_vectors
 from glyphmeans.layout import ClassSets
 from glyphmeans.operators.assign import memberships
@@ -117,11 +117,10 @@ def pair_silhouettes(points: DataFrame) -> DataFrame:
     A point is scored against every other class in the same pass.
     """
     classes, means, scored = _distances_to_classes(points.where(F.isnotnull("label")))
-    gaps = np.sqrt(sq_distances(means, means))
-    pairs = zip(*np.triu_indices(len(classes), 1), strict=True)
+    pairs = combinations(zip(classes, means, strict=True), 2)
     distances = small_frame(
         points.sparkSession,
-        [(classes[low], classes[high], gaps[low, high]) for low, high in pairs],
+        [(a, b, np.linalg.norm(mean_a - mean_b)) for (a, mean_a), (b, mean_b) in pairs],
         "label_a int, label_b int, mean_distance double",
     )
     other = F.get(F.lit(np.array(classes, dtype=np.int32)), "position")

@@ -18,6 +18,9 @@ from glyphmeans.operators.moments import Fit, group_moments, measure
 from glyphmeans.operators.select import cached, is_packed
 from glyphmeans.session import run_together
 
+# Each running fit holds its own copy of the vectors.
+FITS_AT_ONCE = 3
+
 
 def to_ml_vectors(points: DataFrame, dims: int) -> DataFrame:
     """Valid points with ``features`` as Spark ML vectors, sparse wherever that is smaller."""
@@ -42,7 +45,9 @@ def fit_with_spark_ml(
 
     def fit_one(vectors: DataFrame, key: Key) -> tuple[Key, CentreSet]:
         # The block solver fails when there are fewer distinct vectors than k.
-        fitted = KMeans(k=key[-1], seed=seed, maxIter=max_rounds, solver="row").fit(vectors)
+        kmeans = KMeans(k=key[-1], seed=seed, maxIter=max_rounds, solver="row", featuresCol="x")
+        # Given a frame that is not itself cached, KMeans keeps decoded vectors between rounds.
+        fitted = kmeans.fit(vectors.toDF("x"))
         centres = CentreSet.of(np.array(fitted.clusterCenters()))
         if on_fitted:
             on_fitted(blank.with_sets({key: centres}))
@@ -55,7 +60,7 @@ def fit_with_spark_ml(
             vectors = to_ml_vectors(members.select("features"), whole.means.shape[1]).persist()
             try:
                 fits = [partial(fit_one, vectors, (*group, k)) for k in ks]
-                sets.update(run_together(points.sparkSession, *fits))
+                sets.update(run_together(points.sparkSession, *fits, at_once=FITS_AT_ONCE))
             finally:
                 vectors.unpersist()
         return measure(points, blank.with_sets(sets))

@@ -6,14 +6,14 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glyphmeans.layout import DEFAULT_KS, DEFAULT_SEED, FOUR_CLASSES, TASKS, ClassSets
+from glyphmeans.layout import DEFAULT_KS, DEFAULT_SEED, FOUR_CLASSES, TASKS, TWO_CLASSES, ClassSets
 from glyphmeans.operators.assign import assign
 from glyphmeans.operators.bisecting import fit_hierarchy
 from glyphmeans.operators.evaluate import SCORE_DECIMALS, agreement
 from glyphmeans.operators.kmeans import fit_kmeans
 from glyphmeans.operators.mixture import fit_mixture
 from glyphmeans.operators.moments import Fit, measure
-from glyphmeans.operators.select import cached, features_only, filter_labels, labels_of, tag_tasks
+from glyphmeans.operators.select import cached, features_only, filter_labels, labels_of
 from glyphmeans.operators.sweep import score, sweep
 from glyphmeans.plans.inputs import digit_points
 from glyphmeans.session import run_together
@@ -55,13 +55,13 @@ def gaussian_mixture(
 def spark_ml_sweep(
     spark: SparkSession,
     data_dir: str,
-    tasks: ClassSets = TASKS,
+    labels: Sequence[int] = TWO_CLASSES,
     ks: Sequence[int] = DEFAULT_KS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The scores of every task and k when Spark ML's own ``KMeans`` finds the centres."""
-    with cached(digit_points(spark, data_dir, labels=labels_of(tasks))) as points:
-        return sweep(tag_tasks(points, tasks), ks, "task", method="spark_ml", seed=seed).scores()
+    """The cost and silhouette of every k when Spark ML's own ``KMeans`` finds the centres."""
+    points = features_only(digit_points(spark, data_dir, labels=labels))
+    return sweep(points, ks, method="spark_ml", seed=seed).scores()
 
 
 def compare_algorithms(

@@ -67,7 +67,7 @@ def cluster_minority_images(
 
 
 def cluster_radius_quantiles(
-    spark: SparkSession, data_dir: str, task: str = "four", error: float = 0.001
+    spark: SparkSession, data_dir: str, task: str = "four", error: float = 0.002
 ) -> DataFrame:
     """How tight each cluster is: the distances that hold half, 90% and 99% of its members."""
     assigned = assign(*task_inputs(spark, data_dir, task))

@@ -53,8 +53,8 @@ def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(name)
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

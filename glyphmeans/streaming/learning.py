@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from glyphmeans.functions.matrices import pack, to_lists, to_matrix
+from glyphmeans.functions.matrices import to_lists, to_matrix
 from glyphmeans.functions.vectors import ink
 from glyphmeans.layout import DIGIT_IMAGES
 from glyphmeans.operators.kmeans import move_centres
 from glyphmeans.operators.model import Model
 from glyphmeans.operators.moments import Moments, measure
-from glyphmeans.operators.select import valid_points
+from glyphmeans.operators.select import packed, valid_points
 from glyphmeans.plans.inputs import given_model
 from glyphmeans.sources.folders import Folder, job_folder
 from glyphmeans.sources.tables import table_path
@@ -62,10 +62,10 @@ def start_learning(
     if len(initial.sets) != 1:
         raise ValueError("Learning starts from exactly one set of centres")
     dated = valid_points(scans, DIGIT_IMAGES).select(
-        "scan_id", pack("features").alias("features"), utc_day("received_at").alias("day")
+        "scan_id", "features", utc_day("received_at").alias("day")
     )
-    learner = _Learner(initial, folder)
-    return start(first_deliveries(dated).writeStream.foreachBatch(learner.learn), folder, interval)
+    writer = first_deliveries(packed(dated)).writeStream
+    return start(writer.foreachBatch(_Learner(initial, folder).learn), folder, interval)
 
 
 def read_daily_centres(folder: Folder) -> DataFrame:

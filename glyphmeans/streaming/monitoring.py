@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from glyphmeans.functions.counts import share_within
 from glyphmeans.functions.distances import membership_matrix
-from glyphmeans.functions.matrices import blocks, pack
+from glyphmeans.functions.matrices import blocks
 from glyphmeans.functions.vectors import ink, is_valid, nnz, norm
 from glyphmeans.layout import DIGIT_IMAGES
 from glyphmeans.operators.assign import nearest_centres
 from glyphmeans.operators.model import Model
 from glyphmeans.operators.moments import moment_terms
-from glyphmeans.operators.select import valid_points
+from glyphmeans.operators.select import packed, valid_points
 from glyphmeans.operators.sums import KeyedVectors, sum_vectors
 from glyphmeans.plans.inputs import given_model
 from glyphmeans.sources.folders import Folder, job_folder
@@ -121,7 +121,7 @@ def start_watching_drift(
 ) -> StreamingQuery:
     """Add each batch's sums to those of ``drift``, so that a late scan updates its own day."""
     dated = valid_points(scans.where(F.isnotnull("scanned_at")), DIGIT_IMAGES).select(
-        "scan_id", pack("features").alias("features"), utc_day("scanned_at").alias("day")
+        "scan_id", "features", utc_day("scanned_at").alias("day")
     )
     versions = Snapshots(folder / "drift")
 
@@ -132,7 +132,8 @@ def start_watching_drift(
             earlier = versions.latest().read(f"{_DAY_AND_CLUSTER}, total array<double>")
             versions.publish(batch_id, _with_drift_figures(_offset_sums(batch, model, earlier)))
 
-    return start(first_deliveries(dated).writeStream.foreachBatch(publish), folder, interval)
+    writer = first_deliveries(packed(dated)).writeStream.foreachBatch(publish)
+    return start(writer, folder, interval)
 
 
 def read_drift(folder: Folder) -> DataFrame:

@@ -31,14 +31,14 @@ def rows_of(frame, *order: str) -> pd.DataFrame:
     return rows.sort_values(list(order), ignore_index=True) if order else rows
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
+def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, name: str = "rows") -> None:
     """Equal but for the order of the rows and the last digits of doubles."""
 
     def in_order(rows: pd.DataFrame) -> pd.DataFrame:
         return rows.sort_values(list(rows.columns), ignore_index=True)
 
     pd.testing.assert_frame_equal(
-        in_order(actual), in_order(expected), check_dtype=False, rtol=1e-9, atol=1e-6
+        in_order(actual), in_order(expected), check_dtype=False, rtol=1e-9, atol=1e-6, obj=name
     )
 
 
@@ -53,7 +53,7 @@ def assert_matches_sql(frame, statement: str, data_dir: str) -> None:
     actual = frame.toArrow()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual.to_pandas(), expected.to_pandas())
+    assert_same_rows(actual.to_pandas(), expected.to_pandas(), f"rows from {data_dir}")
 
 
 def assert_good_grouping(vectors: np.ndarray, clusters: np.ndarray, k: int, cost=None) -> None:

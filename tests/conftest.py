@@ -47,8 +47,11 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def planted_dir(tmp_path_factory):
+    """Ten classes that any method must find, among a few rows that it must leave out."""
     rows = [(at, at % 10, made_up.planted_image(at), None) for at in range(700)]
     train, test = [row for row in rows if row[0] % 7 != 6], rows[6::7]
+    train += [(-1 - at, at % 2, vector, None) for at, vector in enumerate(made_up.INVALID_VECTORS)]
+    test.append((-1, None, made_up.image(), None))
     folder = tmp_path_factory.mktemp("planted")
     return made_up.write_tables(folder, digits_train=train, digits_test=test)
 

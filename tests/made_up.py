@@ -48,6 +48,7 @@ SOUND_LINES = [
     "09.00 783:1 784:2",
 ]
 SKIPPED_LINES = [None, "", " \t\r", "# a note", "  #ünïcode 1:2"]
+# Deliberately corrupted lines, made up for the tests, with the reason each should get.
 MALFORMED_LINES = {
     "1:2 3:4": "bad_label",
     "10 1:2": "bad_label",

@@ -90,10 +90,17 @@ def test_a_mixture_has_k_components_even_with_fewer_distinct_vectors(spark):
     assert (found.n.tolist(), found.weight.sum()) == ([3, 0, 0], pytest.approx(1))
 
 
+def scores_of_the_classes(data_dir: str, labels) -> tuple[float, float]:
+    images, vectors = brute_force.images(data_dir, ("train", "test"), labels)
+    classes, distances = images.label.to_numpy(), brute_force.all_sq_distances(vectors)
+    return brute_force.silhouette(distances, classes), brute_force.scatter(vectors, classes)
+
+
 def test_spark_ml_finds_the_planted_classes(spark, planted_dir):
-    found = rows_of(alternatives.spark_ml_sweep(spark, planted_dir, {"two": (0, 1)}, (2, 3)), "k")
+    found = rows_of(alternatives.spark_ml_sweep(spark, planted_dir, ks=(2, 3)), "k")
     assert found.is_best.tolist() == [True, False]
-    assert found.silhouette[0] > 0.96
+    expected = scores_of_the_classes(planted_dir, (0, 1))
+    assert (found.silhouette[0], found.wssse[0]) == pytest.approx(expected)
 
 
 def test_every_algorithm_finds_the_planted_classes(spark, planted_dir):
@@ -104,5 +111,8 @@ def test_every_algorithm_finds_the_planted_classes(spark, planted_dir):
     best, others = found[found.is_best], found[~found.is_best]
     assert set(zip(best.task, best.k, strict=True)) == {("two", 2), ("four", 4)}
     assert best[["purity", "ari", "nmi"]].to_numpy() == pytest.approx(1)
+    expected = scores_of_the_classes(planted_dir, FOUR)
+    for row in best[best.task == "four"].itertuples():
+        assert (row.silhouette, row.wssse) == pytest.approx(expected)
     assert set(best.silhouette_rank) == set(best.agreement_rank) == {1}
     assert others.silhouette_rank.min() == others.agreement_rank.min() == 4

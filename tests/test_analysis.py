@@ -33,10 +33,14 @@ from tests.checking import (
 )
 
 
-def test_the_four_class_analysis_is_true_and_saves_its_report(spark, data_dir, output):
-    images, vectors = brute_force.images(data_dir, ("train", "test"), FOUR)
+@pytest.mark.parametrize(
+    ("job", "labels"),
+    [(analysis.analyse_two_classes, (0, 1)), (analysis.analyse_four_classes, FOUR)],
+)
+def test_an_analysis_is_true_and_saves_its_report(spark, data_dir, output, job, labels):
+    images, vectors = brute_force.images(data_dir, ("train", "test"), labels)
     distances = brute_force.all_sq_distances(vectors)
-    found = rows_of(analysis.analyse_four_classes(spark, data_dir, output), "k", "cluster")
+    found = rows_of(job(spark, data_dir, output), "k", "cluster")
     groupings = {k: assert_good_centres(rows, vectors, k) for k, rows in found.groupby("k")}
     scores = {k: brute_force.silhouette(distances, clusters) for k, clusters in groupings.items()}
     assert list(groupings) == list(range(2, 11))

@@ -47,6 +47,7 @@ def test_every_kind_of_line_gets_its_verdict(spark):
 
 def test_text_files_load_as_with_sparks_own_reader(spark, tmp_path, output):
     lines = [made_up.to_line(at, made_up.planted_image(at)) for at in range(10)]
+    # The last test line is corrupted on purpose.
     for split, text in {"train": "\n".join(lines), "test": "3\r\n# note\n3 2:1 1:1\n"}.items():
         (tmp_path / "text" / split).mkdir(parents=True)
         (tmp_path / "text" / split / "a b+c.txt").write_text(text)

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns exactly what its DuckDB statement does."""
 
+from functools import partial
+
 import pytest
 
 from glyphmeans.plans import (
@@ -15,6 +17,7 @@ from glyphmeans.plans import (
     loading,
     loading_sql,
 )
+from glyphmeans.session import run_together
 from glyphmeans.streaming import feed_sql, monitoring, upsert
 from tests.checking import assert_matches_sql
 
@@ -63,8 +66,9 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_a_job_matches_its_statement(spark, small_dir, odd_dir, empty_dir, job):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+
+    run_together(spark, *(partial(compare, tables) for tables in (small_dir, odd_dir, empty_dir)))
