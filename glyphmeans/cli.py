@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from glyphmeans.plans import (
@@ -87,7 +88,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("glyphmeans").setLevel(logging.INFO)
     try:
         result = jobs()[job](spark or build_session(master), **options)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{job}: {error}\n")
     if save:
         result.write.parquet(save)

@@ -53,6 +53,7 @@ def _nearest(
     vectors: np.ndarray, centres: np.ndarray, distances: np.ndarray, error: np.ndarray
 ) -> np.ndarray:
     contenders = distances - error <= (distances + error).min(axis=0)
+    contenders &= _is_first_of_its_kind(centres)[:, None]
     nearest = contenders.argmax(axis=0)
     unsure = np.flatnonzero(contenders.sum(axis=0) > 1)
     if len(unsure):
@@ -60,3 +61,8 @@ def _nearest(
         exact = [sq_norms(vectors[unsure] - centres[rival]) for rival in rivals]
         nearest[unsure] = rivals[np.argmin(exact, axis=0)]
     return nearest
+
+
+def _is_first_of_its_kind(centres: np.ndarray) -> np.ndarray:
+    first: dict[bytes, int] = {}
+    return np.array([first.setdefault(row.tobytes(), at) == at for at, row in enumerate(centres)])

@@ -45,11 +45,6 @@ def ink(vector: Column | str) -> Column:
     return total(_nonzero(vector))
 
 
-def moment(vector: Column | str) -> Column:
-    """The sum of position times value: a checksum that changes when pixels are misplaced."""
-    return total(F.transform(vector, lambda value, dim: value * dim))
-
-
 def norm(vector: Column | str) -> Column:
     """The Euclidean length."""
     return F.sqrt(total(F.transform(_nonzero(vector), lambda value: value * value)))

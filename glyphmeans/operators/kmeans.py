@@ -11,11 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from glyphmeans.functions.distances import sq_norms
-from glyphmeans.layout import DEFAULT_SEED
+from glyphmeans.layout import DEFAULT_SEED, VectorSpec
 from glyphmeans.operators.model import CentreSet, Model
 from glyphmeans.operators.moments import Fit, Moments, measure
 from glyphmeans.operators.seeding import DEFAULT_TRIES, cluster_cells, summarise
-from glyphmeans.operators.select import cached
+from glyphmeans.operators.select import cached, valid_points
 from glyphmeans.operators.spaces import UNSCALED, Space
 
 DEFAULT_MAX_ROUNDS = 20
@@ -67,15 +67,15 @@ def fit_restarts(points: DataFrame, k: int, runs: int, seed: int = DEFAULT_SEED)
 
 
 def fit_on_sample(
-    points: DataFrame, k: int, sample_size: int, at_most: int, seed: int = DEFAULT_SEED
+    rows: DataFrame, spec: VectorSpec, k: int, sample_size: int, seed: int = DEFAULT_SEED
 ) -> Model:
-    """Centres from a uniform sample of about ``sample_size`` of the ``at_most`` points.
+    """Centres from a uniform sample of about ``sample_size`` valid points among unchecked rows.
 
-    ``at_most`` may come from metadata. If it proves far too high, a larger sample is drawn.
+    Only the sampled vectors are checked. If most prove invalid, a larger sample is drawn.
     """
-    fraction = sample_size / max(at_most, sample_size)
+    fraction = sample_size / max(rows.count(), sample_size)
     while True:
-        with cached(points.sample(fraction, seed)) as sample:
+        with cached(valid_points(rows.sample(fraction, seed), spec)) as sample:
             size = sample.count()
             if fraction == 1 or 2 * size >= sample_size:
                 return fit_kmeans(sample, [k], seed=seed).model

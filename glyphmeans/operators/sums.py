@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from glyphmeans.errors import ModelTooLargeError
 from glyphmeans.functions.matrices import to_matrix
+from glyphmeans.session import is_local
 
 KeyedVectors = Iterable[tuple[tuple, np.ndarray]]
 
@@ -80,8 +81,11 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 
 def _salts(spark: SparkSession) -> int:
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism) // PARTITIONS_PER_SALT
+    width = spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        # Under dynamic allocation, the cores at hand say little about the size of the job.
+        width = max(width, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return width // PARTITIONS_PER_SALT
 
 
 def _add_alike(sums: DataFrame, schema: StructType) -> DataFrame:

@@ -31,7 +31,7 @@ from glyphmeans.session import run_together
 from glyphmeans.sources.folders import Folder, job_folder
 from glyphmeans.sources.libsvm import locate_lines
 from glyphmeans.sources.store import LOADED, read_points
-from glyphmeans.sources.tables import digit_paths, read_digits, read_vector_table, table_path
+from glyphmeans.sources.tables import as_points, digit_paths, read_digits, table_path
 
 
 def analyse_two_classes(
@@ -62,6 +62,7 @@ def analyse_text_files(
     spark: SparkSession,
     source: str,
     output: str | None = None,
+    split: str = "all",
     tasks: ClassSets = TASKS,
     ks: Sequence[int] = DEFAULT_KS,
     method: str = DEFAULT_METHOD,
@@ -73,9 +74,9 @@ def analyse_text_files(
     a stop, a rerun with the same ``output`` keeps the load and the finished fits.
     """
     lines = locate_lines(spark, source)
-    folder = _folder(spark, output, "analyse_text_files", [lines], tasks, ks, method)
+    folder = _folder(spark, output, "analyse_text_files", [lines], tasks, ks, method, split=split)
     loaded = store_lines(lines, folder)
-    points = read_points(folder / LOADED)
+    points = read_points(folder / LOADED, split)
     line_counts = loaded.groupBy("split", "status", "reason").agg(row_count())
     run_together(
         spark,
@@ -120,7 +121,7 @@ def analyse_embeddings(
     folder = _folder(
         spark, output, "analyse_embeddings", [path], tasks, ks, method, columns=columns, dims=dims
     )
-    points = read_vector_table(spark, path, *columns)
+    points = as_points(spark.read.parquet(path), *columns)
     analyse(points, VectorSpec(dims), tasks, ks, folder, method, assignments=True)
     return _scored_assignments(folder).drop("task").withColumnRenamed("id", id_column)
 

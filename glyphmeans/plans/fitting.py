@@ -205,9 +205,8 @@ def kmeans_approximate(
 ) -> DataFrame:
     """Fit all images in two scans: one draws a sample to fit, one measures the true cost."""
     rows = features_only(read_digits(spark, data_dir))
-    points = valid_points(rows, DIGIT_IMAGES)
-    model = fit_on_sample(points, k, k * rows_per_centre, rows.count(), seed)
-    return measure(points, model).clusters(spark).drop("k", "wssse")
+    model = fit_on_sample(rows, DIGIT_IMAGES, k, k * rows_per_centre, seed)
+    return measure(valid_points(rows, DIGIT_IMAGES), model).clusters(spark).drop("k", "wssse")
 
 
 def kmeans_cosine(

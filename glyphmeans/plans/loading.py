@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmeans.functions.vectors import OK, ink, moment, nnz, norm
+from glyphmeans.functions.checksums import checksums
+from glyphmeans.functions.vectors import OK, norm
 from glyphmeans.layout import DIGIT_IMAGES, TASKS, TWO_CLASSES, ClassSets, VectorSpec
 from glyphmeans.operators import select
 from glyphmeans.plans.inputs import digit_points
 from glyphmeans.sources.folders import Folder, job_folder
 from glyphmeans.sources.libsvm import locate_lines, parse_lines, read_lines, to_points
 from glyphmeans.sources.store import LOADED, store_points
-from glyphmeans.sources.tables import digit_paths, read_digits, read_vector_table, table_path
+from glyphmeans.sources.tables import as_points, digit_paths, read_digits, table_path
 
 
 def load_points(
@@ -25,7 +26,7 @@ def load_points(
     rows = (
         select.with_status(read_digits(spark, data_dir, split), DIGIT_IMAGES)
         .select("id", "label", "features", "split", "status")
-        .withColumns({"nnz": nnz(valid), "ink": ink(valid), "moment": moment(valid)})
+        .withColumns(checksums(valid))
     )
     return store_points(rows, folder / LOADED, partition_by=["split"]).select(
         "split", F.col("id").alias("image_id"), "label", "status", "nnz", "ink", "moment"
@@ -66,7 +67,7 @@ def load_embeddings(
     """
     path, columns = table_path(data_dir, table), (id_column, label_column, vector_column)
     folder = job_folder(spark, output, "load_embeddings", [path], columns=columns)
-    points = read_vector_table(spark, path, *columns)
+    points = as_points(spark.read.parquet(path), *columns)
     n_dims = select.usual_length(points)
     valid = F.col("status") == OK
     rows = select.with_status(points, VectorSpec(n_dims or 1)).withColumn(

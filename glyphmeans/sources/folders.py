@@ -67,6 +67,8 @@ class Folder:
 
     def fingerprint(self) -> dict[str, Any]:
         """Enough about the contents to notice that an input has changed."""
+        if not self.exists():
+            raise FileNotFoundError(f"The input {self.path} does not exist")
         summary = self._files.getContentSummary(self._location)
         status = self._files.getFileStatus(self._location)
         return {
@@ -79,9 +81,11 @@ class Folder:
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet table here, or in all folders that match; empty if there is none yet."""
-        if not self._files.globStatus(self._location):
+        matches = self._files.globStatus(self._location) or []
+        found = [match.getPath().toString() for match in matches]
+        if not found:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).parquet(*found)
 
     def write_once(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Save ``frame`` here, unless an earlier attempt already has."""

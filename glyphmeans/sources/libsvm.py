@@ -46,16 +46,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``split``, ``file`` and ``line`` from a folder with one subfolder for each split.
+    """``split``, ``file`` and ``line`` from all text files under a folder.
 
-    A subfolder is named either ``train`` or, as Spark writes partitions, ``split=train``.
+    A file's split is named by the folder it lies in: ``train``, or ``split=train`` as Spark
+    writes partitions.
     """
     file = F.col("_metadata.file_path")
     parent = _unescape(F.element_at(F.split(file, "/"), -2))
     partition_value = _unescape(F.regexp_extract(parent, "^split=(.*)", 1))
     split = F.when(parent.startswith("split="), partition_value).otherwise(parent)
     # Only a line feed ends a line; a stray carriage return is part of it.
-    return reader.text(f"{folder}/[^_.]*", lineSep="\n").select(
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         split.alias("split"), file.alias("file"), F.col("value").alias("line")
     )
 

@@ -2,6 +2,8 @@
 
 from functools import reduce
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,16 +54,24 @@ def read_digits(spark: SparkSession, data_dir: str, split: str = "all") -> DataF
     return reduce(DataFrame.unionByName, tagged).withColumnRenamed("image_id", "id")
 
 
-def read_vector_table(
-    spark: SparkSession, path: str, id_column: str, label_column: str, vector_column: str
+def as_points(
+    frame: DataFrame,
+    id_column: str | None = None,
+    label_column: str = "label",
+    vector_column: str = "features",
 ) -> DataFrame:
-    """Any Parquet table of labelled arrays as unchecked points, split six to one by id."""
-    point_id, label = F.col(id_column).cast("bigint"), F.col(label_column)
+    """Labelled arrays or Spark ML vectors as unchecked points, split six to one by id.
+
+    Without ``id_column`` the rows are numbered, in a way that depends on their partitioning.
+    """
+    point_id = F.col(id_column).cast("bigint") if id_column else F.monotonically_increasing_id()
+    label, vector = F.col(label_column), F.col(vector_column)
+    if isinstance(frame.schema[vector_column].dataType, VectorUDT):
+        vector = F.when(vector.isNotNull(), vector_to_array(vector))
     fractional = F.raise_error(F.lit(f"Labels in {label_column} must be whole numbers"))
-    in_test = F.pmod(point_id, F.lit(SPLIT_CYCLE)) == SPLIT_CYCLE - 1
-    return spark.read.parquet(path).select(
+    in_test = F.pmod("id", F.lit(SPLIT_CYCLE)) == SPLIT_CYCLE - 1
+    return frame.select(
         point_id.alias("id"),
         F.when(label != F.floor(label), fractional).otherwise(label.cast("int")).alias("label"),
-        F.col(vector_column).cast("array<double>").alias("features"),
-        F.when(in_test, "test").otherwise("train").alias("split"),
-    )
+        vector.cast("array<double>").alias("features"),
+    ).withColumn("split", F.when(in_test, "test").otherwise("train"))

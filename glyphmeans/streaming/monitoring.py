@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from glyphmeans.functions.counts import share_within
 from glyphmeans.functions.distances import membership_matrix
 from glyphmeans.functions.matrices import blocks
-from glyphmeans.functions.vectors import ink, is_valid, nnz, norm
+from glyphmeans.functions.vectors import OK, ink, nnz, norm
 from glyphmeans.layout import DIGIT_IMAGES
 from glyphmeans.operators.assign import nearest_centres
 from glyphmeans.operators.model import Model
 from glyphmeans.operators.moments import moment_terms
-from glyphmeans.operators.select import packed, valid_points
+from glyphmeans.operators.select import packed, valid_points, with_status
 from glyphmeans.operators.sums import KeyedVectors, sum_vectors
 from glyphmeans.plans.inputs import given_model
 from glyphmeans.sources.folders import Folder, job_folder
@@ -167,8 +167,8 @@ def _with_drift_figures(sums: DataFrame) -> DataFrame:
 
 
 def _without_invalid_vectors(scans: DataFrame) -> DataFrame:
-    valid = is_valid("features", DIGIT_IMAGES)
-    return scans.withColumn("features", F.when(valid, F.col("features")))
+    if_valid = F.when(F.col("status") == OK, F.col("features"))
+    return with_status(scans, DIGIT_IMAGES).withColumn("features", if_valid)
 
 
 def _folder(

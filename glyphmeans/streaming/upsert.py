@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from glyphmeans.functions.vectors import ink, moment
+from glyphmeans.functions.checksums import checksums
 from glyphmeans.layout import DIGIT_IMAGES
 from glyphmeans.operators.select import valid_points
 from glyphmeans.sources.folders import Folder, job_folder
@@ -99,5 +99,5 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:
-    checksums = {"ink": ink("features"), "moment": moment("features")}
-    return valid_points(rows, DIGIT_IMAGES).withColumns(checksums).select("image_id", *_CONTENT)
+    valid = valid_points(rows, DIGIT_IMAGES)
+    return valid.withColumns(checksums("features")).select("image_id", *_CONTENT)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from glyphmeans.errors import EmptyInputError
-from glyphmeans.layout import DIGIT_IMAGES
+from glyphmeans.layout import DIGIT_IMAGES, VectorSpec
 from glyphmeans.operators import convergence
 from glyphmeans.operators.kmeans import fit_kmeans, fit_on_sample
 from glyphmeans.operators.reproducible import fit_reproducibly
@@ -140,8 +140,9 @@ def test_an_approximate_fit_reports_its_true_cost(spark, data_dir):
     assert sq_dist.sum() <= 1.1 * brute_force.best_cost(vectors, 10)
 
 
-def test_a_sample_grows_when_there_are_far_fewer_points_than_expected(spark):
-    model = fit_on_sample(made_up.points(spark, [0, 1, 10, 11]), 2, 100, at_most=100_000)
+def test_a_sample_grows_when_nearly_all_rows_are_invalid(spark):
+    rows = made_up.points(spark, [0, 1, 10, 11] + [np.nan] * 2000)
+    model = fit_on_sample(rows, VectorSpec(dims=1), k=2, sample_size=20)
     assert sorted(model.sets[(2,)].vectors[:, 0]) == [0.5, 10.5]
 
 

@@ -2,13 +2,12 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 
 from glyphmeans.plans import loading
 from glyphmeans.sources.folders import Folder
 from glyphmeans.sources.libsvm import parse_lines
 from glyphmeans.sources.store import read_points
-from glyphmeans.sources.tables import read_digits, read_vector_table
+from glyphmeans.sources.tables import as_points, read_digits
 from tests import brute_force, made_up
 from tests.checking import rows_of
 
@@ -55,7 +54,7 @@ def test_text_files_load_as_with_sparks_own_reader(spark, tmp_path, output):
 
     loaded = Folder(spark, output) / "loaded"
     stock = spark.read.format("libsvm").load(str(tmp_path / "text/train"), numFeatures=784)
-    expected = rows_of(stock.withColumn("features", vector_to_array("features")), "label")
+    expected = rows_of(as_points(stock), "label")
     train = rows_of(read_points(loaded, "train"), "label")
     assert np.array_equal(np.stack(train.features), np.stack(expected.features))
     assert [row.features for row in read_points(loaded, "test").collect()] == [made_up.image()]
@@ -77,10 +76,10 @@ def test_any_vector_table_loads_under_its_own_column_names(spark, tmp_path, outp
     assert saved == [(-1, 1, [3.0, 4.0], "test"), (6, None, [0.0, 0.0], "test")]
 
 
-def test_a_fractional_label_is_refused(spark, output):
-    spark.createDataFrame([(1, 0.5, [1.0])], ["id", "y", "x"]).write.parquet(output)
+def test_a_fractional_label_is_refused(spark):
+    frame = spark.createDataFrame([(0.5, [1.0])], ["label", "features"])
     with pytest.raises(Exception, match="must be whole numbers"):
-        read_vector_table(spark, output, "id", "y", "x").collect()
+        as_points(frame).collect()
 
 
 def test_class_sets_are_parameters(spark, odd_dir):
