@@ -96,6 +96,7 @@ def refine(
     ``min_gain`` it also stops before a move that would lower its cost by that fraction at most.
     """
     sets, rounds, measured = dict(start.sets), dict.fromkeys(start.sets, 0), {}
+    # A set takes part in a pass if its centres have changed, even when it will not move again.
     unmeasured, moving = list(sets), list(sets)
     with cached(points) as points:
         while unmeasured:

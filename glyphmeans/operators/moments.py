@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,9 @@ class Moments:
     def __getitem__(self, clusters: np.ndarray | list[int]) -> Moments:
         return Moments(self.totals[clusters])
 
+    def __add__(self, more: Moments) -> Moments:
+        return Moments(self.totals + more.totals)
+
     @property
     def counts(self) -> np.ndarray:
         return self.totals[:, 0].astype(np.int64)
@@ -101,10 +105,14 @@ class Fit:
         """Each cluster's summed squared distance to its centre, in the units of the features."""
         return self.moments[key].cost(self.model.sets[key].vectors) / self.model.space.scale**2
 
+    def wssse(self, key: Key) -> float:
+        """The cost of a whole set, to the last bit the same however its clusters are numbered."""
+        return math.fsum(self.costs(key))
+
     def totals(self, spark: SparkSession) -> DataFrame:
         """For each set: its points ``n``, its nonempty ``n_clusters`` and its cost ``wssse``."""
         rows = [
-            (*key, moments.counts.sum(), moments.filled.sum(), self.costs(key).sum())
+            (*key, moments.counts.sum(), moments.filled.sum(), self.wssse(key))
             for key, moments in self.moments.items()
         ]
         schema = f"{self.model.key_schema}, n bigint, n_clusters int, wssse double"
@@ -116,8 +124,9 @@ class Fit:
         for key, moments in self.moments.items():
             numbers, counts, costs = self.model.sets[key].numbers, moments.counts, self.costs(key)
             centres = self.model.sets[key].vectors / self.model.space.scale
+            of_set = (counts.sum(), self.wssse(key))
             rows += [
-                (*key, numbers[at], centres[at], counts[at], costs[at], counts.sum(), costs.sum())
+                (*key, numbers[at], centres[at], counts[at], costs[at], *of_set)
                 for at in np.flatnonzero(moments.filled | include_empty)
             ]
         schema = (
@@ -221,7 +230,8 @@ def group_moments(points: DataFrame, blank: Model) -> dict[tuple, Moments]:
             terms = moment_terms(blank.space.embed(vectors))
             yield (*group, vectors.shape[1]), np.hstack([term.sum(axis=0) for term in terms])
 
-    sums = sum_vectors(points.select(blank.input_columns), subtotals, blank.key_schema)
+    by_group_and_length = replace(blank, set_column="n_dims").key_schema
+    sums = sum_vectors(points.select(blank.input_columns), subtotals, by_group_and_length)
     totals = collect_sums(sums, MAX_GROUPS)
     lengths = {key[-1] for key in totals}
     if len(lengths) > 1 or not all(np.isfinite(total).all() for total in totals.values()):

@@ -26,23 +26,22 @@ def load_model(table: Folder, spec: VectorSpec, like: Model | None = None) -> Mo
 def fit_or_resume(
     points: DataFrame,
     spec: VectorSpec,
+    tasks: Iterable[str],
     ks: Sequence[int],
-    by: str,
-    groups: Iterable[str],
     method: Method,
     table: Folder,
 ) -> Fit:
-    """Fit what ``table`` lacks of each group and k, saving every fit as soon as it has ended."""
-    blank = Model.blank(points, by, method.space)
+    """Fit what ``table`` lacks of each task and k, saving every fit as soon as it has ended."""
+    blank = Model.blank(points, "task", method.space)
     saved = load_model(table, spec, blank) if table.exists() else blank
-    missing = {k for group in groups for k in ks if (group, k) not in saved.sets}
+    missing = {k for task in tasks for k in ks if (task, k) not in saved.sets}
 
     def keep(fitted: Model) -> None:
         if new := fitted.sets.keys() - saved.sets.keys():
             table.append_small(fitted.only(new).to_table())
 
     if missing:
-        fit = method.fit(points, missing, by, on_fitted=keep)
+        fit = method.fit(points, missing, "task", on_fitted=keep)
         if not saved.sets:
             return fit
         saved = saved.with_sets({**fit.model.sets, **saved.sets})

@@ -1,37 +1,23 @@
-"""Whole analyses: load, explore, keep some classes, try every k, choose one, interpret it.
-
-An analysis saves these tables in its folder:
-
-``profile``, ``class_counts``, ``feature_stats``
-    The exploration of all rows, before any class is left out.
-``set_aside``
-    The rows with an invalid vector, and what is wrong with each.
-``centres``, ``scores``, ``clusters``, ``assignments``
-    The fit, its scores, its clusters and their members, for each task and k.
-``best_clusters``, ``best_contingency``, ``best_centre_grid``
-    Sizes and purity, cluster-by-label counts and drawable centres at each task's best k.
+"""Jobs that run a whole analysis, from loading to the report.
+
+Each returns its main table. ``operators.study`` lists the others, which it saves in ``output``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from glyphmeans.functions.counts import row_count
-from glyphmeans.functions.vectors import OK
 from glyphmeans.layout import DEFAULT_KS, DIGIT_IMAGES, FOUR_CLASSES, TASKS, ClassSets, VectorSpec
-from glyphmeans.operators import explore, interpret, select
-from glyphmeans.operators.assign import assign
-from glyphmeans.operators.kmeans import checked_ks
-from glyphmeans.operators.saved import fit_or_resume
-from glyphmeans.operators.sweep import DEFAULT_METHOD, Sweep, method_named, score
+from glyphmeans.operators.study import Study, scored_assignments
+from glyphmeans.operators.sweep import DEFAULT_METHOD
 from glyphmeans.plans.loading import store_lines
 from glyphmeans.session import run_together
-from glyphmeans.sources.folders import Folder, job_folder
+from glyphmeans.sources.folders import job_folder
 from glyphmeans.sources.libsvm import locate_lines
 from glyphmeans.sources.store import LOADED, read_points
-from glyphmeans.sources.tables import as_points, digit_paths, read_digits, table_path
+from glyphmeans.sources.tables import as_points, digit_paths, read_digits, split_names, table_path
 
 
 def analyse_two_classes(
@@ -73,17 +59,16 @@ def analyse_text_files(
     folders of text files. Malformed lines are quarantined and counted in ``line_counts``. After
     a stop, a rerun with the same ``output`` keeps the load and the finished fits.
     """
-    lines = locate_lines(spark, source)
-    folder = _folder(spark, output, "analyse_text_files", [lines], tasks, ks, method, split=split)
-    loaded = store_lines(lines, folder)
-    points = read_points(folder / LOADED, split)
-    line_counts = loaded.groupBy("split", "status", "reason").agg(row_count())
+    study = Study(DIGIT_IMAGES, tasks, ks, method, assignments=True)
+    lines, settings = locate_lines(spark, source), study.settings() | {"splits": split_names(split)}
+    folder = job_folder(spark, output, "analyse_text_files", [lines], **settings)
+    line_counts = store_lines(lines, folder).groupBy("split", "status", "reason").agg(row_count())
     run_together(
         spark,
-        lambda: analyse(points, DIGIT_IMAGES, tasks, ks, folder, method, assignments=True),
-        lambda: (folder / "line_counts").write_once(line_counts),
+        partial(study.run, read_points(folder / LOADED, split), folder),
+        partial((folder / "line_counts").write_once, line_counts),
     )
-    return _scored_assignments(folder).withColumnRenamed("id", "line_id")
+    return scored_assignments(folder).drop("split").withColumnRenamed("id", "line_id")
 
 
 def analyse_reproducible(
@@ -94,10 +79,11 @@ def analyse_reproducible(
     ks: Sequence[int] = DEFAULT_KS,
 ) -> DataFrame:
     """Analyse the train images so that every run agrees. Returns each task's best clusters."""
-    inputs = digit_paths(data_dir, "train")
-    folder = _folder(spark, output, "analyse_reproducible", inputs, tasks, ks, "reproducible")
-    analyse(read_digits(spark, data_dir, "train"), DIGIT_IMAGES, tasks, ks, folder, "reproducible")
-    return _saved(folder, "best_clusters").select(
+    study, inputs = Study(DIGIT_IMAGES, tasks, ks, "reproducible"), digit_paths(data_dir, "train")
+    folder = job_folder(spark, output, "analyse_reproducible", inputs, **study.settings())
+    study.run(read_digits(spark, data_dir, "train"), folder)
+    best_clusters = (folder / "best_clusters").read()
+    return best_clusters.select(
         "task", "cluster", "k", "silhouette", "n", "majority_label", "purity"
     )
 
@@ -116,79 +102,12 @@ def analyse_embeddings(
     method: str = DEFAULT_METHOD,
 ) -> DataFrame:
     """Analyse any table of labelled vectors. Returns each vector's cluster for each k."""
+    study = Study(VectorSpec(dims), {"chosen": labels}, ks, method, assignments=True)
     path, columns = table_path(data_dir, table), (id_column, label_column, vector_column)
-    tasks = {"chosen": labels}
-    folder = _folder(
-        spark, output, "analyse_embeddings", [path], tasks, ks, method, columns=columns, dims=dims
-    )
-    points = as_points(spark.read.parquet(path), *columns)
-    analyse(points, VectorSpec(dims), tasks, ks, folder, method, assignments=True)
-    return _scored_assignments(folder).drop("task").withColumnRenamed("id", id_column)
-
-
-def analyse(
-    points: DataFrame,
-    spec: VectorSpec,
-    tasks: ClassSets,
-    ks: Sequence[int],
-    folder: Folder,
-    method: str = DEFAULT_METHOD,
-    *,
-    feature_stats: bool = False,
-    assignments: bool = False,
-    strict: bool = False,
-) -> None:
-    """Analyse unchecked points, all tasks in the same passes, and save the tables in ``folder``.
-
-    ``feature_stats`` costs a second scan and ``assignments`` is as long as the data, so both are
-    optional. With ``strict``, it is an error if no point is left or no k has a score. Tables
-    and fits that the folder already holds are kept.
-    """
-    ks, fitting = checked_ks(ks), method_named(method)
-    if (folder / "best_clusters").exists():
-        return
-    # One scan serves everything: all rows are kept, but only the vectors that are clustered.
-    wanted = (F.col("status") == OK) & F.col("label").isin(select.labels_of(tasks))
-    checked = select.with_status(points.select("id", "label", "features", "split"), spec)
-    with select.cached(checked.withColumn("features", F.when(wanted, F.col("features")))) as rows:
-        # This fills the cache, which steps that run side by side would each try to do.
-        (folder / "set_aside").write_once(rows.where(F.col("status") != OK).drop("features"))
-        kept = select.tag_tasks(rows.where(F.isnotnull("features")), tasks)
-
-        def cluster() -> Sweep:
-            unlabelled, centres = select.features_only(kept), folder / "centres"
-            return score(kept, fit_or_resume(unlabelled, spec, ks, "task", tasks, fitting, centres))
-
-        def describe() -> None:
-            tables = {"profile": explore.profile(rows), "class_counts": explore.class_counts(rows)}
-            if feature_stats:
-                tables["feature_stats"] = explore.dimension_stats(select.valid_points(points, spec))
-            _save(folder, tables)
-
-        swept, _ = run_together(folder.spark, cluster, describe)
-        if strict:
-            swept.require_score()
-        _report(swept, spec, folder, kept if assignments else None)
-
-
-def _report(swept: Sweep, spec: VectorSpec, folder: Folder, members: DataFrame | None) -> None:
-    model, best_counts = swept.fit.model, swept.counts.where("is_best").drop("is_best")
-    tables = {
-        "scores": swept.scores(),
-        "clusters": swept.clusters(),
-        "best_contingency": interpret.with_label_shares(best_counts, model.key_columns),
-    }
-    if spec.width:
-        best = swept.with_scores(model.to_frame(folder.spark)).where("is_best")
-        centres = best.drop("silhouette", "is_best")
-        tables["best_centre_grid"] = interpret.pixel_grid(centres, spec.width, value="centre")
-    if members is not None:
-        assigned = assign(members, model, distances=False)
-        tables["assignments"] = assigned.select("task", "k", "split", "id", "label", "cluster")
-    _save(folder, tables)
-    # Saved last, because it marks the analysis as finished.
-    clusters = (folder / "clusters").read(tables["clusters"].schema)
-    (folder / "best_clusters").write_once(clusters.where("is_best").drop("centre", "is_best"))
+    settings = study.settings() | {"columns": columns}
+    folder = job_folder(spark, output, "analyse_embeddings", [path], **settings)
+    study.run(as_points(spark.read.parquet(path), *columns), folder)
+    return scored_assignments(folder).drop("task", "split").withColumnRenamed("id", id_column)
 
 
 def _analyse_task(
@@ -200,40 +119,10 @@ def _analyse_task(
     ks: Sequence[int],
     method: str,
 ) -> DataFrame:
-    tasks, inputs = {task: TASKS[task]}, digit_paths(data_dir, split)
-    folder = _folder(spark, output, f"analyse_{task}_classes", inputs, tasks, ks, method)
-    points = read_digits(spark, data_dir, split)
-    analyse(points, DIGIT_IMAGES, tasks, ks, folder, method, feature_stats=True, strict=True)
+    study = Study(DIGIT_IMAGES, {task: TASKS[task]}, ks, method, feature_stats=True, strict=True)
+    inputs = digit_paths(data_dir, split)
+    folder = job_folder(spark, output, f"analyse_{task}_classes", inputs, **study.settings())
+    study.run(read_digits(spark, data_dir, split), folder)
     of_cluster = ("k", "cluster", "centre", "n", "majority_label", "purity")
     of_k = ("n_images", "wssse", "silhouette", "is_best")
-    return _saved(folder, "clusters").select(*of_cluster, *of_k)
-
-
-def _folder(
-    spark: SparkSession,
-    output: str | None,
-    job: str,
-    inputs: Sequence[str],
-    tasks: ClassSets,
-    ks: Sequence[int],
-    method: str,
-    **settings: object,
-) -> Folder:
-    classes = {task: sorted(labels) for task, labels in tasks.items()}
-    return job_folder(
-        spark, output, job, inputs, tasks=classes, ks=checked_ks(ks), method=method, **settings
-    )
-
-
-def _save(folder: Folder, tables: Mapping[str, DataFrame]) -> None:
-    writes = [partial((folder / name).write_once, table) for name, table in tables.items()]
-    run_together(folder.spark, *writes)
-
-
-def _saved(folder: Folder, table: str) -> DataFrame:
-    return folder.spark.read.parquet((folder / table).path)
-
-
-def _scored_assignments(folder: Folder) -> DataFrame:
-    scores = _saved(folder, "scores").select("task", "k", "silhouette", "is_best")
-    return _saved(folder, "assignments").drop("split").join(F.broadcast(scores), ["task", "k"])
+    return (folder / "clusters").read().select(*of_cluster, *of_k)

@@ -95,7 +95,7 @@ def sweep_k_reproducible(
             fit = fit_reproducibly(points, missing)
             scores = silhouette_scores(points, fit).drop("n", "wssse")
             centres = F.broadcast(fit.clusters(spark, include_empty=True))
-            fits.add_partitions(scores.join(centres, "k"), ["k"])
+            fits.add_partitions(scores.join(centres, "k"), "k")
     saved = fits.read("k int, n_clusters int, wssse double, silhouette double")
     scores = saved.select("k", "n_clusters", "wssse", "silhouette")
     return scores.where(F.col("k").isin(ks)).distinct()
@@ -164,7 +164,7 @@ def kmeans_restarts(
     """
     with cached(features_only(digit_points(spark, data_dir, "train", labels))) as points:
         fit = fit_restarts(points, k, runs, seed)
-        (best,) = min(fit.moments, key=lambda run: (fit.costs(run).sum(), run), default=(1,))
+        (best,) = min(fit.moments, key=lambda run: (fit.wssse(run), run), default=(1,))
         stability = checkpointed(agreement_with(points, fit.model, best))
     return (
         fit.clusters(spark)

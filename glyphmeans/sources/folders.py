@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -79,13 +80,18 @@ class Folder:
             "modified": status.getModificationTime() if status.isFile() else None,
         }
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The Parquet table here, or in all folders that match; empty if there is none yet."""
-        matches = self._files.globStatus(self._location) or []
-        found = [match.getPath().toString() for match in matches]
+    def read(self, schema: StructType | str | None = None, matching: str = "") -> DataFrame:
+        """The Parquet table here, or in the subfolders ``matching`` a pattern.
+
+        With a schema, a table that has not been written yet reads as empty.
+        """
+        if schema is None:
+            return self.spark.read.parquet(_literally(self.path))
+        pattern = Folder(self.spark, f"{_literally(self.path)}/{matching}")._location
+        found = [match.getPath().toString() for match in self._files.globStatus(pattern) or []]
         if not found:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*found)
+        return self.spark.read.schema(schema).parquet(*map(_literally, found))
 
     def write_once(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Save ``frame`` here, unless an earlier attempt already has."""
@@ -105,11 +111,12 @@ class Folder:
                     (staging / f"table={name}")._move_to(staging / name)
                 staging._move_to(self)
 
-    def add_partitions(self, frame: DataFrame, partition_by: Sequence[str]) -> None:
+    def add_partitions(self, frame: DataFrame, column: str) -> None:
         """Add those partitions of ``frame`` that the table lacks, each of them whole."""
         with self._staging() as staging:
-            staging._write(frame, partition_by)
-            staging._merge_into(self, depth=len(partition_by))
+            staging._write(frame, [column])
+            for name in set(staging.names()) - set(self.names()):
+                (staging / name)._move_to(self / name)
 
     def write_small(self, table: pa.Table) -> None:
         """Like ``write_once`` for a model that is already in memory, without a Spark job."""
@@ -129,7 +136,7 @@ class Folder:
     def claim(self, description: dict[str, Any]) -> None:
         """Reserve the folder for one job, or check that it is the same job coming back."""
         manifest = self / _MANIFEST
-        content = json.dumps(description, indent=2, sort_keys=True).encode()
+        content = json.dumps(description, indent=2, sort_keys=True, default=sorted).encode()
         if manifest.exists():
             if manifest._read_bytes() != content:
                 raise FolderInUseError(
@@ -176,13 +183,6 @@ class Folder:
             raise OSError(f"Could not publish {target.path}; is another job writing there?")
         target._made_here = True
 
-    def _merge_into(self, target: Folder, depth: int) -> None:
-        if not target.exists():
-            self._move_to(target)
-        elif depth:
-            for name in self.names():
-                (self / name)._merge_into(target / name, depth - 1)
-
     def _publish_bytes(self, content: bytes) -> None:
         with self._staging() as staging:
             staging._write_bytes(content)
@@ -245,6 +245,11 @@ def job_folder(
     return folder
 
 
+def _literally(path: str) -> str:
+    """A path in which no character is taken for part of a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def _as_parquet(table: pa.Table) -> bytes:
     content = pa.BufferOutputStream()
     pq.write_table(table, content)

@@ -1,7 +1,8 @@
 """The feed of scans as a stream, and what all streaming jobs share."""
 
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from glyphmeans.session import is_local, preferred_settings
-from glyphmeans.sources.folders import Folder
+from glyphmeans.sources.folders import Folder, job_folder
 from glyphmeans.sources.tables import SCHEMAS, table_path
 
 # Keeps a backlog from becoming one giant batch that must start over after a failure.
@@ -46,6 +47,19 @@ def read_scans(
     return stream_reader(spark, files_per_batch).schema(SCHEMAS["digit_scans"]).parquet(path)
 
 
+def feed_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    job: str,
+    fixed_tables: Sequence[str] = (),
+    **settings: Any,
+) -> Folder:
+    """The ``job_folder`` of a stream of scans. The feed may grow, but other tables may not."""
+    inputs = [table_path(data_dir, name) for name in fixed_tables]
+    return job_folder(spark, output, job, inputs, feed=Folder(spark, data_dir).uri(), **settings)
+
+
 def first_deliveries(scans: DataFrame) -> DataFrame:
     """Each ``scan_id`` once. There is no watermark, because a copy may come at any time.
 

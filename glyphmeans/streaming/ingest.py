@@ -28,7 +28,7 @@ def ingest_text_files(
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Load the new files in the split folders of ``landing``, and return the running counts."""
-    folder = job_folder(spark, output, "ingest_text_files")
+    folder = job_folder(spark, output, "ingest_text_files", landing=Folder(spark, landing).uri())
     lines = read_text_files(stream_reader(spark, files_per_batch), landing)
     start_ingesting(lines, folder).awaitTermination()
     return read_counts(folder)
@@ -67,4 +67,4 @@ def read_quarantine(folder: Folder) -> DataFrame:
 
 
 def _all_batches(folder: Folder, table: str, schema: str) -> DataFrame:
-    return (folder / f"{LOADED}/batch=*/{table}").read(schema)
+    return (folder / LOADED).read(schema, matching=f"batch=*/{table}")

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,10 +26,10 @@ from glyphmeans.operators.model import Model
 from glyphmeans.operators.moments import Moments, measure
 from glyphmeans.operators.select import packed, valid_points
 from glyphmeans.plans.inputs import given_model
-from glyphmeans.sources.folders import Folder, job_folder
-from glyphmeans.sources.tables import table_path
+from glyphmeans.sources.folders import Folder
 from glyphmeans.streaming.feed import (
     Batches,
+    feed_folder,
     first_deliveries,
     pass_over,
     read_scans,
@@ -39,14 +38,16 @@ from glyphmeans.streaming.feed import (
 )
 
 _OUTCOME = "day date, batch bigint, cluster int, centre array<double>, n bigint, n_total bigint"
+_ANY_BATCH = "*"
 
 
 def stream_kmeans_update(
     spark: SparkSession, data_dir: str, output: str | None = None, task: str = "ten", k: int = 10
 ) -> DataFrame:
     """Update supplied centres by UTC day of arrival, and report each centre after each day."""
-    given = table_path(data_dir, "given_centres")
-    folder = job_folder(spark, output, "stream_kmeans_update", [given], task=task, k=k)
+    folder = feed_folder(
+        spark, data_dir, output, "stream_kmeans_update", ["given_centres"], task=task, k=k
+    )
     model = given_model(spark, data_dir, task, k)
     if model.sets:
         start_learning(read_scans(spark, data_dir), model, folder).awaitTermination()
@@ -92,22 +93,25 @@ class _Learner:
             pass_over(batch)
         else:
             arrived.write_once(batch, partition_by=["day"])
-        new_days = arrived.partitions("day")
-        if not new_days:
-            return
+        if new_days := arrived.partitions("day"):
+            self._apply(new_days, batch_id)
+
+    def _apply(self, new_days: list[str], batch_id: int) -> None:
+        """Bring the first of these days and all later ones up to date, in order."""
         days = sorted({*new_days, *(self.folder / "centres").partitions("day")})
         first = days.index(min(new_days))
         opening = self._saved(days[first - 1]) if first else self._nothing()
         for day in days[first:]:
-            if not self._outcomes(day)[batch_id].exists():
-                if day == days[first]:
-                    # The day began as it did before, so only its new scans need adding.
-                    so_far, source = self._saved(day) or opening, arrived
-                else:
-                    so_far, source = opening, self.folder / "scans/batch=*"
-                closing = Moments(so_far.totals + self._assign(source / f"day={day}", opening))
-                self._outcomes(day)[batch_id].write_small(self._outcome(opening, closing))
-            opening = self._saved(day)
+            outcome = self._outcomes(day)[batch_id]
+            if outcome.exists():
+                closing = self._saved(day)
+            elif day == days[first]:
+                # This day began as it did before, so only its new scans need adding.
+                closing = (self._saved(day) or opening) + self._assign(day, batch_id, opening)
+            else:
+                closing = opening + self._assign(day, _ANY_BATCH, opening)
+            outcome.write_small(self._outcome(opening, closing))
+            opening = closing
 
     def _outcomes(self, day: str) -> Batches:
         return Batches(self.folder / f"centres/day={day}")
@@ -126,9 +130,10 @@ class _Learner:
         ((key, centres),) = self.initial.sets.items()
         return self.initial.with_sets({key: move_centres(centres, seen)})
 
-    def _assign(self, scans: Folder, opening: Moments) -> np.ndarray:
-        (added,) = measure(scans.read("features binary"), self._model(opening)).moments.values()
-        return added.totals
+    def _assign(self, day: str, batch: int | str, opening: Moments) -> Moments:
+        scans = (self.folder / "scans").read("features binary", f"batch={batch}/day={day}")
+        (added,) = measure(scans, self._model(opening)).moments.values()
+        return added
 
     def _outcome(self, opening: Moments, closing: Moments) -> pa.Table:
         return (

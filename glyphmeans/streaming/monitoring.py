@@ -21,10 +21,10 @@ from glyphmeans.operators.moments import moment_terms
 from glyphmeans.operators.select import packed, valid_points, with_status
 from glyphmeans.operators.sums import KeyedVectors, sum_vectors
 from glyphmeans.plans.inputs import given_model
-from glyphmeans.sources.folders import Folder, job_folder
-from glyphmeans.sources.tables import table_path
+from glyphmeans.sources.folders import Folder
 from glyphmeans.streaming.feed import (
     Snapshots,
+    feed_folder,
     first_deliveries,
     pass_over,
     read_scans,
@@ -66,7 +66,7 @@ def stream_class_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep, for each label, the number of scans and invalid vectors and the mean ink."""
-    folder = job_folder(spark, output, "stream_class_profile")
+    folder = feed_folder(spark, data_dir, output, "stream_class_profile")
     start_profiling(read_scans(spark, data_dir), folder).awaitTermination()
     return read_profile(folder)
 
@@ -174,4 +174,4 @@ def _without_invalid_vectors(scans: DataFrame) -> DataFrame:
 def _folder(
     spark: SparkSession, data_dir: str, output: str | None, job: str, task: str, k: int
 ) -> Folder:
-    return job_folder(spark, output, job, [table_path(data_dir, "given_centres")], task=task, k=k)
+    return feed_folder(spark, data_dir, output, job, ["given_centres"], task=task, k=k)

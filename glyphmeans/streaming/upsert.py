@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from glyphmeans.functions.checksums import checksums
 from glyphmeans.layout import DIGIT_IMAGES
 from glyphmeans.operators.select import valid_points
-from glyphmeans.sources.folders import Folder, job_folder
-from glyphmeans.sources.tables import read_table, table_path
-from glyphmeans.streaming.feed import Batches, read_scans, start
+from glyphmeans.sources.folders import Folder
+from glyphmeans.sources.tables import read_table
+from glyphmeans.streaming.feed import Batches, feed_folder, read_scans, start
 
 DEFAULT_BATCHES_PER_BASE = 100
 
@@ -30,8 +30,7 @@ def stream_upsert_points(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the scans into a copy of the train images, and list the result with checksums."""
-    train = table_path(data_dir, "digits_train")
-    folder = job_folder(spark, output, "stream_upsert_points", [train])
+    folder = feed_folder(spark, data_dir, output, "stream_upsert_points", ["digits_train"])
     create_table(read_table(spark, data_dir, "digits_train"), folder)
     start_merging(read_scans(spark, data_dir), folder).awaitTermination()
     return read_images(folder).select("image_id", "scan_id", "label", "ink", "moment")

@@ -5,7 +5,7 @@ import pytest
 
 from glyphmeans import cli
 from glyphmeans.errors import EmptyInputError, NoScoreError
-from glyphmeans.operators import kmeans
+from glyphmeans.operators import kmeans, study
 from glyphmeans.plans import (
     alternatives,
     analysis,
@@ -119,7 +119,7 @@ def test_the_text_analysis_resumes_with_its_finished_fits(spark, medium_dir, out
     assert len(saved_centres()) == len(saved_centres().drop_duplicates()) == 2 * sum(range(2, 11))
     assert_same_rows(resumed, rows_of(analysis.analyse_text_files(spark, medium_dir)))
 
-    stop_after(monkeypatch, analysis, "score", calls=0)
+    stop_after(monkeypatch, study, "score", calls=0)
     assert analysis.analyse_text_files(spark, medium_dir, output).count() == len(resumed)
 
 

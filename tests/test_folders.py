@@ -23,6 +23,12 @@ def test_a_table_is_written_only_once(spark, output):
     assert ids(table) == [0, 1]
 
 
+def test_a_name_that_looks_like_a_pattern_is_taken_literally(spark, output):
+    table = Folder(spark, output) / "run [1] {a,b}*"
+    table.write_once(spark.range(2))
+    assert ids(table) == [0, 1]
+
+
 def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, output):
     table = Folder(spark, output) / "table"
     failing = spark.range(0, 4, 1, 1).where(F.isnull(F.assert_true(F.col("id") < 3, "on purpose")))
@@ -35,8 +41,8 @@ def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, output):
 
 def test_only_missing_partitions_are_added(spark, output):
     table = Folder(spark, output)
-    table.add_partitions(spark.range(2).withColumn("k", F.col("id")), ["k"])
-    table.add_partitions(spark.range(11, 13).withColumn("k", F.col("id") - 10), ["k"])
+    table.add_partitions(spark.range(2).withColumn("k", F.col("id")), "k")
+    table.add_partitions(spark.range(11, 13).withColumn("k", F.col("id") - 10), "k")
     assert table.partitions("k") == ["0", "1", "2"]
     assert ids(table) == [0, 1, 12]
 
