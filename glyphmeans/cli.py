@@ -56,6 +56,7 @@ _OPTION_TYPES = {"ks": whole_numbers, "labels": whole_numbers, "tasks": class_se
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose help and defaults come from the jobs' docstrings and signatures."""
     parser = argparse.ArgumentParser(
         prog="glyphmeans", description="Cluster analysis of labelled feature vectors on Spark."
     )

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from glyphmeans.functions.distances import nearest_in_each
 from glyphmeans.layout import DEFAULT_SEED
 from glyphmeans.operators.assign import memberships
+from glyphmeans.operators.cells import cluster_cells
 from glyphmeans.operators.kmeans import DEFAULT_MAX_ROUNDS, DEFAULT_MIN_GAIN, checked_ks, gains
 from glyphmeans.operators.model import CentreSet, Model, Placement
 from glyphmeans.operators.moments import Fit, Moments, measure
-from glyphmeans.operators.seeding import cluster_cells, summarise
+from glyphmeans.operators.seeding import summarise
 from glyphmeans.operators.select import cached
 
 

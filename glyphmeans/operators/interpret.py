@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from glyphmeans.functions.counts import most_frequent, row_count, share_within
 from glyphmeans.functions.vectors import grid_position
+from glyphmeans.layout import VectorSpec
 from glyphmeans.operators.assign import assign, memberships
 from glyphmeans.operators.model import Model
 from glyphmeans.operators.moments import member_sums
@@ -23,6 +24,9 @@ UNNAMED = -1
 # Differences of pixel means that agree to this many decimals are tied.
 CONTRAST_DECIMALS = 6
 
+# The characters of a sketch, from bare paper to full ink.
+SHADES = " .:-=+*#%@"
+
 
 def sizes(assigned: DataFrame, keys: Sequence[str] = ("k",)) -> DataFrame:
     """The size ``n`` of each nonempty cluster and its ``share`` of the points."""
@@ -211,6 +215,18 @@ def pixel_grid(images: DataFrame, width: int, **vectors: str) -> DataFrame:
     )
 
 
+def sketches(images: DataFrame, vector: str, spec: VectorSpec) -> DataFrame:
+    """Each non-null image as one line of ``text`` for every ``grid_row``."""
+
+    def shade(value: Column) -> Column:
+        darkness = (value - spec.low) / (spec.high - spec.low)
+        return F.get(F.lit(list(SHADES)), F.round(darkness * (len(SHADES) - 1)).cast("int"))
+
+    characters = F.array_join(F.transform(vector, shade), "")
+    lines = F.regexp_extract_all(characters, F.lit(f".{{{spec.width}}}"), 0)
+    return images.select("*", F.posexplode(lines).alias("grid_row", "text")).drop(vector)
+
+
 def centres_and_means(points: DataFrame, model: Model) -> DataFrame:
     """Every ``centre`` beside the ``mean`` of its members, which is null if it has none."""
     cluster = [*model.key_columns, "cluster"]

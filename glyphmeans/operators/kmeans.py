@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 
 from glyphmeans.functions.distances import sq_norms
 from glyphmeans.layout import DEFAULT_SEED, VectorSpec
+from glyphmeans.operators.cells import cluster_cells
 from glyphmeans.operators.model import CentreSet, Model
 from glyphmeans.operators.moments import Fit, Moments, measure
-from glyphmeans.operators.seeding import DEFAULT_TRIES, cluster_cells, summarise
+from glyphmeans.operators.seeding import summarise
 from glyphmeans.operators.select import cached, valid_points
 from glyphmeans.operators.spaces import UNSCALED, Space
 
@@ -47,21 +48,20 @@ def fit_kmeans(
         blank = Model.blank(points, by, space)
         starts = {
             (*group, k): _start(cells, k, space, (seed, k))
-            for group, cells in summarise(points, blank, max(ks), seed).items()
+            for (*group, _), cells in summarise(points, blank, max(ks), seed).items()
             for k in ks
         }
         return refine(points, blank.with_sets(starts), max_rounds, min_gain, on_fitted=on_fitted)
 
 
 def fit_restarts(points: DataFrame, k: int, runs: int, seed: int = DEFAULT_SEED) -> Fit:
-    """Fit the same k from independent k-means++ starts; the sets are keyed by ``run``, from 1."""
+    """Fit the same k from independent random starts; the sets are keyed by ``run``, from 1."""
     checked_ks([k])
     with cached(points) as points:
         blank = Model({}, set_column="run")
         starts = {
-            (run,): _start(cells, k, blank.space, (seed, k, run), tries=1)
-            for cells in summarise(points, blank, k, seed).values()
-            for run in range(1, runs + 1)
+            (run,): _start(cells, k, blank.space, (seed, k, run))
+            for (run,), cells in summarise(points, blank, k, seed, versions=runs).items()
         }
         return refine(points, blank.with_sets(starts), min_gain=DEFAULT_MIN_GAIN)
 
@@ -140,8 +140,6 @@ def checked_ks(ks: Iterable[int]) -> list[int]:
     return ks
 
 
-def _start(
-    cells: Moments, k: int, space: Space, seeds: tuple[int, ...], tries: int = DEFAULT_TRIES
-) -> CentreSet:
-    positions = cluster_cells(cells, k, np.random.default_rng(seeds), tries)
+def _start(cells: Moments, k: int, space: Space, seeds: tuple[int, ...]) -> CentreSet:
+    positions = cluster_cells(cells, k, np.random.default_rng(seeds))
     return CentreSet.of(space.centres(cells.merged(positions).means))

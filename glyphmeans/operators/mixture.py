@@ -45,6 +45,7 @@ class Mixture(Model):
 
     @classmethod
     def of(cls, components: Mapping[Key, Components], like: Model) -> Mixture:
+        """These mixtures as a model with the groups of ``like``."""
         sets = {key: CentreSet.of(parts.means) for key, parts in components.items()}
         return cls(sets, like.by, components=dict(components))
 
@@ -84,6 +85,7 @@ class Expectation:
         return self.totals[:, 2].sum() / self.counts.sum()
 
     def maximise(self, min_variance: float) -> Components:
+        """The most likely parameters, given these shares of the points."""
         mass = self.totals[:, 1]
         means, mean_squares = np.hsplit(self.totals[:, 3:] / mass[:, None], 2)
         variances = np.maximum(mean_squares - means**2, min_variance)

@@ -87,10 +87,12 @@ class Model:
 
     @property
     def key_columns(self) -> list[str]:
+        """The columns that name a set, in the order of a ``Key``."""
         return [*self.group_columns, self.set_column]
 
     @property
     def key_schema(self) -> str:
+        """``key_columns`` with their types."""
         group = f"`{self.by.name}` {self.by.dataType.simpleString()}, " if self.by else ""
         return f"{group}{self.set_column} int"
 
@@ -100,12 +102,15 @@ class Model:
         return ["features", *self.group_columns]
 
     def keys_of(self, group: tuple) -> list[Key]:
+        """The sets that apply to the points of a group."""
         return [key for key in self.sets if key[:-1] == group]
 
     def with_sets(self, sets: Mapping[Key, CentreSet]) -> Model:
+        """This kind of model with other centres."""
         return replace(self, sets=dict(sets))
 
     def only(self, keys: Iterable[Key]) -> Model:
+        """This model reduced to some of its sets."""
         return self.with_sets({key: self.sets[key] for key in keys})
 
     def with_table(self, table: pa.Table) -> Model:
@@ -130,6 +135,7 @@ class Model:
         return small_table(rows, f"{self.key_schema}, cluster int, centre array<double>")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """``to_table`` as a DataFrame."""
         return spark.createDataFrame(self.to_table())
 
     def place(self, group: tuple, vectors: np.ndarray) -> Placement:

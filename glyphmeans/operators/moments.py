@@ -29,10 +29,12 @@ class Moments:
 
     @classmethod
     def empty(cls, n_clusters: int, dims: int) -> Moments:
+        """The moments of clusters without members."""
         return cls(np.zeros((n_clusters, 2 + dims)))
 
     @classmethod
     def stack(cls, parts: Iterable[Moments]) -> Moments:
+        """The clusters of all parts, one after another."""
         return cls(np.vstack([part.totals for part in parts]))
 
     def __len__(self) -> int:

@@ -6,16 +6,18 @@ exact moments of all points, and their number depends on k alone. Clustering the
 starts so close to a solution that a few passes over the points finish the fit.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphmeans.functions.distances import sq_distances, sq_norms
-from glyphmeans.functions.matrices import blocks
+from glyphmeans.functions.distances import sq_norms
+from glyphmeans.functions.matrices import blocks, to_matrix
 from glyphmeans.functions.vectors import lottery_number
-from glyphmeans.operators.model import CentreSet, Model
+from glyphmeans.operators.model import CentreSet, Key, Model
 from glyphmeans.operators.moments import Fit, Moments, group_moments, measure
 from glyphmeans.operators.sums import collect_bounded
 
@@ -23,76 +25,73 @@ MIN_CANDIDATES = 96
 CANDIDATES_PER_CENTRE = 8
 MAX_DRAWS = 3
 
-# A cell with more than this share of the remaining scatter may hide a cluster: draw again.
-COARSE_CELL_SHARE = 0.1
+# A cell with this many times an even share of the scatter may hide a cluster: draw again.
+COARSE_CELL_FACTOR = 10
 
-DEFAULT_TRIES = 5
-_MAX_CELL_ROUNDS = 50
 
+def summarise(
+    points: DataFrame, blank: Model, max_k: int, seed: int, versions: int = 1
+) -> dict[Key, Moments]:
+    """Condense each group of points into cells that are fine enough for ``max_k`` clusters.
 
-def summarise(points: DataFrame, blank: Model, max_k: int, seed: int) -> dict[tuple, Moments]:
-    """Condense each group of points into cells that are fine enough for ``max_k`` clusters."""
-    size = max(MIN_CANDIDATES, CANDIDATES_PER_CENTRE * max_k)
-    cells = {(*group, 0): whole for group, whole in group_moments(points, blank).items()}
+    The keys are the group and the number, from 1, of one of several independent ``versions``.
+    """
+    size = max(MIN_CANDIDATES // versions, CANDIDATES_PER_CENTRE * max_k)
+    numbers = range(1, versions + 1)
+    wholes = group_moments(points, blank)
+    cells = {(*group, number): whole for group, whole in wholes.items() for number in numbers}
     anchors = {key: CentreSet.of(whole.means) for key, whole in cells.items()}
     for draw in range(MAX_DRAWS):
-        coarse = {key: moments for key, moments in cells.items() if _is_coarse(moments)}
+        coarse = {key: found for key, found in cells.items() if _is_coarse(found, size, max_k)}
         if not coarse:
             break
+        tickets = F.array([lottery_number(seed, draw, number) for number in numbers])
         current = Fit(blank.with_sets(anchors).only(coarse), coarse)
-        for key, drawn in _draw_candidates(points, current, size, (seed, draw)).items():
+        for key, drawn in _draw_candidates(points, current, size, tickets).items():
             # The overall mean is no candidate: in many dimensions it would take every point.
             earlier = [anchors[key].vectors] if draw else []
             anchors[key] = CentreSet.of(_distinct_rows(np.vstack([*earlier, *drawn])))
         cells |= measure(points, blank.with_sets(anchors).only(coarse)).moments
-    return {key[:-1]: moments[moments.filled] for key, moments in cells.items()}
+    return {key: moments[moments.filled] for key, moments in cells.items()}
 
 
-def cluster_cells(
-    cells: Moments, k: int, random: np.random.Generator, tries: int = DEFAULT_TRIES
-) -> np.ndarray:
-    """Each cell's cluster, of at most k, in the best of several weighted k-means++ fits."""
-    if len(cells) <= k:
-        return np.arange(len(cells))
-    means = cells.means
-    fits = [
-        _settle(cells, means, _spread_out(means, cells.counts, k, random)) for _ in range(tries)
-    ]
-    return min(fits, key=lambda positions: cells.merged(positions).scatter.sum())
-
-
-def _is_coarse(cells: Moments) -> bool:
-    return cells.scatter.max() > COARSE_CELL_SHARE * cells.scatter.sum()
+def _is_coarse(cells: Moments, size: int, max_k: int) -> bool:
+    """Whether there are too few cells to choose from, or one may hold several clusters."""
+    tolerated = COARSE_CELL_FACTOR / size if len(cells) >= 2 * max_k else 0.0
+    return cells.scatter.max() > tolerated * cells.scatter.sum()
 
 
 def _draw_candidates(
-    points: DataFrame, current: Fit, size: int, seeds: tuple[int, ...]
-) -> Mapping[tuple, list[np.ndarray]]:
-    """About ``size`` points of each group: half evenly, half by squared distance to an anchor."""
+    points: DataFrame, current: Fit, size: int, tickets: Column
+) -> dict[Key, list[np.ndarray]]:
+    """About ``size`` points for each set: half evenly, half by squared distance to an anchor."""
     model = current.model
     totals = {
         key: (moments.counts.sum(), moments.cost(model.sets[key].vectors).sum())
         for key, moments in current.moments.items()
     }
 
-    def winners(batches):
+    def winners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *columns, tickets = batch.columns
-            for rows, vectors, placement in model.walk(*columns):
-                ((key, nearest),) = placement.items()
-                count, cost = totals[key]
-                far = sq_norms(vectors - model.sets[key].vectors[nearest]) / cost
-                won = rows[tickets.to_numpy()[rows] < size * (1 / count + far) / 2]
-                if len(won):
-                    yield batch.take(won)
-
-    entered = points.select(*model.input_columns, lottery_number(*seeds).alias("ticket"))
+            entrants, held = batch.drop_columns("tickets"), to_matrix(batch["tickets"])
+            for rows, vectors, placement in model.walk(*entrants.columns):
+                for key, nearest in placement.items():
+                    (count, cost), version = totals[key], key[-1]
+                    far = sq_norms(vectors - model.sets[key].vectors[nearest]) / cost
+                    won = rows[held[rows, version - 1] < size * (1 / count + far) / 2]
+                    if len(won):
+                        versions = pa.array([version] * len(won), pa.int32())
+                        yield entrants.take(won).append_column("version", versions)
+
+    entrants = points.select(*model.input_columns, tickets.alias("tickets"))
+    won = entrants.mapInArrow(winners, entrants.schema[:-1].add("version", "integer"))
+    drawn = defaultdict(list)
     # Copies of a row all win or all lose, so only distinct winners are sure to be few.
-    distinct = entered.mapInArrow(winners, entered.schema).drop(F.col("ticket")).distinct()
-    drawn: dict[tuple, list[np.ndarray]] = {}
-    for batch in collect_bounded(distinct, 4 * size * len(totals)).to_batches():
-        for group, _, vectors in blocks(*batch.columns):
-            drawn.setdefault((*group, 0), []).append(model.space.embed(vectors))
+    for batch in collect_bounded(won.distinct(), 4 * size * len(totals)).to_batches():
+        *columns, versions = batch.columns
+        for group, rows, vectors in blocks(*columns):
+            for row, vector in zip(rows, model.space.embed(vectors), strict=True):
+                drawn[(*group, versions[row].as_py())].append(vector)
     return drawn
 
 
@@ -100,28 +99,3 @@ def _distinct_rows(vectors: np.ndarray) -> np.ndarray:
     """Each vector once, in an order that does not depend on the order they arrived in."""
     by_content = {vector.tobytes(): vector for vector in vectors}
     return np.stack([by_content[content] for content in sorted(by_content)])
-
-
-def _spread_out(
-    means: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii 2007): the best of a few draws at each step."""
-    chosen = [random.choice(len(means), p=weights / weights.sum())]
-    gaps = sq_distances(means, means[chosen])[0]
-    while len(chosen) < k and gaps.any():
-        options = random.choice(len(means), 2 + int(np.log(k)), p=weights * gaps / (weights @ gaps))
-        outcomes = np.minimum(gaps, sq_distances(means, means[options]))
-        best = np.argmin(outcomes @ weights)
-        chosen.append(options[best])
-        gaps = outcomes[best]
-    return means[chosen]
-
-
-def _settle(cells: Moments, means: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    positions = None
-    for _ in range(_MAX_CELL_ROUNDS):
-        _, nearest = np.unique(sq_distances(means, centres).argmin(axis=0), return_inverse=True)
-        if np.array_equal(nearest, positions):
-            break
-        positions, centres = nearest, cells.merged(nearest).means
-    return positions

@@ -55,6 +55,7 @@ def features_only(points: DataFrame) -> DataFrame:
 
 
 def is_packed(points: DataFrame) -> bool:
+    """Whether the features are packed rather than arrays."""
     return isinstance(points.schema["features"].dataType, BinaryType)
 
 

@@ -72,6 +72,7 @@ class Sweep:
 
 
 def method_named(name: str) -> Method:
+    """One of ``METHODS``."""
     if name not in METHODS:
         raise ValueError(f"method must be one of {sorted(METHODS)}, not {name!r}")
     return METHODS[name]

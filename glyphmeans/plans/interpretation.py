@@ -39,6 +39,15 @@ def centre_grid(spark: SparkSession, data_dir: str, task: str = "four", k: int =
     )
 
 
+def cluster_sketches(
+    spark: SparkSession, data_dir: str, task: str = "four", k: int = 4
+) -> DataFrame:
+    """The average image of each nonempty cluster drawn in characters, to read in a terminal."""
+    means = interpret.centres_and_means(*task_inputs(spark, data_dir, task, k))
+    drawn = interpret.sketches(means.select("cluster", "mean"), "mean", DIGIT_IMAGES)
+    return drawn.orderBy("cluster", "grid_row")
+
+
 def cluster_exemplars(
     spark: SparkSession, data_dir: str, task: str = "four", count: int = 5
 ) -> DataFrame:

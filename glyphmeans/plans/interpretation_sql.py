@@ -39,6 +39,15 @@ SELECT cluster, dim // 28 AS grid_row, dim % 28 AS grid_col, value AS centre_val
 FROM given LEFT JOIN means USING (cluster, dim)
 """
 
+MEAN_IMAGES_AS_TEXT = f"""
+WITH {_FOUR_OF_FOUR},
+shades AS (
+    SELECT cluster, dim, substr(' .:-=+*#%@', round(avg(value) / 255 * 9)::INT + 1, 1) AS shade
+    FROM (SELECT cluster, {PIXELS} FROM assigned) GROUP BY ALL)
+SELECT cluster, dim // 28 AS grid_row, string_agg(shade, '' ORDER BY dim) AS text
+FROM shades GROUP BY ALL
+"""
+
 NEAREST_AND_FARTHEST_MEMBERS = f"""
 WITH {_FOUR}
 SELECT k, cluster, kind,

@@ -64,6 +64,7 @@ class Folder:
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
     def uri(self) -> str:
+        """The absolute path, with its file system."""
         return self._files.makeQualified(self._location).toString()
 
     def fingerprint(self) -> dict[str, Any]:

@@ -113,6 +113,7 @@ class Batches:
         return self.folder / f"batch={batch_id}"
 
     def ids(self) -> list[int]:
+        """The batches that have been written, oldest first."""
         return sorted(map(int, self.folder.partitions("batch")))
 
     def latest(self) -> Folder:
@@ -128,6 +129,7 @@ class Snapshots(Batches):
         self._published: deque[Folder] = deque()
 
     def publish(self, batch_id: int, table: DataFrame) -> None:
+        """Make ``table`` the latest snapshot, unless this batch already has one."""
         self._published.append(self[batch_id])
         self._published[-1].write_once(table)
         if len(self._published) > SNAPSHOTS_KEPT:

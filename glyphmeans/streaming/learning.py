@@ -88,6 +88,7 @@ class _Learner:
     folder: Folder
 
     def learn(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep a batch's scans by day, then apply them. Repeating this changes nothing."""
         arrived = Batches(self.folder / "scans")[batch_id]
         if arrived.exists():
             pass_over(batch)

@@ -59,6 +59,7 @@ def start_assigning(
 
 
 def read_assignments(folder: Folder) -> DataFrame:
+    """Every scan so far, with its cluster and squared distance to the centre."""
     return (folder / "assignments").read(_ASSIGNMENTS)
 
 
@@ -100,6 +101,7 @@ def start_profiling(
 
 
 def read_profile(folder: Folder) -> DataFrame:
+    """The figures of each label as of the last batch."""
     return Snapshots(folder / "profile").latest().read(_PROFILE)
 
 
@@ -137,6 +139,7 @@ def start_watching_drift(
 
 
 def read_drift(folder: Folder) -> DataFrame:
+    """The figures of each day and cluster as of the last batch."""
     return Snapshots(folder / "drift").latest().read(_DRIFT)
 
 

@@ -124,6 +124,15 @@ def points(spark, vectors, labels=None, partitions=2):
     return frame.coalesce(partitions)
 
 
+def awkward_cloud(random: np.random.Generator) -> np.ndarray:
+    """A few blobs of very unequal size and spread, some of them nothing but copies."""
+    blobs = [
+        random.normal(random.normal(0, 100, 3), random.choice([0, 1, 30]), (size, 3))
+        for size in random.choice([1, 2, 10, 100, 400], random.integers(1, 9))
+    ]
+    return np.vstack(blobs).round(1)
+
+
 def odd_tables() -> dict[str, list[tuple]]:
     """Fractional pixels, many copies of one image, and every kind of flaw in every table."""
     random = np.random.default_rng(7)

@@ -71,6 +71,17 @@ def test_rare_clusters_are_found_beside_huge_ones(spark):
     assert sorted(fit.moments[(5,)].counts) == [1, 2, 2, 4000, 4000]
 
 
+def test_many_awkward_groups_are_all_fitted_well_at_once(spark):
+    random = np.random.default_rng(0)
+    clouds = [made_up.awkward_cloud(random) for _ in range(30)]
+    labels = [label for label, cloud in enumerate(clouds) for _ in cloud]
+    fit = fit_kmeans(made_up.points(spark, np.vstack(clouds), labels), [2, 6], by="label")
+    fits = rows_of(fit.clusters(spark)).groupby(["label", "k"])
+    assert len(fits) == 2 * len(clouds)
+    for (label, k), rows in fits:
+        assert_good_centres(rows, clouds[label], k)
+
+
 @pytest.mark.parametrize("fit", [fit_kmeans, fit_reproducibly])
 def test_neither_layout_nor_labels_change_a_fit(spark, fit):
     vectors = np.random.default_rng(0).integers(0, 256, (400, 6))

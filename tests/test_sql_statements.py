@@ -52,6 +52,7 @@ STATEMENTS = {
     interpretation.contingency: interpretation_sql.LABEL_COUNTS,
     interpretation.cluster_purity: interpretation_sql.MAJORITY_LABELS,
     interpretation.centre_grid: interpretation_sql.CENTRE_PIXELS,
+    interpretation.cluster_sketches: interpretation_sql.MEAN_IMAGES_AS_TEXT,
     interpretation.cluster_exemplars: interpretation_sql.NEAREST_AND_FARTHEST_MEMBERS,
     interpretation.cluster_outliers: interpretation_sql.DISTANT_MEMBERS,
     interpretation.cluster_minority_images: interpretation_sql.MINORITY_MEMBERS,
