@@ -11,6 +11,11 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from glyphmeans.functions.matrices import pack_batch
 from glyphmeans.functions.vectors import is_valid, vector_status
 from glyphmeans.layout import ClassSets, VectorSpec
+from glyphmeans.session import preferred_settings
+
+# Spark weighs a cache only every few batches. With its usual 10,000 rows in each, that many
+# batches of vectors can exhaust the heap before any is moved to disk.
+_SHORT_CACHE_BATCHES = {"spark.sql.inMemoryColumnarStorage.batchSize": "256"}
 
 
 def with_status(points: DataFrame, spec: VectorSpec) -> DataFrame:
@@ -82,7 +87,8 @@ def cached(points: DataFrame) -> Iterator[DataFrame]:
     if is_packed(points):
         yield points
         return
-    kept = packed(points).persist()
+    with preferred_settings(points.sparkSession, _SHORT_CACHE_BATCHES):
+        kept = packed(points).persist()
     try:
         yield kept
     finally:

@@ -15,6 +15,7 @@ from glyphmeans.operators import model as model_module
 from glyphmeans.operators import moments, sums
 from glyphmeans.operators.kmeans import fit_kmeans
 from glyphmeans.operators.model import CentreSet, Model
+from glyphmeans.operators.select import cached
 from glyphmeans.plans import evaluation, exploration, interpretation, loading
 from glyphmeans.plans.inputs import digit_points, given_model
 from tests import made_up
@@ -112,6 +113,12 @@ def test_a_fit_releases_its_cache(spark):
     assert set(held()) <= before
 
 
+def test_the_cache_is_built_from_short_batches(spark):
+    with cached(made_up.points(spark, VECTORS, partitions=1)) as points:
+        stored = points._jdf.queryExecution().withCachedData().cacheBuilder()
+        assert stored.cachedColumnBuffers().count() > 1
+
+
 def test_too_many_centres_or_groups_are_refused(spark, small_dir, monkeypatch):
     monkeypatch.setattr(model_module, "MAX_MODEL_VALUES", 20 * 784)
     assert len(given_model(spark, small_dir, "ten", 10).sets[(10,)]) == 10
