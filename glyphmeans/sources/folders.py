@@ -154,6 +154,11 @@ class Folder:
         if self._made_here:
             self._files.delete(self._location, True)
 
+    def retire_at_exit(self) -> None:
+        """Like ``retire``, but only when the application ends."""
+        if self._made_here:
+            self._files.deleteOnExit(self._location)
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
