@@ -134,6 +134,14 @@ class Folder:
         """The table that ``write_small`` saved here."""
         return pq.read_table(pa.BufferReader((self / _SMALL_TABLE_FILE)._read_bytes()))
 
+    def read_file(self, max_bytes: int) -> bytes:
+        """The content of the file at this path, which must not be larger than ``max_bytes``."""
+        if not self.is_file():
+            raise FileNotFoundError(f"There is no file {self.path}")
+        if self._files.getFileStatus(self._location).getLen() > max_bytes:
+            raise ValueError(f"{self.path} is larger than {max_bytes} bytes")
+        return self._read_bytes()
+
     def claim(self, description: dict[str, Any]) -> None:
         """Reserve the folder for one job, or check that it is the same job coming back."""
         manifest = self / _MANIFEST
