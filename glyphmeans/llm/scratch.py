@@ -1,0 +1,57 @@
+"""Intermediate tables in the shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from glyphmeans.session import preferred_settings
+from glyphmeans.sources.folders import Folder, shared_folder
+
+# Once a table is written nothing reads the shuffles behind it, so their disk space is given back.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class Scratch:
+    """A block of work whose intermediate tables are removed when it ends.
+
+    Besides cutting lineage, a written table tells the planner its true size. Spark then
+    broadcasts it only if it is small, and is free to split the hot keys of a join with it, which
+    it cannot do when one side is still an aggregation.
+    """
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, Folder]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.drop(*(table for table, _ in self._tables))
+
+    def save(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once, for use inside the block."""
+        self._tables.append(_written(frame))
+        return self._tables[-1][0]
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove saved tables that are no longer needed."""
+        for table, folder in self._tables:
+            if any(table is unneeded for unneeded in tables):
+                folder.retire()
+
+
+def lasting(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into a table that stays until the application ends."""
+    table, folder = _written(frame)
+    folder.retire_at_exit()
+    return table
+
+
+def _written(frame: DataFrame) -> tuple[DataFrame, Folder]:
+    spark = frame.sparkSession
+    folder = shared_folder(spark) / f"scratch-{uuid.uuid4().hex}"
+    with preferred_settings(spark, _RELEASE_SHUFFLES):
+        folder.write_once(frame)
+    return folder.read(frame.schema), folder
