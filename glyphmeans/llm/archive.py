@@ -21,13 +21,14 @@ from functools import lru_cache, partial
 from itertools import batched
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmeans.llm.batches import SLICE_BYTES, Batches, map_partitions, slices
-from glyphmeans.llm.scratch import Scratch
 from glyphmeans.llm.warc import MemberReader, MemberWriter, build_record, parse_record
 from glyphmeans.sources.folders import Folder
+from glyphmeans.sources.scratch import Scratch
 
 MAX_INDEX_PARTS = 100_000
 
@@ -83,7 +84,9 @@ class Archive:
                 originals = scratch.save(
                     pages.where(F.octet_length("payload") >= revisit_bytes)
                     .groupBy("digest")
-                    .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+                    .agg(
+                        F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n")
+                    )
                     .where(F.col("n") > 1)
                 )
                 revisits = ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
@@ -98,7 +101,9 @@ class Archive:
                 lines = scratch.save(_index_lines(captures.read(), scratch))
                 write = partial(_write_index, self._uri("index"), block_captures)
                 ordered = lines.repartitionByRange("key").sortWithinPartitions("key")
-                parts.write_once(map_partitions(ordered, write, f"first string, last string, {_MEMBER}"))
+                parts.write_once(
+                    map_partitions(ordered, write, f"first string, last string, {_MEMBER}")
+                )
         return self
 
     def find_pages(self, pages: DataFrame) -> DataFrame:
@@ -163,7 +168,8 @@ def _index_lines(captures: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.max_by(F.struct("file", "offset", "length"), F.struct("url")).alias("original"))
     )
     revisits = captures.join(responses, ["digest", "refers_to"])
-    located = captures.where(F.col("refers_to").isNull()).unionByName(revisits, allowMissingColumns=True)
+    others = captures.where(F.col("refers_to").isNull())
+    located = others.unionByName(revisits, allowMissingColumns=True)
     line = F.to_json(F.struct("page_id", "url", "digest", "file", "offset", "length", "original"))
     return located.select(_capture_key().alias("key"), line.alias("line"))
 
@@ -175,10 +181,11 @@ def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
 def _write_records(folder: str, date: str, file_bytes: int, batches: Batches) -> Iterator[list]:
     writer = None
     for batch in slices(batches, "payload"):
-        places = []
-        for page_id, url, payload, original in _rows(batch, "page_id", "url", "payload", "original"):
+        pages, places = _rows(batch, "page_id", "url", "payload", "original"), []
+        for page_id, url, payload, original in pages:
             if writer and writer.size >= file_bytes:
-                writer = writer.publish()
+                writer.publish()
+                writer = None
             writer = writer or MemberWriter(folder, "warc.gz")
             place = writer.add(build_record(page_id, url, payload, date, original))
             places.append((original and original["page_id"], *place))
@@ -188,7 +195,7 @@ def _write_records(folder: str, date: str, file_bytes: int, batches: Batches) ->
 
 
 def _write_index(folder: str, block_captures: int, batches: Batches) -> Iterator[list]:
-    """Write one part: its blocks and then its directory. Yields its key range and that directory."""
+    """Write one part: blocks, then their directory. Yields its key range and that directory."""
     lines = (row for batch in batches for row in _rows(batch, "key", "line"))
     writer, directory = None, []
     for block in batched(lines, block_captures):
@@ -207,7 +214,7 @@ def _overlapping(entries: list, low: str, high: str) -> list:
     return entries[start : bisect_left(entries, high, start, key=lambda entry: entry[0])]
 
 
-def _search_directories(folder: str, parts, batches: Batches) -> Iterator[list]:
+def _search_directories(folder: str, parts: Broadcast, batches: Batches) -> Iterator[list]:
     with closing(MemberReader(folder)) as reader:
         directory = lru_cache(4)(lambda *place: json.loads(reader.read(*place)))
         found = (
@@ -245,11 +252,12 @@ def _read_records(folder: str, batches: Batches) -> Iterator[list]:
         response = lru_cache(16)(lambda *place: parse_record(other_reader.read(*place)))
         rows, waiting_bytes = [], 0
         for batch in batches:
-            for url, original, *place in _rows(batch, "url", "original", "file", "offset", "length"):
+            captures = _rows(batch, "url", "original", "file", "offset", "length")
+            for url, original, *place in captures:
                 headers, payload = parse_record(reader.read(*place))
                 source, payload = response(*original.values()) if original else ({}, payload)
                 if headers.get("WARC-Refers-To") != source.get("WARC-Record-ID"):
-                    raise ValueError(f"The index names a wrong response for {headers['WARC-Record-ID']}")
+                    raise ValueError(f"The index names a wrong response for {url}")
                 rows.append((page_id(headers), url, headers["WARC-Type"], page_id(source), payload))
                 waiting_bytes += len(payload) + 256
                 if waiting_bytes > SLICE_BYTES:

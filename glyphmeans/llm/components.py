@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyphmeans.llm.scratch import Scratch
+from glyphmeans.sources.scratch import Scratch
 
 
 def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:

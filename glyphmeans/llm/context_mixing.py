@@ -29,10 +29,11 @@ from glyphmeans.llm.batches import (
     owners,
     slices,
 )
+from glyphmeans.llm.corpus import text_or_empty
 from glyphmeans.llm.words import GOLDEN, split_words
 
 # The contexts are the last so many bytes, and besides these the current word.
-ORDERS = (1, 3, 5)
+ORDERS = (2, 4)
 PREDICTORS = len(ORDERS) + 1
 MAX_CELL_BITS = 24
 
@@ -45,11 +46,12 @@ _LOG_ODDS_UNIT = 1 / 12
 
 # The weight set for each number of bytes read of the current word.
 _GATES = np.array([0, 1, 1, 2, 2, 2, 3, 3], np.uint8)
-_FIRST_WEIGHTS = (0.0, 0.2, 0.2, 0.6)
+_FIRST_WEIGHTS = (0.2, 0.45, 0.4)
 _UPDATE_BYTES = 64
 _MIXER_RATE = 0.002
 _MAP_RATE = 0.004
-_MAP_REACH = 8
+_MAX_LOG_ODDS = 15
+_LANES_AT_ONCE = 96
 
 
 def train_predictors(texts: DataFrame, cell_bits: int = 21) -> np.ndarray:
@@ -59,7 +61,8 @@ def train_predictors(texts: DataFrame, cell_bits: int = 21) -> np.ndarray:
     """
     if not 13 <= cell_bits <= MAX_CELL_BITS:
         raise ValueError(f"cell_bits must be from 13 to {MAX_CELL_BITS}")
-    counts = map_partitions(texts, partial(_count_cells, cell_bits), "block int, counts binary")
+    count = partial(_count_cells, cell_bits)
+    counts = map_partitions(texts.select(text_or_empty()), count, "block int, counts binary")
     merged = counts.repartition("block").sortWithinPartitions("block")
     blocks = map_partitions(merged, _predictions, "block int, cells binary").toArrow()
     table = np.zeros((PREDICTORS, 1 << cell_bits), np.uint32)
@@ -81,36 +84,50 @@ def code_lengths(
     lanes = offsets_of(sizes)
     lane, step, steps = lockstep(-(-sizes // _UPDATE_BYTES))
 
-    weights = np.empty((2, steps[1], 1, PREDICTORS), np.float32)
-    weights[:] = np.array(_FIRST_WEIGHTS) * _LOG_ODDS_UNIT
-    refinement = np.zeros((steps[1], 2 * _MAP_REACH + 1), np.float32)
-    middles = np.arange(_MAP_REACH, refinement.size, refinement.shape[1])[:, None]
-    nats = np.zeros(steps[1])
+    mixer, nats = _Mixer(steps[1]), np.zeros(steps[1])
     for start, stop in pairwise(steps.tolist()):
-        n, own = stop - start, lane[start:stop]
-        places = (lanes[own] + step[start] * _UPDATE_BYTES)[:, None] + np.arange(_UPDATE_BYTES)
-        at = by_lane.take(places, mode="clip")
-        looked_up = np.empty((2, n, PREDICTORS, _UPDATE_BYTES), np.uint32)
-        for predictor, cells in enumerate(_cells(byte[at], history[at], depth[at], cell_bits)):
-            looked_up[:, :, predictor] = table[predictor].take(cells)
-        # All log-odds are those of the bit that in fact comes.
-        inputs = looked_up.view(np.int8).astype(np.float32)
-        mixed = (weights[:, :n] @ inputs)[:, :, 0].clip(-30, 30)
-        bucket = mixed.clip(-_MAP_REACH, _MAP_REACH).astype(np.int64) + middles[:n]
-        odds_against = np.exp(-mixed - refinement.take(bucket))
-        real = np.arange(4 * _UPDATE_BYTES) < 4 * (lanes[own + 1, None] - places[:, :1])
-        nats[:n] += (np.log1p(odds_against) * real).sum(axis=2).sum(axis=0)
-
-        miss = 1 / (1 + np.exp(mixed))
-        weights[:, :n, 0] += (inputs @ miss[..., None])[..., 0] * (_MIXER_RATE * _LOG_ODDS_UNIT**2)
-        pull = np.bincount(
-            bucket.ravel(), (odds_against / (1 + odds_against)).ravel(), refinement[:n].size
-        ).reshape(n, -1)
-        # The map stays odd, so that the probabilities of a 0 and a 1 always add up to one.
-        refinement[:n] += _MAP_RATE * (pull - pull[:, ::-1])
+        for first in range(0, stop - start, _LANES_AT_ONCE):
+            part = slice(first, min(first + _LANES_AT_ONCE, stop - start))
+            begin = lanes[lane[part]] + step[start] * _UPDATE_BYTES
+            at = by_lane.take(begin[:, None] + np.arange(_UPDATE_BYTES), mode="clip")
+            looked_up = np.empty((2, len(at), PREDICTORS, _UPDATE_BYTES), np.uint32)
+            contexts = _cells(byte.take(at), history.take(at), depth.take(at), cell_bits)
+            for predictor, cells in enumerate(contexts):
+                looked_up[:, :, predictor] = table[predictor].take(cells)
+            costs = mixer.code(part, looked_up.view(np.int8).astype(np.float32))
+            # A lane's last block is filled up with other bytes, which cost it nothing.
+            real = np.arange(4 * _UPDATE_BYTES) < 4 * (lanes[lane[part] + 1] - begin)[:, None]
+            nats[part] += (costs * real).sum(axis=1)
     return np.diff(ends), np.bincount(lane[: steps[1]] % n_texts, nats, n_texts) / np.log(2)
 
 
+class _Mixer:
+    """For each lane: a set of weights for either nibble, and a map that refines their sum."""
+
+    def __init__(self, lanes: int):
+        self.weights = np.empty((2, lanes, 1, PREDICTORS), np.float32)
+        self.weights[:] = np.array(_FIRST_WEIGHTS) * _LOG_ODDS_UNIT
+        self.maps = np.zeros((lanes, 2 * _MAX_LOG_ODDS + 1), np.float32)
+
+    def code(self, lanes: slice, inputs: np.ndarray) -> np.ndarray:
+        """The cost in nats of one block of each lane, from which it then learns.
+
+        ``inputs`` has, by nibble, lane, predictor and bit, the log-odds of the bit that comes.
+        """
+        weights, maps = self.weights[:, lanes], self.maps[lanes]
+        mixed = (weights @ inputs)[:, :, 0].clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+        bucket = mixed.astype(np.int64)
+        bucket += np.arange(_MAX_LOG_ODDS, maps.size, maps.shape[1])[:, None]
+        mixed += maps.take(bucket)
+        one_in = 1 + np.exp(-mixed)
+        miss = 1 - 1 / one_in
+        weights[:, :, 0] += (inputs @ miss[..., None])[..., 0] * (_MIXER_RATE * _LOG_ODDS_UNIT**2)
+        pull = np.bincount(bucket.ravel(), miss.ravel(), maps.size).reshape(maps.shape)
+        # The map stays odd, so that the probabilities of a 0 and a 1 always add up to one.
+        maps += _MAP_RATE * (pull - pull[:, ::-1])
+        return np.log(one_in[0] * one_in[1])
+
+
 def _byte_stream(words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each text as its words, single spaces and an end mark.
 
@@ -133,7 +150,9 @@ def _byte_stream(words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     return data, history, depth, ends
 
 
-def _cells(byte: np.ndarray, history: np.ndarray, depth: np.ndarray, cell_bits: int) -> Iterator[np.ndarray]:
+def _cells(
+    byte: np.ndarray, history: np.ndarray, depth: np.ndarray, cell_bits: int
+) -> Iterator[np.ndarray]:
     """For each predictor, the cells of the bytes' high and low nibbles."""
     wide = byte.astype(np.int64)
     nibbles = np.stack([wide >> 4, wide + 16])

@@ -50,7 +50,8 @@ class Tagger:
         first = np.flatnonzero(tags % 2)
         last = np.flatnonzero((tags[:-1] > 0) & ((tags[1:] == 0) | (tags[1:] % 2 == 1)))
         text = np.searchsorted(tokens.offsets, tokens.start[first], "right") - 1
-        start, end = tokens.start[first] - tokens.offsets[text], tokens.end[last] - tokens.offsets[text]
+        start = tokens.start[first] - tokens.offsets[text]
+        end = tokens.end[last] - tokens.offsets[text]
         kinds = (self.kinds[tag // 2] for tag in tags[first])
         return zip(text.tolist(), zip(kinds, start.tolist(), end.tolist()))
 
@@ -142,7 +143,8 @@ class _Tokens:
         border = opens_text.copy()
         border[1:-1] |= (classes[1:] | classes[:-1]) >= _MARK
         visible = classes != _SPACE
-        self.start, self.end = np.flatnonzero(border[:-1] & visible), np.flatnonzero(border[1:] & visible) + 1
+        self.start = np.flatnonzero(border[:-1] & visible)
+        self.end = np.flatnonzero(border[1:] & visible) + 1
 
         breaks = np.flatnonzero(opens_text[:-1] | (points == ord("\n")))
         firsts = np.searchsorted(self.start, np.append(breaks, len(points)))
@@ -151,7 +153,8 @@ class _Tokens:
         self.order, self.steps = offsets_of(lengths)[line] + step, list(pairwise(steps.tolist()))
 
         mixture = np.bitwise_or.reduceat(classes, self.start) & (_MARK - 1)
-        size = np.searchsorted(_LENGTH_STEPS, np.arange(33), "right").take(self.end - self.start, mode="clip")
+        rough = np.searchsorted(_LENGTH_STEPS, np.arange(_LENGTH_STEPS[-1] + 1), "right")
+        size = rough.take(self.end - self.start, mode="clip")
         opening = classes[self.start]
         word_shape = 128 + mixture + 8 * (opening == _UPPER) + 16 * size
         shape = np.where(opening == _MARK, np.minimum(points[self.start], 127), word_shape)
@@ -168,11 +171,13 @@ class _Tokens:
             self.features[number] = slot + np.uint32(number << _FEATURE_BITS)
 
     def tags(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
-        """The true tags in lockstep order. Of overlapping spans, the one that starts first counts."""
+        """The true tags in lockstep order. Of overlapping spans, the first counts."""
         tags = np.zeros(len(self.start), np.int64)
         for (base, limit), own in zip(pairwise(self.offsets), spans):
             for kind, start, end in sorted(own, key=lambda span: span[1:]):
-                first, stop = np.searchsorted(self.start, np.clip([base + start, base + end], base, limit))
+                first, stop = np.searchsorted(
+                    self.start, np.clip([base + start, base + end], base, limit)
+                )
                 if first < stop and not tags[first:stop].any():
                     tags[first:stop] = 2 * kinds.index(kind) + 2
                     tags[first] -= 1
@@ -190,6 +195,8 @@ def _character_classes(points: np.ndarray) -> np.ndarray:
         character = chr(point)
         if character.isalpha():
             table[point] = _UPPER if character.isupper() else _LOWER
+        elif character.isdigit():
+            table[point] = _DIGIT
         else:
-            table[point] = _DIGIT if character.isdigit() else _SPACE if character.isspace() else _MARK
+            table[point] = _SPACE if character.isspace() else _MARK
     return table[points]

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from glyphmeans.llm.batches import as_binary, as_lists, flat_bytes, map_slices
 from glyphmeans.llm.corpus import DOC, doc_key, exact_share, keyed_rows, keyed_texts, text_or_empty
-from glyphmeans.llm.scratch import Scratch, lasting
 from glyphmeans.llm.words import shingle_hashes, shingle_sets
+from glyphmeans.sources.scratch import Scratch, lasting
 
 # The filter that every task gets has at most 2^24 slots of two bytes. A benchmark that fills it
 # sends more documents to the join, but changes no result.
@@ -108,11 +108,15 @@ def _sketches(wordings: DataFrame, share: Fraction, width: int, scratch: Scratch
 
     shingles = scratch.save(
         map_slices(wordings, shingled, "item binary, shingles array<bigint>").select(
-            "item", F.size("shingles").cast("bigint").alias("n"), F.explode("shingles").alias("value")
+            "item",
+            F.size("shingles").cast("bigint").alias("n"),
+            F.explode("shingles").alias("value"),
         )
     )
     # Phrases that many items share would pair them all with any document, so they are used last.
-    templates = scratch.save(shingles.groupBy("value").count().where(F.col("count") > _TEMPLATE_ITEMS))
+    templates = scratch.save(
+        shingles.groupBy("value").count().where(F.col("count") > _TEMPLATE_ITEMS)
+    )
     lowest_first = Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "value")
 
     def may_lack(n):

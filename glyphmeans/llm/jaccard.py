@@ -36,8 +36,8 @@ from glyphmeans.llm.batches import (
 )
 from glyphmeans.llm.components import component_roots
 from glyphmeans.llm.corpus import DOC, exact_share, keyed_rows, keyed_texts
-from glyphmeans.llm.scratch import Scratch, lasting
 from glyphmeans.llm.words import shingle_sets
+from glyphmeans.sources.scratch import Scratch, lasting
 
 _GROUP_TOKENS = 1 << 19
 _PRODUCT_COLUMNS = 4096
@@ -172,12 +172,15 @@ def _partition(
     held = profiles.join(sets.select("set_id"), "set_id").select(
         "set_id", F.explode("screened").alias("token")
     )
-    counted = held.groupBy("token").agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
+    counted = held.groupBy("token").agg(
+        F.count("*").alias("holders"), F.min("set_id").alias("set_id")
+    )
     alone = F.col("holders") == 1
     # One pass gives both the number of each set's own tokens and the holders of every other token.
     census = scratch.save(
         counted.groupBy(
-            F.when(alone, F.col("set_id")).alias("set_id"), F.when(~alone, F.col("token")).alias("token")
+            F.when(alone, F.col("set_id")).alias("set_id"),
+            F.when(~alone, F.col("token")).alias("token"),
         ).agg(F.sum("holders").alias("n"))
     )
     own = census.where(F.col("token").isNull()).select("set_id", "n")
@@ -199,7 +202,8 @@ def _partition(
     typical = F.filter("ranked", lambda token: token["n"].between(median / 2, median * 2))
     signed = scratch.save(
         open_sets.join(ranked, "set_id", "left").select(
-            *open_sets.columns, F.coalesce(F.array_min(typical["token"]), "set_id").alias("signature")
+            *open_sets.columns,
+            F.coalesce(F.array_min(typical["token"]), "set_id").alias("signature"),
         )
     )
     load = F.greatest(F.count("*") / group_size, F.sum("size") / _GROUP_TOKENS)
@@ -233,7 +237,8 @@ def _build_groups(texts: DataFrame, placed: DataFrame, width: int, scratch: Scra
                 built, waiting_bytes = [], 0
         yield list(zip(*built))
 
-    arranged = texts.join(placed, "doc").repartition("group").sortWithinPartitions("group", "set_id")
+    arranged = texts.join(placed, "doc").repartition("group")
+    arranged = arranged.sortWithinPartitions("group", "set_id")
     return scratch.save(map_partitions(arranged, build, "group bigint, content binary"))
 
 
@@ -286,7 +291,10 @@ def _prefixes(share: Fraction, batch: pa.RecordBatch) -> list:
 
 
 def _cells(batch: pa.RecordBatch, tokens: list[np.ndarray]) -> list:
-    return [np.repeat(batch["group"].to_numpy(), [len(own) for own in tokens]), np.concatenate(tokens)]
+    return [
+        np.repeat(batch["group"].to_numpy(), [len(own) for own in tokens]),
+        np.concatenate(tokens),
+    ]
 
 
 def _open(share: Fraction, batch: pa.RecordBatch) -> list:
@@ -321,13 +329,16 @@ def _links(queries: _Group, target: _Group, share: Fraction) -> np.ndarray:
         overlap = np.zeros((qualifying.sum(), len(target.sizes)), np.int64)
         for columns in common:
             asking = queries.holds(columns)[:, qualifying].astype(np.float32)
-            overlap += (asking.T @ target.holds(places[columns]).astype(np.float32)).astype(np.int64)
+            inside = target.holds(places[columns]).astype(np.float32)
+            overlap += (asking.T @ inside).astype(np.int64)
         union = queries.sizes[qualifying, None] + target.sizes - overlap
         linked[qualifying] = overlap * share.denominator >= union * share.numerator
     return linked
 
 
-def _forest(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _forest(
+    linked: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The lowest id that each row and each column reaches inside one block of links."""
     none = np.iinfo(np.int64).max
     while True:

@@ -1,4 +1,4 @@
-"""Ready-made jobs: each applies one operator to a whole table of a data folder and reports on it."""
+"""Ready-made jobs: each applies one operator to a whole table of a data folder."""
 
 import os
 from pathlib import Path
@@ -31,7 +31,9 @@ def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """
 
     def listed(spans: Column) -> Column:
-        names = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        names = F.transform(
+            spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+        )
         return F.array_join(names, ",")
 
     def count(kind: str) -> Column:
@@ -66,7 +68,9 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
-def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def tokenize_documents(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     codec = PieceCodec(spark, model_path or default_piece_model())
     return codec.encode_documents(read_corpus(spark, data_dir))
@@ -128,5 +132,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
 def default_piece_model() -> str:
     """The model file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Give a model path, or set TOKENIZER_DIR to the folder with {PIECE_MODEL}")
+        raise ValueError(
+            f"Give a model path, or set TOKENIZER_DIR to the folder with {PIECE_MODEL}"
+        )
     return f"file:{Path(os.environ['TOKENIZER_DIR'], PIECE_MODEL).absolute()}"

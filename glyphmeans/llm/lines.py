@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from glyphmeans.llm.batches import flat_code_points, map_slices
 from glyphmeans.llm.corpus import WHITE_SPACE, evaluated_once, keyed_rows, keyed_texts
-from glyphmeans.llm.scratch import Scratch, lasting
+from glyphmeans.sources.scratch import Scratch, lasting
 
 _PLACE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint, number: int>"
 
@@ -100,13 +100,16 @@ def _cleaned(docs: DataFrame, edits: int, min_length: int, bucket_lines: int) ->
         .agg(F.min(place).alias("place"))
     )
     with Scratch() as scratch:
-        sketched = map_slices(distinct, _sketches, f"line string, place {_PLACE}, sketch bigint", "line")
+        sketched = map_slices(
+            distinct, _sketches, f"line string, place {_PLACE}, sketch bigint", "line"
+        )
         lines = scratch.save(sketched.withColumn("id", F.monotonically_increasing_id()))
-        candidates = _candidates(lines.where(F.length("line") >= min_length), edits, bucket_lines, scratch)
-        sides = [lines.select(F.col("id").alias(side), "line", "place") for side in ("one", "other")]
-        pairs = candidates.join(sides[0], "one").join(
-            sides[1].toDF("other", "other_line", "other_place"), "other"
+        candidates = _candidates(
+            lines.where(F.length("line") >= min_length), edits, bucket_lines, scratch
         )
+        side = lines.select("id", "line", "place")
+        pairs = candidates.join(side.toDF("one", "line", "place"), "one")
+        pairs = pairs.join(side.toDF("other", "other_line", "other_place"), "other")
         echoes = map_slices(
             pairs.select("line", "other_line", F.greatest("place", "other_place").alias("place")),
             partial(_verified, edits),
@@ -124,7 +127,9 @@ def _cleaned(docs: DataFrame, edits: int, min_length: int, bucket_lines: int) ->
 
     def remaining(lines: Column) -> Column:
         blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~_has_word(line), at)))
-        return F.array_join(F.transform(F.sort_array(F.concat(numbers, blank)), lambda at: lines[at]), "\n")
+        return F.array_join(
+            F.transform(F.sort_array(F.concat(numbers, blank)), lambda at: lines[at]), "\n"
+        )
 
     n_lines = F.coalesce(F.array_size(F.filter(all_lines, _has_word)), F.lit(0))
     return rows.select(
@@ -175,7 +180,7 @@ def _candidates(lines: DataFrame, edits: int, bucket_lines: int, scratch: Scratc
         index = segments if is_last else segments.join(crowded, "key", "left_anti")
         found.append(
             probes.select("key", F.col("id").alias("one"), "sketch")
-            .join(index.select("key", F.col("id").alias("other"), F.col("sketch").alias("theirs")), "key")
+            .join(index.select("key", "id", "sketch").toDF("key", "other", "theirs"), "key")
             .where(F.bit_count(F.col("sketch").bitwiseXOR(F.col("theirs"))) <= 4 * edits)
             .where(F.col("one") != F.col("other"))
             .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
@@ -184,26 +189,27 @@ def _candidates(lines: DataFrame, edits: int, bucket_lines: int, scratch: Scratc
             return scratch.save(reduce(DataFrame.union, found).distinct())
         rest = F.overlay("line", F.lit(""), F.col("start") + 1, F.col("size")).alias("line")
         indexed, probing = (
-            scratch.save(side.join(crowded, "key").select("id", "sketch", rest, F.col("key").alias("scope")))
+            scratch.save(
+                side.join(crowded, "key").select("id", "sketch", rest, F.col("key").alias("scope"))
+            )
             for side in (segments, probes)
         )
 
 
 def _substrings(lines: DataFrame, choices: list[tuple[int, int, int]], edits: int) -> DataFrame:
     """For each (excess, number, shift): that segment of a line so much shorter, so far moved."""
-    options = F.array(
-        *(
-            F.struct(*(F.lit(value).alias(name) for name, value in zip(("excess", "number", "shift"), choice)))
-            for choice in choices
-        )
-    )
+    options = F.array(*(F.struct(*map(F.lit, choice)) for choice in choices))
     length = F.col("length") - F.col("excess")
     begin, end = (((F.col("number") + side) * length / (edits + 1)).cast("int") for side in (0, 1))
     placed = (
         lines.withColumn("length", F.length("line").cast("bigint"))
-        .select("*", F.inline(options))
+        .select("*", F.inline(options).alias("excess", "number", "shift"))
         .withColumns({"start": begin + F.col("shift"), "size": end - begin})
-        .where((length >= 0) & (F.col("start") >= 0) & (F.col("start") + F.col("size") <= F.col("length")))
+        .where(
+            (length >= 0)
+            & (F.col("start") >= 0)
+            & (F.col("start") + F.col("size") <= F.col("length"))
+        )
     )
     content = F.substring("line", F.col("start") + 1, F.col("size"))
     return placed.withColumn("key", F.xxhash64("scope", length, "number", content))

@@ -43,12 +43,19 @@ def train_tagger(labelled: DataFrame, max_examples: int = 5000, epochs: int = 4)
     too_long = F.raise_error(F.lit("Cut the labelled texts into shorter examples"))
     sample = (
         labelled.where(F.col("text").isNotNull())
-        .select(F.when(F.length("text") > _MAX_EXAMPLE_CHARACTERS, too_long).otherwise(F.col("text")).alias("text"), "spans")
+        .select(
+            F.when(F.length("text") > _MAX_EXAMPLE_CHARACTERS, too_long)
+            .otherwise(F.col("text"))
+            .alias("text"),
+            "spans",
+        )
         .orderBy(F.xxhash64("text", "spans"))
         .limit(max_examples)
         .collect()
     )
-    given = [[(span.kind, span.start, span.end) for span in row.spans or [] if span] for row in sample]
+    given = [
+        [(span.kind, span.start, span.end) for span in row.spans or [] if span] for row in sample
+    ]
     spans = [[span for span in own if None not in span] for own in given]
     if len({kind for own in spans for kind, _, _ in own}) > MAX_KINDS:
         raise ValueError(f"A tagger knows at most {MAX_KINDS} kinds of spans")
@@ -98,7 +105,9 @@ def _find(tagger: Broadcast, batch: pa.RecordBatch) -> list:
         matcher = regex.compile(pattern)
         for row in np.flatnonzero(pc.match_substring_regex(texts, _CUES[kind])):
             matches = matcher.finditer(texts[row].as_py())
-            found[row] += [(kind, *match.span(), True) for match in matches if _can_be_real(kind, match[0])]
+            found[row] += [
+                (kind, *match.span(), True) for match in matches if _can_be_real(kind, match[0])
+            ]
     for row, tagged in groupby(tagger.value.spans(texts), itemgetter(0)):
         found[row] += list(_additions(texts[row].as_py(), found[row], map(itemgetter(1), tagged)))
     return [batch["doc_id"], [sorted(spans, key=itemgetter(1)) for spans in found]]

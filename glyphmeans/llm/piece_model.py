@@ -38,7 +38,7 @@ class Merges:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary. Pieces are spelled with plain spaces; ``merges`` is None for a unigram model."""
+    """A vocabulary, spelled with plain spaces. A unigram model has no ``merges``."""
 
     surfaces: list[bytes]
     pieces: dict[str, int]
@@ -51,10 +51,13 @@ class PieceModel:
 def parse_model(content: bytes) -> PieceModel:
     """Read a BPE or unigram model that keeps every text: no normalising, and byte fallback."""
     fields = list(_fields(content))
-    trainer, normaliser = (dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALISER))
+    trainer, normaliser = (
+        dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALISER)
+    )
     surfaces, pieces, scores, byte_ids = [], {}, [], {}
     for piece_id, entry in enumerate(dict(_fields(raw)) for kind, raw in fields if kind == _PIECES):
-        text, kind = entry[_PIECE_TEXT].decode().replace(SPACE_MARK, " "), entry.get(_PIECE_TYPE, _NORMAL)
+        text = entry[_PIECE_TEXT].decode().replace(SPACE_MARK, " ")
+        kind = entry.get(_PIECE_TYPE, _NORMAL)
         scores.append(struct.unpack("<f", entry.get(_PIECE_SCORE, bytes(4)))[0])
         if kind == _NORMAL:
             pieces[text] = piece_id
@@ -69,13 +72,17 @@ def parse_model(content: bytes) -> PieceModel:
     model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
     normalises = normaliser.get(_CHARACTER_MAP) or normaliser.get(_SQUEEZE_SPACES, 1)
     if normalises or len(byte_ids) < 256 or trainer.get(_SPACE_AS_SUFFIX) or model_type > _BPE:
-        raise ValueError("Only BPE and unigram models with byte fallback and no normalising are supported")
+        raise ValueError(
+            "Only BPE and unigram models with byte fallback and no normalising are supported"
+        )
     scores = np.array(scores)
     merges = None
     if model_type == _BPE:
         merges, pieces = _replay_merges(pieces, scores)
     by_byte = np.array([byte_ids[value] for value in range(256)], np.int32)
-    return PieceModel(surfaces, pieces, scores, by_byte, bool(normaliser.get(_DUMMY_PREFIX, 1)), merges)
+    return PieceModel(
+        surfaces, pieces, scores, by_byte, bool(normaliser.get(_DUMMY_PREFIX, 1)), merges
+    )
 
 
 def _replay_merges(pieces: dict[str, int], scores: np.ndarray) -> tuple[Merges, dict[str, int]]:
@@ -83,7 +90,7 @@ def _replay_merges(pieces: dict[str, int], scores: np.ndarray) -> tuple[Merges,
     priority = np.unique(-scores, return_inverse=True)[1]
     rank_of = {text: int(priority[piece_id]) for text, piece_id in pieces.items()}
     shape = len(scores), max(map(len, pieces))
-    rank, first, last = np.full(shape, NEVER, np.int32), np.zeros(shape, np.int32), np.zeros(shape, np.int32)
+    rank, (first, last) = np.full(shape, NEVER, np.int32), np.zeros((2, *shape), np.int32)
     pairs, reachable = {}, {}
     for text, piece_id in pieces.items():
         for cut in range(1, len(text)):

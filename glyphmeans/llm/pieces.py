@@ -38,7 +38,7 @@ from glyphmeans.sources.folders import Folder
 MAX_MODEL_BYTES = 64 << 20
 
 _BATCH_BYTES = 8 << 20
-_INDEXED_BYTES = 4 << 20
+_INDEXED_BYTES = 1 << 20
 _REMEMBERED_PAIRS = 2_097_143
 
 
@@ -69,12 +69,12 @@ class PieceCodec:
         def decode_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             decoder = _Decoder(model.value)
             for lists in columns:
-                yield _in_slices(decoder.decode, lists, _INDEXED_BYTES // 4)
+                yield _in_slices(decoder.decode, lists, _BATCH_BYTES // 4)
 
         return F.make_valid_utf8(decode_pieces(ids).cast("string"))
 
     def encode_documents(self, docs: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, ``n_tokens``, ``ids``, and whether they make the ``round_trip``.
+        """For each row: ``doc_id``, ``n_tokens``, ``ids`` and ``round_trip``.
 
         Decoding gives the text back unless it holds U+2581, which SentencePiece reads as a space.
         A null text is empty and has no ids. Each row is encoded alone, whatever its id; other
@@ -102,15 +102,18 @@ def _in_slices(convert, values: pa.Array, limit: int) -> pa.Array:
 class _Decoder:
     def __init__(self, model: PieceModel):
         self.surfaces = pa.array(model.surfaces, pa.binary())
-        self.dummy_prefix = model.dummy_prefix
+        # Only a space that opens an ordinary piece can be the one that encoding has put in front.
+        self.opens_with_dummy = np.zeros(len(model.surfaces), bool)
+        spaced = [piece_id for text, piece_id in model.pieces.items() if text.startswith(" ")]
+        self.opens_with_dummy[spaced] = model.dummy_prefix
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids, offsets = flat_lists(lists)
         data, ends = flat_bytes(self.surfaces.take(ids).fill_null(b""))
-        texts = as_binary(data, ends[offsets])
-        if not self.dummy_prefix:
-            return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        texts, trimmed = as_binary(data, ends[offsets]), np.diff(ends[offsets]) > 0
+        first = np.searchsorted(ends, ends[offsets[:-1][trimmed]], "right") - 1
+        trimmed[trimmed] = self.opens_with_dummy[ids.take(first).to_numpy()]
+        return pc.if_else(trimmed, pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
 
 class _Encoder:
@@ -141,7 +144,9 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         texts = pc.replace_substring(texts.fill_null("").cast(pa.string()), SPACE_MARK, " ")
         if self.model.dummy_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+            texts = pc.if_else(
+                pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " ")
+            )
         data, offsets = flat_bytes(texts)
         opens = np.zeros(len(data) + 1, bool)
         if self.by_words:
@@ -166,8 +171,9 @@ class _Encoder:
         start, piece = self._occurrences(text)
         end = start + self.lengths[piece]
         # Where no edge spans a position every path passes through it, so relaxing starts afresh.
-        depth = np.bincount(start + 1, minlength=len(text) + 1) - np.bincount(end, minlength=len(text) + 1)
-        is_cut = np.cumsum(depth) == 0
+        spanning = np.bincount(start + 1, minlength=len(text) + 1)
+        spanning -= np.bincount(end, minlength=len(text) + 1)
+        is_cut = np.cumsum(spanning) == 0
         cuts = np.flatnonzero(is_cut)
         step = end - np.repeat(cuts[:-1], np.diff(cuts)).astype(np.int32)[start]
         order = np.argsort(step.astype(np.min_scalar_type(step.max(initial=0))), kind="stable")
@@ -186,7 +192,8 @@ class _Encoder:
         """The start and the id of every piece in the text."""
         suffixes = prefix_sort(text, self.depth)
         padded = np.pad(text, (0, self.depth)).astype(self.symbol_type)
-        prefixes = np.ndarray(len(text), self.bounds.dtype, padded, strides=padded.strides)[suffixes]
+        windows = np.ndarray(len(text), self.bounds.dtype, padded, strides=padded.strides)
+        prefixes = windows[suffixes]
         low = np.searchsorted(prefixes, self.bounds[0], "left")
         counts = np.searchsorted(prefixes, self.bounds[1], "right") - low
         return suffixes.astype(np.int32)[ranges(low, counts)], np.repeat(self.ids, counts)
@@ -219,7 +226,9 @@ class _Encoder:
             last[end[wins]] = piece[wins]
         return last
 
-    def _with_byte_fallback(self, words: pa.Array, last: np.ndarray, ends_piece: np.ndarray) -> pa.Array:
+    def _with_byte_fallback(
+        self, words: pa.Array, last: np.ndarray, ends_piece: np.ndarray
+    ) -> pa.Array:
         """The chosen pieces, given for each character, with its bytes for any that has none."""
         data, offsets = flat_bytes(words)
         leads = data & 0xC0 != 0x80

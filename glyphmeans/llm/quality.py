@@ -4,6 +4,7 @@ Everything is computed inside a document's own row, so there is no shuffle and n
 """
 
 from collections.abc import Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -154,13 +155,11 @@ def _repeated_words(words: Column) -> Column:
             F.sequence(F.lit(1), F.size(ordered) - 1),
             lambda at: ordered[at]["phrase"] == ordered[at - 1]["phrase"],
         )
-        places = F.transform(
-            repeats,
-            lambda at: F.array(
-                *(ordered[at - back]["start"] + shift for back in (0, 1) for shift in range(_WINDOW))
-            ),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.size(F.array_distinct(F.flatten(F.transform(repeats, partial(places, ordered)))))
+
+    def places(ordered: Column, at: Column) -> Column:
+        starts = ordered[at - 1]["start"], ordered[at]["start"]
+        return F.array(*(start + shift for start in starts for shift in range(_WINDOW)))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), window)
-    return F.when(F.size(words) > _WINDOW, evaluated_once(F.sort_array(windows), covered)).otherwise(0)
+    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), window))
+    return F.when(F.size(words) > _WINDOW, evaluated_once(windows, covered)).otherwise(0)

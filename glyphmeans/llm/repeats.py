@@ -36,9 +36,9 @@ from glyphmeans.llm.batches import (
     slices,
 )
 from glyphmeans.llm.corpus import DOC, evaluated_once, keyed_texts
-from glyphmeans.llm.scratch import Scratch, lasting
 from glyphmeans.llm.suffix_array import difference_cover_sort
 from glyphmeans.llm.words import GOLDEN
+from glyphmeans.sources.scratch import Scratch, lasting
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -68,7 +68,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_fragments: int = 1
             if pieces.isEmpty():
                 break
         repeats = reduce(DataFrame.union, findings).where(F.col("data").isNull())
-        spans = lasting(repeats.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+        spans = lasting(
+            repeats.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        )
     schema = f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary"
     cleaned = map_slices(texts.join(spans, "doc", "left"), _cut_out, schema, "data")
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
@@ -87,7 +89,10 @@ def _sort_buckets(
     )
     buckets = scratch.save(
         runs.groupBy("key")
-        .agg(F.sum("anchors").alias("anchors"), F.ceil(F.count("*") / bucket_fragments).alias("parts"))
+        .agg(
+            F.sum("anchors").alias("anchors"),
+            F.ceil(F.count("*") / bucket_fragments).alias("parts"),
+        )
         .where(F.col("anchors") > 1)
         .drop("anchors")
     )
@@ -103,7 +108,9 @@ def _sort_buckets(
             F.substring(data, run["at"] + 1, run["size"]).alias("data"),
         )
 
-    cut = evaluated_once(F.col("data"), lambda data: F.transform("runs", lambda run: fragment(data, run)))
+    cut = evaluated_once(
+        F.col("data"), lambda data: F.transform("runs", lambda run: fragment(data, run))
+    )
     fragments = pieces.join(wanted, ["doc", "start"]).select("doc", F.inline(cut))
     found = scratch.save(
         map_partitions(
@@ -183,7 +190,9 @@ def _search(length: int, fragments: pa.RecordBatch) -> Iterator[list]:
     copies = np.add.reduceat(np.bincount(code)[holder[windows]], heads)
     shift = fragments["start"].to_numpy() - offsets[code]
 
-    first, stop = _stretches(windows[np.repeat(copies > 1, np.diff(heads, append=len(windows)))], holder)
+    first, stop = _stretches(
+        windows[np.repeat(copies > 1, np.diff(heads, append=len(windows)))], holder
+    )
     own = np.searchsorted(first, offsets)
     counts = np.diff(own)[code]
     row, stretch = owners(offsets_of(counts)), ranges(own[code], counts)
@@ -231,6 +240,8 @@ def _cut_out(batch: pa.RecordBatch) -> list:
     bounds = np.concatenate([[0], np.column_stack([start, end]).ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))
     own = np.searchsorted(row, np.arange(len(offsets)))
-    merged = pa.StructArray.from_arrays([start - offsets[row], end - offsets[row]], ["start", "end"])
+    merged = pa.StructArray.from_arrays(
+        [start - offsets[row], end - offsets[row]], ["start", "end"]
+    )
     kept = as_binary(data[stays], offsets - offsets_of(end - start)[own])
     return [batch["doc"].field("doc_id"), np.diff(offsets), as_lists(merged, own), kept]

@@ -5,7 +5,6 @@ from functools import partial
 from math import log10
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from glyphmeans.llm.batches import Batches, as_lists, map_partitions, offsets_of, owners, slices
 from glyphmeans.llm.context_mixing import code_lengths, train_predictors
 from glyphmeans.llm.corpus import text_or_empty
-from glyphmeans.llm.scratch import Scratch, lasting
 from glyphmeans.llm.words import split_words
+from glyphmeans.sources.scratch import Scratch, lasting
 
 _COMMON_WORD_BYTES = 32
 _SLICE_BYTES = 4 << 20
@@ -38,7 +37,9 @@ def score_documents(
     are at most that many and none of them is a hot key. All others are looked up by a join.
     """
     texts = docs.select(
-        F.col("doc_id").cast("bigint"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty()
+        F.col("doc_id").cast("bigint"),
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        text_or_empty(),
     )
     training = texts.where(~F.col("held_out")).select("text")
     context = docs.sparkSession.sparkContext
@@ -48,10 +49,10 @@ def score_documents(
             .groupBy("word")
             .agg(F.sum("n").alias("n"))
         )
-        total, distinct, ends = counts.agg(
-            F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == _END_TOKEN, F.col("n")))
-        ).na.fill(0).first()
-        is_common = (F.col("n") > total / common_words) & (F.octet_length("word") <= _COMMON_WORD_BYTES)
+        n_ends = F.sum(F.when(F.col("word") == _END_TOKEN, F.col("n")))
+        total, distinct, ends = counts.agg(F.sum("n"), F.count("*"), n_ends).fillna(0).first()
+        is_short = F.octet_length("word") <= _COMMON_WORD_BYTES
+        is_common = is_short & (F.col("n") > total / common_words)
         common = context.broadcast(counts.where(is_common).toArrow().combine_chunks())
         predictors = context.broadcast(train_predictors(training, cell_bits))
         schema = """doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, logs double,
@@ -65,7 +66,9 @@ def score_documents(
             scored.select("row", F.explode("rare").alias("word"))
             .join(counts.where(~is_common), "word")
             .groupBy("row")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+            .agg(
+                F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")
+            )
         )
         whole = scored.join(rare, "row", "left").na.fill(0, ["rare_known", "rare_logs"])
         base = F.col("logs") + F.col("rare_logs") - F.col("n_tokens") * log10(total + distinct + 1)

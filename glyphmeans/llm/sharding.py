@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from glyphmeans.llm.batches import changes, offsets_of
 from glyphmeans.llm.corpus import text_or_empty
-from glyphmeans.llm.scratch import Scratch
 from glyphmeans.sources.folders import Folder
+from glyphmeans.sources.scratch import Scratch
 
 RECORD_OVERHEAD = 16
 MAX_SHARDS = 50_000
@@ -44,11 +44,11 @@ def assign_shards(
 ) -> DataFrame:
     """Deal all rows into shards of nearly equal bytes.
 
-    Returns ``row`` (the ``carried`` columns), ``size``, ``shard``, and ``slot``, which numbers a shard's
-    rows from 0 without gaps. A row's size is the UTF-8 bytes of its text, none if null, plus
-    ``RECORD_OVERHEAD``. Equal texts share a shard unless together they exceed a shard's fair share;
-    then their ids spread them. A shard misses its share by at most ``tolerance`` of it, or by
-    the largest row or group of equal texts that stays whole. Null ids count as one id, and rows
+    Returns ``row`` (the ``carried`` columns), ``size``, ``shard``, and ``slot``, which numbers a
+    shard's rows from 0 without gaps. A row's size is the UTF-8 bytes of its text, none if null,
+    plus ``RECORD_OVERHEAD``. Equal texts share a shard unless together they exceed a shard's fair
+    share; then their ids spread them. A shard misses its share by at most ``tolerance`` of it, or
+    by the largest row or group of equal texts that stays whole. Null ids count as one id, and rows
     that agree in id and text get neighbouring slots. Partitioning does not affect the result.
     """
     return _placed(docs, shards, tolerance, carried).select("row", "size", "shard", "slot")
@@ -61,7 +61,8 @@ def write_shards(docs: DataFrame, shards: int, output: str, tolerance: float = 0
         raise FileExistsError(f"{output} exists; choose a new folder")
     placed = _placed(docs, shards, tolerance, ["*"], neighbours_together=True)
     folder.write_once(
-        placed.select("row", "size", "shard", "slot").sortWithinPartitions("shard", "slot"), ["shard"]
+        placed.select("row", "size", "shard", "slot").sortWithinPartitions("shard", "slot"),
+        ["shard"],
     )
 
 
@@ -74,7 +75,9 @@ def _placed(
 ) -> DataFrame:
     if not 1 <= shards <= MAX_SHARDS or tolerance <= 0:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}, and tolerance above 0")
-    text_part = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text_or_empty()), _ID_BITS + 2), _ID_BITS)
+    text_part = F.shiftleft(
+        F.shiftrightunsigned(F.xxhash64(text_or_empty()), _ID_BITS + 2), _ID_BITS
+    )
     records = docs.select(
         F.struct(*carried).alias("row"),
         (text_part + F.pmod(F.xxhash64("doc_id"), F.lit(1 << _ID_BITS))).alias("key"),

@@ -103,7 +103,9 @@ class MemberReader:
 def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Hadoop leaves paths unescaped, and has its own scheme for S3."""
     scheme, _, rest = uri.partition(":")
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+    return pyarrow.fs.FileSystem.from_uri(
+        f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}"
+    )
 
 
 def _target(url: str | None) -> str:
