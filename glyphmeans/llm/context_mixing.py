@@ -51,7 +51,7 @@ _UPDATE_BYTES = 64
 _MIXER_RATE = 0.002
 _MAP_RATE = 0.004
 _MAX_LOG_ODDS = 15
-_LANES_AT_ONCE = 96
+_LANES_AT_ONCE = 256
 
 
 def train_predictors(texts: DataFrame, cell_bits: int = 21) -> np.ndarray:

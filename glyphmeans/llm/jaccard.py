@@ -9,6 +9,8 @@
    that bound qualifies is the group opened, by a matrix product.
 
 An opened pair of groups gives link counts and a spanning forest, never its pairs of documents.
+Where very many groups share a token, as in a huge family of near copies, each is first opened
+against one of them, and groups that this has already connected are not opened against each other.
 After Li, Yu and Koudas, "LES3: learning-based exact set similarity search", 2021.
 """
 
@@ -40,6 +42,7 @@ from glyphmeans.llm.words import shingle_sets
 from glyphmeans.sources.scratch import Scratch, lasting
 
 _GROUP_TOKENS = 1 << 19
+_CROWDED_GROUPS = 32
 _PRODUCT_COLUMNS = 4096
 
 
@@ -70,20 +73,28 @@ def _unpacked(value: pa.BinaryScalar) -> _Group:
 
 
 def jaccard_join(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, group_size: int = 256
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    group_size: int = 256,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links
-    reach, its own included) and ``n_links`` (the other rows that it links with, copies included).
+    reach, its own included) and, with ``count_links``, ``n_links``: the other rows that it links
+    with, copies included. Counting has to open every pair of groups in a family of near copies, so
+    turn it off where one family may be a large part of the corpus.
+
     Shingles are runs of ``width`` words with A-Z in lower case, compared by 64-bit hashes. A
     shorter text is one shingle, and a null or wordless one links with nothing. Repeated rows link
     with each other, a null id never names a component that has another, and other columns are
     ignored. ``group_size`` is the usual limit of a group; it does not affect the result.
     """
-    return _classes(docs, threshold, width, group_size).select(
+    classes = _classes(docs, threshold, width, group_size, count_links).select(
         "doc.doc_id", "n_shingles", F.col("first.doc.doc_id").alias("component_id"), "n_links"
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_copies(
@@ -93,14 +104,16 @@ def drop_near_copies(
 
     Of rows that agree in both id and text, any one stays.
     """
-    classes = _classes(docs, threshold, width, group_size)
+    classes = _classes(docs, threshold, width, group_size, count_links=False)
     firsts = classes.where(F.col("doc") == F.col("first.doc")).groupBy("doc").count()
     rows = keyed_rows(docs).join(firsts, "doc")
     repeated = rows.where(F.col("count") > 1).dropDuplicates(["doc"])
     return rows.where(F.col("count") == 1).union(repeated).select("row.*")
 
 
-def _classes(docs: DataFrame, threshold: float, width: int, group_size: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, threshold: float, width: int, group_size: int, count_links: bool
+) -> DataFrame:
     share, texts = exact_share(threshold), keyed_texts(docs)
     precedence = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc")
     with Scratch() as scratch:
@@ -123,9 +136,9 @@ def _classes(docs: DataFrame, threshold: float, width: int, group_size: int) ->
         members = scratch.save(profiles.select("doc", "high", "low", "n_shingles"))
         placed = _partition(profiles, sets, share, group_size, scratch)
         scratch.drop(profiles)
-        opened = _open_groups(_build_groups(texts, placed, width, scratch), share, scratch)
+        groups = _build_groups(texts, placed, width, scratch)
+        opened, roots = _connect(groups, placed, share, count_links, scratch)
 
-        roots = component_roots(opened.select(F.col("set_id").alias("node"), "other"), scratch)
         linked = scratch.save(
             sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
             .join(opened.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
@@ -222,7 +235,8 @@ def _build_groups(texts: DataFrame, placed: DataFrame, width: int, scratch: Scra
     def build(batches: Batches) -> Iterator[list]:
         built, waiting_bytes = [], 0
         for name, inside in groupby(members(batches), itemgetter(0)):
-            _, set_ids, copies, tokens = zip(*inside)
+            # A row that is repeated whole arrives more than once.
+            _, set_ids, copies, tokens = zip(*{member[1]: member for member in inside}.values())
             sizes, flat = np.array([len(own) for own in tokens]), np.concatenate(tokens)
             union = np.sort(flat)
             union = union[changes(union)]
@@ -242,27 +256,67 @@ def _build_groups(texts: DataFrame, placed: DataFrame, width: int, scratch: Scra
     return scratch.save(map_partitions(arranged, build, "group bigint, content binary"))
 
 
-def _open_groups(groups: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
-    """Rows of ``set_id``, a number of its ``links``, and an ``other`` set of its component."""
+def _connect(
+    groups: DataFrame, placed: DataFrame, share: Fraction, count_links: bool, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """What the opened groups gave, and the roots of the sets' components."""
+    prefixes = _prefix_cells(groups, share, scratch)
+    holders = prefixes.groupBy("token").agg(F.min("group").alias("group"), F.count("*").alias("n"))
+    hubs = scratch.save(holders.where((F.col("n") > _CROWDED_GROUPS) & F.lit(not count_links)))
+    targets, any_crowded = prefixes, bool(hubs.count())
+    if any_crowded:
+        targets = prefixes.join(hubs, "token", "left_anti").unionByName(hubs.drop("n"))
+    reached = prefixes.join(targets.withColumnRenamed("group", "target"), "token")
+    pairs = _paired(groups, reached.where(F.col("group") > F.col("target")), scratch)
+    alone = groups.select("content", F.lit(None).cast("binary"))
+    opened = scratch.save(_opened(pairs.union(alone), share))
+    roots = component_roots(opened.select(F.col("set_id").alias("node"), "other"), scratch)
+    if any_crowded:
+        apart = _still_apart(prefixes.join(hubs.select("token"), "token"), placed, roots, scratch)
+        more = scratch.save(_opened(_paired(groups, apart, scratch), share))
+        roots = component_roots(roots.union(more.drop("links")).toDF("node", "other"), scratch)
+    return opened, roots
+
+
+def _still_apart(
+    cells: DataFrame, placed: DataFrame, roots: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The pairs of groups with a token in common, but for those wholly in one component."""
+    root = F.coalesce("root", "set_id")
+    # A group that lies in several components gets a negative label of its own.
+    label = F.when(F.min(root) == F.max(root), F.min(root)).otherwise(-1 - F.min("set_id"))
+    members = placed.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    cells = scratch.save(cells.join(members.groupBy("group").agg(label.alias("label")), "group"))
+    rivals = cells.select("token", F.col("label").alias("rival"), F.col("group").alias("target"))
+    return (
+        cells.join(scratch.save(rivals.select("token", "rival").distinct()), "token")
+        .where(F.col("label") > F.col("rival"))
+        .join(rivals, ["token", "rival"])
+    )
+
+
+def _prefix_cells(groups: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
     cell = "group bigint, token bigint"
     matrix = map_slices(groups, _unions, cell, "content")
     spread = scratch.save(matrix.groupBy("token").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     shared = matrix.join(spread, "token").groupBy("group").agg(rarest_first.alias("shared"))
-    prefixes = scratch.save(
+    return scratch.save(
         map_slices(groups.join(shared, "group"), partial(_prefixes, share), cell, "content")
     )
-    reached = scratch.save(
-        prefixes.join(prefixes.withColumnRenamed("group", "target"), "token")
-        .where(F.col("group") < F.col("target"))
-        .select("group", "target")
-        .distinct()
-    )
+
+
+def _paired(groups: DataFrame, reached: DataFrame, scratch: Scratch) -> DataFrame:
+    """The contents of both sides, once for each ``group`` and ``target``."""
+    pairs = scratch.save(reached.select("group", "target").distinct())
     targets = groups.select(F.col("group").alias("target"), F.col("content").alias("opened"))
-    pairs = reached.join(groups, "group").join(targets, "target").select("content", "opened")
-    pairs = pairs.union(groups.select("content", F.lit(None).cast("binary")))
+    return pairs.join(groups, "group").join(targets, "target").select("content", "opened")
+
+
+def _opened(pairs: DataFrame, share: Fraction) -> DataFrame:
+    """Rows of ``set_id``, a number of its ``links``, and an ``other`` set of its component."""
     schema = "set_id bigint, links bigint, other bigint"
-    return scratch.save(map_slices(pairs, partial(_open, share), schema, "content"))
+    return map_slices(pairs, partial(_open, share), schema, "content")
 
 
 def _unions(batch: pa.RecordBatch) -> list:

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from glyphmeans.llm import jobs
+from glyphmeans.llm import jaccard, jobs
 from glyphmeans.llm.components import component_roots
 from glyphmeans.llm.corpus import read_corpus
 from glyphmeans.llm.jaccard import drop_near_copies, jaccard_join
@@ -68,6 +68,30 @@ def test_links_and_components_are_exact(spark, rows, threshold, width, group_siz
     assert in_any_order(found) == in_any_order(brute_force(rows, threshold, width))
 
 
+def test_components_stay_exact_when_crowded_tokens_go_through_a_hub(spark, rows, monkeypatch):
+    monkeypatch.setattr(jaccard, "_CROWDED_GROUPS", 2)
+    found = jaccard_join(frame(spark, rows), 0.85, 4, group_size=2, count_links=False).collect()
+    assert in_any_order(found) == in_any_order(row[:3] for row in brute_force(rows, 0.85, 4))
+
+
+def test_a_huge_family_of_near_copies_opens_few_pairs_of_groups(spark, monkeypatch):
+    chance, opened, pair_up = random.Random(17), [], jaccard._paired
+    family = prose(chance, 200)
+    rows = [(at, reworded(chance, family, 1)) for at in range(4000)]
+
+    def counted(*given):
+        pairs = pair_up(*given)
+        opened.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "_paired", counted)
+    assert [
+        row.doc_id for row in drop_near_copies(frame(spark, rows), group_size=8).collect()
+    ] == [0]
+    # The 500 groups make over 120,000 pairs.
+    assert sum(opened) < 12_000
+
+
 def test_one_row_of_each_component_stays(spark, rows):
     docs = frame(spark, rows)
     kept = drop_near_copies(docs, group_size=8)
@@ -97,4 +121,4 @@ def test_components_of_a_long_path_and_a_hub(spark):
 def test_the_job_matches_brute_force(spark, small_dir):
     given = read_corpus(spark, small_dir).select("doc_id", "text").collect()
     found = jobs.near_copy_classes(spark, small_dir).collect()
-    assert in_any_order(found) == in_any_order(brute_force(given, 0.85, 4))
+    assert in_any_order(found) == in_any_order(row[:3] for row in brute_force(given, 0.85, 4))
