@@ -10,6 +10,12 @@ import numpy as np
 # Upper limit on the rounding error of |x|^2 - 2 x.c + |c|^2, relative to |x|^2 + |c|^2.
 ROUNDING = 1e-12
 
+# A result below this share of the squares that it is the difference of has too few good digits.
+CANCELLATION = 1e-6
+
+# A squared distance below this share of the squared lengths is the rounding of a mean.
+_RESOLUTION = 1e-26
+
 
 def sq_norms(vectors: np.ndarray) -> np.ndarray:
     """The squared length of each row. A row's result does not depend on the other rows."""
@@ -17,9 +23,13 @@ def sq_norms(vectors: np.ndarray) -> np.ndarray:
 
 
 def sq_distances(vectors: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    """All squared distances from one matrix product; what is only rounding error becomes 0."""
-    distances, error = _estimate(vectors, anchors)
-    distances[distances <= error] = 0.0
+    """All squared distances: from one matrix product, or from differences where that cancels."""
+    distances, lengths = _estimate(vectors, anchors)
+    unsure = distances <= CANCELLATION * lengths
+    for anchor in np.flatnonzero(unsure.any(axis=1)):
+        close = unsure[anchor]
+        exact = sq_norms(vectors[close] - anchors[anchor])
+        distances[anchor, close] = np.where(exact > _RESOLUTION * lengths[anchor, close], exact, 0)
     return distances
 
 
@@ -31,7 +41,8 @@ def nearest_in_each(vectors: np.ndarray, sets: Sequence[np.ndarray]) -> list[np.
     """
     if not sets:
         return []
-    distances, error = _estimate(vectors, np.vstack(sets))
+    distances, lengths = _estimate(vectors, np.vstack(sets))
+    error = ROUNDING * lengths
     ends = np.cumsum([len(centres) for centres in sets])[:-1]
     return [
         _nearest(vectors, *part)
@@ -46,7 +57,7 @@ def membership_matrix(positions: np.ndarray, n_clusters: int) -> np.ndarray:
 
 def _estimate(vectors: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = sq_norms(anchors)[:, None] + sq_norms(vectors)
-    return lengths - 2.0 * (anchors @ vectors.T), ROUNDING * lengths
+    return lengths - 2.0 * (anchors @ vectors.T), lengths
 
 
 def _nearest(

@@ -29,6 +29,12 @@ class VectorSpec:
 
 DIGIT_IMAGES = VectorSpec(dims=28 * 28, low=0.0, high=255.0, width=28)
 
+
+def text_spec(dims: int, low: float, high: float) -> VectorSpec:
+    """Vectors of this length and range. Those as long as a digit image are taken for images."""
+    return VectorSpec(dims, low, high, DIGIT_IMAGES.width if dims == DIGIT_IMAGES.dims else None)
+
+
 SPLITS = ("train", "test")
 
 TWO_CLASSES = (0, 1)
@@ -37,6 +43,7 @@ ALL_DIGITS = tuple(range(10))
 
 # A task is a named set of classes that is clustered on its own.
 TASKS: ClassSets = MappingProxyType({"two": TWO_CLASSES, "four": FOUR_CLASSES})
+ALL_TASKS: ClassSets = MappingProxyType({**TASKS, "ten": ALL_DIGITS})
 
 DEFAULT_KS = tuple(range(2, 11))
 DEFAULT_SEED = 42

@@ -17,7 +17,7 @@ from glyphmeans.functions.distances import nearest_in_each
 from glyphmeans.layout import DEFAULT_SEED
 from glyphmeans.operators.assign import memberships
 from glyphmeans.operators.cells import cluster_cells
-from glyphmeans.operators.kmeans import DEFAULT_MAX_ROUNDS, DEFAULT_MIN_GAIN, checked_ks, gains
+from glyphmeans.operators.kmeans import DEFAULT_MIN_GAIN, checked_ks, gains
 from glyphmeans.operators.model import CentreSet, Model, Placement
 from glyphmeans.operators.moments import Fit, Moments, measure
 from glyphmeans.operators.seeding import summarise
@@ -58,15 +58,18 @@ class Hierarchy(Model):
         return {key: levels[: key[-1]][-1] for key in self.keys_of(group)}
 
 
-def fit_hierarchy(points: DataFrame, ks: Iterable[int], seed: int = DEFAULT_SEED) -> Fit:
+def fit_hierarchy(
+    points: DataFrame, ks: Iterable[int], seed: int = DEFAULT_SEED, cells: Moments | None = None
+) -> Fit:
     """Split, each time, the cluster whose 2-means split lowers the cost most.
 
     Once no cluster has two distinct vectors, the remaining levels repeat the last grouping.
+    ``cells`` is the summary of the points, if it is already at hand.
     """
     ks = checked_ks(ks)
     n_splits = max(ks) - 1
     with cached(points) as points:
-        leaves = list(summarise(points, Model({}), max(ks), seed).values())
+        leaves = [cells] if cells else list(summarise(points, Model({}), max(ks), seed).values())
         if not leaves:
             return Fit(Hierarchy({}), {})
         root = leaves[0].united()
@@ -109,7 +112,7 @@ def _refine(
     A split settles after those above it have. One that is left with an empty side is given up,
     along with the later ones.
     """
-    for rounds_left in reversed(range(DEFAULT_MAX_ROUNDS * len(splits))):
+    while True:
         tree = Hierarchy.of(splits, range(2, len(splits) + 2), root.means[0])
         levels = [root, *measure(points, tree).moments.values()]
         moves = {}
@@ -120,10 +123,9 @@ def _refine(
                 break
             if gains(halves, split.centres, halves.means, DEFAULT_MIN_GAIN):
                 moves[number] = replace(split, centres=halves.means)
-        if not moves or not rounds_left:
-            break
+        if not moves:
+            return splits, levels[: len(splits) + 1]
         splits = [moves.get(number, split) for number, split in enumerate(splits)]
-    return splits, levels[: len(splits) + 1]
 
 
 def _summarise_leaves(

@@ -8,7 +8,6 @@ from glyphmeans.functions.distances import membership_matrix, sq_distances
 from glyphmeans.operators.moments import Moments
 
 SWAPS = 30
-_MAX_ROUNDS = 50
 
 
 class _Grouping(NamedTuple):
@@ -26,7 +25,7 @@ def cluster_cells(cells: Moments, k: int, random: np.random.Generator) -> np.nda
     if len(cells) <= k:
         return np.arange(len(cells))
     # A rotation that keeps all distances but needs no more coordinates than there are cells.
-    means, weights = np.linalg.qr(cells.means.T, mode="r").T, cells.counts
+    means, weights = np.linalg.qr((cells.means - cells.united().means).T, mode="r").T, cells.counts
 
     def filled_up(centres: np.ndarray, count: int) -> np.ndarray:
         while len(centres) < count and (odds := weights * _gaps(means, centres)).any():
@@ -35,7 +34,7 @@ def cluster_cells(cells: Moments, k: int, random: np.random.Generator) -> np.nda
 
     first = random.choice(means, 1, p=weights / weights.sum())
     best = _settle(means, weights, filled_up(first, k))
-    for _ in range(SWAPS):
+    for _ in range(min(SWAPS, 3 * len(cells))):
         centres = filled_up(best.centres, k + 1)
         if len(centres) > k:
             centres = np.delete(centres, random.integers(k), axis=0)
@@ -48,11 +47,16 @@ def _gaps(means: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _settle(means: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> _Grouping:
-    positions = None
-    for _ in range(_MAX_ROUNDS):
-        _, nearest = np.unique(sq_distances(means, centres).argmin(axis=0), return_inverse=True)
-        if np.array_equal(nearest, positions):
-            break
+    """Move the centres for as long as that lowers the cost."""
+    best, distances = _Grouping(np.inf, centres, None), sq_distances(means, centres)
+    while True:
+        _, nearest = np.unique(distances.argmin(axis=0), return_inverse=True)
+        if np.array_equal(nearest, best.positions):
+            return best
         members = membership_matrix(nearest, nearest.max() + 1) * weights
-        positions, centres = nearest, members @ means / members.sum(axis=1, keepdims=True)
-    return _Grouping(weights @ _gaps(means, centres), centres, positions)
+        centres = members @ means / members.sum(axis=1, keepdims=True)
+        distances = sq_distances(means, centres)
+        moved = _Grouping(weights @ distances.min(axis=0), centres, nearest)
+        if moved.cost >= best.cost:
+            return best
+        best = moved

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glyphmeans.functions.distances import sq_norms
 from glyphmeans.operators.kmeans import DEFAULT_MAX_ROUNDS, move_centres
 from glyphmeans.operators.model import Model, Placement
 from glyphmeans.operators.moments import Moments, collect_by_set, moment_terms, sum_by_cluster
@@ -58,17 +59,18 @@ def _run(points: DataFrame, current: Model, previous: Model | None) -> pa.Table
         # Applying the earlier centres again is cheaper than storing every point's cluster.
         ((key, positions),) = placement.items()
         earlier = previous.place(key[:-1], vectors)[key] if previous else -1
-        return [positions != earlier, *moment_terms(vectors)]
+        costs = sq_norms(vectors - current.sets[key].vectors[positions])
+        return [positions != earlier, costs, *moment_terms(vectors)]
 
     totals_by_set = collect_by_set(sum_by_cluster(points, current, terms), current)
     if not totals_by_set:
         return None
     ((key, totals),) = totals_by_set.items()
-    centres, moments = current.sets[key], Moments(totals[:, 1:])
+    centres, moments = current.sets[key], Moments(totals[:, 2:])
     return (
         current.with_sets({key: move_centres(centres, moments, current.space)})
         .to_table()
         .append_column("n", pa.array(moments.counts))
         .append_column("n_changed", pa.array(totals[:, 0].astype(np.int64)))
-        .append_column("sq_dist_sum", pa.array(moments.cost(centres.vectors)))
+        .append_column("sq_dist_sum", pa.array(totals[:, 1]))
     )

@@ -1,4 +1,4 @@
-"""Choosing k, and measures of a clustering beside the silhouette."""
+"""Choosing k, and measures of a grouping beside the silhouette."""
 
 from collections.abc import Sequence
 

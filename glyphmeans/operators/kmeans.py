@@ -4,21 +4,22 @@ A round is one pass over the points however many fits are under way, and only th
 clusters are shuffled. Fits that have settled drop out of later passes.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from glyphmeans.functions.distances import sq_norms
-from glyphmeans.layout import DEFAULT_SEED, VectorSpec
+from glyphmeans.layout import DEFAULT_SEED
 from glyphmeans.operators.cells import cluster_cells
-from glyphmeans.operators.model import CentreSet, Model
+from glyphmeans.operators.model import CentreSet, Key, Model
 from glyphmeans.operators.moments import Fit, Moments, measure
-from glyphmeans.operators.seeding import summarise
-from glyphmeans.operators.select import cached, valid_points
+from glyphmeans.operators.seeding import USUAL_DRAWS, summarise
+from glyphmeans.operators.select import cached
 from glyphmeans.operators.spaces import UNSCALED, Space
 
+# For jobs that run a set number of rounds and report them. Other fits go on until they settle.
 DEFAULT_MAX_ROUNDS = 20
 
 # A move that would lower the cost by no more than this fraction is not worth another pass.
@@ -35,23 +36,33 @@ def fit_kmeans(
     *,
     space: Space = UNSCALED,
     seed: int = DEFAULT_SEED,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    max_rounds: int | None = None,
     min_gain: float = DEFAULT_MIN_GAIN,
     on_fitted: OnFitted = None,
 ) -> Fit:
     """Fit k-means to valid points for every k, separately for each value of the column ``by``.
 
     There are fewer than k centres if there are fewer distinct vectors, and none without points.
+    Without ``max_rounds``, every fit goes on until it has settled.
     """
     ks = checked_ks(ks)
     with cached(points) as points:
         blank = Model.blank(points, by, space)
-        starts = {
-            (*group, k): _start(cells, k, space, (seed, k))
-            for (*group, _), cells in summarise(points, blank, max(ks), seed).items()
+        start = starting_centres(summarise(points, blank, max(ks), seed), blank, ks, seed)
+        return refine(points, start, max_rounds, min_gain, on_fitted=on_fitted)
+
+
+def starting_centres(
+    summary: Mapping[Key, Moments], blank: Model, ks: Iterable[int], seed: int
+) -> Model:
+    """Centres for every k and every group, found on the cells that ``summarise`` returned."""
+    return blank.with_sets(
+        {
+            (*group, k): _start(cells, k, blank.space, (seed, k))
+            for (*group, _), cells in summary.items()
             for k in ks
         }
-        return refine(points, blank.with_sets(starts), max_rounds, min_gain, on_fitted=on_fitted)
+    )
 
 
 def fit_restarts(points: DataFrame, k: int, runs: int, seed: int = DEFAULT_SEED) -> Fit:
@@ -66,26 +77,22 @@ def fit_restarts(points: DataFrame, k: int, runs: int, seed: int = DEFAULT_SEED)
         return refine(points, blank.with_sets(starts), min_gain=DEFAULT_MIN_GAIN)
 
 
-def fit_on_sample(
-    rows: DataFrame, spec: VectorSpec, k: int, sample_size: int, seed: int = DEFAULT_SEED
-) -> Model:
-    """Centres from a uniform sample of about ``sample_size`` valid points among unchecked rows.
+def fit_in_few_passes(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Fit:
+    """Centres from the summary alone, with their true cost, in four to eight passes.
 
-    Only the sampled vectors are checked. If most prove invalid, a larger sample is drawn.
+    Every point is counted in the summary, and far ones are drawn most readily, so a few rare
+    points get their centre however large the table is.
     """
-    fraction = sample_size / max(rows.count(), sample_size)
-    while True:
-        with cached(valid_points(rows.sample(fraction, seed), spec)) as sample:
-            size = sample.count()
-            if fraction == 1 or 2 * size >= sample_size:
-                return fit_kmeans(sample, [k], seed=seed).model
-        fraction = min(1.0, fraction * sample_size / max(size, 1))
+    checked_ks([k])
+    with cached(points) as points:
+        summary = summarise(points, Model({}), k, seed, max_draws=USUAL_DRAWS)
+        return measure(points, starting_centres(summary, Model({}), [k], seed))
 
 
 def refine(
     points: DataFrame,
     start: Model,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    max_rounds: int | None = None,
     min_gain: float | None = None,
     max_shift: float = 0.0,
     on_fitted: OnFitted = None,
@@ -101,21 +108,20 @@ def refine(
     with cached(points) as points:
         while unmeasured:
             measured |= measure(points, start.with_sets(sets).only(unmeasured)).moments
-            unmeasured, stopped = [], []
+            unmeasured, stopped, going_on = [], [], []
             for key in moving:
                 before = sets[key].vectors
                 moments = measured.get(key) or Moments.empty(*before.shape)
                 moved = move_centres(sets[key], moments, start.space)
                 wanted = min_gain is None or gains(moments, before, moved.vectors, min_gain)
-                if wanted and rounds[key] < max_rounds:
+                if wanted and (max_rounds is None or rounds[key] < max_rounds):
                     sets[key] = moved
                     rounds[key] += 1
                 shift = np.sqrt(sq_norms(sets[key].vectors - before)).max()
                 if shift > 0:
                     unmeasured.append(key)
-                if shift <= max_shift:
-                    stopped.append(key)
-            moving = [key for key in moving if key not in stopped]
+                (stopped if shift <= max_shift else going_on).append(key)
+            moving = going_on
             if on_fitted:
                 on_fitted(start.with_sets(sets).only(stopped))
     return Fit(start.with_sets(sets), measured, rounds)

@@ -19,8 +19,6 @@ from glyphmeans.operators.moments import Fit, Moments, cluster_names, collect_by
 from glyphmeans.operators.select import cached
 from glyphmeans.operators.sums import KeyedVectors, small_frame, sum_vectors
 
-DEFAULT_MAX_ROUNDS = 100
-
 # A fit ends when a round adds less than this to the mean log density of a point.
 DEFAULT_TOLERANCE = 1.0
 
@@ -114,20 +112,19 @@ class MixtureFit:
 
 
 def fit_mixture(
-    points: DataFrame,
-    start: Fit,
-    min_variance: float,
-    tolerance: float = DEFAULT_TOLERANCE,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    points: DataFrame, start: Fit, min_variance: float, tolerance: float = DEFAULT_TOLERANCE
 ) -> MixtureFit:
-    """Turn every set of a k-means fit into a mixture of k Gaussians, in shared passes."""
+    """Turn every set of a k-means fit into a mixture of k Gaussians, in shared passes.
+
+    The floor under the variances bounds the likelihood, so every fit settles.
+    """
+    if min_variance <= 0 or tolerance <= 0:
+        raise ValueError("min_variance and tolerance must be above 0")
     trial = {key: _start(moments, key[-1], min_variance) for key, moments in start.moments.items()}
     accepted: dict[Key, Components] = {}
     measured: dict[Key, Expectation] = {}
     with cached(points) as points:
-        for _ in range(max_rounds):
-            if not trial:
-                break
+        while trial:
             for key, found in _expect(points, Mixture.of(trial, start.model)).items():
                 before = measured[key].log_likelihood if key in measured else -np.inf
                 if found.log_likelihood - before < tolerance:

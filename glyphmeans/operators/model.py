@@ -1,10 +1,11 @@
-"""A model: any number of clusterings that are applied to the points in the same pass."""
+"""A model: any number of sets of centres that are applied to the points in the same pass."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,13 @@ MAX_MODEL_VALUES = 2**24
 # ``(k,)``, or ``(group, k)`` in a model with groups.
 Key = tuple
 
-# For each clustering, the position of every vector's cluster among that clustering's centres.
+# For each set, the position of every vector's cluster among that set's centres.
 Placement = dict[Key, np.ndarray]
 
 
 @dataclass(frozen=True)
 class CentreSet:
-    """The centres of one clustering, in ascending order of their cluster numbers."""
+    """The centres of one grouping, in ascending order of their cluster numbers."""
 
     numbers: np.ndarray
     vectors: np.ndarray
@@ -103,7 +104,14 @@ class Model:
 
     def keys_of(self, group: tuple) -> list[Key]:
         """The sets that apply to the points of a group."""
-        return [key for key in self.sets if key[:-1] == group]
+        return self._keys_by_group.get(group, [])
+
+    @cached_property
+    def _keys_by_group(self) -> dict[tuple, list[Key]]:
+        keys = defaultdict(list)
+        for key in self.sets:
+            keys[key[:-1]].append(key)
+        return keys
 
     def with_sets(self, sets: Mapping[Key, CentreSet]) -> Model:
         """This kind of model with other centres."""

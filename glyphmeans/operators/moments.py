@@ -12,20 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmeans.errors import EmptyInputError
-from glyphmeans.functions.distances import ROUNDING, membership_matrix, sq_distances, sq_norms
+from glyphmeans.functions.distances import (
+    CANCELLATION,
+    ROUNDING,
+    membership_matrix,
+    sq_distances,
+    sq_norms,
+)
 from glyphmeans.functions.matrices import UNCHECKED_VECTORS, blocks
-from glyphmeans.operators.model import Key, Model, Placement
+from glyphmeans.operators.model import MAX_MODEL_VALUES, CentreSet, Key, Model, Placement
 from glyphmeans.operators.sums import KeyedVectors, collect_sums, small_frame, sum_vectors
 
-# The most classes, tasks or other groups that may be told apart in one pass.
-MAX_GROUPS = 1024
-
 
 @dataclass(frozen=True)
 class Moments:
-    """One row of ``totals`` for each cluster: its members' count, squared lengths and vectors."""
+    """One row of ``totals`` for each cluster: its members' count, squared lengths and vectors.
+
+    Members are measured from the cluster's row of ``origins``, or from zero if there are none.
+    """
 
     totals: np.ndarray
+    origins: np.ndarray | float = 0.0
 
     @classmethod
     def empty(cls, n_clusters: int, dims: int) -> Moments:
@@ -35,16 +42,17 @@ class Moments:
     @classmethod
     def stack(cls, parts: Iterable[Moments]) -> Moments:
         """The clusters of all parts, one after another."""
-        return cls(np.vstack([part.totals for part in parts]))
+        totals, origins = zip(*((part.totals, part._origin_rows) for part in parts), strict=True)
+        return cls(np.vstack(totals), np.vstack(origins))
 
     def __len__(self) -> int:
         return len(self.totals)
 
     def __getitem__(self, clusters: np.ndarray | list[int]) -> Moments:
-        return Moments(self.totals[clusters])
+        return Moments(self.totals[clusters], self._origin_rows[clusters])
 
     def __add__(self, more: Moments) -> Moments:
-        return Moments(self.totals + more.totals)
+        return Moments(self.totals + more._measured_from(self.origins), self.origins)
 
     @property
     def counts(self) -> np.ndarray:
@@ -57,8 +65,8 @@ class Moments:
 
     @property
     def means(self) -> np.ndarray:
-        """The mean of each cluster's members, or zeros if it has none."""
-        return self.totals[:, 2:] / np.maximum(self.counts, 1)[:, None]
+        """The mean of each cluster's members, or its origin if it has none."""
+        return self.origins + self.totals[:, 2:] / np.maximum(self.counts, 1)[:, None]
 
     @property
     def scatter(self) -> np.ndarray:
@@ -67,6 +75,11 @@ class Moments:
         scatter = squares - sq_norms(self.totals[:, 2:]) / np.maximum(self.counts, 1)
         return np.where(scatter > ROUNDING * squares, scatter, 0.0)
 
+    @property
+    def blurred(self) -> bool:
+        """Whether the members lie so far from their origins that rounding hides their spread."""
+        return self.scatter.sum() < CANCELLATION * self.totals[self.counts > 1, 1].sum()
+
     def cost(self, centres: np.ndarray) -> np.ndarray:
         """The summed squared distance of each cluster's members to its row of ``centres``."""
         return self.scatter + self.counts * sq_norms(self.means - centres)
@@ -82,11 +95,23 @@ class Moments:
 
     def merged(self, positions: np.ndarray) -> Moments:
         """The moments after uniting the clusters that have the same position."""
-        return Moments(membership_matrix(positions, positions.max() + 1) @ self.totals)
+        members = membership_matrix(positions, positions.max() + 1)
+        origins = self._origin_rows[(members * self.counts).argmax(axis=1)]
+        return Moments(members @ self._measured_from(origins[positions]), origins)
 
     def united(self) -> Moments:
         """The moments of all the clusters as one."""
-        return Moments(self.totals.sum(axis=0, keepdims=True))
+        return self.merged(np.zeros(len(self), dtype=int))
+
+    @property
+    def _origin_rows(self) -> np.ndarray:
+        return np.broadcast_to(self.origins, self.totals[:, 2:].shape)
+
+    def _measured_from(self, origins: np.ndarray | float) -> np.ndarray:
+        shift, sums = self._origin_rows - origins, self.totals[:, 2:]
+        moved = sums + self.counts[:, None] * shift
+        squares = self.totals[:, 1] + np.einsum("ij,ij->i", shift, sums + moved)
+        return np.column_stack([self.counts, squares, moved])
 
 
 @dataclass(frozen=True)
@@ -204,9 +229,14 @@ def collect_by_set(sums: DataFrame, model: Model) -> dict[Key, np.ndarray]:
 
 
 def measure(points: DataFrame, model: Model) -> Fit:
-    """Find the moments of the clusters that ``model`` makes of the points."""
+    """Find the moments of the clusters that ``model`` makes of the points.
+
+    All sets share plain sums, which are exact for whole numbers. A set that these leave blurred
+    takes one more pass, in which each member is measured from its cluster's mean.
+    """
     totals = collect_by_set(sum_by_cluster(points, model), model) if model.sets else {}
-    return Fit(model, {key: Moments(matrix) for key, matrix in totals.items()})
+    plain = {key: Moments(matrix) for key, matrix in totals.items()}
+    return Fit(model, _sharpened(points, model, plain))
 
 
 def member_sums(points: DataFrame, model: Model) -> DataFrame:
@@ -234,8 +264,29 @@ def group_moments(points: DataFrame, blank: Model) -> dict[tuple, Moments]:
 
     by_group_and_length = replace(blank, set_column="n_dims").key_schema
     sums = sum_vectors(points.select(blank.input_columns), subtotals, by_group_and_length)
-    totals = collect_sums(sums, MAX_GROUPS)
+    totals = collect_sums(sums, MAX_MODEL_VALUES)
     lengths = {key[-1] for key in totals}
     if len(lengths) > 1 or not all(np.isfinite(total).all() for total in totals.values()):
         raise ValueError(UNCHECKED_VECTORS)
-    return {key[:-1]: Moments(total[None]) for key, total in totals.items()}
+    plain = {key: Moments(total[None]) for key, total in totals.items()}
+    means = blank.with_sets({key: CentreSet.of(whole.means) for key, whole in plain.items()})
+    return {key[:-1]: whole for key, whole in _sharpened(points, means, plain).items()}
+
+
+def _sharpened(points: DataFrame, model: Model, plain: dict[Key, Moments]) -> dict[Key, Moments]:
+    means = {key: moments.means for key, moments in plain.items() if moments.blurred}
+    if not means:
+        return plain
+    blurred = model.only(means)
+
+    def subtotals(batch: pa.RecordBatch) -> KeyedVectors:
+        for _, vectors, placement in blurred.walk(*batch.columns):
+            for key, positions in placement.items():
+                terms = np.column_stack(moment_terms(vectors - means[key][positions]))
+                totals = membership_matrix(positions, len(means[key])) @ terms
+                yield from zip(cluster_names(blurred, [key]), totals, strict=True)
+
+    inputs = points.select(model.input_columns)
+    sums = sum_vectors(inputs, subtotals, f"{model.key_schema}, cluster int")
+    sharp = collect_by_set(sums, blurred)
+    return plain | {key: Moments(totals, means[key]) for key, totals in sharp.items()}

@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphmeans.functions.matrices import blocks
-from glyphmeans.layout import SPLITS
 from glyphmeans.operators.kmeans import OnFitted, checked_ks
-from glyphmeans.operators.model import CentreSet, Model
+from glyphmeans.operators.model import MAX_MODEL_VALUES, CentreSet, Model
 from glyphmeans.operators.moments import (
-    MAX_GROUPS,
     Fit,
     collect_by_set,
     count_and_vector,
@@ -24,7 +22,7 @@ from glyphmeans.operators.moments import (
 )
 from glyphmeans.operators.select import cached
 from glyphmeans.operators.spaces import FixedPoint
-from glyphmeans.operators.sums import broadcast_if_small, collect_bounded
+from glyphmeans.operators.sums import broadcast_if_small, collect_vectors
 
 THOUSANDTHS = FixedPoint(scale=1000)
 DEFAULT_ROUNDS = 5
@@ -84,7 +82,7 @@ def _first_points(points: DataFrame, blank: Model, count: int) -> dict[tuple, np
         lowest = points.select(identity).orderBy("identity").limit(count)
     named = points.select(identity, "id", *blank.input_columns)
     first = named.join(broadcast_if_small(lowest), "identity", "left_semi").drop("identity")
-    table = collect_bounded(first, count * MAX_GROUPS * len(SPLITS))
+    table = collect_vectors(first, "features", MAX_MODEL_VALUES)
 
     found = defaultdict(list)
     for ids, *columns in (batch.columns for batch in table.to_batches()):

@@ -23,6 +23,26 @@ def load_model(table: Folder, spec: VectorSpec, like: Model | None = None) -> Mo
     return Model.from_frame(centres, spec, like.by and like.by.name, like.space)
 
 
+def saved_models(table: Folder, spec: VectorSpec) -> dict[str | None, Model]:
+    """The centres that a fit or an analysis saved, by task, or under None if it had no tasks."""
+    if not table.exists():
+        raise FileNotFoundError(f"There is no saved model at {table.path}")
+    centres = table.read()
+    if not {"k", "cluster", "centre"} <= set(centres.columns):
+        raise ValueError(f"{table.path} is not a table of k, cluster and centre")
+    whole = Model.from_frame(
+        centres, VectorSpec(spec.dims), "task" if "task" in centres.columns else None
+    )
+    if not whole.sets:
+        raise ValueError(f"The model at {table.path} has no centres of length {spec.dims}")
+    if not whole.by:
+        return {None: whole}
+    return {
+        task: Model({key[1:]: whole.sets[key] for key in whole.keys_of((task,))})
+        for task, _ in whole.sets
+    }
+
+
 def fit_or_resume(
     points: DataFrame,
     spec: VectorSpec,

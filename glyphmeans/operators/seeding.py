@@ -2,12 +2,13 @@
 
 As in k-means|| (Bahmani et al. 2012), some points are drawn as candidates, far ones more
 readily, and every point is counted with its nearest candidate. The resulting *cells* carry the
-exact moments of all points, and their number depends on k alone. Clustering the cells gives
+exact moments of all points, and their number depends on k alone. Grouping the cells gives
 starts so close to a solution that a few passes over the points finish the fit.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,21 @@ from glyphmeans.operators.sums import collect_bounded
 
 MIN_CANDIDATES = 96
 CANDIDATES_PER_CENTRE = 8
-MAX_DRAWS = 3
+
+# After this many draws, another follows only if the last one has at least halved the scatter.
+USUAL_DRAWS = 3
 
 # A cell with this many times an even share of the scatter may hide a cluster: draw again.
 COARSE_CELL_FACTOR = 10
 
 
 def summarise(
-    points: DataFrame, blank: Model, max_k: int, seed: int, versions: int = 1
+    points: DataFrame,
+    blank: Model,
+    max_k: int,
+    seed: int,
+    versions: int = 1,
+    max_draws: int | None = None,
 ) -> dict[Key, Moments]:
     """Condense each group of points into cells that are fine enough for ``max_k`` clusters.
 
@@ -41,8 +49,14 @@ def summarise(
     wholes = group_moments(points, blank)
     cells = {(*group, number): whole for group, whole in wholes.items() for number in numbers}
     anchors = {key: CentreSet.of(whole.means) for key, whole in cells.items()}
-    for draw in range(MAX_DRAWS):
-        coarse = {key: found for key, found in cells.items() if _is_coarse(found, size, max_k)}
+    coarse = dict(cells)
+    for draw in islice(count(), max_draws):
+        coarse = {
+            key: cells[key]
+            for key, before in coarse.items()
+            if _is_coarse(cells[key], size, max_k)
+            and (draw < USUAL_DRAWS or 2 * cells[key].scatter.sum() <= before.scatter.sum())
+        }
         if not coarse:
             break
         tickets = F.array([lottery_number(seed, draw, number) for number in numbers])
@@ -76,9 +90,9 @@ def _draw_candidates(
             entrants, held = batch.drop_columns("tickets"), to_matrix(batch["tickets"])
             for rows, vectors, placement in model.walk(*entrants.columns):
                 for key, nearest in placement.items():
-                    (count, cost), version = totals[key], key[-1]
+                    (n, cost), version = totals[key], key[-1]
                     far = sq_norms(vectors - model.sets[key].vectors[nearest]) / cost
-                    won = rows[held[rows, version - 1] < size * (1 / count + far) / 2]
+                    won = rows[held[rows, version - 1] < size * (1 / n + far) / 2]
                     if len(won):
                         versions = pa.array([version] * len(won), pa.int32())
                         yield entrants.take(won).append_column("version", versions)

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from glyphmeans.functions.matrices import unpack
 from glyphmeans.layout import DEFAULT_SEED
-from glyphmeans.operators.kmeans import DEFAULT_MAX_ROUNDS, OnFitted, checked_ks
+from glyphmeans.operators.kmeans import DEFAULT_MAX_ROUNDS, OnFitted, checked_ks, refine
 from glyphmeans.operators.model import CentreSet, Key, Model
-from glyphmeans.operators.moments import Fit, group_moments, measure
+from glyphmeans.operators.moments import Fit, group_moments
 from glyphmeans.operators.select import cached, is_packed
 from glyphmeans.session import run_together
 
-# Each running fit holds its own copy of the vectors.
-FITS_AT_ONCE = 3
+# Spark ML stops at its last round without a word. A fit that could still gain this much goes on.
+_UNSETTLED_GAIN = 0.01
 
 
 def to_ml_vectors(points: DataFrame, dims: int) -> DataFrame:
@@ -45,22 +45,21 @@ def fit_with_spark_ml(
 
     def fit_one(vectors: DataFrame, key: Key) -> tuple[Key, CentreSet]:
         # The block solver fails when there are fewer distinct vectors than k.
-        kmeans = KMeans(k=key[-1], seed=seed, maxIter=max_rounds, solver="row", featuresCol="x")
-        # Given a frame that is not itself cached, KMeans keeps decoded vectors between rounds.
-        fitted = kmeans.fit(vectors.toDF("x"))
-        centres = CentreSet.of(np.array(fitted.clusterCenters()))
-        if on_fitted:
-            on_fitted(blank.with_sets({key: centres}))
-        return key, centres
+        fitted = KMeans(k=key[-1], seed=seed, maxIter=max_rounds, solver="row").fit(vectors)
+        return key, CentreSet.of(np.array(fitted.clusterCenters()))
 
-    sets = {}
+    sets, moments = {}, {}
     with cached(points) as points:
         for group, whole in group_moments(points, blank).items():
             members = points.where(F.col(by).eqNullSafe(group[0])) if by else points
+            # Given a cached frame, KMeans makes no copy of its own. It is filled before they start.
             vectors = to_ml_vectors(members.select("features"), whole.means.shape[1]).persist()
             try:
+                vectors.count()
                 fits = [partial(fit_one, vectors, (*group, k)) for k in ks]
-                sets.update(run_together(points.sparkSession, *fits, at_once=FITS_AT_ONCE))
+                model = blank.with_sets(dict(run_together(points.sparkSession, *fits)))
             finally:
                 vectors.unpersist()
-        return measure(points, blank.with_sets(sets))
+            fit = refine(members, model, min_gain=_UNSETTLED_GAIN, on_fitted=on_fitted)
+            sets, moments = sets | fit.model.sets, moments | fit.moments
+    return Fit(blank.with_sets(sets), moments)

@@ -20,6 +20,8 @@ PARTITIONS_PER_SALT = 32
 
 MAX_BROADCAST_ROWS = 100_000
 
+_FIRST_ROWS = 256
+
 
 def sum_vectors(
     frame: DataFrame,
@@ -47,12 +49,20 @@ def sum_vectors(
     return _add_alike(sums.repartition(*keys), schema)
 
 
-def collect_sums(sums: DataFrame, max_keys: int | None = None) -> dict[tuple, np.ndarray]:
-    """The totals by key. Pass ``max_keys`` unless a model already limits their number."""
-    table = sums.toArrow() if max_keys is None else collect_bounded(sums, max_keys)
+def collect_sums(sums: DataFrame, max_values: int | None = None) -> dict[tuple, np.ndarray]:
+    """The totals by key. Pass ``max_values`` unless a model already limits their size."""
+    table = sums.toArrow() if max_values is None else collect_vectors(sums, "total", max_values)
     return {key: total for batch in table.to_batches() for key, total in _keyed_totals(batch)}
 
 
+def collect_vectors(frame: DataFrame, column: str, max_values: int) -> pa.Table:
+    """``collect_bounded`` with a limit on the numbers in a vector column of unknown length."""
+    first = frame.limit(_FIRST_ROWS + 1).toArrow()
+    if first.num_rows <= _FIRST_ROWS:
+        return first
+    return collect_bounded(frame, max_values // to_matrix(first[column][:1].combine_chunks()).size)
+
+
 def collect_bounded(frame: DataFrame, max_rows: int) -> pa.Table:
     """All rows of a model-sized frame. A larger one is refused without being fetched."""
     table = frame.limit(max_rows + 1).toArrow()

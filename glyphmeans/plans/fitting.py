@@ -13,21 +13,20 @@ from glyphmeans.operators.interpret import carry_over, label_counts, purity
 from glyphmeans.operators.kmeans import (
     DEFAULT_MAX_ROUNDS,
     checked_ks,
+    fit_in_few_passes,
     fit_kmeans,
-    fit_on_sample,
     fit_restarts,
     refine,
 )
-from glyphmeans.operators.moments import measure
 from glyphmeans.operators.reproducible import fit_reproducibly
 from glyphmeans.operators.saved import load_model, save_model
-from glyphmeans.operators.select import cached, features_only, valid_points
+from glyphmeans.operators.select import cached, features_only
 from glyphmeans.operators.silhouette import silhouette_scores
 from glyphmeans.operators.spaces import Directions
 from glyphmeans.operators.sweep import sweep
-from glyphmeans.plans.inputs import digit_points, given_model, task_inputs
+from glyphmeans.plans.inputs import centres_path, digit_points, given_model, task_inputs
 from glyphmeans.sources.folders import checkpointed, job_folder
-from glyphmeans.sources.tables import digit_paths, read_digits, table_path
+from glyphmeans.sources.tables import digit_paths
 
 CENTRES = "centres"
 
@@ -108,16 +107,17 @@ def kmeans_warm_start(
     task: str = "four",
     max_shift: float = 1e-4,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
+    centres: str | None = None,
 ) -> DataFrame:
     """Refine every supplied set of a task on the train images, and save the final ``centres``.
 
     Returns each starting centre with the ``rounds`` of its set, its final members and cost, and
     how far it has ``moved``.
     """
-    inputs = [*digit_paths(data_dir, "train"), table_path(data_dir, "given_centres")]
+    inputs = [*digit_paths(data_dir, "train"), centres_path(data_dir, centres)]
     settings = {"task": task, "max_shift": max_shift, "max_rounds": max_rounds}
     folder = job_folder(spark, output, "kmeans_warm_start", inputs, **settings)
-    points, start = task_inputs(spark, data_dir, task)
+    points, start = task_inputs(spark, data_dir, task, centres=centres)
     fit = refine(features_only(points), start, max_rounds, max_shift=max_shift)
     save_model(fit.model, folder / CENTRES)
     return fit.changes_from(spark, start)
@@ -129,16 +129,18 @@ def kmeans_convergence(
     output: str | None = None,
     k: int = 10,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
+    centres: str | None = None,
 ) -> DataFrame:
     """Follow a fit of all train images round by round, to see how many rounds it needs.
 
     The centres are saved in ``rounds`` after each round. A rerun with the same ``output`` goes
     on from the last one, also with a higher ``max_rounds``.
     """
-    inputs = [*digit_paths(data_dir, "train"), table_path(data_dir, "given_centres")]
+    inputs = [*digit_paths(data_dir, "train"), centres_path(data_dir, centres)]
     folder = job_folder(spark, output, "kmeans_convergence", inputs, k=k)
     points = features_only(digit_points(spark, data_dir, "train"))
-    return follow_fit(points, given_model(spark, data_dir, "ten", k), folder / "rounds", max_rounds)
+    start = given_model(spark, data_dir, "ten", k, centres)
+    return follow_fit(points, start, folder / "rounds", max_rounds)
 
 
 def kmeans_per_class(
@@ -197,16 +199,11 @@ def kmeans_holdout(
 
 
 def kmeans_approximate(
-    spark: SparkSession,
-    data_dir: str,
-    k: int = 10,
-    rows_per_centre: int = 1000,
-    seed: int = DEFAULT_SEED,
+    spark: SparkSession, data_dir: str, k: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Fit all images in two scans: one draws a sample to fit, one measures the true cost."""
-    rows = features_only(read_digits(spark, data_dir))
-    model = fit_on_sample(rows, DIGIT_IMAGES, k, k * rows_per_centre, seed)
-    return measure(valid_points(rows, DIGIT_IMAGES), model).clusters(spark).drop("k", "wssse")
+    """Fit all images on a summary that takes a few passes, and measure the true cost."""
+    fit = fit_in_few_passes(features_only(digit_points(spark, data_dir)), k, seed)
+    return fit.clusters(spark).drop("k", "wssse")
 
 
 def kmeans_cosine(

@@ -1,14 +1,20 @@
-"""The points and supplied centres that most jobs start from."""
+"""The points and centres that most jobs start from.
 
-from collections.abc import Iterable
+Where a job has the parameter ``centres``, it may name the table that a fit or an analysis saved,
+which is then used instead of ``given_centres``.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmeans.layout import DIGIT_IMAGES, TASKS
+from glyphmeans.layout import ALL_TASKS, DIGIT_IMAGES, TASKS
 from glyphmeans.operators.model import Model
+from glyphmeans.operators.saved import saved_models
 from glyphmeans.operators.select import filter_labels, labels_of, tag_tasks, valid_points
-from glyphmeans.sources.tables import read_digits, read_table
+from glyphmeans.sources.folders import Folder
+from glyphmeans.sources.tables import read_digits, read_table, table_path
 
 
 def digit_points(
@@ -19,22 +25,61 @@ def digit_points(
     return valid_points(points if labels is None else filter_labels(points, labels), DIGIT_IMAGES)
 
 
-def given_model(spark: SparkSession, data_dir: str, task: str, k: int | None = None) -> Model:
-    """The centres supplied for a task, for one k or for all."""
-    centres = read_table(spark, data_dir, "given_centres").where(F.col("task") == task)
-    return Model.from_frame(centres if k is None else centres.where(F.col("k") == k), DIGIT_IMAGES)
+def task_labels(task: str) -> Sequence[int]:
+    """The digits that a task keeps."""
+    if task not in ALL_TASKS:
+        raise ValueError(f"task must be one of {sorted(ALL_TASKS)}, not {task!r}")
+    return ALL_TASKS[task]
+
+
+def centres_path(data_dir: str, centres: str | None = None) -> str:
+    """The table that ``given_model`` reads."""
+    return centres or table_path(data_dir, "given_centres")
+
+
+def given_model(
+    spark: SparkSession, data_dir: str, task: str, k: int | None = None, centres: str | None = None
+) -> Model:
+    """The centres for a task, for one k or for all. A model saved for one task serves any."""
+    if centres is None:
+        task_labels(task)
+        given = read_table(spark, data_dir, "given_centres").where(F.col("task") == task)
+        return Model.from_frame(given if k is None else given.where(F.col("k") == k), DIGIT_IMAGES)
+    models = saved_models(Folder(spark, centres), DIGIT_IMAGES)
+    model = next(iter(models.values())) if len(models) == 1 else models.get(task)
+    if model is None:
+        raise ValueError(f"{centres} has centres for the tasks {sorted(models)}, not for {task!r}")
+    if k is not None and (k,) not in model.sets:
+        raise ValueError(
+            f"{centres} has centres for k in {sorted(n for (n,) in model.sets)}, not {k}"
+        )
+    return model if k is None else model.only([(k,)])
 
 
 def task_inputs(
-    spark: SparkSession, data_dir: str, task: str, k: int | None = None
+    spark: SparkSession, data_dir: str, task: str, k: int | None = None, centres: str | None = None
 ) -> tuple[DataFrame, Model]:
-    """The valid train images of a task, and the centres supplied for it."""
-    points = digit_points(spark, data_dir, "train", TASKS[task])
-    return points, given_model(spark, data_dir, task, k)
+    """The valid train images of a task, and the centres for it."""
+    points = digit_points(spark, data_dir, "train", task_labels(task))
+    return points, given_model(spark, data_dir, task, k, centres)
 
 
-def all_task_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
+def all_task_inputs(
+    spark: SparkSession, data_dir: str, centres: str | None = None
+) -> tuple[DataFrame, Model]:
     """``task_inputs`` for all tasks together, told apart by the column ``task``."""
     points = tag_tasks(digit_points(spark, data_dir, "train", labels_of(TASKS)), TASKS)
-    centres = read_table(spark, data_dir, "given_centres").where(F.col("task").isin(*TASKS))
-    return points, Model.from_frame(centres, DIGIT_IMAGES, by="task")
+    if centres is None:
+        given = read_table(spark, data_dir, "given_centres").where(F.col("task").isin(*TASKS))
+        return points, Model.from_frame(given, DIGIT_IMAGES, by="task")
+    models = saved_models(Folder(spark, centres), DIGIT_IMAGES)
+    sets = {
+        (task, *key): found
+        for saved_for, model in models.items()
+        for task in TASKS
+        if saved_for in (task, None)
+        for key, found in model.sets.items()
+    }
+    if not sets:
+        raise ValueError(f"{centres} has centres for none of the tasks {list(TASKS)}")
+    return points, Model.blank(points, "task").with_sets(sets)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # An image takes about 200 bytes in Parquet and 6 kB once decoded. Spark's defaults assume far
 # narrower rows, so files are split more finely and batches are kept shorter.
 WIDE_ROW_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",

@@ -73,7 +73,12 @@ def cost_after_another_round(vectors: np.ndarray, clusters: np.ndarray) -> float
 
 def best_cost(vectors: np.ndarray, k: int, fits: int = 10) -> float:
     """The lowest cost among several k-means++ fits."""
-    random, lengths, costs = np.random.default_rng(k), (vectors**2).sum(axis=1), []
+    return best_fit(vectors, k, fits, k)[0]
+
+
+def best_fit(vectors: np.ndarray, k: int, fits: int, seed: int) -> tuple[float, np.ndarray]:
+    """The cost and the clusters of the best of several k-means++ fits."""
+    random, lengths, found = np.random.default_rng(seed), (vectors**2).sum(axis=1), []
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return np.maximum(lengths[:, None] - 2 * vectors @ centres.T + (centres**2).sum(axis=1), 0)
@@ -84,8 +89,8 @@ def best_cost(vectors: np.ndarray, k: int, fits: int = 10) -> float:
             centres = np.vstack([centres, random.choice(vectors, p=gaps / gaps.sum())])
         for _ in range(15):
             centres = means(vectors, distances(centres).argmin(axis=1))
-        costs.append(distances(centres).min(axis=1).sum())
-    return min(costs)
+        found.append((distances(centres).min(axis=1).sum(), distances(centres).argmin(axis=1)))
+    return min(found, key=lambda fit: fit[0])
 
 
 def silhouette(distances: np.ndarray, clusters: np.ndarray) -> float:
@@ -127,10 +132,22 @@ def log_densities(vectors, weights, centres, variances) -> np.ndarray:
 
 def likelihood_from_shares(vectors: np.ndarray, shares: np.ndarray, min_variance: float) -> float:
     """The mean log density under the Gaussians that best fit these shares of the points."""
+    return np.logaddexp.reduce(densities_from_shares(vectors, shares, min_variance), axis=1).mean()
+
+
+def mixture_likelihood(vectors: np.ndarray, k: int, min_variance: float, seed: int) -> float:
+    """The mean log density after some steps of expectation-maximisation from a k-means fit."""
+    shares = np.eye(k)[best_fit(vectors, k, 1, seed)[1]]
+    for _ in range(6):
+        densities = densities_from_shares(vectors, shares + 1e-99, min_variance)
+        shares = np.exp(densities - np.logaddexp.reduce(densities, axis=1, keepdims=True))
+    return likelihood_from_shares(vectors, shares + 1e-99, min_variance)
+
+
+def densities_from_shares(vectors: np.ndarray, shares: np.ndarray, min_variance: float):
     centres = [np.average(vectors, axis=0, weights=share) for share in shares.T]
     variances = [
         np.maximum(np.average((vectors - centre) ** 2, axis=0, weights=share), min_variance)
         for centre, share in zip(centres, shares.T, strict=True)
     ]
-    densities = log_densities(vectors, shares.mean(axis=0), centres, variances)
-    return np.logaddexp.reduce(densities, axis=1).mean()
+    return log_densities(vectors, shares.mean(axis=0), centres, variances)

@@ -26,6 +26,18 @@ def stop_after(monkeypatch, owner, name: str, calls: int) -> None:
     monkeypatch.setattr(owner, name, limited)
 
 
+def record_calls(monkeypatch, owner, name: str) -> list[tuple]:
+    """A list that receives the arguments of every later call of a function."""
+    original, calls = getattr(owner, name), []
+
+    def recorded(*arguments, **options):
+        calls.append(arguments)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, recorded)
+    return calls
+
+
 def rows_of(frame, *order: str) -> pd.DataFrame:
     rows = frame.toArrow().to_pandas()
     return rows.sort_values(list(order), ignore_index=True) if order else rows

@@ -6,10 +6,12 @@ import pytest
 
 from glyphmeans.errors import EmptyInputError
 from glyphmeans.layout import DIGIT_IMAGES, VectorSpec
-from glyphmeans.operators import convergence
-from glyphmeans.operators.kmeans import fit_kmeans, fit_on_sample
+from glyphmeans.operators import convergence, moments, seeding
+from glyphmeans.operators.kmeans import fit_in_few_passes, fit_kmeans, refine
+from glyphmeans.operators.model import CentreSet, Model
 from glyphmeans.operators.reproducible import fit_reproducibly
 from glyphmeans.operators.saved import load_model
+from glyphmeans.operators.select import valid_points
 from glyphmeans.operators.sweep import METHODS
 from glyphmeans.plans import fitting
 from glyphmeans.sources.folders import Folder
@@ -21,6 +23,7 @@ from tests.checking import (
     assert_good_centres,
     assert_good_grouping,
     assert_same_rows,
+    record_calls,
     rows_of,
     stop_after,
 )
@@ -143,7 +146,7 @@ def test_a_holdout_fit_is_applied_to_the_test_images(spark, data_dir, output):
 
 def test_an_approximate_fit_reports_its_true_cost(spark, data_dir):
     _, vectors = brute_force.images(data_dir, BOTH)
-    found = rows_of(fitting.kmeans_approximate(spark, data_dir, rows_per_centre=50), "cluster")
+    found = rows_of(fitting.kmeans_approximate(spark, data_dir), "cluster")
     clusters, sq_dist = brute_force.nearest(vectors, np.stack(found.centre))
     assert found.n.tolist() == np.bincount(clusters).tolist()
     assert set(found.n_images) == {len(vectors)}
@@ -151,10 +154,37 @@ def test_an_approximate_fit_reports_its_true_cost(spark, data_dir):
     assert sq_dist.sum() <= 1.1 * brute_force.best_cost(vectors, 10)
 
 
-def test_a_sample_grows_when_nearly_all_rows_are_invalid(spark):
+def test_an_approximate_fit_finds_the_few_valid_rows(spark):
     rows = made_up.points(spark, [0, 1, 10, 11] + [np.nan] * 2000)
-    model = fit_on_sample(rows, VectorSpec(dims=1), k=2, sample_size=20)
-    assert sorted(model.sets[(2,)].vectors[:, 0]) == [0.5, 10.5]
+    fit = fit_in_few_passes(valid_points(rows, VectorSpec(dims=1)), k=2)
+    assert sorted(fit.model.sets[(2,)].vectors[:, 0]) == [0.5, 10.5]
+
+
+def test_an_approximate_fit_sees_rare_far_points_in_few_passes(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    vectors = random.integers(100, 108, (60_000, 20)).astype(float)
+    vectors[::10_000] = random.choice([0, 1500], (6, 20))
+    sums = record_calls(monkeypatch, moments, "sum_vectors")
+    draws = record_calls(monkeypatch, seeding, "_draw_candidates")
+    fit = fit_in_few_passes(made_up.points(spark, vectors), 10)
+    assert fit.wssse((10,)) <= 1.1 * brute_force.best_cost(vectors, 10)
+    assert len(sums) + len(draws) <= 8
+
+
+def test_a_slow_fit_goes_on_until_it_has_settled(spark):
+    line = np.arange(600.0)[:, None]
+    fit = refine(made_up.points(spark, line), Model({(8,): CentreSet.of(line[:8])}), min_gain=0.01)
+    clusters, sq_dist = brute_force.nearest(line, fit.model.sets[(8,)].vectors)
+    assert fit.rounds[(8,)] > 20
+    assert brute_force.scatter(line, clusters) >= 0.99 * sq_dist.sum()
+
+
+def test_thousands_of_small_groups_are_fitted_together(spark):
+    frame = made_up.points(spark, [0, 1, 10] * 2000, labels=[at // 3 for at in range(6000)])
+    fit = fit_kmeans(frame, [2], by="label")
+    assert {key: fit.wssse(key) for key in fit.moments} == {
+        (label, 2): 0.5 for label in range(2000)
+    }
 
 
 def test_cosine_clusters_are_settled_directions(spark, data_dir):

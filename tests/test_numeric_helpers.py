@@ -74,6 +74,13 @@ def test_a_vector_is_at_distance_zero_from_itself():
     assert not np.diag(sq_distances(vectors, vectors)).any()
 
 
+def test_small_distances_survive_far_from_the_origin():
+    vectors = np.random.default_rng(0).normal(size=(40, 64)) + 1e9
+    assert sq_distances(vectors, vectors) == pytest.approx(
+        brute_force.sq_distances(vectors, vectors)
+    )
+
+
 def test_a_length_does_not_depend_on_the_place_in_a_block():
     vector = np.random.default_rng(0).uniform(0, 255, 783)
     lengths = [sq_norms(np.tile(vector, (rows, 1))) for rows in (1, 2, 37, 512)]

@@ -126,7 +126,7 @@ def test_too_many_centres_or_groups_are_refused(spark, small_dir, monkeypatch):
         given_model(spark, small_dir, "ten")
     with pytest.raises(ModelTooLargeError):
         Model({(21,): CentreSet.of(np.zeros((21, 784)))})
-    monkeypatch.setattr(moments, "MAX_GROUPS", 10)
+    monkeypatch.setattr(moments, "MAX_MODEL_VALUES", 1000)
     with pytest.raises(ModelTooLargeError):
         fit_kmeans(made_up.points(spark, VECTORS, labels=range(300)), [2], by="label")
 
