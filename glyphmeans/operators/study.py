@@ -37,6 +37,7 @@ class Study:
 
     ``feature_stats`` costs a second scan and ``assignments`` is as long as the data, so both
     tables are optional. With ``strict``, it is an error if no point is left or no k has a score.
+    ``all_valid`` spares points that a loading job has saved from being checked again.
     """
 
     spec: VectorSpec
@@ -46,6 +47,7 @@ class Study:
     feature_stats: bool = False
     assignments: bool = False
     strict: bool = False
+    all_valid: bool = False
 
     def __post_init__(self) -> None:
         checked_ks(self.ks)
@@ -77,7 +79,11 @@ class Study:
 
     def _checked(self, points: DataFrame) -> DataFrame:
         """Every row with its status, but only the vectors that will be clustered."""
-        checked = select.with_status(points.select("id", "label", "features", "split"), self.spec)
+        points = points.select("id", "label", "features", "split")
+        if self.all_valid:
+            checked = points.withColumns({"n_dims": F.lit(self.spec.dims), "status": F.lit(OK)})
+        else:
+            checked = select.with_status(points, self.spec)
         wanted = (F.col("status") == OK) & F.col("label").isin(select.labels_of(self.tasks))
         return checked.withColumn("features", F.when(wanted, F.col("features")))
 

@@ -9,7 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from glyphmeans.functions.counts import row_count
-from glyphmeans.layout import DEFAULT_KS, DIGIT_IMAGES, FOUR_CLASSES, TASKS, ClassSets, VectorSpec
+from glyphmeans.layout import (
+    ALL_DIGITS,
+    DEFAULT_KS,
+    DIGIT_IMAGES,
+    FOUR_CLASSES,
+    TASKS,
+    ClassSets,
+    VectorSpec,
+    text_spec,
+)
 from glyphmeans.operators.study import Study, scored_assignments
 from glyphmeans.operators.sweep import DEFAULT_METHOD
 from glyphmeans.plans.loading import store_lines
@@ -17,7 +26,7 @@ from glyphmeans.session import run_together
 from glyphmeans.sources.folders import job_folder
 from glyphmeans.sources.libsvm import locate_lines
 from glyphmeans.sources.store import LOADED, read_points
-from glyphmeans.sources.tables import as_points, digit_paths, read_digits, split_names, table_path
+from glyphmeans.sources.tables import as_points, digit_paths, locate_table, read_digits, split_names
 
 
 def analyse_two_classes(
@@ -52,17 +61,24 @@ def analyse_text_files(
     tasks: ClassSets = TASKS,
     ks: Sequence[int] = DEFAULT_KS,
     method: str = DEFAULT_METHOD,
+    test_file: str | None = None,
+    dims: int = DIGIT_IMAGES.dims,
+    low: float = DIGIT_IMAGES.low,
+    high: float = DIGIT_IMAGES.high,
+    labels: Sequence[int] = ALL_DIGITS,
 ) -> DataFrame:
     """Load LIBSVM lines once and analyse every task. Returns each image's cluster for each k.
 
-    ``source`` is a data folder with ``digit_lines``, or a folder with ``train`` and ``test``
-    folders of text files. Malformed lines are quarantined and counted in ``line_counts``. After
-    a stop, a rerun with the same ``output`` keeps the load and the finished fits.
+    The source and the form of its lines are as for ``load_libsvm``. Malformed lines are
+    quarantined and counted in ``line_counts``. After a stop, a rerun with the same ``output`` keeps
+    the load and the finished fits.
     """
-    study = Study(DIGIT_IMAGES, tasks, ks, method, assignments=True)
-    lines, settings = locate_lines(spark, source), study.settings() | {"splits": split_names(split)}
-    folder = job_folder(spark, output, "analyse_text_files", [lines], **settings)
-    line_counts = store_lines(lines, folder).groupBy("split", "status", "reason").agg(row_count())
+    study = Study(text_spec(dims, low, high), tasks, ks, method, assignments=True, all_valid=True)
+    paths = locate_lines(spark, source, test_file)
+    settings = study.settings() | {"splits": split_names(split), "lines": [low, high, labels]}
+    folder = job_folder(spark, output, "analyse_text_files", paths, **settings)
+    saved = store_lines(paths, folder, study.spec, labels)
+    line_counts = saved.groupBy("split", "status", "reason").agg(row_count())
     run_together(
         spark,
         partial(study.run, read_points(folder / LOADED, split), folder),
@@ -103,7 +119,7 @@ def analyse_embeddings(
 ) -> DataFrame:
     """Analyse any table of labelled vectors. Returns each vector's cluster for each k."""
     study = Study(VectorSpec(dims), {"chosen": labels}, ks, method, assignments=True)
-    path, columns = table_path(data_dir, table), (id_column, label_column, vector_column)
+    path, columns = locate_table(spark, data_dir, table), (id_column, label_column, vector_column)
     settings = study.settings() | {"columns": columns}
     folder = job_folder(spark, output, "analyse_embeddings", [path], **settings)
     study.run(as_points(spark.read.parquet(path), *columns), folder)

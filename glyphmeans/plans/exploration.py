@@ -1,4 +1,4 @@
-"""Jobs that describe the images before any clustering."""
+"""Jobs that describe the images before any fit."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from glyphmeans.sources.tables import read_digits
 
 def profile_libsvm(spark: SparkSession, source: str) -> DataFrame:
     """For each split of raw LIBSVM lines: how many are usable, how sparse, and how long."""
-    return explore.profile_lines(parse_lines(read_lines(spark, locate_lines(spark, source))))
+    return explore.profile_lines(parse_lines(read_lines(spark, *locate_lines(spark, source))))
 
 
 def profile_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +58,5 @@ def class_mean_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_pair_separability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each two digits separate, to help choose the classes worth clustering."""
+    """How well each two digits separate, to help choose the classes worth a fit."""
     return pair_silhouettes(digit_points(spark, data_dir, labels=ALL_DIGITS))

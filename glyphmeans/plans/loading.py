@@ -1,17 +1,36 @@
 """Jobs that load points, set aside what is unusable, and reduce the rest to a task's input."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmeans.functions.checksums import checksums
 from glyphmeans.functions.vectors import OK, norm
-from glyphmeans.layout import DIGIT_IMAGES, TASKS, TWO_CLASSES, ClassSets, VectorSpec
+from glyphmeans.layout import (
+    ALL_DIGITS,
+    DIGIT_IMAGES,
+    SPLITS,
+    TASKS,
+    TWO_CLASSES,
+    ClassSets,
+    VectorSpec,
+    text_spec,
+)
 from glyphmeans.operators import select
 from glyphmeans.plans.inputs import digit_points
 from glyphmeans.sources.folders import Folder, job_folder
-from glyphmeans.sources.libsvm import locate_lines, parse_lines, read_lines, to_points
+from glyphmeans.sources.libsvm import (
+    MAX_INDEX,
+    locate_lines,
+    parse_lines,
+    read_lines,
+    to_points,
+    to_sparse_points,
+    without_blanks,
+)
 from glyphmeans.sources.store import LOADED, store_points
-from glyphmeans.sources.tables import as_points, digit_paths, read_digits, table_path
+from glyphmeans.sources.tables import as_points, digit_paths, locate_table, read_digits
 
 
 def load_points(
@@ -33,22 +52,66 @@ def load_points(
     )
 
 
-def load_libsvm(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def load_libsvm(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    test_file: str | None = None,
+    dims: int = DIGIT_IMAGES.dims,
+    low: float = DIGIT_IMAGES.low,
+    high: float = DIGIT_IMAGES.high,
+    labels: Sequence[int] = ALL_DIGITS,
+) -> DataFrame:
     """Parse LIBSVM lines into a table of full-length vectors, and quarantine malformed lines.
 
-    ``source`` is a data folder with ``digit_lines``, or a folder with ``train`` and ``test``
-    folders of text files. Returns every line with its ``status`` and, if 'ok', its checksums.
+    ``source`` is a data folder with ``digit_lines``, a folder of train and test text files, or
+    the train file that goes with ``test_file``. Numbers may have signs only if ``low`` is below 0.
+    Returns every line with its ``status`` and, if 'ok', its checksums.
     """
-    lines = locate_lines(spark, source)
-    saved = store_lines(lines, job_folder(spark, output, "load_libsvm", [lines]))
-    return saved.select(
+    paths, spec = locate_lines(spark, source, test_file), text_spec(dims, low, high)
+    folder = job_folder(spark, output, "load_libsvm", paths, lines=[dims, low, high, labels])
+    return store_lines(paths, folder, spec, labels).select(
         F.col("id").alias("line_id"), "split", "status", "label", "nnz", "ink", "moment"
     )
 
 
-def store_lines(path: str, folder: Folder) -> DataFrame:
-    """Parse the lines at ``path`` and save them in a job's folder, unless that has been done."""
-    return store_points(to_points(parse_lines(read_lines(folder.spark, path))), folder / LOADED)
+def store_lines(
+    paths: Sequence[str], folder: Folder, spec: VectorSpec, labels: Sequence[int]
+) -> DataFrame:
+    """Parse the lines at ``paths`` and save them in a job's folder, unless that has been done."""
+    parsed = parse_lines(read_lines(folder.spark, *paths), spec, labels)
+    return store_points(to_points(parsed, spec), folder / LOADED)
+
+
+def load_libsvm_dataset(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    test_file: str | None = None,
+    dims: int | None = None,
+    low: float = VectorSpec.low,
+    high: float = VectorSpec.high,
+    labels: Sequence[int] | None = None,
+) -> DataFrame:
+    """Load the train and test lines of any labelled LIBSVM data set as sparse vectors.
+
+    ``source`` is as for ``load_libsvm``. Without ``dims``, the vector length ``n_dims`` is the
+    highest index in a sound line of either split. ``loaded/points`` is a table that
+    ``analyse_embeddings`` accepts, and ``loaded/quarantine`` has the malformed lines with a reason.
+    Returns both kinds of line; blank lines and comments are dropped.
+    """
+    paths = locate_lines(spark, source, test_file)
+    settings = {"lines": [dims, low, high, labels]}
+    folder = job_folder(spark, output, "load_libsvm_dataset", paths, **settings)
+    lines = without_blanks(read_lines(spark, *paths)).where(F.col("split").isin(*SPLITS))
+    parsed = parse_lines(lines, VectorSpec(dims or MAX_INDEX, low, high), labels, signed=True)
+    if not dims and not (folder / LOADED).exists():
+        dims = parsed.agg(F.max(F.array_max("indices"))).first()[0]
+    points = to_sparse_points(parsed, dims or 0).withColumn("n_dims", F.lit(dims or 0))
+    saved = store_points(points, folder / LOADED)
+    return saved.withColumnsRenamed({"id": "line_id", "ink": "total"}).select(
+        "line_id", "split", "status", "n_dims", "label", "nnz", "total", "moment"
+    )
 
 
 def load_embeddings(
@@ -65,7 +128,7 @@ def load_embeddings(
     The most frequent vector length ``n_dims`` is taken to be the right one. Valid rows are saved
     as points; every row is returned, with ``is_valid`` and its Euclidean ``norm``.
     """
-    path, columns = table_path(data_dir, table), (id_column, label_column, vector_column)
+    path, columns = locate_table(spark, data_dir, table), (id_column, label_column, vector_column)
     folder = job_folder(spark, output, "load_embeddings", [path], columns=columns)
     points = as_points(spark.read.parquet(path), *columns)
     n_dims = select.usual_length(points)

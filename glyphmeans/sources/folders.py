@@ -21,6 +21,7 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glyphmeans.errors import FolderInUseError
@@ -67,19 +68,26 @@ class Folder:
         """The absolute path, with its file system."""
         return self._files.makeQualified(self._location).toString()
 
+    def depth(self) -> int:
+        """The number of parts in the absolute path."""
+        return self._files.makeQualified(self._location).depth()
+
+    def size(self) -> int:
+        """The bytes of all files here and below."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def fingerprint(self) -> dict[str, Any]:
-        """Enough about the contents to notice that an input has changed."""
+        """A digest of each file's path, length and time, to notice that an input has changed."""
         if not self.exists():
             raise FileNotFoundError(f"The input {self.path} does not exist")
-        summary = self._files.getContentSummary(self._location)
         status = self._files.getFileStatus(self._location)
-        return {
-            "path": self.uri(),
-            "files": summary.getFileCount(),
-            "bytes": summary.getLength(),
-            # Object stores keep no time for a folder.
-            "modified": status.getModificationTime() if status.isFile() else None,
-        }
+        if status.isFile():
+            return {"path": self.uri(), "state": [status.getLen(), status.getModificationTime()]}
+        # Spark lists large folders in parallel, and opens no file for these columns.
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        state = reader.load(_literally(self.path)).agg(F.count("*"), digest).first()
+        return {"path": self.uri(), "state": list(state)}
 
     def read(self, schema: StructType | str | None = None, matching: str = "") -> DataFrame:
         """The Parquet table here, or in the subfolders ``matching`` a pattern.

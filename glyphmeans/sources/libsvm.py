@@ -4,74 +4,115 @@ Spark's own reader fails the whole job on one bad line and guesses the vector le
 highest index. Here every line gets a verdict instead, from built-in expressions alone.
 """
 
+import posixpath
 from collections.abc import Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from glyphmeans.functions.vectors import OK, nnz, total
-from glyphmeans.layout import ALL_DIGITS, DIGIT_IMAGES, VectorSpec
+from glyphmeans.layout import ALL_DIGITS, DIGIT_IMAGES, SPLITS, VectorSpec
 from glyphmeans.sources.folders import Folder
 from glyphmeans.sources.tables import SCHEMAS, table_path
 
 SKIPPED = "skipped"
 MALFORMED = "malformed"
 
+MAX_INDEX = 2**31 - 1
+
 # The grammar of a trimmed line. Possessive quantifiers keep the match linear and off the stack,
 # however long the line is.
 _PADDING = " \t\r"
-_WHOLE_LABEL = r"\A([0-9]++)(?:\.0++)?+(?: |\z)"
-_ITEMS = r"\A[^ ]++(?: ++[0-9]++:[0-9]++(?:\.[0-9]++)?+)*+\z"
+_PLAIN_LABEL = r"[0-9]++(?:\.0++)?+"
+_PLAIN_NUMBER = r"[0-9]++(?:\.[0-9]++)?+"
+_ANY_NUMBER = rf"[+-]?+{_PLAIN_NUMBER}(?:[eE][+-]?+[0-9]++)?+"
 _INDEX = r" ([0-9]++)"
 _VALUE = r":([^ ]++)"
 
 
-def locate_lines(spark: SparkSession, source: str) -> str:
-    """The ``digit_lines`` table if ``source`` is a data folder, otherwise ``source`` itself."""
+def locate_lines(spark: SparkSession, source: str, test_file: str | None = None) -> list[str]:
+    """The paths for ``read_lines``: a data folder's ``digit_lines``, or else those given."""
+    if test_file:
+        return [str(source), str(test_file)]
     table = table_path(source, "digit_lines")
-    return table if Folder(spark, table).exists() else str(source)
+    return [table if Folder(spark, table).exists() else str(source)]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``id``, ``split`` and ``line`` from a ``.parquet`` table or from folders of text files.
+def read_lines(spark: SparkSession, path: str, test_file: str | None = None) -> DataFrame:
+    """``id``, ``split`` and ``line`` from a ``.parquet`` table or from text files.
 
-    Lines of text files get ids that are unique but follow how the files were divided among
-    tasks, so save the result before relying on them.
+    With a ``test_file``, ``path`` is the train file. Lines of text files get ids that are unique
+    but follow how the files were divided among tasks, so save the result before relying on them.
     """
     if path.rstrip("/").endswith(".parquet"):
         lines = spark.read.schema(SCHEMAS["digit_lines"]).parquet(path)
         return lines.withColumnRenamed("line_id", "id")
-    return read_text_files(spark.read, path).withColumn("id", F.monotonically_increasing_id())
+    lines = read_text_files(spark.read, Folder(spark, path))
+    if test_file:
+        test = read_text_files(spark.read, Folder(spark, test_file))
+        lines = lines.withColumn("split", F.lit("train"))
+        lines = lines.union(test.withColumn("split", F.lit("test")))
+    return lines.withColumn("id", F.monotonically_increasing_id())
 
 
-def read_text_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``split``, ``file`` and ``line`` from all text files under a folder.
+def read_text_files(reader: DataFrameReader | DataStreamReader, source: Folder) -> DataFrame:
+    """``split``, ``file`` and ``line`` from one text file, or from all under a folder.
 
-    A file's split is named by the folder it lies in: ``train``, or ``split=train`` as Spark
-    writes partitions.
+    The first that applies names a file's split: a folder such as ``split=train``; the first folder
+    below the source, if it is ``train`` or ``test``; one of these words in the name of a file
+    that lies in the source itself; the source folder, if it has such a name or holds the file;
+    the first folder below it.
     """
-    file = F.col("_metadata.file_path")
-    parent = _unescape(F.element_at(F.split(file, "/"), -2))
-    partition_value = _unescape(F.regexp_extract(parent, "^split=(.*)", 1))
-    split = F.when(parent.startswith("split="), partition_value).otherwise(parent)
+    file, top = F.col("_metadata.file_path"), source
+    if source.is_file():
+        top = Folder(source.spark, posixpath.dirname(source.uri()))
+    top_name = posixpath.basename(top.uri())
+    path = _unescape(F.regexp_replace(file, "^[^/]*(//[^/]*)?/", ""))
+    first = F.get(F.split(path, "/"), top.depth())
+    is_nested = F.array_size(F.split(path, "/")) > top.depth() + 1
+    partition = F.regexp_extract(path, "(?:^|/)split=([^/]+)/", 1)
+    word = F.regexp_extract(F.lower(first), "(?<![a-z])(train|test)(?:ing)?(?![a-z])", 1)
+    split = (
+        F.when(partition != "", _unescape(partition))
+        .when(is_nested & first.isin(*SPLITS), first)
+        .when(~is_nested & (word != ""), word)
+        .when(~is_nested | F.lit(top_name in SPLITS), top_name)
+        .otherwise(first)
+    )
     # Only a line feed ends a line; a stray carriage return is part of it.
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    return reader.text(source.path, lineSep="\n", recursiveFileLookup=True).select(
         split.alias("split"), file.alias("file"), F.col("value").alias("line")
     )
 
 
+def without_blanks(lines: DataFrame) -> DataFrame:
+    """The lines that ``parse_lines`` would not skip."""
+    return lines.where(~_is_blank(F.btrim("line", F.lit(_PADDING))))
+
+
 def parse_lines(
-    lines: DataFrame, spec: VectorSpec = DIGIT_IMAGES, labels: Sequence[int] = ALL_DIGITS
+    lines: DataFrame,
+    spec: VectorSpec = DIGIT_IMAGES,
+    labels: Sequence[int] | None = ALL_DIGITS,
+    signed: bool = False,
 ) -> DataFrame:
     """Judge each ``line`` and take the sound ones apart.
 
     Adds ``status`` ('ok', 'malformed', or 'skipped' for blank lines and comments), the
     ``reason`` for a malformed line, and the ``label``, one-based ``indices`` and ``values`` of
-    an ok line. Numbers are unsigned decimals.
+    an ok line. Numbers are plain decimals; with ``signed``, or if the range reaches below 0, they
+    may have a sign and an exponent. Without ``labels``, any whole number that fits an int is one.
     """
+    signed = signed or spec.low < 0
+    label_form, value_form = (_ANY_NUMBER, _ANY_NUMBER) if signed else (_PLAIN_LABEL, _PLAIN_NUMBER)
+    opening, items = rf"\A({label_form})(?: |\z)", rf"\A[^ ]++(?: ++[0-9]++:{value_form})*+\z"
+    label = F.col("label")
+    allowed = label == label.try_cast("int") if labels is None else label.isin(*labels)
     text, indices, values = F.col("text"), F.col("indices"), F.col("values")
-    skipped = text.isNull() | (text == "") | text.startswith("#")
+    skipped = _is_blank(text)
 
     def numbers(pattern: str) -> Column:
         # Doubles, because an index may be too long for any integer type.
@@ -80,7 +121,7 @@ def parse_lines(
 
     reason = (
         F.when(skipped, F.lit(None).cast("string"))
-        .when(F.isnull("label") | ~F.col("label").isin(*labels), "bad_label")
+        .when(~allowed.eqNullSafe(True), "bad_label")
         .when(~F.col("well_formed"), "bad_item")
         .when((F.array_min(indices) < 1) | (F.array_max(indices) > spec.dims), "index_range")
         .when(indices != F.sort_array(F.array_distinct(indices)), "index_order")
@@ -91,8 +132,8 @@ def parse_lines(
         lines.withColumn("text", F.btrim("line", F.lit(_PADDING)))
         .withColumns(
             {
-                "label": F.regexp_extract(text, _WHOLE_LABEL, 1).try_cast("double"),
-                "well_formed": text.rlike(_WHOLE_LABEL) & text.rlike(_ITEMS),
+                "label": F.regexp_extract(text, opening, 1).try_cast("double"),
+                "well_formed": text.rlike(opening) & text.rlike(items),
             }
         )
         .withColumns({"indices": numbers(_INDEX), "values": numbers(_VALUE)})
@@ -101,7 +142,7 @@ def parse_lines(
             *lines.columns,
             F.when(skipped, SKIPPED).when(ok, OK).otherwise(MALFORMED).alias("status"),
             "reason",
-            F.when(ok, F.col("label").try_cast("int")).alias("label"),
+            F.when(ok, label.try_cast("int")).alias("label"),
             F.when(ok, indices.try_cast("array<int>")).alias("indices"),
             F.when(ok, values).alias("values"),
         )
@@ -123,10 +164,29 @@ def to_points(parsed: DataFrame, spec: VectorSpec = DIGIT_IMAGES) -> DataFrame:
         return F.array_append(blanks(gap), F.get(values, item))
 
     tail = blanks(spec.dims - F.coalesce(F.array_max(indices), F.lit(0)))
+    return _with_features(parsed, F.concat(F.flatten(F.transform(indices, up_to)), tail))
+
+
+def to_sparse_points(parsed: DataFrame, dims: int) -> DataFrame:
+    """Like ``to_points``, with sparse Spark ML vectors, whose size does not grow with ``dims``."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(dims).alias("size"),
+        F.transform("indices", lambda index: index - 1).alias("indices"),
+        "values",
+    )
+    # Spark SQL has no constructor for sparse vectors, but it reads their stored form from JSON.
+    wrapped = F.to_json(F.struct(F.when(F.isnotnull("indices"), stored).alias("vector")))
+    vector = F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
+    return _with_features(parsed, vector)
+
+
+def _with_features(parsed: DataFrame, features: Column) -> DataFrame:
+    indices, values = F.col("indices"), F.col("values")
     return parsed.withColumns(
         {
             "line": F.when(F.col("status") == MALFORMED, F.col("line")),
-            "features": F.concat(F.flatten(F.transform(indices, up_to)), tail),
+            "features": features,
             "nnz": nnz(values),
             "ink": total(values),
             "moment": total(F.zip_with(indices, values, lambda index, value: (index - 1) * value)),
@@ -134,5 +194,9 @@ def to_points(parsed: DataFrame, spec: VectorSpec = DIGIT_IMAGES) -> DataFrame:
     ).drop("indices", "values")
 
 
+def _is_blank(text: Column) -> Column:
+    return text.isNull() | (text == "") | text.startswith("#")
+
+
 def _unescape(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

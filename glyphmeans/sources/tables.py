@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmeans.layout import SPLITS
+from glyphmeans.sources.folders import Folder
 
 _DIGITS = "image_id bigint, label int, features array<double>, writer_id bigint"
 
@@ -28,6 +29,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``table_path``, or else the plain folder of that name in which a loading job saved it."""
+    path, plain = table_path(data_dir, name), Folder(spark, data_dir) / name
+    return plain.path if not Folder(spark, path).exists() and plain.exists() else path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``, as it is stored."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -1,9 +1,12 @@
 """Loading LIBSVM text files as they land in a folder, each exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from glyphmeans.layout import ALL_DIGITS, DIGIT_IMAGES, VectorSpec
 from glyphmeans.sources.folders import Folder, job_folder
 from glyphmeans.sources.libsvm import SKIPPED, parse_lines, read_text_files, to_points
 from glyphmeans.sources.store import LOADED, POINTS, QUARANTINE, store_points
@@ -26,22 +29,31 @@ def ingest_text_files(
     landing: str,
     output: str | None = None,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    dims: int = DIGIT_IMAGES.dims,
+    low: float = DIGIT_IMAGES.low,
+    high: float = DIGIT_IMAGES.high,
+    labels: Sequence[int] = ALL_DIGITS,
 ) -> DataFrame:
     """Load the new files in the split folders of ``landing``, and return the running counts."""
-    folder = job_folder(spark, output, "ingest_text_files", landing=Folder(spark, landing).uri())
-    lines = read_text_files(stream_reader(spark, files_per_batch), landing)
-    start_ingesting(lines, folder).awaitTermination()
+    source, form = Folder(spark, landing), [dims, low, high, labels]
+    folder = job_folder(spark, output, "ingest_text_files", landing=source.uri(), lines=form)
+    lines = read_text_files(stream_reader(spark, files_per_batch), source)
+    start_ingesting(lines, folder, None, VectorSpec(dims, low, high), labels).awaitTermination()
     return read_counts(folder)
 
 
 def start_ingesting(
-    lines: DataFrame, folder: Folder, interval: str | None = None
+    lines: DataFrame,
+    folder: Folder,
+    interval: str | None = None,
+    spec: VectorSpec = DIGIT_IMAGES,
+    labels: Sequence[int] = ALL_DIGITS,
 ) -> StreamingQuery:
     """Append sound lines to the points and malformed ones to the quarantine, and count both."""
     loaded, counts = Batches(folder / LOADED), Snapshots(folder / "counts")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        saved = store_points(to_points(parse_lines(batch)), loaded[batch_id])
+        saved = store_points(to_points(parse_lines(batch, spec, labels), spec), loaded[batch_id])
         added = saved.where(F.col("status") != SKIPPED).select(
             "split", F.coalesce("label", F.lit(NO_LABEL)).alias("label"), F.lit(1).alias("n"), "ink"
         )

@@ -1,11 +1,15 @@
 """Loading tables and LIBSVM text: what is saved, what is quarantined, and reruns."""
 
+import math
+import re
+
 import numpy as np
 import pytest
 
-from glyphmeans.plans import loading
+from glyphmeans.errors import FolderInUseError
+from glyphmeans.plans import analysis, loading
 from glyphmeans.sources.folders import Folder
-from glyphmeans.sources.libsvm import parse_lines
+from glyphmeans.sources.libsvm import parse_lines, read_lines
 from glyphmeans.sources.store import read_points
 from glyphmeans.sources.tables import as_points, read_digits
 from tests import brute_force, made_up
@@ -64,6 +68,105 @@ def test_text_files_load_as_with_sparks_own_reader(spark, tmp_path, output):
     assert (bad.split, bad.line, bad.reason) == ("test", "3 2:1 1:1", "index_order")
 
 
+def text_files(folder, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+    return str(folder)
+
+
+def test_an_edit_that_keeps_the_size_is_noticed(spark, tmp_path, output):
+    source = text_files(tmp_path / "text", {"train/a.txt": "7 1:2"})
+    for _ in range(2):
+        assert loading.load_libsvm(spark, source, output).first().label == 7
+    text_files(tmp_path / "text", {"train/a.txt": "1 1:9"})
+    with pytest.raises(FolderInUseError):
+        loading.load_libsvm(spark, source, output)
+
+
+def test_files_find_their_split_at_any_depth(spark, tmp_path):
+    splits = {
+        "train/day1/a.txt": "train",
+        "test/train/train_or_test.txt": "test",
+        "test/b.txt": "test",
+        "day2/split=test/c.txt": "test",
+        "extra/day3/d.txt": "extra",
+        "digits-Train.txt": "train",
+        "latest.txt": "my files",
+    }
+    source = text_files(tmp_path / "my files", {name: name for name in splits})
+    assert dict(read_lines(spark, source).select("line", "split").collect()) == splits
+    for part in ("train", "digits-Train.txt"):
+        assert {row.split for row in read_lines(spark, f"{source}/{part}").collect()} == {"train"}
+
+
+def test_two_files_of_short_signed_vectors_are_analysed(spark, tmp_path):
+    files = {"a": "-1 1:-9\n-1 1:-8\n+1 3:9\n2 1:1\n1 4:1\n1 1:11", "a.t": "1 3:8"}
+    source = text_files(tmp_path, files)
+    form = {"test_file": f"{source}/a.t", "dims": 3, "low": -10, "high": 10, "labels": (-1, 1)}
+    found = analysis.analyse_text_files(
+        spark, f"{source}/a", tasks={"all": (-1, 1)}, ks=[2], **form
+    )
+    assert rows_of(found).groupby("cluster").label.agg(tuple).sort_values().tolist() == [
+        (-1, -1),
+        (1, 1),
+    ]
+
+
+def parsed_by_hand(line: str) -> tuple[int, dict[int, float]] | None:
+    number = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+    label, *items = re.split(" +", line)
+    if not re.fullmatch(number, label) or not all(
+        re.fullmatch(f"[0-9]+:{number}", at) for at in items
+    ):
+        return None
+    indices = [int(item.split(":")[0]) for item in items]
+    values = [float(item.split(":")[1]) for item in items]
+    ascending = all(a < b for a, b in zip([0, *indices], [*indices, 2**31], strict=True))
+    whole = float(label).is_integer() and -(2**31) <= float(label) < 2**31
+    if ascending and whole and all(map(math.isfinite, values)):
+        return int(float(label)), dict(zip(indices, values, strict=True))
+    return None
+
+
+def test_any_data_set_is_read_by_the_wider_grammar(spark, tmp_path):
+    # Made up for the test, the second row of them corrupted on purpose.
+    lines = ["-1 1:-2.5E-3 2:-0", "+1e2 2147483647:1", "-2147483648", "2.50e1 3:+1e+2"]
+    lines += ["2147483648", "1 2147483648:1", "1 1:1e999", "1e-1", "1 1:.5", "1 +1:1", "1 1:1e"]
+    lines += [*made_up.SOUND_LINES, *made_up.MALFORMED_LINES]
+    rows = [(at, ("train", "test")[at % 2], line) for at, line in enumerate(lines)]
+    dropped = [(-2 - at, "test", line) for at, line in enumerate(made_up.SKIPPED_LINES)]
+    data_dir = made_up.write_tables(tmp_path, digit_lines=[*rows, *dropped, (-1, "Train", "1")])
+
+    found = loading.load_libsvm_dataset(spark, data_dir).orderBy("line_id").collect()
+    for row, (line_id, split, line) in zip(found, rows, strict=True):
+        expected = ("malformed", 2**31 - 1, None, None, None, None)
+        if parsed := parsed_by_hand(line.strip(" \t\r")):
+            label, items = parsed
+            moment = sum((index - 1) * value for index, value in items.items())
+            figures = sum(map(bool, items.values())), sum(items.values()), moment
+            expected = ("ok", 2**31 - 1, label, *figures)
+        assert row == (line_id, split, *expected), line
+
+
+def test_a_loaded_data_set_has_one_length_and_can_be_analysed(spark, tmp_path, output):
+    files = {"set.train": "-1 1:1\n-1 1:2\n5 2:9\nbroken", "set.test": "5 2:8 4:0"}
+    loading.load_libsvm_dataset(spark, text_files(tmp_path / "text", files), output)
+    saved = spark.read.parquet(f"{output}/loaded/points").collect()
+    assert sorted((row.split, row.features.toArray().tolist()) for row in saved) == [
+        ("test", [0, 8, 0, 0]),
+        ("train", [0, 9, 0, 0]),
+        ("train", [1, 0, 0, 0]),
+        ("train", [2, 0, 0, 0]),
+    ]
+    assert spark.read.parquet(f"{output}/loaded/quarantine").first().reason == "bad_label"
+    columns = {"table": "points", "id_column": "id", "vector_column": "features", "dims": 4}
+    found = analysis.analyse_embeddings(
+        spark, f"{output}/loaded", labels=(-1, 5), ks=[2], **columns
+    )
+    assert rows_of(found).groupby("cluster").label.nunique().tolist() == [1, 1]
+
+
 def test_any_vector_table_loads_under_its_own_column_names(spark, tmp_path, output):
     rows = [(-1, 1.0, [3, 4]), (6, None, [0, 0]), (2, 2.0, [1, 2, 2]), (3, 3.0, [1, 1, 1])]
     frame = spark.createDataFrame(rows, "key int, class double, values array<int>")
