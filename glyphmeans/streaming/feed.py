@@ -52,25 +52,28 @@ def feed_folder(
     data_dir: str,
     output: str | None,
     job: str,
-    fixed_tables: Sequence[str] = (),
+    fixed_inputs: Sequence[str] = (),
     **settings: Any,
 ) -> Folder:
     """The ``job_folder`` of a stream of scans. The feed may grow, but other tables may not."""
-    inputs = [table_path(data_dir, name) for name in fixed_tables]
-    return job_folder(spark, output, job, inputs, feed=Folder(spark, data_dir).uri(), **settings)
+    feed = Folder(spark, data_dir).uri()
+    return job_folder(spark, output, job, fixed_inputs, feed=feed, **settings)
 
 
 def first_deliveries(scans: DataFrame) -> DataFrame:
     """Each ``scan_id`` once. There is no watermark, because a copy may come at any time.
 
-    Reduce the rows to what is needed first: this is the shuffle of the stream. Copies are thinned
-    out inside each task beforehand, so that a scan repeated endlessly cannot swamp one reducer.
+    Reduce the rows to what is needed first: this is the shuffle of the stream. Beforehand, each
+    task drops the copies of a scan that it met in the same Arrow batch or the one before, so that
+    a scan repeated endlessly cannot swamp one reducer.
     """
 
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        just_seen = np.empty(0, np.int64)
         for batch in batches:
-            _, first = np.unique(batch["scan_id"].to_numpy(), return_index=True)
-            yield batch.take(first)
+            ids, first = np.unique(batch["scan_id"].to_numpy(), return_index=True)
+            yield batch.take(first[~np.isin(ids, just_seen)])
+            just_seen = ids
 
     return scans.mapInArrow(thin_out, scans.schema).dropDuplicates(["scan_id"])
 

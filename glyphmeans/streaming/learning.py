@@ -4,14 +4,15 @@ A day's scans go to the centres as they stood when the day began. Each centre th
 mean of all scans ever assigned to it, which follows from running sums without reading earlier
 scans again. ``centres/day=<date>/batch=<id>`` holds a day's outcome as of a batch.
 
-Scans are also kept, packed, in ``scans``. They are read again only if a batch brings more of a
-day that later days were already built on; those days are then replayed, so that the result
-never depends on the order of arrival.
+Scans are first stored by day, packed, in ``scans``, and a backlog is stored whole before any day
+is applied. They are read again only if a later batch brings more of a day that later days were
+already built on; those days are then replayed, so that the order of arrival never matters.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +26,7 @@ from glyphmeans.operators.kmeans import move_centres
 from glyphmeans.operators.model import Model
 from glyphmeans.operators.moments import Moments, measure
 from glyphmeans.operators.select import packed, valid_points
-from glyphmeans.plans.inputs import given_model
+from glyphmeans.plans.inputs import centres_path, given_model
 from glyphmeans.sources.folders import Folder
 from glyphmeans.streaming.feed import (
     Batches,
@@ -38,17 +39,21 @@ from glyphmeans.streaming.feed import (
 )
 
 _OUTCOME = "day date, batch bigint, cluster int, centre array<double>, n bigint, n_total bigint"
-_ANY_BATCH = "*"
+_NO_BATCH = -1
 
 
 def stream_kmeans_update(
-    spark: SparkSession, data_dir: str, output: str | None = None, task: str = "ten", k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    task: str = "ten",
+    k: int = 10,
+    centres: str | None = None,
 ) -> DataFrame:
     """Update supplied centres by UTC day of arrival, and report each centre after each day."""
-    folder = feed_folder(
-        spark, data_dir, output, "stream_kmeans_update", ["given_centres"], task=task, k=k
-    )
-    model = given_model(spark, data_dir, task, k)
+    inputs = [centres_path(data_dir, centres)]
+    folder = feed_folder(spark, data_dir, output, "stream_kmeans_update", inputs, task=task, k=k)
+    model = given_model(spark, data_dir, task, k, centres)
     if model.sets:
         start_learning(read_scans(spark, data_dir), model, folder).awaitTermination()
     return read_daily_centres(folder).select(
@@ -59,14 +64,21 @@ def stream_kmeans_update(
 def start_learning(
     scans: DataFrame, initial: Model, folder: Folder, interval: str | None = None
 ) -> StreamingQuery:
-    """Learn from a stream of scans, starting from a model with one set of centres."""
+    """Learn from a stream of scans, starting from a model with one set of centres.
+
+    The call returns once the backlog is learned; with an ``interval`` the stream then keeps going.
+    """
     if len(initial.sets) != 1:
         raise ValueError("Learning starts from exactly one set of centres")
     dated = valid_points(scans, DIGIT_IMAGES).select(
         "scan_id", "features", utc_day("received_at").alias("day")
     )
     writer = first_deliveries(packed(dated)).writeStream
-    return start(writer.foreachBatch(_Learner(initial, folder).learn), folder, interval)
+    learner = _Learner(initial, folder)
+    backlog = start(writer.foreachBatch(learner.store), folder)
+    backlog.awaitTermination()
+    learner.apply_stored()
+    return start(writer.foreachBatch(learner.learn), folder, interval) if interval else backlog
 
 
 def read_daily_centres(folder: Folder) -> DataFrame:
@@ -80,39 +92,45 @@ def read_daily_centres(folder: Folder) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class _Learner:
-    """Its only state is the saved moments of all scans that each centre has had so far."""
+    """All that it knows is saved in its folder, so repeating any step changes nothing."""
 
-    initial: Model
-    folder: Folder
+    def __init__(self, initial: Model, folder: Folder):
+        self.initial, self.folder, self.scans = initial, folder, Batches(folder / "scans")
+        self._batches_of_day: dict[str, list[int]] = defaultdict(list)
+        self._listed_up_to = _NO_BATCH
 
     def learn(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep a batch's scans by day, then apply them. Repeating this changes nothing."""
-        arrived = Batches(self.folder / "scans")[batch_id]
-        if arrived.exists():
+        self.store(batch, batch_id)
+        self.apply_stored()
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep a batch's scans by day."""
+        if self.scans[batch_id].exists():
             pass_over(batch)
         else:
-            arrived.write_once(batch, partition_by=["day"])
-        if new_days := arrived.partitions("day"):
-            self._apply(new_days, batch_id)
-
-    def _apply(self, new_days: list[str], batch_id: int) -> None:
-        """Bring the first of these days and all later ones up to date, in order."""
-        days = sorted({*new_days, *(self.folder / "centres").partitions("day")})
-        first = days.index(min(new_days))
-        opening = self._saved(days[first - 1]) if first else self._nothing()
-        for day in days[first:]:
-            outcome = self._outcomes(day)[batch_id]
-            if outcome.exists():
-                closing = self._saved(day)
-            elif day == days[first]:
-                # This day began as it did before, so only its new scans need adding.
-                closing = (self._saved(day) or opening) + self._assign(day, batch_id, opening)
-            else:
-                closing = opening + self._assign(day, _ANY_BATCH, opening)
-            outcome.write_small(self._outcome(opening, closing))
-            opening = closing
+            self.scans[batch_id].write_once(batch, partition_by=["day"])
+
+    def apply_stored(self) -> None:
+        """Bring the days up to date in order, with one pass for each that is behind."""
+        for batch_id in self.scans.ids():
+            if batch_id > self._listed_up_to:
+                for day in self.scans[batch_id].partitions("day"):
+                    self._batches_of_day[day].append(batch_id)
+                self._listed_up_to = batch_id
+        day_before, opened_as_of = None, _NO_BATCH
+        for day, batches in sorted(self._batches_of_day.items()):
+            saved_as_of = max(self._outcomes(day).ids(), default=_NO_BATCH)
+            due_as_of = max(opened_as_of, batches[-1])
+            if saved_as_of < due_as_of:
+                opening = so_far = self._saved(day_before) if day_before else self._nothing()
+                if saved_as_of >= opened_as_of:
+                    # This day began as it did before, so only its new scans need adding.
+                    so_far = self._saved(day) or opening
+                    batches = [batch_id for batch_id in batches if batch_id > saved_as_of]
+                closing = so_far + self._assign(day, batches, opening)
+                self._outcomes(day)[due_as_of].write_small(self._outcome(opening, closing))
+            day_before, opened_as_of = day, due_as_of
 
     def _outcomes(self, day: str) -> Batches:
         return Batches(self.folder / f"centres/day={day}")
@@ -131,8 +149,9 @@ class _Learner:
         ((key, centres),) = self.initial.sets.items()
         return self.initial.with_sets({key: move_centres(centres, seen)})
 
-    def _assign(self, day: str, batch: int | str, opening: Moments) -> Moments:
-        scans = (self.folder / "scans").read("features binary", f"batch={batch}/day={day}")
+    def _assign(self, day: str, batches: Sequence[int], opening: Moments) -> Moments:
+        listed = ",".join(map(str, batches))
+        scans = self.scans.folder.read("features binary", f"batch={{{listed}}}/day={day}")
         (added,) = measure(scans, self._model(opening)).moments.values()
         return added
 

@@ -20,7 +20,7 @@ from glyphmeans.operators.model import Model
 from glyphmeans.operators.moments import moment_terms
 from glyphmeans.operators.select import packed, valid_points, with_status
 from glyphmeans.operators.sums import KeyedVectors, sum_vectors
-from glyphmeans.plans.inputs import given_model
+from glyphmeans.plans.inputs import centres_path, given_model
 from glyphmeans.sources.folders import Folder
 from glyphmeans.streaming.feed import (
     Snapshots,
@@ -39,11 +39,16 @@ _DRIFT = f"{_DAY_AND_CLUSTER}, n bigint, share double, mean_sq_dist double, cent
 
 
 def stream_assign(
-    spark: SparkSession, data_dir: str, output: str | None = None, task: str = "ten", k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    task: str = "ten",
+    k: int = 10,
+    centres: str | None = None,
 ) -> DataFrame:
     """Append every scan to ``assignments`` exactly once; an invalid one has no cluster."""
-    folder = _folder(spark, data_dir, output, "stream_assign", task, k)
-    model = given_model(spark, data_dir, task, k)
+    folder = _folder(spark, data_dir, output, "stream_assign", task, k, centres)
+    model = given_model(spark, data_dir, task, k, centres)
     start_assigning(read_scans(spark, data_dir), model, folder).awaitTermination()
     return read_assignments(folder)
 
@@ -106,14 +111,19 @@ def read_profile(folder: Folder) -> DataFrame:
 
 
 def stream_daily_drift(
-    spark: SparkSession, data_dir: str, output: str | None = None, task: str = "ten", k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    task: str = "ten",
+    k: int = 10,
+    centres: str | None = None,
 ) -> DataFrame:
     """Show, by UTC day of scanning, how well the scans still fit each centre.
 
     A rising ``mean_sq_dist`` or ``centre_shift`` says that the centres need a new fit.
     """
-    folder = _folder(spark, data_dir, output, "stream_daily_drift", task, k)
-    model = given_model(spark, data_dir, task, k)
+    folder = _folder(spark, data_dir, output, "stream_daily_drift", task, k, centres)
+    model = given_model(spark, data_dir, task, k, centres)
     start_watching_drift(read_scans(spark, data_dir), model, folder).awaitTermination()
     return read_drift(folder)
 
@@ -175,6 +185,13 @@ def _without_invalid_vectors(scans: DataFrame) -> DataFrame:
 
 
 def _folder(
-    spark: SparkSession, data_dir: str, output: str | None, job: str, task: str, k: int
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    job: str,
+    task: str,
+    k: int,
+    centres: str | None,
 ) -> Folder:
-    return feed_folder(spark, data_dir, output, job, ["given_centres"], task=task, k=k)
+    inputs = [centres_path(data_dir, centres)]
+    return feed_folder(spark, data_dir, output, job, inputs, task=task, k=k)

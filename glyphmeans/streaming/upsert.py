@@ -1,8 +1,9 @@
 """A table of images that arriving scans update, the newest scan of each image winning.
 
 Rewriting the table for every batch would cost as much as the table is large. Instead ``base``
-holds it as of some batch, each later batch adds only its own rows to ``changes``, and reading
-merges the two. Every so often the merge is saved as a new base; older ones are not read again.
+holds it as of some batch, each later batch appends its rows to ``changes`` as they come, and
+reading merges the two. The merge is saved as a new base once the changes weigh a fixed share of
+the old one, so rewriting costs a constant factor of what arrives.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,10 @@ from glyphmeans.functions.checksums import checksums
 from glyphmeans.layout import DIGIT_IMAGES
 from glyphmeans.operators.select import valid_points
 from glyphmeans.sources.folders import Folder
-from glyphmeans.sources.tables import read_table
+from glyphmeans.sources.tables import read_table, table_path
 from glyphmeans.streaming.feed import Batches, feed_folder, read_scans, start
 
-DEFAULT_BATCHES_PER_BASE = 100
+DEFAULT_CHANGE_SHARE = 0.5
 
 _CONTENT = ("scan_id", "scanned_at", "label", "writer_id", "features", "ink", "moment")
 _STORED = (
@@ -30,7 +31,8 @@ def stream_upsert_points(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the scans into a copy of the train images, and list the result with checksums."""
-    folder = feed_folder(spark, data_dir, output, "stream_upsert_points", ["digits_train"])
+    train = table_path(data_dir, "digits_train")
+    folder = feed_folder(spark, data_dir, output, "stream_upsert_points", [train])
     create_table(read_table(spark, data_dir, "digits_train"), folder)
     start_merging(read_scans(spark, data_dir), folder).awaitTermination()
     return read_images(folder).select("image_id", "scan_id", "label", "ink", "moment")
@@ -50,36 +52,56 @@ def start_merging(
     scans: DataFrame,
     folder: Folder,
     interval: str | None = None,
-    batches_per_base: int = DEFAULT_BATCHES_PER_BASE,
+    change_share: float = DEFAULT_CHANGE_SHARE,
 ) -> StreamingQuery:
-    """Save each batch's newest scan of each image. Copies tie, so no state is needed."""
+    """Append each batch's valid scans, without state, sort or shuffle.
+
+    A run removes what it wrote itself once two newer bases stand, which leaves readers time.
+    """
     bases = Batches(folder / "base")
+    current: list[Folder] = []
+    superseded: list[Folder] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        nonlocal current, superseded
         merged_up_to = max(bases.ids())
-        if batch_id > merged_up_to:
-            _changes(folder, merged_up_to)[batch_id].write_once(_newest(batch))
-        if batch_id >= merged_up_to + batches_per_base:
-            bases[batch_id].write_once(read_images(folder))
+        if batch_id <= merged_up_to:
+            return
+        changes = _changes(folder, merged_up_to)
+        current.append(changes[batch_id])
+        current[-1].write_once(batch)
+        if changes.folder.size() > change_share * bases[merged_up_to].size():
+            base = bases[batch_id]
+            base.write_once(read_images(folder))
+            for table in superseded:
+                table.retire()
+            current, superseded = [base], current
 
     return start(_as_stored(scans).writeStream.foreachBatch(merge), folder, interval)
 
 
 def read_images(folder: Folder) -> DataFrame:
-    """The table as it now stands, with one row for each ``image_id``."""
+    """The table as it now stands, with one row for each ``image_id``.
+
+    The winning rows are chosen from ids and times alone, and only then are their vectors read.
+    """
     bases = Batches(folder / "base")
     merged_up_to = max(bases.ids())
     base = bases[merged_up_to].read(_STORED)
-    changed = _newest(_changes(folder, merged_up_to).folder.read(_STORED))
-
-    def versions(rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("image_id").alias("rival_id"), _version().alias("rival_version"))
-
-    same_image, rival = F.col("image_id") == F.col("rival_id"), F.col("rival_version")
-    scanned_base = base.where(F.isnotnull("scan_id"))
-    kept = base.join(versions(changed), same_image & (rival > _version()), "left_anti")
-    applied = changed.join(versions(scanned_base), same_image & (rival >= _version()), "left_anti")
-    return kept.unionByName(applied)
+    changes = _changes(folder, merged_up_to).folder.read(_STORED)
+    if not changes.inputFiles():
+        return base
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    changes = changes.select(*base.columns, place)
+    newest = changes.groupBy(F.col("image_id").alias("changed_id")).agg(
+        F.max(F.struct(_version().alias("version"), "place")).alias("newest")
+    )
+    same_image = F.col("image_id") == F.col("changed_id")
+    is_newer = F.col("newest.version") > _version()
+    kept = base.join(newest, same_image & is_newer, "left_anti")
+    winners = newest.join(base.where(F.isnotnull("scan_id")), same_image & ~is_newer, "left_anti")
+    applied = changes.join(winners, F.col("place") == F.col("newest.place"), "left_semi")
+    return kept.unionByName(applied.drop("place"))
 
 
 def _changes(folder: Folder, merged_up_to: int) -> Batches:
@@ -91,12 +113,6 @@ def _version() -> Column:
     return F.struct("scanned_at", "scan_id")
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    # One aggregate for each column lets a reader that needs no vectors skip them.
-    newest = [F.max_by(column, _version()).alias(column) for column in _CONTENT]
-    return rows.groupBy("image_id").agg(*newest)
-
-
 def _as_stored(rows: DataFrame) -> DataFrame:
     valid = valid_points(rows, DIGIT_IMAGES)
     return valid.withColumns(checksums("features")).select("image_id", *_CONTENT)

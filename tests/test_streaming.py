@@ -1,5 +1,6 @@
 """Streams end with the same result whatever the batches, restarts and replays on the way."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,7 +14,14 @@ from glyphmeans.sources.tables import read_table
 from glyphmeans.streaming import feed_sql, ingest, learning, monitoring, upsert
 from glyphmeans.streaming.feed import Snapshots, read_scans
 from tests import brute_force, made_up
-from tests.checking import assert_matches_sql, assert_same_rows, rows_of, stop_after
+from tests.checking import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    record_calls,
+    rows_of,
+    stop_after,
+)
 
 
 class Feed:
@@ -67,9 +75,9 @@ def test_saving_a_new_base_keeps_the_newest_scan_of_each_image(spark, feed, outp
     folder = Folder(spark, output)
     upsert.create_table(read_table(spark, feed.data_dir, "digits_train"), folder)
     scans = read_scans(spark, feed.data_dir, files_per_batch=1)
-    upsert.start_merging(scans, folder, batches_per_base=3).awaitTermination()
+    upsert.start_merging(scans, folder, change_share=0).awaitTermination()
 
-    assert (folder / "base").partitions("batch") == ["-1", "2"]
+    assert (folder / "base").partitions("batch") == ["-1", "2", "3"]
     images = upsert.read_images(folder)
     listed = images.select("image_id", "scan_id", "label", "ink", "moment")
     assert_matches_sql(listed, feed_sql.NEWEST_IMAGES, feed.data_dir)
@@ -77,6 +85,21 @@ def test_saving_a_new_base_keeps_the_newest_scan_of_each_image(spark, feed, outp
     assert np.stack(rows.features) @ np.arange(784) == pytest.approx(rows.moment.to_numpy())
 
 
+def test_small_batches_are_only_appended(spark, feed, output, monkeypatch):
+    for scan in feed.scans[:6]:
+        feed.deliver([scan])
+    folder = Folder(spark, output)
+    upsert.create_table(read_table(spark, feed.data_dir, "digits_train"), folder)
+    writes = record_calls(monkeypatch, Folder, "write_once")
+    scans = read_scans(spark, feed.data_dir, files_per_batch=1)
+    stream = upsert.start_merging(scans, folder)
+    stream.awaitTermination()
+
+    assert ["/changes/" in table.path for table, _ in writes] == [True] * 7
+    plan = stream._jsq.explainInternal(False)
+    assert "FileScan" in plan and not re.search("Sort|Exchange", plan)
+
+
 def test_a_run_clears_away_only_its_own_old_snapshots(spark, output, monkeypatch):
     monkeypatch.setattr("glyphmeans.streaming.feed.SNAPSHOTS_KEPT", 1)
     Snapshots(Folder(spark, output)).publish(0, spark.range(1))
@@ -111,13 +134,29 @@ def test_centres_learn_day_by_day(spark, small_dir):
 def test_learning_goes_on_after_a_stop_between_two_days(spark, feed, output, monkeypatch):
     feed.deliver(feed.scans)
     expected = learnt_day_by_day(feed.data_dir)
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="Stop"):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_after(patch, learning, "measure", calls=2)
         learning.stream_kmeans_update(spark, feed.data_dir, output)
     stop_after(monkeypatch, learning, "measure", calls=expected.day.nunique() - 2)
     assert_same_rows(rows_of(learning.stream_kmeans_update(spark, feed.data_dir, output)), expected)
 
 
+def test_a_backlog_of_mixed_files_takes_one_pass_for_each_day(spark, feed, output, monkeypatch):
+    for part in range(3):
+        feed.deliver(feed.scans[part::3])
+    folder, model = Folder(spark, output), given_model(spark, feed.data_dir, "ten", 10)
+    scans = read_scans(spark, feed.data_dir, files_per_batch=1)
+    passes = record_calls(monkeypatch, learning, "measure")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_after(patch, learning, "measure", calls=1)
+        learning.start_learning(scans, model, folder)
+    learning.start_learning(scans, model, folder)
+
+    found, expected = rows_of(learning.read_daily_centres(folder)), learnt_day_by_day(feed.data_dir)
+    assert_same_rows(found.assign(ink=found.centre.map(sum))[expected.columns], expected)
+    assert len(passes) == expected.day.nunique()
+
+
 def test_learning_does_not_depend_on_the_order_of_arrival(spark, feed, output):
     second_day = (made_up.FIRST_DAY + timedelta(days=1)).date()
     stragglers = [scan for scan in feed.scans if scan[-1].date() == second_day][::2]
