@@ -16,11 +16,12 @@ from glyphmeans.plans import (
     fitting,
     interpretation,
     loading,
+    report,
 )
 from glyphmeans.session import build_session
 from glyphmeans.streaming import ingest, learning, monitoring, upsert
 
-_BATCH = (analysis, loading, exploration, fitting, evaluation, interpretation, alternatives)
+_BATCH = (analysis, report, loading, exploration, fitting, evaluation, interpretation, alternatives)
 _STREAMING = (monitoring, upsert, learning, ingest)
 
 
@@ -52,7 +53,16 @@ def class_sets(text: str) -> dict[str, list[int]]:
     return {name: whole_numbers(labels) for name, labels in named}
 
 
-_OPTION_TYPES = {"ks": whole_numbers, "labels": whole_numbers, "tasks": class_sets, "output": str}
+# The options whose type does not show in their default. Others without a default are paths.
+_OPTION_TYPES = {"ks": whole_numbers, "labels": whole_numbers, "tasks": class_sets, "dims": int}
+
+_OPTIONAL = {
+    "output": "default: a new folder under spark.checkpoint.dir",
+    "centres": "use the table of centres that a fit or an analysis saved",
+    "test_file": "the test file, if the source is the train file",
+    "dims": "default: the highest index",
+    "labels": "default: any",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -68,11 +78,12 @@ def build_parser() -> argparse.ArgumentParser:
         _, source, *options = inspect.signature(job).parameters.values()
         command.add_argument(source.name, help="the folder to read")
         for option in options:
+            optional = option.default is None
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=_OPTION_TYPES.get(option.name, type(option.default)),
+                type=_OPTION_TYPES.get(option.name, str if optional else type(option.default)),
                 default=option.default,
-                help=f"default: {_as_typed(option.default)}",
+                help=_OPTIONAL[option.name] if optional else f"default: {_typed(option.default)}",
             )
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
         command.add_argument("--save", help="write the result to this new Parquet folder")
@@ -97,9 +108,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(show)
 
 
-def _as_typed(default: object) -> str:
-    if default is None:
-        return "a new folder under spark.checkpoint.dir"
+def _typed(default: object) -> str:
     if hasattr(default, "items"):
-        return "/".join(f"{name}={_as_typed(labels)}" for name, labels in default.items())
+        return "/".join(f"{name}={_typed(labels)}" for name, labels in default.items())
     return ",".join(map(str, default)) if isinstance(default, tuple) else str(default)

@@ -73,8 +73,15 @@ def minority_members(points: DataFrame, model: Model) -> DataFrame:
 
 def outliers(points: DataFrame, model: Model, min_z_score: float) -> DataFrame:
     """The points whose ``distance`` to their centre has a ``z_score`` above the given one."""
-    cluster, distance = [*model.key_columns, "cluster"], F.col("distance")
-    members = _memberships_table(points, model).withColumn("distance", F.sqrt("sq_dist"))
+    return distant_members(_memberships_table(points, model), min_z_score, model.key_columns)
+
+
+def distant_members(
+    assigned: DataFrame, min_z_score: float, keys: Sequence[str] = ("k",)
+) -> DataFrame:
+    """``outliers`` from a stored assignment, which is read twice."""
+    cluster, distance = [*keys, "cluster"], F.col("distance")
+    members = assigned.withColumn("distance", F.sqrt("sq_dist"))
     # Equal distances are recognised by their range: their deviation may round to just above 0.
     usual = members.groupBy(cluster).agg(
         F.avg(distance).alias("mean"),
@@ -88,18 +95,20 @@ def outliers(points: DataFrame, model: Model, min_z_score: float) -> DataFrame:
     )
 
 
-def exemplars(assigned: DataFrame, count: int, keys: Sequence[str] = ("k",)) -> DataFrame:
+def exemplars(
+    assigned: DataFrame, count: int, keys: Sequence[str] = ("k",), by: str = "sq_dist"
+) -> DataFrame:
     """Each cluster's ``count`` members of ``kind`` 'nearest' and 'farthest', by ``place``.
 
     Every task cuts its rows down to the first ``count`` of each cluster before the shuffle.
     """
-    closeness = F.when(F.col("kind") == "nearest", F.col("sq_dist")).otherwise(-F.col("sq_dist"))
+    closeness = F.when(F.col("kind") == "nearest", F.col(by)).otherwise(-F.col(by))
     ranking = Window.partitionBy(*keys, "cluster", "kind").orderBy(closeness, "id")
     return (
         assigned.withColumn("kind", F.explode(F.lit(["nearest", "farthest"])))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= count)
-        .select(*keys, "cluster", "kind", "place", "id", "label", "sq_dist")
+        .select(*keys, "cluster", "kind", "place", "id", "label", by)
     )
 
 

@@ -1,4 +1,4 @@
-"""Jobs that score supplied centres, and the true classes as a yardstick for them.
+"""Jobs that score supplied or saved ``centres``, and the true classes as a yardstick for them.
 
 Unless a job says otherwise, it works on the valid train images of a task.
 """
@@ -6,85 +6,109 @@ Unless a job says otherwise, it works on the valid train images of a task.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmeans.layout import ALL_DIGITS, SPLITS, TASKS
+from glyphmeans.layout import ALL_DIGITS, ALL_TASKS, SPLITS
 from glyphmeans.operators import evaluate, silhouette
 from glyphmeans.operators.assign import assign
 from glyphmeans.operators.euclidean_silhouette import euclidean_silhouettes
 from glyphmeans.operators.interpret import label_counts
 from glyphmeans.operators.model import Model
 from glyphmeans.operators.moments import measure
-from glyphmeans.plans.inputs import all_task_inputs, digit_points, given_model, task_inputs
+from glyphmeans.plans.inputs import (
+    all_task_inputs,
+    digit_points,
+    given_model,
+    task_inputs,
+    task_labels,
+)
 
 
-def assign_nearest_centre(spark: SparkSession, data_dir: str, task: str = "ten") -> DataFrame:
+def assign_nearest_centre(
+    spark: SparkSession, data_dir: str, task: str = "ten", centres: str | None = None
+) -> DataFrame:
     """Every valid train and test image with its nearest centre in each supplied set."""
-    assigned = assign(digit_points(spark, data_dir), given_model(spark, data_dir, task))
+    assigned = assign(
+        digit_points(spark, data_dir), given_model(spark, data_dir, task, centres=centres)
+    )
     return assigned.select(
         "k", "split", F.col("id").alias("image_id"), "label", "cluster", "sq_dist"
     )
 
 
-def silhouette_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette_by_k(spark: SparkSession, data_dir: str, centres: str | None = None) -> DataFrame:
     """The mean silhouette of every task and k; null where only one cluster has members."""
-    points, model = all_task_inputs(spark, data_dir)
+    points, model = all_task_inputs(spark, data_dir, centres)
     return silhouette.silhouette_scores(points, measure(points, model)).drop("wssse")
 
 
-def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_k(spark: SparkSession, data_dir: str, centres: str | None = None) -> DataFrame:
     """Each task's k with the highest silhouette, and the runner-up to show the margin."""
-    return evaluate.best_and_runner_up(silhouette_by_k(spark, data_dir), ["task"])
+    return evaluate.best_and_runner_up(silhouette_by_k(spark, data_dir, centres), ["task"])
 
 
 def silhouette_per_image(
-    spark: SparkSession, data_dir: str, task: str = "four", k: int = 4
+    spark: SparkSession, data_dir: str, task: str = "four", k: int = 4, centres: str | None = None
 ) -> DataFrame:
     """How well each image sits in its cluster, and which other cluster is closest."""
-    points, model = task_inputs(spark, data_dir, task, k)
+    points, model = task_inputs(spark, data_dir, task, k, centres)
     return silhouette.point_silhouettes(points, measure(points, model)).select(
         F.col("id").alias("image_id"), "label", "cluster", "neighbour", "a", "b", "silhouette"
     )
 
 
-def silhouette_per_cluster(spark: SparkSession, data_dir: str, task: str = "four") -> DataFrame:
+def silhouette_per_cluster(
+    spark: SparkSession, data_dir: str, task: str = "four", centres: str | None = None
+) -> DataFrame:
     """Each k's silhouette broken down by cluster, to find the weak clusters behind a score."""
-    points, model = task_inputs(spark, data_dir, task)
+    points, model = task_inputs(spark, data_dir, task, centres=centres)
     return silhouette.cluster_silhouettes(points, measure(points, model))
 
 
 def silhouette_of_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silhouette of the true classes of each task and of all ten, over train and test."""
     points = digit_points(spark, data_dir, labels=ALL_DIGITS)
-    return silhouette.class_silhouettes(points, {**TASKS, "ten": ALL_DIGITS})
+    return silhouette.class_silhouettes(points, ALL_TASKS)
 
 
 def silhouette_euclidean(
-    spark: SparkSession, data_dir: str, task: str = "four", tolerance: float = 0.01
+    spark: SparkSession,
+    data_dir: str,
+    task: str = "four",
+    tolerance: float = 0.01,
+    centres: str | None = None,
 ) -> DataFrame:
     """The textbook silhouette of every k, with plain distances, estimated within a tolerance."""
-    return euclidean_silhouettes(*task_inputs(spark, data_dir, task), tolerance)
+    return euclidean_silhouettes(*task_inputs(spark, data_dir, task, centres=centres), tolerance)
 
 
-def wssse_by_k(spark: SparkSession, data_dir: str, task: str = "four") -> DataFrame:
+def wssse_by_k(
+    spark: SparkSession, data_dir: str, task: str = "four", centres: str | None = None
+) -> DataFrame:
     """The elbow curve: each k's summed squared distance to the centres, and how it falls."""
-    return evaluate.elbow_curve(assign(*task_inputs(spark, data_dir, task)))
+    return evaluate.elbow_curve(assign(*task_inputs(spark, data_dir, task, centres=centres)))
 
 
-def validity_indices(spark: SparkSession, data_dir: str, task: str = "four") -> DataFrame:
+def validity_indices(
+    spark: SparkSession, data_dir: str, task: str = "four", centres: str | None = None
+) -> DataFrame:
     """The Calinski-Harabasz and Davies-Bouldin index of every k, to cross-check the silhouette."""
-    points, model = task_inputs(spark, data_dir, task)
+    points, model = task_inputs(spark, data_dir, task, centres=centres)
     return evaluate.dispersion_indices(points, measure(points, model))
 
 
-def label_agreement(spark: SparkSession, data_dir: str, task: str = "four") -> DataFrame:
+def label_agreement(
+    spark: SparkSession, data_dir: str, task: str = "four", centres: str | None = None
+) -> DataFrame:
     """How closely each k's clusters match the hidden labels: purity, ARI and NMI."""
-    assigned = assign(*task_inputs(spark, data_dir, task), distances=False)
+    assigned = assign(*task_inputs(spark, data_dir, task, centres=centres), distances=False)
     return evaluate.agreement(label_counts(assigned))
 
 
-def train_test_scores(spark: SparkSession, data_dir: str, task: str = "four") -> DataFrame:
+def train_test_scores(
+    spark: SparkSession, data_dir: str, task: str = "four", centres: str | None = None
+) -> DataFrame:
     """The same centres scored on train and on test alone, to see if both favour the same k."""
-    points = digit_points(spark, data_dir, labels=TASKS[task])
-    given = given_model(spark, data_dir, task).sets
+    points = digit_points(spark, data_dir, labels=task_labels(task))
+    given = given_model(spark, data_dir, task, centres=centres).sets
     by_split = Model.blank(points, by="split").with_sets(
         {(split, *key): centres for split in SPLITS for key, centres in given.items()}
     )

@@ -1,4 +1,4 @@
-"""Jobs that explain the clusters which supplied centres make.
+"""Jobs that explain the clusters which supplied or saved ``centres`` make.
 
 Unless a job says otherwise, it works on the valid train images of a task.
 """
@@ -13,107 +13,139 @@ from glyphmeans.operators.projection import principal_coordinates
 from glyphmeans.plans.inputs import all_task_inputs, digit_points, given_model, task_inputs
 
 
-def cluster_sizes(spark: SparkSession, data_dir: str, task: str = "four") -> DataFrame:
+def cluster_sizes(
+    spark: SparkSession, data_dir: str, task: str = "four", centres: str | None = None
+) -> DataFrame:
     """Count and share of each nonempty cluster for every k, to spot tiny or dominant ones."""
-    return interpret.sizes(assign(*task_inputs(spark, data_dir, task), distances=False))
+    points, model = task_inputs(spark, data_dir, task, centres=centres)
+    return interpret.sizes(assign(points, model, distances=False))
 
 
-def contingency(spark: SparkSession, data_dir: str, task: str = "four") -> DataFrame:
+def contingency(
+    spark: SparkSession, data_dir: str, task: str = "four", centres: str | None = None
+) -> DataFrame:
     """Cluster-by-label counts for every k: what each cluster holds, where each digit goes."""
-    assigned = assign(*task_inputs(spark, data_dir, task), distances=False)
+    assigned = assign(*task_inputs(spark, data_dir, task, centres=centres), distances=False)
     return interpret.with_label_shares(interpret.label_counts(assigned))
 
 
-def cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_purity(spark: SparkSession, data_dir: str, centres: str | None = None) -> DataFrame:
     """Each cluster's most frequent digit and that digit's share, for every task and k."""
-    points, model = all_task_inputs(spark, data_dir)
+    points, model = all_task_inputs(spark, data_dir, centres)
     counts = interpret.label_counts(assign(points, model, distances=False), model.key_columns)
     return interpret.purity(counts, model.key_columns)
 
 
-def centre_grid(spark: SparkSession, data_dir: str, task: str = "four", k: int = 4) -> DataFrame:
+def centre_grid(
+    spark: SparkSession, data_dir: str, task: str = "four", k: int = 4, centres: str | None = None
+) -> DataFrame:
     """Each centre and the average image of its members, as a table of pixels ready to draw."""
-    images = interpret.centres_and_means(*task_inputs(spark, data_dir, task, k)).drop("k")
+    images = interpret.centres_and_means(*task_inputs(spark, data_dir, task, k, centres)).drop("k")
     return interpret.pixel_grid(
         images, DIGIT_IMAGES.width, centre_value="centre", mean_value="mean"
     )
 
 
 def cluster_sketches(
-    spark: SparkSession, data_dir: str, task: str = "four", k: int = 4
+    spark: SparkSession, data_dir: str, task: str = "four", k: int = 4, centres: str | None = None
 ) -> DataFrame:
     """The average image of each nonempty cluster drawn in characters, to read in a terminal."""
-    means = interpret.centres_and_means(*task_inputs(spark, data_dir, task, k))
+    means = interpret.centres_and_means(*task_inputs(spark, data_dir, task, k, centres))
     drawn = interpret.sketches(means.select("cluster", "mean"), "mean", DIGIT_IMAGES)
     return drawn.orderBy("cluster", "grid_row")
 
 
 def cluster_exemplars(
-    spark: SparkSession, data_dir: str, task: str = "four", count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    task: str = "four",
+    count: int = 5,
+    centres: str | None = None,
 ) -> DataFrame:
     """The most and the least typical images of each cluster, for every k."""
-    assigned = assign(*task_inputs(spark, data_dir, task))
+    assigned = assign(*task_inputs(spark, data_dir, task, centres=centres))
     return interpret.exemplars(assigned, count).withColumnRenamed("id", "image_id")
 
 
 def cluster_outliers(
-    spark: SparkSession, data_dir: str, k: int = 10, min_z_score: float = 2.0
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    min_z_score: float = 2.0,
+    centres: str | None = None,
 ) -> DataFrame:
     """The train images, of any label, that lie unusually far from their all-digit centre."""
-    points, model = digit_points(spark, data_dir, "train"), given_model(spark, data_dir, "ten", k)
+    points = digit_points(spark, data_dir, "train")
+    model = given_model(spark, data_dir, "ten", k, centres)
     return interpret.outliers(points, model, min_z_score).select(
         F.col("id").alias("image_id"), "label", "cluster", "distance", "z_score"
     )
 
 
 def cluster_minority_images(
-    spark: SparkSession, data_dir: str, task: str = "four", k: int = 4
+    spark: SparkSession, data_dir: str, task: str = "four", k: int = 4, centres: str | None = None
 ) -> DataFrame:
     """The images that landed in a cluster dominated by another digit."""
-    return interpret.minority_members(*task_inputs(spark, data_dir, task, k)).select(
+    return interpret.minority_members(*task_inputs(spark, data_dir, task, k, centres)).select(
         F.col("id").alias("image_id"), "label", "cluster", "majority_label", "sq_dist"
     )
 
 
 def cluster_radius_quantiles(
-    spark: SparkSession, data_dir: str, task: str = "four", error: float = 0.002
+    spark: SparkSession,
+    data_dir: str,
+    task: str = "four",
+    error: float = 0.002,
+    centres: str | None = None,
 ) -> DataFrame:
     """How tight each cluster is: the distances that hold half, 90% and 99% of its members."""
-    assigned = assign(*task_inputs(spark, data_dir, task))
+    assigned = assign(*task_inputs(spark, data_dir, task, centres=centres))
     return interpret.radius_quantiles(assigned, (50, 90, 99), error)
 
 
-def cluster_transitions(spark: SparkSession, data_dir: str, task: str = "four") -> DataFrame:
+def cluster_transitions(
+    spark: SparkSession, data_dir: str, task: str = "four", centres: str | None = None
+) -> DataFrame:
     """Where the images of each cluster go at the next k: which clusters split, merge or stay."""
-    return interpret.transitions(*task_inputs(spark, data_dir, task))
+    return interpret.transitions(*task_inputs(spark, data_dir, task, centres=centres))
 
 
 def distinguishing_pixels(
-    spark: SparkSession, data_dir: str, task: str = "four", k: int = 4, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    task: str = "four",
+    k: int = 4,
+    count: int = 10,
+    centres: str | None = None,
 ) -> DataFrame:
     """The pixels that set each cluster apart most from all other images."""
-    return interpret.contrasts(*task_inputs(spark, data_dir, task, k), count).drop("k")
+    return interpret.contrasts(*task_inputs(spark, data_dir, task, k, centres), count).drop("k")
 
 
 def writer_cluster_mix(
-    spark: SparkSession, data_dir: str, task: str = "four", k: int = 10
+    spark: SparkSession, data_dir: str, task: str = "four", k: int = 10, centres: str | None = None
 ) -> DataFrame:
     """How each writer's images of a digit spread over the clusters: do clusters follow hands?"""
-    return interpret.cluster_mix(*task_inputs(spark, data_dir, task, k), "writer_id").select(
+    points, model = task_inputs(spark, data_dir, task, k, centres)
+    return interpret.cluster_mix(points, model, "writer_id").select(
         "writer_id", "label", "n", "n_clusters", "main_cluster", "main_share", "overall_share"
     )
 
 
-def holdout_confusion(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def holdout_confusion(
+    spark: SparkSession, data_dir: str, k: int = 10, centres: str | None = None
+) -> DataFrame:
     """The confusion matrix of reading all ten test digits through their cluster's train name."""
     points = digit_points(spark, data_dir, labels=ALL_DIGITS)
-    assigned = assign(points, given_model(spark, data_dir, "ten", k), distances=False)
+    assigned = assign(points, given_model(spark, data_dir, "ten", k, centres), distances=False)
     return interpret.confusion(assigned).drop("k")
 
 
-def cluster_map_2d(spark: SparkSession, data_dir: str, task: str = "four", k: int = 4) -> DataFrame:
+def cluster_map_2d(
+    spark: SparkSession, data_dir: str, task: str = "four", k: int = 4, centres: str | None = None
+) -> DataFrame:
     """Every image with its cluster and its place on the first two principal components."""
-    points, model = task_inputs(spark, data_dir, task, k)
+    points, model = task_inputs(spark, data_dir, task, k, centres)
     mapped = points.withColumns(
         {"place": principal_coordinates(points, DIGIT_IMAGES.dims), "clusters": memberships(model)}
     )
