@@ -10,14 +10,27 @@ from glyphmeans.layout import DEFAULT_KS, DEFAULT_SEED, FOUR_CLASSES, TASKS, TWO
 from glyphmeans.operators.assign import assign
 from glyphmeans.operators.bisecting import fit_hierarchy
 from glyphmeans.operators.evaluate import SCORE_DECIMALS, agreement
-from glyphmeans.operators.kmeans import fit_kmeans
+from glyphmeans.operators.graph_cut import cut_graph
+from glyphmeans.operators.interpret import label_counts, purity
+from glyphmeans.operators.kmeans import (
+    DEFAULT_MIN_GAIN,
+    checked_ks,
+    fit_kmeans,
+    refine,
+    starting_centres,
+)
 from glyphmeans.operators.mixture import fit_mixture
-from glyphmeans.operators.moments import Fit, measure
-from glyphmeans.operators.select import cached, features_only, filter_labels, labels_of
+from glyphmeans.operators.model import Model
+from glyphmeans.operators.moments import Fit, Moments, measure
+from glyphmeans.operators.neighbours import nearest_neighbours
+from glyphmeans.operators.seeding import summarise
+from glyphmeans.operators.select import cached, features_only, labels_of, tag_tasks
 from glyphmeans.operators.sweep import score, sweep
 from glyphmeans.plans.inputs import digit_points
 from glyphmeans.session import run_together
-from glyphmeans.sources.folders import checkpointed
+from glyphmeans.sources.folders import checkpointed, job_folder
+from glyphmeans.sources.scratch import Scratch
+from glyphmeans.sources.tables import digit_paths
 
 # Many pixels never vary within a class, so a component's deviation is at least 10 levels.
 MIN_PIXEL_VARIANCE = 100.0
@@ -52,6 +65,45 @@ def gaussian_mixture(
     return mixture.components(spark).drop("k")
 
 
+def neighbour_graph_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    labels: Sequence[int] = FOUR_CLASSES,
+    k: int = 4,
+    count: int = 10,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Link each train image to its nearest neighbours, and cut that graph into k clusters.
+
+    Chains of similar images stay together even where k-means would cut them apart. Returns every
+    image's ``neighbours`` and cluster, and saves these with the ``contingency`` and the ``purity``.
+    """
+    inputs = digit_paths(data_dir, "train")
+    settings = {"labels": labels, "k": k, "count": count, "seed": seed}
+    folder = job_folder(spark, output, "neighbour_graph_clusters", inputs, **settings)
+    if not (folder / "neighbours").exists():
+        with Scratch() as scratch:
+            points = digit_points(spark, data_dir, "train", labels).select(
+                "id", "label", "features"
+            )
+            (folder / "neighbours").write_once(
+                nearest_neighbours(points, count, scratch, seed=seed)
+            )
+    if not (folder / "members").exists():
+        with Scratch() as scratch:
+            linked = (folder / "neighbours").read()
+            links = linked.select("id", F.explode("neighbours").alias("other"))
+            clusters = cut_graph(links, k, scratch, seed=seed)
+            (folder / "members").write_once(
+                linked.join(clusters, "id", "left").fillna(0, "cluster")
+            )
+    members = (folder / "members").read()
+    (folder / "contingency").write_once(label_counts(members, []))
+    (folder / "purity").write_once(purity((folder / "contingency").read(), []))
+    return members.select(F.col("id").alias("image_id"), "label", "neighbours", "cluster")
+
+
 def spark_ml_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -77,12 +129,15 @@ def compare_algorithms(
     the labels. ``is_best`` marks the k that silhouette chooses for the algorithm, while
     ``silhouette_rank`` and ``agreement_rank`` (by adjusted Rand index) order a whole task.
     """
-    with cached(digit_points(spark, data_dir, labels=labels_of(tasks))) as points:
-        runs = [
-            partial(algorithms, task, filter_labels(points, labels), ks, seed)
-            for task, labels in tasks.items()
-            for algorithms in (_kmeans_and_mixture, _bisecting)
-        ]
+    ks = checked_ks(ks)
+    with cached(digit_points(spark, data_dir, labels=labels_of(tasks))) as images:
+        points = tag_tasks(images, tasks)
+        blank = Model.blank(points, "task")
+        # This fills the cache, and all three algorithms start from it.
+        summary = summarise(features_only(points), blank, max(ks), seed)
+        runs = [partial(_kmeans_and_mixture, points, starting_centres(summary, blank, ks, seed))]
+        for (task, _), cells in summary.items():
+            runs.append(partial(_bisecting, points, task, cells, ks, seed))
         scores = reduce(DataFrame.unionByName, run_together(spark, *runs))
 
     def rank_by(column: str) -> Column:
@@ -94,24 +149,26 @@ def compare_algorithms(
     )
 
 
-def _kmeans_and_mixture(task: str, points: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
+def _kmeans_and_mixture(points: DataFrame, start: Model) -> DataFrame:
     unlabelled = features_only(points)
-    kmeans = fit_kmeans(unlabelled, ks, seed=seed)
+    kmeans = refine(unlabelled, start, min_gain=DEFAULT_MIN_GAIN)
 
     def mixture_scores() -> DataFrame:
         mixture = fit_mixture(unlabelled, kmeans, MIN_PIXEL_VARIANCE).model
-        return _scores(task, "gaussian_mixture", points, measure(points, mixture))
+        return _scores("gaussian_mixture", points, measure(points, mixture))
 
-    kmeans_scores = partial(_scores, task, "kmeans", points, kmeans)
+    kmeans_scores = partial(_scores, "kmeans", points, kmeans)
     return DataFrame.unionByName(*run_together(points.sparkSession, kmeans_scores, mixture_scores))
 
 
-def _bisecting(task: str, points: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
-    return _scores(task, "bisecting_kmeans", points, fit_hierarchy(features_only(points), ks, seed))
+def _bisecting(points: DataFrame, task: str, cells: Moments, ks: list[int], seed: int) -> DataFrame:
+    members = points.where(F.col("task") == task)
+    fit = fit_hierarchy(features_only(members), ks, seed, cells)
+    return _scores("bisecting_kmeans", members, fit).withColumn("task", F.lit(task))
 
 
-def _scores(task: str, algorithm: str, points: DataFrame, fit: Fit) -> DataFrame:
-    swept = score(points, fit)
-    measures = swept.scores().join(F.broadcast(agreement(swept.counts).drop("n")), "k")
-    named = measures.select(F.lit(task).alias("task"), F.lit(algorithm).alias("algorithm"), "*")
-    return checkpointed(named)
+def _scores(algorithm: str, points: DataFrame, fit: Fit) -> DataFrame:
+    swept, keys, groups = score(points, fit), fit.model.key_columns, fit.model.group_columns
+    measures = swept.scores().join(F.broadcast(agreement(swept.counts, keys).drop("n")), keys)
+    name = F.lit(algorithm).alias("algorithm")
+    return checkpointed(measures.select(*groups, name, *measures.drop(*groups).columns))

@@ -3,13 +3,13 @@
 import numpy as np
 import pytest
 
-from glyphmeans.operators import bisecting
+from glyphmeans.operators import bisecting, seeding, spark_ml
 from glyphmeans.operators.kmeans import fit_kmeans
 from glyphmeans.operators.mixture import fit_mixture
 from glyphmeans.plans import alternatives
 from tests import brute_force, made_up
 from tests.brute_force import FOUR
-from tests.checking import assert_best_is_marked, assert_true_silhouettes, rows_of
+from tests.checking import assert_best_is_marked, assert_true_silhouettes, record_calls, rows_of
 
 
 def test_each_level_splits_one_cluster_of_the_level_before(spark, data_dir):
@@ -73,6 +73,10 @@ def test_a_mixture_reports_its_true_likelihood_and_has_settled(spark, data_dir):
     by_distance = np.eye(4)[brute_force.nearest(vectors, means)[0]]
     assert per_image.mean() > likelihood(by_distance) - 1 > likelihood(np.ones((len(vectors), 1)))
 
+    single = likelihood(np.ones((len(vectors), 1)))
+    best = max(brute_force.mixture_likelihood(vectors, 4, 100, seed) for seed in range(10))
+    assert per_image.mean() - single >= 0.8 * (best - single)
+
 
 def test_a_mixture_recovers_unequal_weights_and_spreads(spark):
     random = np.random.default_rng(0)
@@ -103,8 +107,22 @@ def test_spark_ml_finds_the_planted_classes(spark, planted_dir):
     assert (found.silhouette[0], found.wssse[0]) == pytest.approx(expected)
 
 
-def test_every_algorithm_finds_the_planted_classes(spark, planted_dir):
+def test_spark_ml_fits_share_one_cached_copy(spark, monkeypatch):
+    inputs, fit = [], spark_ml.KMeans.fit
+
+    def watched(estimator, vectors):
+        inputs.append((id(vectors), vectors.storageLevel.useMemory))
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(spark_ml.KMeans, "fit", watched)
+    spark_ml.fit_with_spark_ml(made_up.points(spark, [0, 1, 10, 11, 20]), [2, 3, 4])
+    assert inputs == [(inputs[0][0], True)] * 3
+
+
+def test_every_algorithm_finds_the_planted_classes(spark, planted_dir, monkeypatch):
+    summaries = record_calls(monkeypatch, seeding, "group_moments")
     found = rows_of(alternatives.compare_algorithms(spark, planted_dir, ks=(2, 4)))
+    assert len(summaries) == 1
     assert len(found) == 2 * 3 * 2
     for _, rows in found.groupby(["task", "algorithm"]):
         assert_best_is_marked(rows)

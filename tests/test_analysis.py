@@ -72,6 +72,7 @@ def test_an_analysis_is_true_and_saves_its_report(spark, data_dir, output, job,
     [
         (analysis.analyse_two_classes, "shared", 2, 0.964442),
         (analysis.analyse_four_classes, "reproducible", 4, 0.964093),
+        (analysis.analyse_four_classes, "spark_ml", 4, 0.964093),
     ],
 )
 def test_planted_classes_are_recovered(spark, planted_dir, job, method, k, silhouette):
@@ -159,6 +160,7 @@ def test_any_table_of_vectors_can_be_analysed(spark, data_dir, output):
         alternatives.gaussian_mixture,
         alternatives.compare_algorithms,
         alternatives.spark_ml_sweep,
+        alternatives.neighbour_graph_clusters,
         learning.stream_kmeans_update,
     ],
 )
@@ -166,6 +168,25 @@ def test_no_images_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("offsets", [(0, 0), (1e6, 1e6), (3e6, 3e6), (-3e6, 3e6)], ids=str)
+def test_scores_do_not_depend_on_the_origin(spark, tmp_path, offsets):
+    """Four clear blobs, of which two are moved by each offset."""
+    random, blob = np.random.default_rng(0), np.arange(600) % 4
+    vectors = random.normal(random.normal(0, 1.5, (4, 64))[blob], 0.8)
+    vectors = (vectors + np.array(offsets)[blob % 2, None]).astype(np.float32).astype(float)
+    rows = [(at, vector, brute_force.FOUR[at % 4]) for at, vector in enumerate(vectors.tolist())]
+    data_dir = made_up.write_tables(tmp_path, embeddings=rows)
+    found = rows_of(analysis.analyse_embeddings(spark, data_dir, ks=(2, 4, 8)), "k", "vec_id")
+
+    distances = brute_force.sq_distances(vectors, vectors)
+    for k, level in found.groupby("k"):
+        score = brute_force.silhouette(distances, level.cluster.to_numpy())
+        assert level.cluster.nunique() == k
+        assert level.silhouette.to_numpy() == pytest.approx(score, abs=1e-8)
+    assert brute_force.adjusted_rand_index(found[found.k == 4].cluster, blob) == 1
+    assert set(found[found.is_best].k) == {4 if offsets[0] == offsets[1] else 2}
+
+
 def test_the_command_line_runs_an_analysis(spark, small_dir, tmp_path, output):
     result = str(tmp_path / "result")
     options = ["--output", output, "--tasks", "low=0..3/oval=0,8", "--ks", "2..3", "--save", result]
