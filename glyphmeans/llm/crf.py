@@ -25,8 +25,8 @@ _LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 12, 14, 17, 20, 21, 32)
 _FEATURE_BITS = 14
 
 # Each feature is the shapes at these distances from the token.
-_TEMPLATES = ((0,), (-1, 0), (0, 1), (-2, -1), (1, 2), (-3, -2), (2, 3), (-1, 0, 1), (-4,), (4,))
-_REACH = max(abs(distance) for template in _TEMPLATES for distance in template)
+_REACH = 4
+_TEMPLATES = (*zip(range(-_REACH, _REACH + 1)), (-1, 0), (0, 1), (-1, 0, 1))
 
 _LINES_PER_UPDATE = 64
 _LEARNING_RATE = 0.5
