@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from glyphmeans.errors import FolderInUseError
 from glyphmeans.session import preferred_settings
 from glyphmeans.sources.folders import Folder, job_folder, shared_folder
+from glyphmeans.sources.scratch import Scratch, lasting
 
 
 def ids(folder: Folder) -> list[int]:
@@ -72,6 +73,17 @@ def test_a_job_without_an_output_gets_a_new_folder_in_the_shared_one(spark):
     assert first.parent == second.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_scratch_tables_go_with_their_block_even_after_an_error(spark):
+    shared = shared_folder(spark)
+    before = set(shared.names())
+    with pytest.raises(ZeroDivisionError), Scratch() as scratch:
+        result = lasting(scratch.save(spark.range(3)))
+        assert len(set(shared.names()) - before) == 2
+        raise ZeroDivisionError
+    assert len(set(shared.names()) - before) == 1
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
