@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +24,19 @@ from glyphmeans.streaming import ingest, learning, monitoring, upsert
 
 _BATCH = (analysis, report, loading, exploration, fitting, evaluation, interpretation, alternatives)
 _STREAMING = (monitoring, upsert, learning, ingest)
+_MODULES = (*_BATCH, *_STREAMING)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session first, by name."""
     return {
         name: function
-        for module in (*_BATCH, *_STREAMING)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and next(iter(inspect.signature(function).parameters)) == "spark"
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
     }
 
 
@@ -65,13 +67,13 @@ _OPTIONAL = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """A parser whose help and defaults come from the jobs' docstrings and signatures."""
     parser = argparse.ArgumentParser(
-        prog="glyphmeans", description="Cluster analysis of labelled feature vectors on Spark."
+        prog="glyphmeans", description="Run one job on Spark, and print or save what it returns."
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job).replace("``", "")
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
@@ -91,15 +93,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = _MODULES,
+) -> None:
     """Run one job, and print or save what it returns."""
-    parser = build_parser()
+    parser = build_parser(modules)
     options = vars(parser.parse_args(arguments))
     job, master, save, show = map(options.pop, ("job", "master", "save", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("glyphmeans").setLevel(logging.INFO)
     try:
-        result = jobs()[job](spark or build_session(master), **options)
+        result = jobs(modules)[job](spark or build_session(master), **options)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{job}: {error}\n")
     if save:
