@@ -80,12 +80,12 @@ def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentP
         _, source, *options = inspect.signature(job).parameters.values()
         command.add_argument(source.name, help="the folder to read")
         for option in options:
-            optional = option.default is None
+            optional, default = option.default is None, f"default: {_typed(option.default)}"
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
                 type=_OPTION_TYPES.get(option.name, str if optional else type(option.default)),
                 default=option.default,
-                help=_OPTIONAL[option.name] if optional else f"default: {_typed(option.default)}",
+                help=_OPTIONAL.get(option.name) if optional else default,
             )
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
         command.add_argument("--save", help="write the result to this new Parquet folder")
