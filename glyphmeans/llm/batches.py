@@ -5,6 +5,8 @@ Many strings or lists travel as one flat array and *offsets*: item ``i`` is
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -45,16 +47,14 @@ def map_slices(
 
 
 def slices(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Batches:
-    """Cut batches to at most ``limit`` bytes or elements of ``column``, or else to one row."""
+    """Cut batches evenly, to about ``limit`` bytes or elements of ``column`` or else to one row."""
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         offsets = offsets_of(measure(values).fill_null(0).to_numpy() + 64)
-        start = 0
-        while start < len(batch):
-            stop = max(start + 1, np.searchsorted(offsets, offsets[start] + limit, "right") - 1)
+        marks = np.linspace(0, offsets[-1], ceil(offsets[-1] / (1.1 * limit)) + 1)
+        for start, stop in pairwise(np.unique(np.searchsorted(offsets, marks)).tolist()):
             yield batch.slice(start, stop - start)
-            start = stop
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -12,23 +12,14 @@ all that training needs, and it holds the four bit predictions on the way to tha
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from glyphmeans.llm.batches import (
-    Batches,
-    as_lists,
-    flat_bytes,
-    lockstep,
-    map_partitions,
-    offsets_of,
-    owners,
-    slices,
-)
+from glyphmeans.llm.batches import Batches, as_lists, flat_bytes, lockstep, map_partitions, slices
 from glyphmeans.llm.corpus import text_or_empty
 from glyphmeans.llm.words import GOLDEN, split_words
 
@@ -71,25 +62,31 @@ def train_predictors(texts: DataFrame, cell_bits: int = 21) -> np.ndarray:
     return table
 
 
-def code_lengths(
-    table: np.ndarray, words: pa.Array, offsets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each text given as words: its bytes, with the end mark, and the bits that they cost."""
+def spelled_out(words: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """What the model reads of each text: its words, single spaces and an end mark."""
+    joined = pc.binary_join(as_lists(words.cast(pa.string()), offsets), " ")
+    return pc.binary_join_element_wise(joined, "", _END)
+
+
+def code_lengths(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each text from ``spelled_out``: its bytes, and the bits that they cost."""
     cell_bits = table.shape[1].bit_length() - 1
-    byte, history, depth, ends = _byte_stream(words, offsets)
+    byte, history, depth, ends = _byte_stream(texts)
     # The bytes of one text under one gate share weights, and learn independently of all others.
-    n_texts, gate = len(ends) - 1, _GATES[depth]
-    by_lane = np.argsort(gate, kind="stable")
-    sizes = np.bincount(gate * np.int64(n_texts) + owners(ends))
-    lanes = offsets_of(sizes)
-    lane, step, steps = lockstep(-(-sizes // _UPDATE_BYTES))
+    n_texts, gate = len(texts), _GATES[depth]
+    by_lane, lanes = np.empty(len(byte), np.int32), np.zeros(1, np.int64)
+    for value in range(_GATES.max() + 1):
+        own = np.flatnonzero(gate == value)
+        by_lane[lanes[-1] : lanes[-1] + len(own)] = own
+        lanes = np.append(lanes, lanes[-1] + np.searchsorted(own, ends[1:]))
+    lane, step, steps = lockstep(-(-np.diff(lanes) // _UPDATE_BYTES))
 
     mixer, nats = _Mixer(steps[1]), np.zeros(steps[1])
     for start, stop in pairwise(steps.tolist()):
         for first in range(0, stop - start, _LANES_AT_ONCE):
             part = slice(first, min(first + _LANES_AT_ONCE, stop - start))
             begin = lanes[lane[part]] + step[start] * _UPDATE_BYTES
-            at = by_lane.take(begin[:, None] + np.arange(_UPDATE_BYTES), mode="clip")
+            at = by_lane.take(begin[:, None] + np.arange(_UPDATE_BYTES), mode="clip").astype(int)
             looked_up = np.empty((2, len(at), PREDICTORS, _UPDATE_BYTES), np.uint32)
             contexts = _cells(byte.take(at), history.take(at), depth.take(at), cell_bits)
             for predictor, cells in enumerate(contexts):
@@ -128,14 +125,9 @@ class _Mixer:
         return np.log(one_in[0] * one_in[1])
 
 
-def _byte_stream(words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each text as its words, single spaces and an end mark.
-
-    Returns every byte, the eight before it, how many of these are in its word (at most seven),
-    and the offsets of the texts.
-    """
-    joined = pc.binary_join(as_lists(words.cast(pa.string()), offsets), " ")
-    data, ends = flat_bytes(pc.binary_join_element_wise(joined, "", _END))
+def _byte_stream(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Every byte, the eight before it, how many of these are in its word, and the offsets."""
+    data, ends = flat_bytes(texts)
     padded = np.concatenate([np.full(_HISTORY, ord(_END), np.uint8), data])
     history = np.ndarray(len(data), "<u8", padded, strides=(1,)).copy()
     for read in range(_HISTORY):
@@ -169,20 +161,20 @@ def _count_cells(cell_bits: int, batches: Batches) -> Iterator[list]:
     """A task's counts in blocks, sent on early enough for them never to overflow."""
     counts, counted = np.zeros((PREDICTORS, 1 << cell_bits), np.uint32), 0
 
-    def filled_blocks() -> list:
+    def filled_blocks() -> Iterator[list]:
         blocks = counts.reshape(-1, _SHUFFLED_CELLS)
-        filled = np.flatnonzero(blocks.any(axis=1))
-        return [filled, [blocks[block].tobytes() for block in filled]]
+        for filled in batched(np.flatnonzero(blocks.any(axis=1)).tolist(), 64):
+            yield [filled, [blocks[block].tobytes() for block in filled]]
 
     for batch in slices(batches, limit=256 << 10):
-        byte, history, depth, _ = _byte_stream(*split_words(batch["text"]))
+        byte, history, depth, _ = _byte_stream(spelled_out(*split_words(batch["text"])))
         for own, cells in zip(counts, _cells(byte, history, depth, cell_bits)):
             np.add.at(own, cells.ravel(), np.uint32(1))
         counted += len(byte)
         if counted > _COUNTED_BYTES:
-            yield filled_blocks()
+            yield from filled_blocks()
             counts[:], counted = 0, 0
-    yield filled_blocks()
+    yield from filled_blocks()
 
 
 def _predictions(batches: Batches) -> Iterator[list]:

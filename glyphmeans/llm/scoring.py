@@ -5,13 +5,14 @@ from functools import partial
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphmeans.llm.batches import Batches, as_lists, map_partitions, offsets_of, owners, slices
-from glyphmeans.llm.context_mixing import code_lengths, train_predictors
+from glyphmeans.llm.context_mixing import code_lengths, spelled_out, train_predictors
 from glyphmeans.llm.corpus import text_or_empty
 from glyphmeans.llm.words import split_words
 from glyphmeans.sources.scratch import Scratch, lasting
@@ -56,7 +57,7 @@ def score_documents(
         common = context.broadcast(counts.where(is_common).toArrow().combine_chunks())
         predictors = context.broadcast(train_predictors(training, cell_bits))
         schema = """doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, logs double,
-            n_bytes bigint, bits double, rare array<string>"""
+            rare array<string>, n_bytes bigint, bits double"""
         scored = scratch.save(
             map_partitions(texts, partial(_score, predictors, common, ends), schema).withColumn(
                 "row", F.monotonically_increasing_id()
@@ -87,7 +88,7 @@ def score_documents(
 
 
 def _count_tokens(batches: Batches) -> Iterator[list]:
-    for batch in slices(batches, limit=4 * _SLICE_BYTES):
+    for batch in slices(batches, limit=_SLICE_BYTES):
         yield pc.value_counts(split_words(batch["text"])[0]).flatten()
         yield [[_END_TOKEN], [len(batch)]]
 
@@ -95,16 +96,19 @@ def _count_tokens(batches: Batches) -> Iterator[list]:
 def _score(predictors: Broadcast, common: Broadcast, ends: int, batches: Batches) -> Iterator[list]:
     """The mixing model's bits, the baseline's terms for common words, and the other words."""
     logs = np.append(np.log10(common.value["n"].to_numpy() + 1), 0)
-    for batch in slices(batches, limit=_SLICE_BYTES):
-        words, offsets = split_words(batch["text"])
+
+    def by_words(texts: pa.Array) -> list:
+        words, offsets = split_words(texts)
         place = pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy()
         rare = offsets_of(place < 0)[offsets]
-        yield [
-            batch["doc_id"],
-            batch["held_out"],
+        return [
+            spelled_out(words, offsets),
             np.diff(offsets) + 1,
             np.diff(offsets - rare) + (ends > 0),
-            np.bincount(owners(offsets), logs[place], len(batch)) + log10(ends + 1),
-            *code_lengths(predictors.value, words, offsets),
+            np.bincount(owners(offsets), logs[place], len(texts)) + log10(ends + 1),
             as_lists(words.filter(place < 0), rare),
         ]
+
+    for batch in slices(batches, limit=_SLICE_BYTES):
+        texts, *terms = by_words(batch["text"])
+        yield [batch["doc_id"], batch["held_out"], *terms, *code_lengths(predictors.value, texts)]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glyphmeans.llm import jobs
-from glyphmeans.llm.context_mixing import code_lengths, train_predictors
+from glyphmeans.llm.context_mixing import code_lengths, spelled_out, train_predictors
 from glyphmeans.llm.scoring import score_documents
 from glyphmeans.llm.words import split_words
 from tests.llm.made_up import ODD_ROWS, frame, in_any_order, prose
@@ -60,7 +60,8 @@ def test_probabilities_add_up_to_at_most_one(spark):
     """A corpus of very short words is learned so well that they hold nearly all the probability."""
     words = ["a", "b", "aa", "ab", "ba", "bb"]
     table = train_predictors(frame(spark, list(enumerate(words * 500))), 16)
-    _, bits = code_lengths(table, *split_words(pa.array([*words, "", "c", "a a", "aaa"])))
+    texts = spelled_out(*split_words(pa.array([*words, "", "c", "a a", "aaa"])))
+    _, bits = code_lengths(table, texts)
     assert 0.95 < np.exp2(-bits).sum() <= 1
 
 
