@@ -10,7 +10,11 @@ from glyphmeans.session import preferred_settings
 from glyphmeans.sources.folders import Folder, shared_folder
 
 # Once a table is written nothing reads the shuffles behind it, so their disk space is given back.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Short Arrow batches save the memory that both the JVM and Python hold outside the heap.
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Scratch:
@@ -52,6 +56,6 @@ def lasting(frame: DataFrame) -> DataFrame:
 def _written(frame: DataFrame) -> tuple[DataFrame, Folder]:
     spark = frame.sparkSession
     folder = shared_folder(spark) / f"scratch-{uuid.uuid4().hex}"
-    with preferred_settings(spark, _RELEASE_SHUFFLES):
+    with preferred_settings(spark, _FRUGAL):
         folder.write_once(frame)
     return folder.read(frame.schema), folder
