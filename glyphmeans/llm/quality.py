@@ -92,7 +92,7 @@ def verdict(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
     if unknown := {rule.measure for rule in rules} - set(MEASURES):
         raise ValueError(f"Unknown measures {sorted(unknown)}; choose from {MEASURES}")
 
-    def judge(counts: Column) -> Column:
+    def decide(counts: Column) -> Column:
         measures = {name: counts[name] for name in _COUNTS}
         for name, (part, whole) in _RATIOS.items():
             measures[name] = counts[part] / F.greatest(counts[whole], F.lit(1))
@@ -112,7 +112,7 @@ def verdict(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
         F.struct(all_words.alias("words"), all_lines.alias("lines")),
         lambda parts: _counts(text, parts["words"], parts["lines"], stop_words),
     )
-    return evaluated_once(counted, judge)
+    return evaluated_once(counted, decide)
 
 
 def _broken(rules: Sequence[Rule], measures: dict[str, Column]) -> Column:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from glyphmeans import cli
 from glyphmeans.llm import jobs
 from glyphmeans.llm.sharding import assign_shards, write_shards
 from tests.llm.made_up import ODD_ROWS, frame, in_any_order
@@ -65,3 +66,8 @@ def test_the_job_fills_forty_shards(spark, medium_dir):
     assert {(row.shard, row.law, row.grown_shard) for row in found} == {
         (shard, "bytes", None) for shard in range(40)
     }
+
+
+def test_the_job_is_also_a_command(spark, small_dir, output):
+    cli.main(["shard_documents", small_dir, "--shards", "2", "--save", output], spark, [jobs])
+    assert {row.shard for row in spark.read.parquet(output).collect()} == {0, 1}
