@@ -19,6 +19,7 @@ from glyphmeans.llm.corpus import WHITE_SPACE, evaluated_once, keyed_rows, keyed
 from glyphmeans.sources.scratch import Scratch, lasting
 
 _PLACE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint, number: int>"
+_CHARACTER_BYTES = 4
 
 
 def dedup_lines(
@@ -161,7 +162,9 @@ def _candidates(lines: DataFrame, edits: int, bucket_lines: int, scratch: Scratc
     No bucket above ``bucket_lines`` is joined. Its lines match only if they also do without the
     shared segment, so what is left of them is cut into segments again, in a scope of its own.
     """
-    indexed = probing = lines.select("id", "sketch", "line", F.lit(0).cast("bigint").alias("scope"))
+    # With characters of one width, cutting out a substring needs no walk from the line's start.
+    wide = F.encode("line", "UTF-32").alias("line")
+    indexed = probing = lines.select("id", "sketch", wide, F.lit(0).cast("bigint").alias("scope"))
     own = [(0, number, 0) for number in range(edits + 1)]
     # A line that is `excess` longer holds the first unchanged segment at one of these shifts.
     sought = [
@@ -187,7 +190,7 @@ def _candidates(lines: DataFrame, edits: int, bucket_lines: int, scratch: Scratc
         )
         if is_last:
             return scratch.save(reduce(DataFrame.union, found).distinct())
-        rest = F.overlay("line", F.lit(""), F.col("start") + 1, F.col("size")).alias("line")
+        rest = F.overlay("line", F.lit(b""), *_byte_range()).alias("line")
         indexed, probing = (
             scratch.save(
                 side.join(crowded, "key").select("id", "sketch", rest, F.col("key").alias("scope"))
@@ -202,7 +205,7 @@ def _substrings(lines: DataFrame, choices: list[tuple[int, int, int]], edits: in
     length = F.col("length") - F.col("excess")
     begin, end = (((F.col("number") + side) * length / (edits + 1)).cast("int") for side in (0, 1))
     placed = (
-        lines.withColumn("length", F.length("line").cast("bigint"))
+        lines.withColumn("length", (F.length("line") / _CHARACTER_BYTES).cast("bigint"))
         .select("*", F.inline(options).alias("excess", "number", "shift"))
         .withColumns({"start": begin + F.col("shift"), "size": end - begin})
         .where(
@@ -211,10 +214,14 @@ def _substrings(lines: DataFrame, choices: list[tuple[int, int, int]], edits: in
             & (F.col("start") + F.col("size") <= F.col("length"))
         )
     )
-    content = F.substring("line", F.col("start") + 1, F.col("size"))
+    content = F.substring("line", *_byte_range())
     return placed.withColumn("key", F.xxhash64("scope", length, "number", content))
 
 
+def _byte_range() -> tuple[Column, Column]:
+    return F.col("start") * _CHARACTER_BYTES + 1, F.col("size") * _CHARACTER_BYTES
+
+
 def _verified(edits: int, batch: pa.RecordBatch) -> list:
     pairs = zip(batch["line"].to_pylist(), batch["other_line"].to_pylist())
     return [batch["place"].filter([edit_distance_within(*pair, edits) for pair in pairs])]
