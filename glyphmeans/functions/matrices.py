@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 # Few enough rows to stay in the processor's cache between the steps of a calculation.
 BLOCK_ROWS = 512
@@ -27,13 +26,15 @@ def unpack(vector: Column | str) -> Column:
     return map_vectors(vector, lambda block: block)
 
 
-def map_vectors(vector: Column | str, function: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """An ``array<double>`` for each non-null vector, computed by ``function`` block by block."""
+def map_vectors(
+    vector: Column | str, function: Callable[[np.ndarray], np.ndarray], element: str = "double"
+) -> Column:
+    """An array for each non-null vector, computed by ``function`` block by block."""
 
     def mapped(vectors: pa.Array) -> pa.Array:
         return to_lists(np.vstack([function(block) for _, _, block in blocks(vectors)]))
 
-    return F.arrow_udf(mapped, ArrayType(DoubleType()))(vector)
+    return F.arrow_udf(mapped, f"array<{element}>")(vector)
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:

@@ -39,10 +39,8 @@ def cut_graph(links: DataFrame, k: int, scratch: Scratch, seed: int = DEFAULT_SE
     levels = []
     for level in count():
         levels.append(scratch.save(_heads(graph, seed + level)))
-        graph = scratch.save(_merged(graph, levels[-1], "head"))
-        if graph.where(
-            F.col("id") != F.col("other")
-        ).select("id").distinct().count() <= SMALL_GRAPH_NODES:
+        graph = scratch.save(_merged(graph, levels[-1]))
+        if _linked_nodes(graph).count() <= SMALL_GRAPH_NODES:
             break
 
     clusters = _cut_small_graph(graph, k, seed)
@@ -61,6 +59,7 @@ def _heads(graph: DataFrame, seed: int) -> DataFrame:
     """A hash makes some nodes heads. Any other joins the head it is most strongly linked with.
 
     A node whose best link to a head is much weaker than its strongest link waits for a later pass.
+    So do the few with the lowest share of outside links, which may be clusters of their own.
     """
 
     def is_head(node: str) -> Column:
@@ -71,27 +70,31 @@ def _heads(graph: DataFrame, seed: int) -> DataFrame:
     best = graph.groupBy("id").agg(
         F.max(F.when(is_head("other") & ~is_head("id"), offer)).alias("offer"),
         F.max(F.when(outward, F.col("weight"))).alias("strongest"),
+        (F.sum(F.when(outward, F.col("weight"))) / F.sum("weight")).alias("leaving"),
     )
-    joins = 2 * F.col("offer.weight") > F.col("strongest")
-    return best.select(
-        "id", F.when(joins, F.col("offer.other")).otherwise(F.col("id")).alias("head")
-    )
+    loosest = best.orderBy(F.asc_nulls_last("leaving"), "id").limit(SMALL_GRAPH_NODES // 20)
+    marked = best.join(F.broadcast(loosest.select("id", F.lit(True).alias("loose"))), "id", "left")
+    joins = F.isnull("loose") & (2 * F.col("offer.weight") > F.col("strongest"))
+    return marked.select("id", F.coalesce(F.when(joins, F.col("offer.other")), "id").alias("head"))
 
 
-def _merged(graph: DataFrame, names: DataFrame, name: str) -> DataFrame:
-    """The graph with every node replaced by its ``name``; inner links become loops."""
-    theirs = names.select(F.col("id").alias("other"), F.col(name).alias("theirs"))
+def _merged(graph: DataFrame, heads: DataFrame) -> DataFrame:
+    """The graph with every node replaced by its head; inner links become loops."""
     return (
-        graph.join(names, "id")
-        .join(theirs, "other")
-        .groupBy(F.col(name).alias("id"), F.col("theirs").alias("other"))
+        graph.join(heads, "id")
+        .join(heads.toDF("other", "theirs"), "other")
+        .groupBy(F.col("head").alias("id"), F.col("theirs").alias("other"))
         .agg(F.sum("weight").alias("weight"))
     )
 
 
+def _linked_nodes(graph: DataFrame) -> DataFrame:
+    return graph.where(F.col("id") != F.col("other")).select("id").distinct()
+
+
 def _cut_small_graph(graph: DataFrame, k: int, seed: int) -> DataFrame:
     """Nodes without outside links cost nothing in any cluster, so only the k heaviest take part."""
-    linked = graph.where(F.col("id") != F.col("other")).select("id")
+    linked = _linked_nodes(graph)
     apart = graph.join(linked, "id", "left_anti").orderBy(F.desc("weight"), "id").limit(k)
     table = graph.join(linked, "id", "left_semi").union(apart).toArrow()
     ids, weights = _as_matrix(*(table[name].to_numpy() for name in ("id", "other", "weight")))
@@ -163,23 +166,18 @@ def _refined(
         if min(gain, cut) <= MIN_CUT_GAIN or not volume.any():
             return best
 
-        # To first order, what a node adds to the share of links that a cluster keeps inside.
-        degree = sum(F.col("towards")[cluster] for cluster in range(k))
-        offers = [
-            F.struct(
-                (
-                    (
-                        2 * F.col("towards")[cluster] - degree * (
-                            between[cluster, cluster] / volume[cluster]
-                        )
-                    )
-                    / volume[cluster]
-                ).alias("gain"),
-                F.lit(cluster).alias("cluster"),
-            )
-            for cluster in np.flatnonzero(volume).tolist()
-        ]
         # Some stay put in each pass, so that two neighbours cannot swap sides for ever.
         waits = F.pmod(F.xxhash64("id", F.lit(seed), F.lit(turn)), F.lit(5)) == 0
-        chosen = F.when(waits, F.col("cluster")).otherwise(F.array_max(F.array(*offers))["cluster"])
-        clusters, filled = nodes.select("id", chosen.alias("cluster")), len(offers)
+        chosen = F.when(waits, F.col("cluster")).otherwise(_best_side(between))
+        clusters, filled = nodes.select("id", chosen.alias("cluster")), np.count_nonzero(volume)
+
+
+def _best_side(between: np.ndarray) -> Column:
+    """The cluster whose share of inner links a node raises most, to first order."""
+    towards, volume = F.col("towards"), between.sum(axis=1)
+    degree, offers = sum(towards[cluster] for cluster in range(len(between))), []
+    for cluster in np.flatnonzero(volume).tolist():
+        inner_share = between[cluster, cluster] / volume[cluster]
+        gain = (2 * towards[cluster] - degree * inner_share) / volume[cluster]
+        offers.append(F.struct(gain.alias("gain"), F.lit(cluster).alias("cluster")))
+    return F.array_max(F.array(*offers))["cluster"]

@@ -42,18 +42,16 @@ def nearest_neighbours(
     named = scratch.save(packed(points).withColumn("vector", F.unhex(F.sha2("features", 256))))
     # Nobody needs more copies of a vector than this, and each task drops the rest before shuffling.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    vectors = scratch.save(
-        named.select("vector", "id", "features", copy.alias("copy"))
-        .where(F.col("copy") <= count + 1)
-    )
+    numbered = named.select("vector", "id", "features", copy.alias("copy"))
+    vectors = scratch.save(numbered.where(F.col("copy") <= count + 1))
     members, total = named.drop("features"), vectors.count()
     if not total:
         return members.drop("vector").withColumn("neighbours", F.array().cast("array<bigint>"))
     centres, probes = _index(vectors, total, count + 1, recall, seed)
     ranking = map_vectors(
-        "features", lambda block: _nearest_cells(block, centres)[:, :probes] * 1.0
+        "features", lambda block: _nearest_cells(block, centres)[:, :probes], "bigint"
     )
-    placed = scratch.save(vectors.withColumn("cells", ranking.cast("array<int>")))
+    placed = scratch.save(vectors.withColumn("cells", ranking))
 
     nearest_first = Window.partitionBy("vector").orderBy("sq_dist", "id")
     found = scratch.save(
@@ -157,11 +155,10 @@ def _search(placed: DataFrame, wanted: int, block_rows: int) -> DataFrame:
             lists = map(to_lists, _lowest(sq_distances(*both), members["id"].to_numpy(), wanted))
         return pa.table([asking["vector"], *lists], ["vector", "sq_dist", "id"])
 
-    meeting = side("member", "asking").where(is_member).unionByName(
-        side("asking", "member").where(asks)
-    )
+    filed = side("member", "asking").where(is_member)
     return (
-        meeting.groupBy("cell", "member_part", "asking_part")
+        filed.unionByName(side("asking", "member").where(asks))
+        .groupBy("cell", "member_part", "asking_part")
         .applyInArrow(compare, "vector binary, sq_dist array<double>, id array<bigint>")
         .select("vector", F.inline(F.arrays_zip("sq_dist", "id")))
     )

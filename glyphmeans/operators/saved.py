@@ -30,9 +30,8 @@ def saved_models(table: Folder, spec: VectorSpec) -> dict[str | None, Model]:
     centres = table.read()
     if not {"k", "cluster", "centre"} <= set(centres.columns):
         raise ValueError(f"{table.path} is not a table of k, cluster and centre")
-    whole = Model.from_frame(
-        centres, VectorSpec(spec.dims), "task" if "task" in centres.columns else None
-    )
+    by = "task" if "task" in centres.columns else None
+    whole = Model.from_frame(centres, VectorSpec(spec.dims), by)
     if not whole.sets:
         raise ValueError(f"The model at {table.path} has no centres of length {spec.dims}")
     if not whole.by:

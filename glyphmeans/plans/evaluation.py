@@ -26,9 +26,8 @@ def assign_nearest_centre(
     spark: SparkSession, data_dir: str, task: str = "ten", centres: str | None = None
 ) -> DataFrame:
     """Every valid train and test image with its nearest centre in each supplied set."""
-    assigned = assign(
-        digit_points(spark, data_dir), given_model(spark, data_dir, task, centres=centres)
-    )
+    model = given_model(spark, data_dir, task, centres=centres)
+    assigned = assign(digit_points(spark, data_dir), model)
     return assigned.select(
         "k", "split", F.col("id").alias("image_id"), "label", "cluster", "sq_dist"
     )

@@ -1,5 +1,7 @@
 """Neighbours against all distances, and the cut against the eigenvectors of the whole graph."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -61,10 +63,11 @@ def test_small_blocks_and_many_copies_lose_no_neighbours(spark, size):
 
 
 def test_several_levels_of_merging_keep_loose_parts_whole(spark, monkeypatch):
-    """Two rings joined by one link, and a third on its own."""
+    """Two rings joined by one link, a third on its own, and a small clique that hangs on it."""
     monkeypatch.setattr(graph_cut, "SMALL_GRAPH_NODES", 40)
     links = [(at, at // 100 * 100 + (at + step) % 100) for at in range(300) for step in range(1, 6)]
-    frame = spark.createDataFrame([*links, (0, 100)], "id bigint, other bigint")
+    links += [(0, 100), (200, 300), *combinations(range(300, 312), 2)]
+    frame = spark.createDataFrame(links, "id bigint, other bigint")
     with Scratch() as scratch:
-        found = rows_of(graph_cut.cut_graph(frame, 3, scratch), "id")
-    assert brute_force.adjusted_rand_index(found.cluster, np.arange(300) // 100) == 1
+        found = rows_of(graph_cut.cut_graph(frame, 4, scratch), "id")
+    assert brute_force.adjusted_rand_index(found.cluster, np.arange(312) // 100) == 1
