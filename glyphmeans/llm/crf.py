@@ -24,9 +24,10 @@ _LOWER, _UPPER, _DIGIT, _MARK, _SPACE = 1, 2, 4, 8, 16
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 12, 14, 17, 20, 21, 32)
 _FEATURE_BITS = 14
 
-# Each feature is the shapes at these distances from the token.
+# Each feature is the shapes at these distances from the token. The empty one holds everywhere, so
+# that shapes which training never met lean towards the commonest tag.
 _REACH = 4
-_TEMPLATES = (*zip(range(-_REACH, _REACH + 1)), (-1, 0), (0, 1), (-1, 0, 1))
+_TEMPLATES = ((), *zip(range(-_REACH, _REACH + 1)), (-1, 0), (0, 1), (-1, 0, 1))
 
 _LINES_PER_UPDATE = 64
 _LEARNING_RATE = 0.5

@@ -123,6 +123,8 @@ def _additions(text: str, known: list[tuple], tagged: Iterator[Span]) -> Iterato
 
 
 def _can_be_real(kind: str, value: str) -> bool:
+    if kind == "email":
+        return bool(regex.search(r"(?i)@|\bat\b", value))
     if kind == "ip":
         try:
             return bool(ipaddress.ip_address(regex.sub(r"\b0+(?=[0-9])", "", value)).version)

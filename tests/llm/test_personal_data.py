@@ -112,6 +112,11 @@ def test_the_tagger_finds_held_out_spans_and_nothing_else(spark, tagger):
     assert np.mean(right) >= 0.99
 
 
+def test_runs_of_unseen_shapes_are_left_alone(tagger):
+    junk = [f"{word} " * 40 for word in ("unheardofwordshape", "Mixed.lek", "WORD!!", "文字", "|")]
+    assert list(tagger.spans(pa.array(junk))) == []
+
+
 def test_viterbi_and_the_gradient_agree_with_a_sum_over_all_taggings():
     lines = ["a 1 B .", "", "x", "7 - 7\nb c"]
     tagger = crf.fit_tagger(["a b"], [[("p", 0, 1), ("q", 2, 3)]], epochs=0)
