@@ -24,13 +24,13 @@ _LOWER, _UPPER, _DIGIT, _MARK, _SPACE = 1, 2, 4, 8, 16
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 12, 14, 17, 20, 21, 32)
 _FEATURE_BITS = 14
 
-# Each feature is the shapes at these distances from the token. The empty one holds everywhere, so
-# that shapes which training never met lean towards the commonest tag.
+# Each feature is the shapes at these distances from the token.
 _REACH = 4
-_TEMPLATES = ((), *zip(range(-_REACH, _REACH + 1)), (-1, 0), (0, 1), (-1, 0, 1))
+_TEMPLATES = (*zip(range(-_REACH, _REACH + 1)), (-1, 0), (0, 1), (-1, 0, 1))
 
 _LINES_PER_UPDATE = 64
 _LEARNING_RATE = 0.5
+_PRIOR = 8.0
 _FORBIDDEN = -1e4
 _DECODED_TOKENS = 4096
 
@@ -94,6 +94,8 @@ def fit_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]], epochs: in
         np.zeros((len(_TEMPLATES) << _FEATURE_BITS, len(tag)), np.float32),
         np.where((tag > 0) & (tag % 2 == 0) & ~continues, _FORBIDDEN, 0).astype(np.float32),
     )
+    # A shape counts as outside until the examples show otherwise, so unknown text is left alone.
+    tagger.emission.reshape(len(_TEMPLATES), -1, len(tag))[_TEMPLATES.index((0,)), :, 0] = _PRIOR
     lessons = []
     for at in range(0, len(texts), _LINES_PER_UPDATE):
         tokens = _Tokens(pa.array(texts[at : at + _LINES_PER_UPDATE], pa.string()))
