@@ -63,6 +63,14 @@ class _Group(NamedTuple):
         """A row for each of these positions in the union, with a 0 or 1 for each member."""
         return np.unpackbits(self.bitmap[tokens], axis=1, count=len(self.set_ids))
 
+    def only(self, members: np.ndarray, tokens: np.ndarray) -> "_Group":
+        """Some members, with those of the tokens at these positions that any of them holds."""
+        rows = [np.packbits(self.holds(block)[:, members], axis=1) for block in _blocks(tokens)]
+        bitmap = np.concatenate(rows)
+        held = bitmap.any(axis=1)
+        of_members = (values[members] for values in (self.set_ids, self.sizes, self.copies))
+        return _Group(*of_members, self.union[tokens[held]], bitmap[held])
+
 
 def _unpacked(value: pa.BinaryScalar) -> _Group:
     content = value.as_py()
@@ -137,11 +145,13 @@ def _classes(
         placed = _partition(profiles, sets, share, group_size, scratch)
         scratch.drop(profiles)
         groups = _build_groups(texts, placed, width, scratch)
-        opened, roots = _connect(groups, placed, share, count_links, scratch)
+        opened, roots = _connect(groups, share, count_links, scratch)
 
+        counted = opened if count_links else opened.limit(0)
+        links = counted.groupBy("set_id").agg(F.sum("links").alias("links"))
         linked = scratch.save(
             sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-            .join(opened.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+            .join(links, "set_id", "left")
             .select(
                 "high",
                 "low",
@@ -257,36 +267,38 @@ def _build_groups(texts: DataFrame, placed: DataFrame, width: int, scratch: Scra
 
 
 def _connect(
-    groups: DataFrame, placed: DataFrame, share: Fraction, count_links: bool, scratch: Scratch
+    groups: DataFrame, share: Fraction, count_links: bool, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
     """What the opened groups gave, and the roots of the sets' components."""
-    prefixes = _prefix_cells(groups, share, scratch)
+    outward = _outward_parts(groups, share, scratch)
+    prefixes = outward.select("group", F.explode("prefix").alias("token"))
     holders = prefixes.groupBy("token").agg(F.min("group").alias("group"), F.count("*").alias("n"))
     hubs = scratch.save(holders.where((F.col("n") > _CROWDED_GROUPS) & F.lit(not count_links)))
     targets, any_crowded = prefixes, bool(hubs.count())
     if any_crowded:
         targets = prefixes.join(hubs, "token", "left_anti").unionByName(hubs.drop("n"))
     reached = prefixes.join(targets.withColumnRenamed("group", "target"), "token")
-    pairs = _paired(groups, reached.where(F.col("group") > F.col("target")), scratch)
+    pairs = _paired(outward, reached.where(F.col("group") > F.col("target")), scratch)
     alone = groups.select("content", F.lit(None).cast("binary"))
     opened = scratch.save(_opened(pairs.union(alone), share))
     roots = component_roots(opened.select(F.col("set_id").alias("node"), "other"), scratch)
     if any_crowded:
-        apart = _still_apart(prefixes.join(hubs.select("token"), "token"), placed, roots, scratch)
-        more = scratch.save(_opened(_paired(groups, apart, scratch), share))
+        apart = _still_apart(prefixes.join(hubs.select("token"), "token"), outward, roots, scratch)
+        more = scratch.save(_opened(_paired(outward, apart, scratch), share))
         roots = component_roots(roots.union(more.drop("links")).toDF("node", "other"), scratch)
     return opened, roots
 
 
 def _still_apart(
-    cells: DataFrame, placed: DataFrame, roots: DataFrame, scratch: Scratch
+    cells: DataFrame, outward: DataFrame, roots: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """The pairs of groups with a token in common, but for those wholly in one component."""
-    root = F.coalesce("root", "set_id")
+    root = F.coalesce("root", "node")
     # A group that lies in several components gets a negative label of its own.
-    label = F.when(F.min(root) == F.max(root), F.min(root)).otherwise(-1 - F.min("set_id"))
-    members = placed.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    cells = scratch.save(cells.join(members.groupBy("group").agg(label.alias("label")), "group"))
+    label = F.when(F.min(root) == F.max(root), F.min(root)).otherwise(-1 - F.min("node"))
+    members = outward.select("group", F.explode("members").alias("node"))
+    labels = members.join(roots, "node", "left").groupBy("group").agg(label.alias("label"))
+    cells = scratch.save(cells.join(labels, "group"))
     rivals = cells.select("token", F.col("label").alias("rival"), F.col("group").alias("target"))
     return (
         cells.join(scratch.save(rivals.select("token", "rival").distinct()), "token")
@@ -295,15 +307,15 @@ def _still_apart(
     )
 
 
-def _prefix_cells(groups: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
-    cell = "group bigint, token bigint"
-    matrix = map_slices(groups, _unions, cell, "content")
+def _outward_parts(groups: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
+    """Each group cut down to the members and tokens that can reach another group."""
+    matrix = map_slices(groups, _unions, "group bigint, token bigint", "content")
     spread = scratch.save(matrix.groupBy("token").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     shared = matrix.join(spread, "token").groupBy("group").agg(rarest_first.alias("shared"))
-    return scratch.save(
-        map_slices(groups.join(shared, "group"), partial(_prefixes, share), cell, "content")
-    )
+    schema = "group bigint, content binary, members array<bigint>, prefix array<bigint>"
+    parts = map_slices(groups.join(shared, "group"), partial(_cut_down, share), schema, "content")
+    return scratch.save(parts)
 
 
 def _paired(groups: DataFrame, reached: DataFrame, scratch: Scratch) -> DataFrame:
@@ -320,35 +332,32 @@ def _opened(pairs: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _unions(batch: pa.RecordBatch) -> list:
-    return _cells(batch, [_unpacked(content).union for content in batch["content"]])
+    unions = [_unpacked(content).union for content in batch["content"]]
+    return [np.repeat(batch["group"].to_numpy(), list(map(len, unions))), np.concatenate(unions)]
 
 
-def _prefixes(share: Fraction, batch: pa.RecordBatch) -> list:
-    """The cells of the matrix through which each group's members can reach another group.
+def _cut_down(share: Fraction, batch: pa.RecordBatch) -> list:
+    """Keep the members with enough tokens that other groups hold too, and find their prefixes.
 
     With all tokens ordered by how many groups hold them, two linked sets share a token among the
     first few of each: one more than a partner may lack. Tokens of no other group come first.
     """
-    found = []
-    for content, shared in zip(batch["content"], batch["shared"]):
-        group, tokens = _unpacked(content), shared.values.to_numpy()
+    rows = []
+    for name, content, shared in zip(batch["group"].to_pylist(), batch["content"], batch["shared"]):
+        group = _unpacked(content)
+        commonest_first = np.searchsorted(group.union, shared.values.to_numpy()[::-1])
         needed = -(-group.sizes * share.numerator // share.denominator)
         # Walking from the commonest token, a member's prefix starts at its last needed one.
         seen, in_prefix = 0, []
-        for columns in _blocks(np.searchsorted(group.union, tokens[::-1])):
-            holds = group.holds(columns)
+        for tokens in _blocks(commonest_first):
+            holds = group.holds(tokens)
             counts = seen + np.cumsum(holds, axis=0, dtype=np.int32)
-            in_prefix.append((holds & (counts >= needed)).any(axis=1))
+            in_prefix.append(tokens[(holds & (counts >= needed)).any(axis=1)])
             seen = counts[-1]
-        found.append(tokens[::-1][np.concatenate(in_prefix)])
-    return _cells(batch, found)
-
-
-def _cells(batch: pa.RecordBatch, tokens: list[np.ndarray]) -> list:
-    return [
-        np.repeat(batch["group"].to_numpy(), [len(own) for own in tokens]),
-        np.concatenate(tokens),
-    ]
+        if (seen >= needed).any():
+            part = group.only(seen >= needed, np.sort(commonest_first))
+            rows.append((name, part.packed(), part.set_ids, group.union[np.concatenate(in_prefix)]))
+    return list(zip(*rows))
 
 
 def _open(share: Fraction, batch: pa.RecordBatch) -> list:
