@@ -4,6 +4,7 @@ Many strings or lists travel as one flat array and *offsets*: item ``i`` is
 ``flat[offsets[i]:offsets[i + 1]]``.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from math import ceil
@@ -11,7 +12,8 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +48,16 @@ def map_slices(
     return map_partitions(frame, lambda found: map(kernel, slices(found, column, limit)), schema)
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object together with its class, since executors may lack this package."""
+
+    class ByValue:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def slices(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Batches:
     """Cut batches evenly, to about ``limit`` bytes or elements of ``column`` or else to one row."""
     for batch in batches:

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyphmeans.llm.batches import map_slices
+from glyphmeans.llm.batches import broadcast_model, map_slices
 from glyphmeans.llm.corpus import text_or_empty
 from glyphmeans.llm.crf import Span, Tagger, fit_tagger
 
@@ -71,13 +71,13 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     tagger's spans are added if they pass the same checks and touch none of these. A null text has
     no spans. Each row is searched alone, whatever its id; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = broadcast_model(docs.sparkSession, tagger)
     return map_slices(_texts(docs), partial(_find, shared), f"doc_id bigint, spans {_SPANS}")
 
 
 def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """For each row: ``doc_id`` and the ``text`` with a mark such as ``<EMAIL>`` for each span."""
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = broadcast_model(docs.sparkSession, tagger)
 
     def masked(batch: pa.RecordBatch) -> list:
         ids, found = _find(shared, batch)

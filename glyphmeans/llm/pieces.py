@@ -22,6 +22,7 @@ from glyphmeans.llm.batches import (
     Batches,
     as_binary,
     as_lists,
+    broadcast_model,
     flat_bytes,
     flat_code_points,
     flat_lists,
@@ -47,7 +48,7 @@ class PieceCodec:
 
     def __init__(self, spark: SparkSession, model_path: str):
         content = Folder(spark, model_path).read_file(MAX_MODEL_BYTES)
-        self._model = spark.sparkContext.broadcast(parse_model(content))
+        self._model = broadcast_model(spark, parse_model(content))
 
     def encode(self, text: Column | str) -> Column:
         """The piece ids of a text, as SentencePiece gives them. Null and empty texts have none."""

@@ -2,6 +2,8 @@
 
 import random
 import re
+import subprocess
+import sys
 from itertools import product
 
 import numpy as np
@@ -9,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from glyphmeans.llm import crf, jobs
+from glyphmeans.llm.batches import broadcast_model
 from glyphmeans.llm.personal_data import find_personal_data, redact, train_tagger
 from tests.llm.made_up import ODD_ROWS, frame, in_any_order, prose
 
@@ -162,3 +165,11 @@ def test_empty_tables_and_endless_runs(spark):
         spark, [(1, "a" * 500_000 + "@"), (2, "1" * 500_000 + ".1.1"), (3, "9" * 5000 + ".1.1.1")]
     )
     assert [row.spans for row in find_personal_data(runs, blank).collect()] == [[], [], []]
+
+
+def test_a_broadcast_tagger_loads_where_the_package_is_not_installed(spark, tagger):
+    script = "import pickle, sys; sys.modules['glyphmeans'] = None; "
+    script += "print(*pickle.load(open(sys.argv[1], 'rb')).kinds)"
+    shared = broadcast_model(spark, tagger)
+    done = subprocess.run([sys.executable, "-c", script, shared._path], capture_output=True)
+    assert done.stdout.split() == [b"email", b"name", b"phone"], done.stderr
