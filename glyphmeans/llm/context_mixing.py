@@ -40,7 +40,9 @@ _GATES = np.array([0, 1, 1, 2, 2, 2, 3, 3], np.uint8)
 _FIRST_WEIGHTS = (0.2, 0.45, 0.4)
 _UPDATE_BYTES = 64
 _MIXER_RATE = 0.002
-_MAP_RATE = 0.004
+_MAP_RATE = 0.001
+# The log-odds at which the refining map may bend.
+_MAP_KNOTS = (1, 3)
 _MAX_LOG_ODDS = 15
 _LANES_AT_ONCE = 256
 
@@ -82,6 +84,7 @@ def code_lengths(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.nda
     lane, step, steps = lockstep(-(-np.diff(lanes) // _UPDATE_BYTES))
 
     mixer, nats = _Mixer(steps[1]), np.zeros(steps[1])
+    counted = np.tri(_UPDATE_BYTES + 1, _UPDATE_BYTES, -1, np.float32).repeat(4, axis=1)
     for start, stop in pairwise(steps.tolist()):
         for first in range(0, stop - start, _LANES_AT_ONCE):
             part = slice(first, min(first + _LANES_AT_ONCE, stop - start))
@@ -90,11 +93,11 @@ def code_lengths(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.nda
             looked_up = np.empty((2, len(at), PREDICTORS, _UPDATE_BYTES), np.uint32)
             contexts = _cells(byte.take(at), history.take(at), depth.take(at), cell_bits)
             for predictor, cells in enumerate(contexts):
-                looked_up[:, :, predictor] = table[predictor].take(cells)
+                looked_up[:, :, predictor] = table[predictor].take(cells, mode="wrap")
             costs = mixer.code(part, looked_up.view(np.int8).astype(np.float32))
             # A lane's last block is filled up with other bytes, which cost it nothing.
-            real = np.arange(4 * _UPDATE_BYTES) < 4 * (lanes[lane[part] + 1] - begin)[:, None]
-            nats[part] += (costs * real).sum(axis=1)
+            real = counted.take(lanes[lane[part] + 1] - begin, axis=0, mode="clip")
+            nats[part] += np.einsum("lb,lb->l", costs, real)
     return np.diff(ends), np.bincount(lane[: steps[1]] % n_texts, nats, n_texts) / np.log(2)
 
 
@@ -104,24 +107,24 @@ class _Mixer:
     def __init__(self, lanes: int):
         self.weights = np.empty((2, lanes, 1, PREDICTORS), np.float32)
         self.weights[:] = np.array(_FIRST_WEIGHTS) * _LOG_ODDS_UNIT
-        self.maps = np.zeros((lanes, 2 * _MAX_LOG_ODDS + 1), np.float32)
+        self.maps = np.zeros((len(_MAP_KNOTS), lanes, 1), np.float32)
 
     def code(self, lanes: slice, inputs: np.ndarray) -> np.ndarray:
         """The cost in nats of one block of each lane, from which it then learns.
 
         ``inputs`` has, by nibble, lane, predictor and bit, the log-odds of the bit that comes.
         """
-        weights, maps = self.weights[:, lanes], self.maps[lanes]
-        mixed = (weights @ inputs)[:, :, 0].clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-        bucket = mixed.astype(np.int64)
-        bucket += np.arange(_MAX_LOG_ODDS, maps.size, maps.shape[1])[:, None]
-        mixed += maps.take(bucket)
-        one_in = 1 + np.exp(-mixed)
+        weights, maps = self.weights[:, lanes], self.maps[:, lanes]
+        mixed = (weights @ inputs)[:, :, 0]
+        # The map is odd, so the probabilities of a 0 and a 1 still add up to one.
+        ramps = [mixed.clip(-knot, knot) for knot in _MAP_KNOTS]
+        for ramp, slope in zip(ramps, maps):
+            mixed += ramp * slope
+        one_in = 1 + np.exp(-mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
         miss = 1 - 1 / one_in
         weights[:, :, 0] += (inputs @ miss[..., None])[..., 0] * (_MIXER_RATE * _LOG_ODDS_UNIT**2)
-        pull = np.bincount(bucket.ravel(), miss.ravel(), maps.size).reshape(maps.shape)
-        # The map stays odd, so that the probabilities of a 0 and a 1 always add up to one.
-        maps += _MAP_RATE * (pull - pull[:, ::-1])
+        for ramp, slope in zip(ramps, maps):
+            slope[:, 0] += _MAP_RATE * np.einsum("nlb,nlb->l", ramp, miss)
         return np.log(one_in[0] * one_in[1])
 
 
