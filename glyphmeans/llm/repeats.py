@@ -45,6 +45,7 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 # Hashing and sorting are fastest on about as much text as stays in the processor's cache.
 _CACHED_BYTES = 96 << 10
 _COMPARED_BYTES = 512 << 10
+_PIECE_BYTES = 128 << 10
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, bucket_fragments: int = 1024) -> DataFrame:
@@ -60,7 +61,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_fragments: int = 1
     if length < 1 or bucket_fragments < 4:
         raise ValueError("length must be at least 1, and bucket_fragments at least 4")
     texts = keyed_texts(docs).select("doc", F.col("text").cast("binary").alias("data"))
-    pieces, findings = texts.withColumn("start", F.lit(0).cast("bigint")), []
+    # Long texts are searched in overlapping pieces, of which exactly one holds each window.
+    start = F.explode(F.sequence(F.lit(0), F.octet_length("data"), F.lit(_PIECE_BYTES)))
+    piece = F.substring("data", F.col("start") + 1, _PIECE_BYTES + length - 1).alias("data")
+    pieces = texts.withColumn("start", start).select("doc", F.col("start").cast("bigint"), piece)
+    findings = []
     with Scratch() as scratch:
         for anchor in chain([(length + 3) // 4, length - length // 12], repeat(length)):
             findings.append(_sort_buckets(pieces, length, anchor, bucket_fragments, scratch))

@@ -60,7 +60,7 @@ def test_passages_go_from_exactly_the_length_on(spark):
     texts = [f"{mark}{passage}{mark}" for passage in (short, exact) for mark in "12"]
     texts += [long, reworded(chance, long, 2), "a" * 400, "b" * 401, "né " * 2000]
     halves = prose(chance, 100)[:500]
-    texts += [halves, halves[:250], halves[250:], f"{prose(chance, 40_000)}{long[:700]}"]
+    texts += [halves, halves[:250], halves[250:], f"{prose(chance, 40_000)[:131_000]}{long[:700]}"]
     twice = prose(chance, 90)
     rows = [
         *enumerate(texts),
