@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Every stage takes a session, the documents that the stage before it kept and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, extra ones included, and an empty table
+passes through as one. Null and empty texts go at the first stage; a later stage that is called on
+its own keeps them. A null id counts as the highest. Rows that agree in id and text are treated
+alike until near copies are removed, where one of them stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
