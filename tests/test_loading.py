@@ -116,9 +116,8 @@ def test_two_files_of_short_signed_vectors_are_analysed(spark, tmp_path):
 def parsed_by_hand(line: str) -> tuple[int, dict[int, float]] | None:
     number = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
     label, *items = re.split(" +", line)
-    if not re.fullmatch(number, label) or not all(
-        re.fullmatch(f"[0-9]+:{number}", at) for at in items
-    ):
+    sound_items = all(re.fullmatch(f"[0-9]+:{number}", item) for item in items)
+    if not (sound_items and re.fullmatch(number, label)):
         return None
     indices = [int(item.split(":")[0]) for item in items]
     values = [float(item.split(":")[1]) for item in items]
