@@ -6,32 +6,45 @@ that gradient descent keeps adjusting, and an adaptive map refines the sum. Ever
 the same state, so its score does not depend on its neighbours. After Mahoney, "Adaptive weighing
 of context models for lossless data compression", 2005.
 
-A byte is coded as two nibbles. A *cell* is a hashed context together with a nibble: its count is
-all that training needs, and it holds the four bit predictions on the way to that nibble.
+A *cell* is a predictor's context together with the byte that follows: its count is all that
+training needs, and it holds the eight bit predictions on the way to that byte. Its key is a 54-bit
+hash of the context, the predictor and the byte, so sorting brings a context's cells together. The
+model is a table of all cells that occur, in buckets of keys, and grows with the corpus.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from glyphmeans.llm.batches import Batches, as_lists, flat_bytes, lockstep, map_partitions, slices
+from glyphmeans.llm.batches import (
+    Batches,
+    as_binary,
+    as_lists,
+    changes,
+    flat_bytes,
+    lockstep,
+    map_partitions,
+    map_slices,
+    slices,
+)
 from glyphmeans.llm.corpus import text_or_empty
 from glyphmeans.llm.words import GOLDEN, split_words
 
 # The contexts are the last so many bytes, and besides these the current word.
 ORDERS = (2, 4)
 PREDICTORS = len(ORDERS) + 1
-MAX_CELL_BITS = 24
 
 _HISTORY = 8
 _END = "\n"
-_SHUFFLED_CELLS = 1 << 13
-_COUNTED_BYTES = 1 << 30
+_CONTEXT_MASK = ~np.uint64(0x3FF)
+_COUNTS = "bucket bigint, cells binary, counts binary"
+_COUNTED_CELLS = 1 << 21
 _PSEUDO_COUNT = 0.4
 _LOG_ODDS_UNIT = 1 / 12
 
@@ -47,21 +60,88 @@ _MAX_LOG_ODDS = 15
 _LANES_AT_ONCE = 256
 
 
-def train_predictors(texts: DataFrame, cell_bits: int = 21) -> np.ndarray:
-    """Count every bit of the column ``text`` in all its contexts, and return the predictions.
+class Predictions:
+    """Scattered cells, the eight log-odds of each as one number, and an index by leading bits."""
 
-    The table has ``2 ** cell_bits`` cells of four bytes for each predictor, whatever the corpus.
-    """
-    if not 13 <= cell_bits <= MAX_CELL_BITS:
-        raise ValueError(f"cell_bits must be from 13 to {MAX_CELL_BITS}")
-    count = partial(_count_cells, cell_bits)
-    counts = map_partitions(texts.select(text_or_empty()), count, "block int, counts binary")
-    merged = counts.repartition("block").sortWithinPartitions("block")
-    blocks = map_partitions(merged, _predictions, "block int, cells binary").toArrow()
-    table = np.zeros((PREDICTORS, 1 << cell_bits), np.uint32)
-    for block, cells in zip(blocks["block"].to_pylist(), blocks["cells"]):
-        table.reshape(-1, _SHUFFLED_CELLS)[block] = np.frombuffer(cells.as_buffer(), np.uint32)
-    return table
+    def __init__(self, rows: pa.Table):
+        cells = _scattered(_numbers(rows["cells"]))
+        order = np.argsort(cells, kind="stable")
+        # No cell has the highest key, so every search ends there at the latest.
+        self.cells = np.append(cells[order], ~np.uint64(0))
+        self.odds = np.append(_numbers(rows["odds"])[order], np.uint64(0))
+        bits = len(cells).bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.full(1 << bits, len(cells), np.int32)
+        leading = self.cells >> self.shift
+        first = np.flatnonzero(changes(leading))
+        self.starts[leading[first]] = first
+
+    def find(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds of these cells, and the positions of those that are not held here."""
+        cells = _scattered(cells)
+        at = self.starts.take((cells >> self.shift).view(np.int64)).astype(np.int64)
+        unsure = going = np.flatnonzero(self.cells.take(at) != cells)
+        while len(going := going[self.cells.take(at.take(going)) < cells.take(going)]):
+            at[going] += 1
+        return self.odds.take(at), unsure[self.cells.take(at.take(unsure)) != cells.take(unsure)]
+
+    def lacking(self, texts: pa.Array) -> bytes:
+        """The cells of texts from ``spelled_out`` that are not held here, in ascending order."""
+        parts = [cells[self.find(cells)[1]] for cells, _ in _distinct_cells(texts)]
+        return np.sort(np.concatenate(parts)).tobytes()
+
+
+def train_predictors(texts: DataFrame, buckets: int) -> DataFrame:
+    """Count every byte of the column ``text`` in all its contexts. Gives a row for each bucket."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        cells, counts = _summed([(_numbers(rows["cells"]), _numbers(rows["counts"]))])
+        return pa.table(_by_bucket(buckets, cells, counts), rows.column_names)
+
+    counts = map_partitions(texts.select(text_or_empty()), partial(_count_cells, buckets), _COUNTS)
+    return counts.groupBy("bucket").applyInArrow(merge, _COUNTS)
+
+
+def common_predictions(model: DataFrame, limit: int) -> Predictions:
+    """The predictions of the model's most frequent cells, at most ``limit`` of them."""
+
+    def histogram(rows: pa.RecordBatch) -> tuple:
+        return np.unique(_numbers(rows["counts"]).view(np.int64), return_counts=True)
+
+    sizes = map_slices(model.select("counts"), histogram, "n bigint, cells bigint", "counts")
+    sizes = sizes.groupBy("n").agg(F.sum("cells").alias("cells")).toArrow()
+    sizes = sizes.sort_by([("n", "descending")])
+    too_rare = int(sizes["n"].to_numpy()[sizes["cells"].to_numpy().cumsum() > limit].max(initial=0))
+
+    def frequent(rows: pa.RecordBatch) -> list:
+        cells, counts = _numbers(rows["cells"]), _numbers(rows["counts"])
+        at = np.flatnonzero(counts > too_rare)
+        return [[cells[at].tobytes()], [_log_odds(cells, counts, at).tobytes()]]
+
+    return Predictions(map_slices(model, frequent, "cells binary, odds binary", "cells").toArrow())
+
+
+def look_up(model: DataFrame, buckets: int, wanted: DataFrame) -> DataFrame:
+    """For rows of a ``chunk`` and the ``cells`` it lacks: these in parts, with their ``odds``."""
+
+    def ask(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            for at, chunk in enumerate(batch["chunk"].to_pylist()):
+                bucket, cells = _by_bucket(buckets, _numbers(batch["cells"].slice(at, 1)))
+                yield [bucket, np.full(len(bucket), chunk), cells]
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        # A cell that was never seen still gets its predictions from the others of its context.
+        keys = _numbers(asked["cells"])
+        seen = _numbers(known["cells"]), _numbers(known["counts"])
+        cells, counts = _summed([seen, (np.sort(keys), np.zeros_like(keys))])
+        odds = _log_odds(cells, counts, np.searchsorted(cells, keys))
+        parts = as_binary(odds, flat_bytes(asked["cells"].combine_chunks())[1])
+        return asked.select(["chunk", "cells"]).append_column("odds", parts)
+
+    asked = map_partitions(wanted, ask, "bucket bigint, chunk bigint, cells binary")
+    together = asked.groupBy("bucket").cogroup(model.groupBy("bucket"))
+    return together.applyInArrow(answer, "chunk bigint, cells binary, odds binary")
 
 
 def spelled_out(words: pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -70,9 +150,13 @@ def spelled_out(words: pa.Array, offsets: np.ndarray) -> pa.Array:
     return pc.binary_join_element_wise(joined, "", _END)
 
 
-def code_lengths(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each text from ``spelled_out``: its bytes, and the bits that they cost."""
-    cell_bits = table.shape[1].bit_length() - 1
+def code_lengths(
+    common: Predictions, rare: Predictions, texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each text from ``spelled_out``: its bytes, and the bits that they cost.
+
+    ``rare`` must hold the cells of the texts that ``common`` lacks.
+    """
     byte, history, depth, ends = _byte_stream(texts)
     # The bytes of one text under one gate share weights, and learn independently of all others.
     n_texts, gate = len(texts), _GATES[depth]
@@ -91,9 +175,14 @@ def code_lengths(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.nda
             begin = lanes[lane[part]] + step[start] * _UPDATE_BYTES
             at = by_lane.take(begin[:, None] + np.arange(_UPDATE_BYTES), mode="clip").astype(int)
             looked_up = np.empty((2, len(at), PREDICTORS, _UPDATE_BYTES), np.uint32)
-            contexts = _cells(byte.take(at), history.take(at), depth.take(at), cell_bits)
+            contexts = _cells(*(values.take(at.ravel()) for values in (byte, history, depth)))
             for predictor, cells in enumerate(contexts):
-                looked_up[:, :, predictor] = table[predictor].take(cells, mode="wrap")
+                odds, lacking = common.find(cells)
+                odds[lacking], unknown = rare.find(cells[lacking])
+                if len(unknown):
+                    raise ValueError("The predictions do not cover these texts")
+                nibbles = odds.view(np.uint32).reshape(*at.shape, 2)
+                looked_up[:, :, predictor] = nibbles.transpose(2, 0, 1)
             costs = mixer.code(part, looked_up.view(np.int8).astype(np.float32))
             # A lane's last block is filled up with other bytes, which cost it nothing.
             real = counted.take(lanes[lane[part] + 1] - begin, axis=0, mode="clip")
@@ -145,52 +234,73 @@ def _byte_stream(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return data, history, depth, ends
 
 
-def _cells(
-    byte: np.ndarray, history: np.ndarray, depth: np.ndarray, cell_bits: int
-) -> Iterator[np.ndarray]:
-    """For each predictor, the cells of the bytes' high and low nibbles."""
-    wide = byte.astype(np.int64)
-    nibbles = np.stack([wide >> 4, wide + 16])
+def _cells(byte: np.ndarray, history: np.ndarray, depth: np.ndarray) -> Iterator[np.ndarray]:
+    """For each predictor, the keys of the bytes' cells."""
     unused_bits = [np.uint64(8 * (_HISTORY - order)) for order in ORDERS]
-    for unused in (*unused_bits, (8 * (_HISTORY - 1 - depth)).astype(np.uint64)):
-        slot = history >> unused
-        slot *= GOLDEN
-        slot >>= np.uint64(64 - cell_bits + 4)
-        slot <<= np.uint64(4)
-        yield slot.view(np.int64) ^ nibbles
-
-
-def _count_cells(cell_bits: int, batches: Batches) -> Iterator[list]:
-    """A task's counts in blocks, sent on early enough for them never to overflow."""
-    counts, counted = np.zeros((PREDICTORS, 1 << cell_bits), np.uint32), 0
-
-    def filled_blocks() -> Iterator[list]:
-        blocks = counts.reshape(-1, _SHUFFLED_CELLS)
-        for filled in batched(np.flatnonzero(blocks.any(axis=1)).tolist(), 64):
-            yield [filled, [blocks[block].tobytes() for block in filled]]
-
-    for batch in slices(batches, limit=256 << 10):
-        byte, history, depth, _ = _byte_stream(spelled_out(*split_words(batch["text"])))
-        for own, cells in zip(counts, _cells(byte, history, depth, cell_bits)):
-            np.add.at(own, cells.ravel(), np.uint32(1))
-        counted += len(byte)
-        if counted > _COUNTED_BYTES:
-            yield from filled_blocks()
-            counts[:], counted = 0, 0
-    yield from filled_blocks()
-
-
-def _predictions(batches: Batches) -> Iterator[list]:
-    """Add up each block, and turn its nibble counts into the log-odds of their four bits."""
-    rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["counts"]))
-    for block, parts in groupby(rows, lambda row: row[0]):
-        counts = np.zeros(_SHUFFLED_CELLS, np.int64)
-        for _, part in parts:
-            counts += np.frombuffer(part.as_buffer(), np.uint32)
-        cells = np.empty((_SHUFFLED_CELLS, 4), np.int8)
-        for bit in range(4):
-            below = 8 >> bit
-            sides = np.log(counts.reshape(-1, 2, below).sum(axis=2) + _PSEUDO_COUNT)
-            log_odds = np.rint((sides - sides[:, ::-1]) / _LOG_ODDS_UNIT).clip(-127, 127)
-            cells[:, bit] = np.repeat(log_odds.ravel(), below)
-        yield [[block], [cells.tobytes()]]
+    for predictor, unused in enumerate((*unused_bits, 8 * (_HISTORY - 1 - depth))):
+        # Inverted, no byte of UTF-8 is zero, so contexts of different lengths stay apart.
+        cells = ~history
+        cells >>= unused
+        cells *= GOLDEN
+        cells &= _CONTEXT_MASK
+        cells |= np.uint64(predictor << 8)
+        cells |= byte
+        yield cells
+
+
+def _scattered(cells: np.ndarray) -> np.ndarray:
+    """Other keys, one to one, that put a context's cells far apart. The highest key stays."""
+    return cells * GOLDEN + (GOLDEN - np.uint64(1))
+
+
+def _distinct_cells(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each predictor, the ascending cells of texts from ``spelled_out``, and their counts."""
+    for cells in _cells(*_byte_stream(texts)[:3]):
+        cells.sort()
+        first = np.flatnonzero(changes(cells))
+        yield cells[first], np.diff(first, append=len(cells)).view(np.uint64)
+
+
+def _count_cells(buckets: int, batches: Batches) -> Iterator[list]:
+    """A task's counts by bucket, sent on early enough for them always to fit in memory."""
+    held = []
+    for batch in slices(batches):
+        held = [_summed([*held, *_distinct_cells(spelled_out(*split_words(batch["text"])))])]
+        if len(held[0][0]) > _COUNTED_CELLS:
+            yield _by_bucket(buckets, *held.pop())
+    if held:
+        yield _by_bucket(buckets, *held.pop())
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of cells and counts as one pair, with the cells distinct and ascending."""
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    cells = cells.take(order)
+    first = np.flatnonzero(changes(cells))
+    return cells.take(first), np.add.reduceat(counts.take(order), first)
+
+
+def _by_bucket(buckets: int, cells: np.ndarray, *others: np.ndarray) -> list:
+    """The buckets that ascending cells fall in, and each one's part of them and of other arrays."""
+    half = np.uint64(32)
+    bucket = ((cells >> half) * np.uint64(buckets) >> half).view(np.int64)
+    first = np.flatnonzero(changes(bucket))
+    offsets = np.append(first, len(cells)) * cells.itemsize
+    return [bucket[first], *(as_binary(values, offsets) for values in (cells, *others))]
+
+
+def _log_odds(cells: np.ndarray, counts: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For the cells at these positions, the log-odds of each bit of their byte."""
+    odds, own = np.empty((len(at), 8), np.int8), counts[at]
+    for bit in reversed(range(8)):
+        fresh = changes(cells >> np.uint64(8 - bit))
+        both = np.add.reduceat(counts, np.flatnonzero(fresh))[np.cumsum(fresh)[at] - 1]
+        log_odds = np.log(own + _PSEUDO_COUNT) - np.log(both - own + _PSEUDO_COUNT)
+        odds[:, bit], own = np.rint(log_odds / _LOG_ODDS_UNIT).clip(-127, 127), both
+    return odds
+
+
+def _numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The 64-bit numbers in all values of a binary column."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64)

@@ -7,16 +7,35 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphmeans.llm.batches import Batches, as_lists, map_partitions, offsets_of, owners, slices
-from glyphmeans.llm.context_mixing import code_lengths, spelled_out, train_predictors
+from glyphmeans.llm.batches import (
+    Batches,
+    as_lists,
+    broadcast_model,
+    map_partitions,
+    offsets_of,
+    owners,
+    slices,
+)
+from glyphmeans.llm.context_mixing import (
+    Predictions,
+    code_lengths,
+    common_predictions,
+    look_up,
+    spelled_out,
+    train_predictors,
+)
 from glyphmeans.llm.corpus import text_or_empty
 from glyphmeans.llm.words import split_words
 from glyphmeans.sources.scratch import Scratch, lasting
 
+MAX_CELL_BITS = 24
+
+# The model has one bucket for so many bytes of text, which keeps each bucket within a task.
+_BUCKET_BYTES = 2 << 20
 _COMMON_WORD_BYTES = 32
 _SLICE_BYTES = 4 << 20
 _END_TOKEN = ""
@@ -36,7 +55,11 @@ def score_documents(
 
     Words that make up more than one in ``common_words`` tokens are sent to every task, so there
     are at most that many and none of them is a hot key. All others are looked up by a join.
+    Likewise the mixing model counts every context on its own, and tasks get at most
+    ``2 ** cell_bits`` of its most frequent cells. Neither limit affects the result.
     """
+    if not 13 <= cell_bits <= MAX_CELL_BITS:
+        raise ValueError(f"cell_bits must be from 13 to {MAX_CELL_BITS}")
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
@@ -55,14 +78,25 @@ def score_documents(
         is_short = F.octet_length("word") <= _COMMON_WORD_BYTES
         is_common = is_short & (F.col("n") > total / common_words)
         common = context.broadcast(counts.where(is_common).toArrow().combine_chunks())
-        predictors = context.broadcast(train_predictors(training, cell_bits))
+        buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES + 1
+        model = scratch.save(train_predictors(training, buckets))
+        predictors = broadcast_model(docs.sparkSession, common_predictions(model, 1 << cell_bits))
         schema = """doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, logs double,
-            rare array<string>, n_bytes bigint, bits double"""
+            rare array<string>, text string, chunk bigint, cells binary"""
         scored = scratch.save(
-            map_partitions(texts, partial(_score, predictors, common, ends), schema).withColumn(
+            map_partitions(texts, partial(_prepare, predictors, common, ends), schema).withColumn(
                 "row", F.monotonically_increasing_id()
             )
         )
+        found = scratch.save(look_up(model, buckets, scored.select("chunk", "cells").dropna()))
+        scratch.drop(model)
+        mixed = scratch.save(
+            scored.select("chunk", "row", "text")
+            .groupBy("chunk")
+            .cogroup(found.groupBy("chunk"))
+            .applyInArrow(partial(_mix, predictors), "row bigint, n_bytes bigint, bits double")
+        )
+        scratch.drop(found)
         rare = (
             scored.select("row", F.explode("rare").alias("word"))
             .join(counts.where(~is_common), "word")
@@ -71,7 +105,8 @@ def score_documents(
                 F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")
             )
         )
-        whole = scored.join(rare, "row", "left").na.fill(0, ["rare_known", "rare_logs"])
+        whole = scored.join(mixed, "row").join(rare, "row", "left")
+        whole = whole.na.fill(0, ["rare_known", "rare_logs"])
         base = F.col("logs") + F.col("rare_logs") - F.col("n_tokens") * log10(total + distinct + 1)
         return lasting(
             whole.select(
@@ -93,8 +128,13 @@ def _count_tokens(batches: Batches) -> Iterator[list]:
         yield [[_END_TOKEN], [len(batch)]]
 
 
-def _score(predictors: Broadcast, common: Broadcast, ends: int, batches: Batches) -> Iterator[list]:
-    """The mixing model's bits, the baseline's terms for common words, and the other words."""
+def _prepare(
+    predictors: Broadcast, common: Broadcast, ends: int, batches: Batches
+) -> Iterator[list]:
+    """The baseline's terms for common words, the other words, and the texts to mix, in chunks.
+
+    The first row of a chunk lists the cells that must be looked up for all its rows.
+    """
     logs = np.append(np.log10(common.value["n"].to_numpy() + 1), 0)
 
     def by_words(texts: pa.Array) -> list:
@@ -109,6 +149,15 @@ def _score(predictors: Broadcast, common: Broadcast, ends: int, batches: Batches
             as_lists(words.filter(place < 0), rare),
         ]
 
-    for batch in slices(batches, limit=_SLICE_BYTES):
+    first_chunk = TaskContext.get().partitionId() << 32
+    for chunk, batch in enumerate(slices(batches, limit=_SLICE_BYTES), first_chunk):
         texts, *terms = by_words(batch["text"])
-        yield [batch["doc_id"], batch["held_out"], *terms, *code_lengths(predictors.value, texts)]
+        cells = [predictors.value.lacking(texts), *[None] * (len(batch) - 1)]
+        yield [batch["doc_id"], batch["held_out"], *terms, texts, np.full(len(batch), chunk), cells]
+
+
+def _mix(predictors: Broadcast, chunk: pa.Table, found: pa.Table) -> pa.Table:
+    """The bytes of each text of a chunk, and the bits that they cost the mixing model."""
+    texts = chunk["text"].combine_chunks()
+    n_bytes, bits = code_lengths(predictors.value, Predictions(found), texts)
+    return pa.table({"row": chunk["row"], "n_bytes": n_bytes, "bits": bits})

@@ -2,17 +2,13 @@
 
 import random
 from collections import Counter
-from math import log10
+from math import exp, log, log10
 
-import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from glyphmeans.llm import jobs
-from glyphmeans.llm.context_mixing import code_lengths, spelled_out, train_predictors
+from glyphmeans.llm import context_mixing, jobs, scoring
 from glyphmeans.llm.scoring import score_documents
-from glyphmeans.llm.words import split_words
 from tests.llm.made_up import ODD_ROWS, frame, in_any_order, prose
 
 
@@ -59,10 +55,53 @@ def test_without_training_text_a_byte_costs_eight_bits(spark):
 def test_probabilities_add_up_to_at_most_one(spark):
     """A corpus of very short words is learned so well that they hold nearly all the probability."""
     words = ["a", "b", "aa", "ab", "ba", "bb"]
-    table = train_predictors(frame(spark, list(enumerate(words * 500))), 16)
-    texts = spelled_out(*split_words(pa.array([*words, "", "c", "a a", "aaa"])))
-    _, bits = code_lengths(table, texts)
-    assert 0.95 < np.exp2(-bits).sum() <= 1
+    asked = [(-1, text) for text in (*words, "", "c", "a a", "aaa")]
+    docs = frame(spark, [*enumerate(words * 500), *asked])
+    found = score_documents(docs, F.col("doc_id") < 0, 16).where("held_out").collect()
+    assert 0.95 < sum(10**row.score for row in found) <= 1
+
+
+def bits_in_context(text):
+    """Each bit of the text, with what each of the three predictors sees before it."""
+    data = b" " * 8 + b" ".join((text or "").encode().lower().split()) + b"\n"
+    for at in range(8, len(data)):
+        before, bits = data[at - 8 : at], f"{data[at]:08b}"
+        contexts = before[-2:], before[-4:], before[max(before.rfind(b" "), 0) :]
+        for read in range(8):
+            yield [(*context, bits[:read]) for context in enumerate(contexts)], int(bits[read])
+
+
+def test_contexts_keep_their_own_counts_when_few_can_be_sent(spark, rows):
+    """Texts of up to 64 bytes end before the weights first change, so counts alone decide."""
+    training = [*rows[:30], (30, "a\x00b a\x00b ac")]
+    asked = [rows[0][1][:60], rows[99][1][:60], rows[100][1][:60], "", "ab 文字 a\x00c"]
+    counts = Counter(
+        (context, bit)
+        for _, text in training
+        for contexts, bit in bits_in_context(text)
+        for context in contexts
+    )
+
+    def score(contexts, bit):
+        odds = [(counts[own, bit] + 0.4) / (counts[own, 1 - bit] + 0.4) for own in contexts]
+        steps = [max(-127, min(127, round(12 * log(own)))) for own in odds]
+        mixed = sum(weight * step / 12 for weight, step in zip((0.2, 0.45, 0.4), steps))
+        return -log10(1 + exp(-mixed))
+
+    docs = frame(spark, [*training, *enumerate(asked, 100)])
+    found = score_documents(docs, F.col("doc_id") >= 100, 13).where("held_out").orderBy("doc_id")
+    expected = [sum(score(*step) for step in bits_in_context(text)) for text in asked]
+    assert [row.score for row in found.collect()] == pytest.approx(expected, 1e-5)
+
+
+def test_scores_do_not_depend_on_how_the_model_is_split(spark, rows, monkeypatch):
+    docs, held_out = frame(spark, rows), F.col("doc_id") >= 100
+    whole = sorted(row.score for row in score_documents(docs, held_out).collect())
+    monkeypatch.setattr(scoring, "_BUCKET_BYTES", 10_000)
+    monkeypatch.setattr(scoring, "_SLICE_BYTES", 10_000)
+    monkeypatch.setattr(context_mixing, "_COUNTED_CELLS", 100)
+    split = sorted(row.score for row in score_documents(docs, held_out, 13).collect())
+    assert split == pytest.approx(whole, 1e-5)
 
 
 def test_held_out_documents_compress_nearly_as_well_as_seen_ones(spark, medium_dir):
