@@ -7,6 +7,7 @@ than the shingles a leaking document may lack, so the search misses nothing. Doc
 with all their shingles, and candidates are verified on the words themselves.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -17,9 +18,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glyphmeans.llm.batches import as_binary, as_lists, flat_bytes, map_slices
+from glyphmeans.llm.batches import (
+    Batches,
+    as_binary,
+    as_lists,
+    flat_bytes,
+    map_partitions,
+    map_slices,
+    offsets_of,
+    slices,
+)
 from glyphmeans.llm.corpus import DOC, doc_key, exact_share, keyed_rows, keyed_texts, text_or_empty
-from glyphmeans.llm.words import shingle_hashes, shingle_sets
+from glyphmeans.llm.words import shingle_hashes, shingle_sets, split_words
 from glyphmeans.sources.scratch import Scratch, lasting
 
 # The filter that every task gets has at most 2^24 slots of two bytes. A benchmark that fills it
@@ -37,9 +47,9 @@ def find_leaks(
 ) -> DataFrame:
     """Every (``doc``, ``item_id``, ``containment``) with a containment of at least ``threshold``.
 
-    Shingles are runs of ``width`` words; case and ASCII punctuation are ignored. A text with fewer
-    words is one shingle, so such an item matches only a document of just those words. Null and
-    wordless texts match nothing. Repeated rows on either side give one pair.
+    Shingles are runs of ``width`` words; case and ASCII punctuation are ignored. An item with fewer
+    words is one shingle, which a document of any length holds if it has those words in a row. Null
+    and wordless texts match nothing. Repeated rows on either side give one pair.
     """
     share = exact_share(threshold)
     items = benchmark.select(
@@ -48,7 +58,8 @@ def find_leaks(
     with Scratch() as scratch:
         wordings = scratch.save(items.select("item", "text").distinct())
         sketches = scratch.save(_sketches(wordings, share, width, scratch))
-        probe = partial(_probe, *_filter(sketches), width)
+        widths = [row.width for row in sketches.select("width").distinct().collect()]
+        probe = partial(_probe, *_filter(sketches), widths or [width])
         suspects = scratch.save(
             map_slices(keyed_texts(docs), probe, f"{DOC}, text string, hits array<bigint>")
         )
@@ -101,14 +112,22 @@ def drop_leaks(
 
 
 def _sketches(wordings: DataFrame, share: Fraction, width: int, scratch: Scratch) -> DataFrame:
-    """A row for each sketch value, with its partition and the hits that its item needs."""
-
-    def shingled(batch: pa.RecordBatch) -> list:
-        return [batch["item"], as_lists(*shingle_sets(_normalised(batch["text"]), width))]
-
+    """A row for each sketch value, with its width, its partition and the hits its item needs."""
+
+    def shingled(batches: Batches) -> Iterator[list]:
+        for batch in slices(batches):
+            texts = _normalised(batch["text"])
+            widths = np.diff(split_words(texts)[1]).clip(1, width)
+            for own in np.unique(widths).tolist():
+                chosen = widths == own
+                sets = as_lists(*shingle_sets(texts.filter(chosen), own))
+                yield [batch["item"].filter(chosen), widths[chosen], sets]
+
+    schema = "item binary, width bigint, shingles array<bigint>"
     shingles = scratch.save(
-        map_slices(wordings, shingled, "item binary, shingles array<bigint>").select(
+        map_partitions(wordings, shingled, schema).select(
             "item",
+            "width",
             F.size("shingles").cast("bigint").alias("n"),
             F.explode("shingles").alias("value"),
         )
@@ -131,6 +150,7 @@ def _sketches(wordings: DataFrame, share: Fraction, width: int, scratch: Scratch
         .select(
             "value",
             "item",
+            "width",
             F.least(size_class, F.lit(_PARTITIONS - 1)).alias("partition"),
             (length - may_lack(F.col("n"))).alias("needed"),
         )
@@ -152,30 +172,41 @@ def _filter(sketches: DataFrame) -> tuple[Broadcast, dict[int, int]]:
     return sketches.sparkSession.sparkContext.broadcast(flags), needed
 
 
-def _probe(table: Broadcast, needed: dict[int, int], width: int, batch: pa.RecordBatch) -> list:
+def _probe(
+    table: Broadcast, needed: dict[int, int], widths: list[int], batch: pa.RecordBatch
+) -> list:
     """The documents with enough hits in some partition, and the shingles that hit."""
-    hashes, offsets = shingle_hashes(_normalised(batch["text"]), width)
-    flags = table.value[hashes & (len(table.value) - 1)]
-    hits = np.flatnonzero(flags)
-    holder = np.searchsorted(offsets, hits, "right") - 1
+    texts = _normalised(batch["text"])
+
+    def hits_at(width: int) -> tuple[np.ndarray, ...]:
+        hashes, offsets = shingle_hashes(texts, width)
+        flags = table.value[hashes & (len(table.value) - 1)]
+        hits = np.flatnonzero(flags)
+        return hashes[hits], flags[hits], np.searchsorted(offsets, hits, "right") - 1
+
+    hashes, flags, holder = map(np.concatenate, zip(*map(hits_at, widths)))
     suspect = np.zeros(len(batch), bool)
     for partition, least in needed.items():
-        inside = (flags[hits] >> partition) & 1 == 1
+        inside = (flags >> partition) & 1 == 1
         suspect |= np.bincount(holder[inside], minlength=len(batch)) >= least
-    found = as_lists(hashes[hits], np.searchsorted(hits, offsets))
+    offsets = offsets_of(np.bincount(holder, minlength=len(batch)))
+    found = as_lists(hashes[np.argsort(holder, kind="stable")], offsets)
     return [column.filter(suspect) for column in (batch["doc"], batch["text"], found)]
 
 
 def _verify(share: Fraction, width: int, batch: pa.RecordBatch) -> list:
     """Exact containment. The pairs of one document arrive together and share its shingles."""
     held, sizes = np.zeros((2, len(batch)), np.int64)
-    previous, shingles = None, set()
+    previous, shingles = None, {}
     pairs = zip(_normalised(batch["text"]).to_pylist(), _normalised(batch["wording"]).to_pylist())
     for at, (text, wording) in enumerate(pairs):
         if text != previous:
-            previous, shingles = text, _shingles(text, width)
+            previous, shingles = text, {}
         wanted = _shingles(wording, width)
-        held[at], sizes[at] = len(wanted & shingles), len(wanted)
+        own = len(next(iter(wanted)))
+        if own not in shingles:
+            shingles[own] = _shingles(text, own)
+        held[at], sizes[at] = len(wanted & shingles[own]), len(wanted)
     leaks = held * share.denominator >= sizes * share.numerator
     return [batch["doc"].filter(leaks), batch["item"].filter(leaks), (held / sizes)[leaks]]
 

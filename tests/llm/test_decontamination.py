@@ -13,15 +13,15 @@ from tests.llm.made_up import ODD_ROWS, frame, in_any_order, prose, reworded
 ITEMS = "item_id bigint, text string"
 
 
-def shingles(text):
+def shingles(text, width=5):
     words = re.findall(r"[^\x20\x09-\x0D!-/:-@\[-`{-~]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
 def brute_force(rows, items, threshold):
     wanted = [(item_id, shingles(text)) for item_id, text in items]
     for doc_id, text in rows:
-        held = shingles(text)
+        held = set().union(*(shingles(text, width) for width in range(1, 6)))
         shares = [(item_id, Fraction(len(own & held), len(own))) for item_id, own in wanted if own]
         leaks = [(item_id, share) for item_id, share in shares if share >= Fraction(str(threshold))]
         named = sorted({item_id for item_id, _ in leaks} - {None})
@@ -74,6 +74,20 @@ def test_dropping_keeps_the_clean_rows_as_they_are(spark, corpus):
     assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(clean)
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = [(1, "quartz"), (2, "blue moon"), (3, "one two three"), (4, "north south east west")]
+    filler = prose(random.Random(5), 30)
+    rows = [
+        (1, f"Quartz! {filler}"),
+        (2, f"{filler} blue\nmoon {filler} one, two, three"),
+        (3, f"{filler} north south east west {filler}"),
+        (4, "a blue moon"),
+        (5, f"quartzite moon blue one two {filler} three north south east"),
+    ]
+    found = mark_leaks(frame(spark, rows), frame(spark, items, ITEMS)).orderBy("doc_id").collect()
+    assert [row.item_ids for row in found] == [[1], [2, 3], [4], [2], []]
+
+
 def test_an_empty_benchmark_finds_nothing(spark):
     found = mark_leaks(frame(spark, ODD_ROWS), frame(spark, [], ITEMS)).collect()
     assert [row.contaminated for row in found] == [False] * len(ODD_ROWS)
