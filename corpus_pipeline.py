@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmeans.llm.corpus import read_corpus
-from glyphmeans.llm.decontamination import drop_leaks
+from glyphmeans.llm.decontamination import drop_leaks, with_passages
 from glyphmeans.llm.jaccard import drop_near_copies
 from glyphmeans.llm.jobs import default_piece_model
 from glyphmeans.llm.lines import drop_repeated_lines
@@ -40,8 +40,11 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
-    return drop_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the data folder's benchmark, or a passage of one.
+
+    Passages count because line dedup may already have removed the rest of the item.
+    """
+    return drop_leaks(docs, with_passages(read_corpus(spark, sf_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

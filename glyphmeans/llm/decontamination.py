@@ -111,6 +111,27 @@ def drop_leaks(
     return keyed_rows(docs).join(leaks, "doc", "left_anti").select("row.*")
 
 
+def with_passages(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items, and their passages as further wordings under the same ``item_id``.
+
+    Each line starts a passage, which takes in the next lines until it has ``min_words`` words. So
+    what is left of an item is still found in a document that has lost some of the item's lines.
+    """
+
+    def wordings(batch: pa.RecordBatch) -> list:
+        found = []
+        for text in batch["text"].to_pylist():
+            lines = text.split("\n")
+            offsets = split_words(_normalised(pa.array(lines)))[1]
+            ends = enumerate(np.searchsorted(offsets, offsets[:-1] + min_words).tolist())
+            found.append([text, *("\n".join(lines[at:to]) for at, to in ends if to <= len(lines))])
+        return [batch["item_id"], found]
+
+    items = benchmark.select("item_id", text_or_empty())
+    schema = f"item_id {items.schema['item_id'].dataType.simpleString()}, texts array<string>"
+    return map_slices(items, wordings, schema).select("item_id", F.explode("texts").alias("text"))
+
+
 def _sketches(wordings: DataFrame, share: Fraction, width: int, scratch: Scratch) -> DataFrame:
     """A row for each sketch value, with its width, its partition and the hits its item needs."""
 

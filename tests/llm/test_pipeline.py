@@ -50,6 +50,19 @@ def test_every_stage_removes_its_own_cases(spark, tmp_path, output, monkeypatch)
     assert corpus_pipeline.run(spark, data_dir, output).count() == 4
 
 
+def test_an_item_is_found_after_line_dedup_has_cut_it(spark, tmp_path):
+    """Each item's first and last lines run on into the document, so only its middle repeats."""
+    chance = random.Random(18)
+    items = [prose(chance, 48, 16), prose(chance, 40, 8)]
+    # The same item of short lines, with its first two lines joined.
+    planted = [items[0], items[0], items[1], items[1].replace("\n", " ", 1), items[0][:30]]
+    rows = [
+        (at, f"{prose(chance, 200)} {text} {prose(chance, 200)}") for at, text in enumerate(planted)
+    ]
+    data_dir, _ = data_folder(spark, tmp_path / "data", rows, [*enumerate(items), (None, None)])
+    assert [row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()] == [4]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     data_dir, _ = data_folder(spark, tmp_path / "data", [], [(1, "an item of a few words")])
     assert corpus_pipeline.run(spark, data_dir).count() == 0
