@@ -95,8 +95,8 @@ def repeated_passages(spark: SparkSession, data_dir: str, length: int = 400) ->
 def near_copy_classes(
     spark: SparkSession, data_dir: str, threshold: float = 0.85, width: int = 4
 ) -> DataFrame:
-    """For each document, its number of shingles and its class of near copies."""
-    return jaccard_join(read_corpus(spark, data_dir), threshold, width, count_links=False)
+    """For each document, its number of shingles, its class of near copies and its links."""
+    return jaccard_join(read_corpus(spark, data_dir), threshold, width)
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
