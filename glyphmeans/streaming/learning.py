@@ -27,6 +27,7 @@ from glyphmeans.operators.model import Model
 from glyphmeans.operators.moments import Moments, measure
 from glyphmeans.operators.select import packed, valid_points
 from glyphmeans.plans.inputs import centres_path, given_model
+from glyphmeans.session import SHORT_ARROW_BATCHES, preferred_settings
 from glyphmeans.sources.folders import Folder
 from glyphmeans.streaming.feed import (
     Batches,
@@ -77,7 +78,8 @@ def start_learning(
     learner = _Learner(initial, folder)
     backlog = start(writer.foreachBatch(learner.store), folder)
     backlog.awaitTermination()
-    learner.apply_stored()
+    with preferred_settings(folder.spark, SHORT_ARROW_BATCHES):
+        learner.apply_stored()
     return start(writer.foreachBatch(learner.learn), folder, interval) if interval else backlog
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from glyphmeans.operators import select
 from tests import brute_force, made_up
 
 
@@ -38,6 +39,18 @@ def record_calls(monkeypatch, owner, name: str) -> list[tuple]:
     return calls
 
 
+def refuse_to_pack_more_than(monkeypatch, max_bytes: int) -> None:
+    """Fail any task that is handed a larger batch of vectors to pack."""
+    original = select.pack_batch
+
+    def limited(vectors):
+        if vectors.nbytes > max_bytes:
+            raise MemoryError(f"A batch of {vectors.nbytes} bytes")
+        return original(vectors)
+
+    monkeypatch.setattr(select, "pack_batch", limited)
+
+
 def rows_of(frame, *order: str) -> pd.DataFrame:
     rows = frame.toArrow().to_pandas()
     return rows.sort_values(list(order), ignore_index=True) if order else rows

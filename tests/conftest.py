@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from glyphmeans.session import build_session
+from glyphmeans.session import WIDE_ROW_SETTINGS, build_session
 from tests import made_up
 
 
@@ -24,6 +24,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def untuned_spark(spark):
+    """The session as a caller's own would be, without the settings for wide rows."""
+    for name in WIDE_ROW_SETTINGS:
+        spark.conf.unset(name)
+    yield spark
+    for name, value in WIDE_ROW_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def given_tables(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

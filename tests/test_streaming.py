@@ -19,6 +19,7 @@ from tests.checking import (
     assert_matches_sql,
     assert_same_rows,
     record_calls,
+    refuse_to_pack_more_than,
     rows_of,
     stop_after,
 )
@@ -131,6 +132,14 @@ def test_centres_learn_day_by_day(spark, small_dir):
     assert_same_rows(found, learnt_day_by_day(small_dir))
 
 
+def test_a_long_file_of_scans_reaches_python_in_short_batches(untuned_spark, feed, monkeypatch):
+    _, image_id, label, _, *rest = feed.scans[0]
+    feed.deliver([(at, image_id, label, made_up.planted_image(at), *rest) for at in range(3000)])
+    refuse_to_pack_more_than(monkeypatch, 9 << 20)
+    found = rows_of(learning.stream_kmeans_update(untuned_spark, feed.data_dir))
+    assert_same_rows(found, learnt_day_by_day(feed.data_dir))
+
+
 def test_learning_goes_on_after_a_stop_between_two_days(spark, feed, output, monkeypatch):
     feed.deliver(feed.scans)
     expected = learnt_day_by_day(feed.data_dir)
