@@ -65,7 +65,8 @@ def blocks(
     in the batch, and the block.
     """
     present = np.flatnonzero(vectors.is_valid())
-    matrix = to_matrix(vectors)
+    # Packed vectors are opened block by block, as a single wide one widens all that come with it.
+    matrix = to_matrix(vectors) if pa.types.is_nested(vectors.type) else None
     if groups is None:
         names, codes = [()], np.zeros(len(present), dtype=int)
     else:
@@ -75,7 +76,8 @@ def blocks(
         members = np.flatnonzero(codes == code)
         for start in range(0, len(members), BLOCK_ROWS):
             rows = members[start : start + BLOCK_ROWS]
-            yield name, present[rows], matrix[rows].astype(np.float64, copy=False)
+            block = to_matrix(vectors.take(present[rows])) if matrix is None else matrix[rows]
+            yield name, present[rows], block.astype(np.float64, copy=matrix is None)
 
 
 def pack_batch(vectors: pa.Array) -> pa.Array:

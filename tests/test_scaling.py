@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,16 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from glyphmeans.errors import ModelTooLargeError
+from glyphmeans.functions.matrices import blocks, pack_batch, to_lists
 from glyphmeans.operators import model as model_module
 from glyphmeans.operators import moments, sums
 from glyphmeans.operators.kmeans import fit_kmeans
 from glyphmeans.operators.model import CentreSet, Model
 from glyphmeans.operators.select import cached
-from glyphmeans.plans import evaluation, exploration, interpretation, loading
+from glyphmeans.plans import analysis, evaluation, exploration, interpretation, loading
 from glyphmeans.plans.inputs import digit_points, given_model
 from tests import made_up
+from tests.checking import refuse_to_pack_more_than
 
 VECTORS = np.random.default_rng(0).integers(0, 256, (300, 4))
 
@@ -119,6 +122,28 @@ def test_the_cache_is_built_from_short_batches(spark):
         assert stored.cachedColumnBuffers().count() > 1
 
 
+def test_a_long_text_file_reaches_python_in_short_batches(untuned_spark, tmp_path, monkeypatch):
+    source = tmp_path / "train.txt"
+    source.write_text("0 1:200\n1 784:200\n" * 1500)
+    refuse_to_pack_more_than(monkeypatch, 9 << 20)
+    found = analysis.analyse_text_files(untuned_spark, str(source), tasks={"two": [0, 1]}, ks=[2])
+    assert [n for *_, n in found.groupBy("label", "cluster").count().collect()] == [1500, 1500]
+    assert untuned_spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_one_fractional_image_does_not_widen_its_whole_batch():
+    images = np.random.default_rng(0).integers(0, 256, (10_000, 784)).astype(float)
+    images[700, 3] = 0.1
+    batch = pack_batch(to_lists(images))
+    tracemalloc.start()
+    try:
+        equal = sum((block == images[rows]).all(axis=1).sum() for _, rows, block in blocks(batch))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert equal == len(images) and peak < images.nbytes / 3
+
+
 def test_too_many_centres_or_groups_are_refused(spark, small_dir, monkeypatch):
     monkeypatch.setattr(model_module, "MAX_MODEL_VALUES", 20 * 784)
     assert len(given_model(spark, small_dir, "ten", 10).sets[(10,)]) == 10
