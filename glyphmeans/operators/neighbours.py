@@ -4,6 +4,10 @@ Each distinct vector is filed in the cell of its nearest centre and asks the cel
 nearest centres. How many it must ask is measured: a bounded sample of the vectors is searched
 exactly, against all of them. Large cells are cut into blocks, so a task compares a bounded number
 of questions with a bounded number of members.
+
+A larger table gets more cells rather than fuller ones, so a question costs about the same at any
+size. The centres are fitted on a sample, of ``FIT_SAMPLE`` vectors or ``FIT_SAMPLE_PER_CELL`` for
+each cell if that is more; every vector is then filed and searched for.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glyphmeans.functions.distances import sq_distances
+from glyphmeans.functions.distances import CANCELLATION, sq_distances, sq_norms
 from glyphmeans.functions.matrices import blocks, map_vectors, to_lists, to_matrix
 from glyphmeans.functions.vectors import lottery_number
 from glyphmeans.layout import DEFAULT_SEED
@@ -25,6 +29,15 @@ from glyphmeans.operators.select import packed
 from glyphmeans.sources.scratch import Scratch
 
 RECALL_SAMPLE = 500
+FIT_SAMPLE = 100_000
+FIT_SAMPLE_PER_CELL = 48
+
+# The most vectors that a cell holds on average, for as long as the centres fit in a model.
+CELL_VECTORS = 1280
+
+# A block's members are sent along with each share of its questions, so these shares are long.
+_QUESTIONS_PER_MEMBER = 8
+_QUESTIONS_AT_ONCE = 256
 
 
 def nearest_neighbours(
@@ -48,18 +61,15 @@ def nearest_neighbours(
     if not total:
         return members.drop("vector").withColumn("neighbours", F.array().cast("array<bigint>"))
     centres, probes = _index(vectors, total, count + 1, recall, seed)
-    ranking = map_vectors(
-        "features", lambda block: _nearest_cells(block, centres)[:, :probes], "bigint"
-    )
+    ranking = map_vectors("features", partial(_Targets(centres).ranked, wanted=probes), "bigint")
     placed = scratch.save(vectors.withColumn("cells", ranking))
+    scratch.drop(vectors)
 
-    nearest_first = Window.partitionBy("vector").orderBy("sq_dist", "id")
+    nearest_first = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("sq_dist", "id"))))
     found = scratch.save(
         _search(placed, count + 1, block_rows)
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= count + 1)
         .groupBy("vector")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "id")))["id"].alias("neighbours"))
+        .agg(F.slice(nearest_first["id"], 1, count + 1).alias("neighbours"))
     )
     others = F.slice(F.array_remove("neighbours", F.col("id")), 1, count)
     return members.join(found, "vector").drop("vector").withColumn("neighbours", others)
@@ -70,10 +80,12 @@ def _index(
 ) -> tuple[np.ndarray, int]:
     """The centres of the cells, and how many cells a vector must ask."""
     dims = _matrix(vectors.limit(1)).shape[1]
-    n_cells = min(isqrt(total) // 2 + 1, MAX_MODEL_VALUES // dims)
+    n_cells = min(max(isqrt(total) // 2, total // CELL_VECTORS) + 1, MAX_MODEL_VALUES // dims)
     size, lot = n_cells + RECALL_SAMPLE, lottery_number(seed)
     sample = _matrix(vectors.where(lot < 2 * size / total).orderBy(lot).limit(size))
-    fit = refine(vectors, Model({(n_cells,): CentreSet.of(sample[:n_cells])}), max_rounds=2)
+    share = max(FIT_SAMPLE, FIT_SAMPLE_PER_CELL * n_cells) / total
+    fitted_on = vectors.where(lottery_number(seed, 1) < share)
+    fit = refine(fitted_on, Model({(n_cells,): CentreSet.of(sample[:n_cells])}), max_rounds=2)
     # Without the small cells, a vector's own cell is sure to hold as many as it wants.
     sizes = fit.moments[(n_cells,)].counts
     centres = fit.model.sets[(n_cells,)].vectors[sizes >= min(wanted, sizes.max())]
@@ -81,19 +93,25 @@ def _index(
         return centres[:1], 1
 
     questions = sample[-RECALL_SAMPLE:]
-    nearest = vectors.select("features").mapInArrow(
-        partial(_exact_search, questions, centres, wanted), "question int, sq_dist double, cell int"
+    nearest = vectors.select("id", "features").mapInArrow(
+        partial(_exact_search, questions, wanted), "question int, sq_dist double, id bigint"
     )
-    place = F.row_number().over(Window.partitionBy("question").orderBy("sq_dist", "cell"))
+    place = F.row_number().over(Window.partitionBy("question").orderBy("sq_dist", "id"))
+    true = nearest.withColumn("place", place).where(F.col("place") <= wanted)
+    home = map_vectors("features", partial(_Targets(centres).ranked, wanted=1), "bigint")[0]
+    true = vectors.join(F.broadcast(true), "id").select("question", home, "place").toArrow()
+    question, cell, place = (column.to_numpy() for column in true.columns)
     # The first is the question itself.
-    true = nearest.withColumn("place", place).where(F.col("place") <= wanted).toArrow()
-    question, cell, place = (true[name].to_numpy() for name in ("question", "cell", "place"))
     asked_as = np.argsort(_nearest_cells(questions, centres), axis=1)[question, cell][place > 1]
     return centres, int(np.quantile(asked_as, recall, method="higher")) + 2
 
 
 def _matrix(few: DataFrame) -> np.ndarray:
-    return to_matrix(few.select("features").toArrow()["features"].combine_chunks()).astype(float)
+    return _features(few.select("features").toArrow())
+
+
+def _features(rows: pa.Table) -> np.ndarray:
+    return to_matrix(rows["features"].combine_chunks()).astype(float)
 
 
 def _nearest_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -107,31 +125,61 @@ def _lowest(distances: np.ndarray, names: np.ndarray, wanted: int) -> tuple[np.n
     return np.take_along_axis(distances, chosen, 1), np.take_along_axis(names, chosen, 1)
 
 
+class _Targets:
+    """Vectors that are made ready once for many searches among them."""
+
+    def __init__(self, vectors: np.ndarray):
+        self.vectors, self.lengths = vectors, sq_norms(vectors)
+        # An element that is zero in all of them adds nothing to any product.
+        self.used = np.flatnonzero(vectors.any(axis=0))
+        self.factors = -2 * vectors.take(self.used, axis=1)
+
+    def nearest(self, questions: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each question's lowest squared distances, in any order, and the rows that have them."""
+        numbers, own = np.arange(len(self.vectors)), sq_norms(questions)[:, None]
+        scores = questions.take(self.used, axis=1) @ self.factors.T
+        scores += self.lengths
+        distances, rows = _lowest(scores, numbers, wanted)
+        distances += own
+        unsure = distances <= CANCELLATION * (own + self.lengths[rows])
+        distances[unsure] = sq_norms(questions[unsure.nonzero()[0]] - self.vectors[rows[unsure]])
+        # Where even the farthest is lost in rounding, so is the choice among the vectors.
+        if (lost := unsure.all(axis=1)).any():
+            exact = sq_distances(self.vectors, questions[lost])
+            distances[lost], rows[lost] = _lowest(exact, numbers, wanted)
+        return distances, rows
+
+    def ranked(self, questions: np.ndarray, wanted: int) -> np.ndarray:
+        """The rows of each question's nearest vectors, nearest first."""
+        distances, rows = self.nearest(questions, wanted)
+        return np.take_along_axis(rows, np.lexsort((rows, distances)), 1)
+
+
 def _exact_search(
-    questions: np.ndarray, centres: np.ndarray, wanted: int, batches: Iterable[pa.RecordBatch]
+    questions: np.ndarray, wanted: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each question, the distances and cells of its nearest vectors in one partition."""
-    best, cells = np.empty((len(questions), 0)), np.empty((len(questions), 0), np.int32)
+    """For each question, the distances and ids of its nearest vectors in one partition."""
+    best, ids = np.empty((len(questions), 0)), np.empty((len(questions), 0), np.int64)
     for batch in batches:
-        for _, _, block in blocks(batch["features"]):
-            distances = sq_distances(block, questions)
-            own = sq_distances(block, centres).argmin(axis=0).astype(np.int32)
-            homes = np.hstack([cells, np.broadcast_to(own, distances.shape)])
-            best, cells = _lowest(np.hstack([best, distances]), homes, wanted)
+        for _, at, block in blocks(batch["features"]):
+            distances, rows = _Targets(block).nearest(questions, wanted)
+            named = np.hstack([ids, batch["id"].to_numpy()[at[rows]]])
+            best, ids = _lowest(np.hstack([best, distances]), named, wanted)
     question = np.repeat(np.arange(len(questions), dtype=np.int32), best.shape[1])
-    yield pa.record_batch([question, best.ravel(), cells.ravel()], ["question", "sq_dist", "cell"])
+    yield pa.record_batch([question, best.ravel(), ids.ravel()], ["question", "sq_dist", "id"])
 
 
 def _search(placed: DataFrame, wanted: int, block_rows: int) -> DataFrame:
-    """The nearest members (``sq_dist``, ``id``) of every block that a ``vector`` asks."""
+    """A row for each block that a ``vector`` asks: the nearest members' ``sq_dist`` and ``id``."""
     visits = placed.select(
         "vector", "id", "features", "copy", F.posexplode("cells").alias("turn", "cell")
     )
     is_member, asks = F.col("turn") == 0, F.col("copy") == 1
+    asking_rows = _QUESTIONS_PER_MEMBER * block_rows
     # One row for each cell, of which a model's size limits the number.
     cuts = visits.groupBy("cell").agg(
         F.ceil((F.count_if(is_member) + 1) / block_rows).alias("member_parts"),
-        F.ceil((F.count_if(asks) + 1) / block_rows).alias("asking_parts"),
+        F.ceil((F.count_if(asks) + 1) / asking_rows).alias("asking_parts"),
     )
 
     def side(name: str, other: str) -> DataFrame:
@@ -148,11 +196,13 @@ def _search(placed: DataFrame, wanted: int, block_rows: int) -> DataFrame:
         members, asking = block.filter(inside), block.filter(~inside & inside.any())
         lists = [pa.array([], pa.list_(kind)) for kind in (pa.float64(), pa.int64())]
         if len(asking):
-            both = (
-                to_matrix(part["features"].combine_chunks()).astype(float)
-                for part in (members, asking)
-            )
-            lists = map(to_lists, _lowest(sq_distances(*both), members["id"].to_numpy(), wanted))
+            targets = _Targets(_features(members))
+            parts = [
+                targets.nearest(_features(asking.slice(start, _QUESTIONS_AT_ONCE)), wanted)
+                for start in range(0, len(asking), _QUESTIONS_AT_ONCE)
+            ]
+            distances, rows = map(np.vstack, zip(*parts, strict=True))
+            lists = [to_lists(distances), to_lists(members["id"].to_numpy()[rows])]
         return pa.table([asking["vector"], *lists], ["vector", "sq_dist", "id"])
 
     filed = side("member", "asking").where(is_member)
@@ -160,5 +210,4 @@ def _search(placed: DataFrame, wanted: int, block_rows: int) -> DataFrame:
         filed.unionByName(side("asking", "member").where(asks))
         .groupBy("cell", "member_part", "asking_part")
         .applyInArrow(compare, "vector binary, sq_dist array<double>, id array<bigint>")
-        .select("vector", F.inline(F.arrays_zip("sq_dist", "id")))
     )

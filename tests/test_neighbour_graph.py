@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from glyphmeans.operators import graph_cut
+from glyphmeans.operators import neighbours as search
+from glyphmeans.operators.kmeans import refine
 from glyphmeans.operators.neighbours import nearest_neighbours
 from glyphmeans.plans import alternatives
 from glyphmeans.sources.scratch import Scratch
@@ -62,6 +64,32 @@ def test_small_blocks_and_many_copies_lose_no_neighbours(spark, size):
     assert size == 1 or recall(vectors, neighbours) >= 0.95
 
 
+def test_a_large_table_gets_more_cells_from_a_sample_and_keeps_its_recall(spark, monkeypatch):
+    fitted = []
+
+    def recorded(*arguments, **options):
+        fit = refine(*arguments, **options)
+        fitted.extend(fit.moments.values())
+        return fit
+
+    monkeypatch.setattr(search, "refine", recorded)
+    for name, size in {"CELL_VECTORS": 50, "FIT_SAMPLE": 100, "FIT_SAMPLE_PER_CELL": 24}.items():
+        monkeypatch.setitem(vars(search), name, size)
+    vectors = np.random.default_rng(0).normal(size=(3000, 6))
+    with Scratch() as scratch:
+        found = rows_of(nearest_neighbours(made_up.points(spark, vectors), 10, scratch), "id")
+    (cells,) = fitted
+    assert len(cells) >= 3000 / 50 and cells.counts.sum() < 30 * len(cells)
+    assert len(found) == 3000 and recall(vectors, np.stack(found.neighbours)) >= 0.95
+
+
+def test_neighbours_far_from_the_origin_are_not_lost_in_rounding(spark):
+    vectors = np.random.default_rng(1).normal(size=(400, 5))
+    with Scratch() as scratch:
+        found = rows_of(nearest_neighbours(made_up.points(spark, vectors + 1e8), 10, scratch), "id")
+    assert recall(vectors, np.stack(found.neighbours)) >= 0.95
+
+
 def test_several_levels_of_merging_keep_loose_parts_whole(spark, monkeypatch):
     """Two rings joined by one link, a third on its own, and a small clique that hangs on it."""
     monkeypatch.setattr(graph_cut, "SMALL_GRAPH_NODES", 40)
