@@ -4,11 +4,14 @@ import random
 from collections import Counter
 from math import exp, log, log10
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from glyphmeans.llm import context_mixing, jobs, scoring
 from glyphmeans.llm.scoring import score_documents
+from glyphmeans.llm.words import split_words
+from tests.checking import record_calls
 from tests.llm.made_up import ODD_ROWS, frame, in_any_order, prose
 
 
@@ -104,6 +107,29 @@ def test_scores_do_not_depend_on_how_the_model_is_split(spark, rows, monkeypatch
     assert split == pytest.approx(whole, 1e-5)
 
 
+def test_word_counts_are_whole_when_a_task_sends_them_in_parts(spark, rows, monkeypatch):
+    monkeypatch.setattr(scoring, "_SLICE_BYTES", 5_000)
+    monkeypatch.setattr(scoring, "_COUNTED_WORDS", 500)
+    found = score_documents(frame(spark, rows), F.col("doc_id") >= 100).collect()
+    counted = [(*row[:5], round(row.base_score, 4)) for row in found]
+    assert in_any_order(counted) == in_any_order(baseline(rows))
+
+
+def test_words_that_recur_in_a_batch_are_looked_up_once(monkeypatch):
+    chance = random.Random(3)
+    words = prose(chance, 20).split()
+    texts = pa.array([" ".join(chance.choices(words, k=500)) for _ in range(40)])
+    texts = context_mixing.spelled_out(*split_words(texts))
+    nothing = context_mixing.Predictions(pa.table({"cells": [b""], "odds": [b""]}))
+    cells = nothing.lacking(texts)
+    even = context_mixing.Predictions(pa.table({"cells": [cells], "odds": [bytes(len(cells))]}))
+
+    searches = record_calls(monkeypatch, context_mixing.Predictions, "find")
+    n_bytes, bits = context_mixing.code_lengths(even, nothing, texts)
+    assert bits == pytest.approx(8 * n_bytes, 1e-5)
+    assert sum(len(asked) for _, asked in searches) < n_bytes.sum() / 10
+
+
 def test_held_out_documents_compress_nearly_as_well_as_seen_ones(spark, medium_dir):
     scores = jobs.language_model_scores(spark, medium_dir)
     cost = dict(scores.groupBy("held_out").agg(F.median("bits_per_byte")).collect())
